@@ -1,0 +1,94 @@
+"""Running NumPy over the ``embedding`` column of a DataFrame, one Arrow batch at a time.
+
+Spark's array functions take a lambda per element and are interpreted, so products of vectors are far cheaper here.
+All vectors of a DataFrame must have the same size and hold no nulls; ``functions.vectors.is_usable`` checks that.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def as_matrix(arrays: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
+    """A non-empty column of equally long arrays as a matrix with one row each."""
+    if isinstance(arrays, pa.ChunkedArray):
+        arrays = arrays.combine_chunks()
+    return arrays.flatten().to_numpy().reshape(len(arrays), -1).astype(dtype)
+
+
+def as_arrays(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a column of arrays."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def dot_products(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Each point times each of a few others.
+
+    A BLAS product may round a row differently depending on its place in the batch. This does not, so equal vectors
+    get equal results and exact ties stay ties.
+    """
+    return np.einsum("ij,kj->ik", points, others)
+
+
+def squared_lengths(points: np.ndarray) -> np.ndarray:
+    """The squared Euclidean length of each row."""
+    return np.einsum("ij,ij->i", points, points)
+
+
+def unit_rows(points: np.ndarray) -> np.ndarray:
+    """Rows scaled to length 1; zero rows stay zero."""
+    lengths = np.sqrt(squared_lengths(points))
+    return points / np.where(lengths > 0, lengths, 1.0)[:, None]
+
+
+def sums_by_label(values: np.ndarray, labels: np.ndarray, n_labels: int) -> np.ndarray:
+    """The sum of the rows of ``values`` for each label from 0 to ``n_labels - 1``."""
+    width = values.shape[1]
+    cells = (labels[:, None] * width + np.arange(width)).ravel()
+    return np.bincount(cells, values.ravel(), n_labels * width).reshape(n_labels, width)
+
+
+def map_vectors(
+    rows: DataFrame,
+    compute: Callable[[np.ndarray, pa.RecordBatch], Sequence[np.ndarray | pa.Array]],
+    added: str,
+    keep: Sequence[str],
+) -> DataFrame:
+    """The columns ``keep``, followed by those that ``compute(vectors, batch)`` returns and ``added`` declares."""
+    schema = StructType([*(rows.schema[name] for name in keep), *StructType.fromDDL(added).fields])
+    names, kept = schema.names, list(keep)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                computed = compute(as_matrix(batch["embedding"]), batch)
+                yield pa.record_batch([*batch.select(kept).columns, *computed], names=names)
+
+    return rows.mapInArrow(run, schema)
+
+
+def sum_vectors(
+    rows: DataFrame, measure: Callable[[np.ndarray, pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The sum of ``measure(vectors, batch)``, an array of the given shape, over all rows.
+
+    Each task adds up its batches and Spark adds up the tasks cell by cell, so only one array is collected.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subtotal = np.zeros(shape)
+        for batch in batches:
+            if batch.num_rows:
+                subtotal += measure(as_matrix(batch["embedding"]), batch)
+        filled = np.flatnonzero(subtotal)
+        yield pa.record_batch([filled, subtotal.ravel()[filled]], names=["cell", "amount"])
+
+    cells = rows.mapInArrow(run, "cell bigint, amount double").groupBy("cell").agg(F.sum("amount")).toArrow()
+    total = np.zeros(shape)
+    total.flat[cells[0].to_numpy()] = cells[1].to_numpy()
+    return total

@@ -1,0 +1,121 @@
+"""First rows, top rows, row numbers and running sums that stay parallel when one key holds much of the data.
+
+A plain window sends all rows of a key to one task. These helpers reduce a key's rows before the shuffle, or cut it
+into blocks that are handled apart and tied together through one row per block.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from shelfrank.functions.fields import DEFAULT_SEED, random_key
+from shelfrank.sources.scratch import materialize
+
+# The top bits of a random key cut any number of rows into 65,536 even blocks.
+_SHUFFLE_BLOCK_BITS = 16
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Each key's row with the lowest ``order``, plus any aggregates over its rows. Null keys equal each other.
+
+    Rows that tie in ``order`` must be copies. Every column is an aggregate of its own, so those that are not used
+    later are neither read nor shuffled.
+    """
+    return _one_per_key("min_by", rows, keys, order, aggregates)
+
+
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Like :func:`first_per_key`, for the row with the highest ``order``."""
+    return _one_per_key("max_by", rows, keys, order, aggregates)
+
+
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, name: str) -> DataFrame:
+    """Each key's first ``limit`` rows, numbered from 1 in column ``name``.
+
+    For limits up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000), every task cuts its share of a key
+    down to the limit before the shuffle.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(name, place).where(f"`{name}` <= {limit}")
+
+
+def first_rows(rows: DataFrame, order: Sequence[Column | str], limit: int, name: str) -> DataFrame:
+    """The first ``limit`` rows of all, numbered from 1 in column ``name``. Only those rows meet in one task."""
+    return rows.orderBy(*order).limit(limit).withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
+def sample_rows(rows: DataFrame, ids: Sequence[str], size: int, name: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A uniform sample of exactly ``size`` rows that depends on their unique ``ids`` and the seed alone."""
+    return first_rows(rows, [random_key(*ids, seed=seed), *ids], size, name)
+
+
+def running_sums(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block: Column, sums: Mapping[str, Column]
+) -> DataFrame:
+    """Add inclusive running sums within each non-null key.
+
+    ``block`` cuts a key's rows into pieces of bounded size, and must not fall as ``order`` rises.
+    """
+    blocked = rows.withColumn("_block", block)
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        blocked.groupBy(*keys, "_block")
+        .agg(*[F.sum(value).alias(name) for name, value in sums.items()])
+        .select(*keys, "_block", *[F.sum(name).over(earlier_blocks).alias(f"_before_{name}") for name in sums])
+    )
+    so_far = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        blocked.withColumns({name: F.sum(value).over(so_far) for name, value in sums.items()})
+        .join(carried, [*keys, "_block"])
+        .select(*rows.columns, *[F.expr(f"`{name}` + coalesce(`_before_{name}`, 0) AS `{name}`") for name in sums])
+    )
+
+
+def shuffle_rows(rows: DataFrame, ids: Sequence[str], name: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Number the rows from 1 without gaps, in a random order that depends on their unique ``ids`` and the seed."""
+    key = random_key(*ids, seed=seed)
+    return running_sums(rows, [], [key, *ids], F.shiftright(key, 64 - _SHUFFLE_BLOCK_BITS), {name: F.lit(1)})
+
+
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str, count_name: str | None = None
+) -> DataFrame:
+    """Number each non-null key's rows from 1 in a total ``order``; ``count_name`` adds how many the key has.
+
+    The rows are sorted into even ranges, whatever their distribution. Spark draws the bounds from a sample, so the
+    ranges are saved before their sizes are added up.
+    """
+    ranges = materialize(
+        rows.repartitionByRange(*keys, *order)
+        .sortWithinPartitions(*keys, *order)
+        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+    )
+    of_key = Window.partitionBy(*keys)
+    offsets = (
+        ranges.groupBy(*keys, "_range")
+        .agg(F.expr("count(*) AS size"), F.expr("max(_serial) AS last_serial"))
+        .select(
+            *keys,
+            "_range",
+            (F.sum("size").over(of_key.orderBy("_range")) - F.col("last_serial")).alias("_offset"),
+            F.sum("size").over(of_key).alias("_count"),
+        )
+    )
+    added = [f"_serial + _offset AS `{name}`", *([f"_count AS `{count_name}`"] if count_name else [])]
+    return ranges.join(offsets, [*keys, "_range"]).select(*rows.columns, *map(F.expr, added))
+
+
+def label_codes(rows: DataFrame, label: str, name: str) -> DataFrame:
+    """Add a code from 0 for each of a handful of labels, in sorted order. A null label gets -1."""
+    codes = rows.select(label).dropna().distinct().withColumn(name, F.row_number().over(Window.orderBy(label)) - 1)
+    return rows.join(codes, label, "left").select(*rows.columns, F.coalesce(name, F.lit(-1)).alias(name))
+
+
+def _one_per_key(
+    choose: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: Sequence[Column]
+) -> DataFrame:
+    listed = ", ".join(f"`{name}`" for name in order)
+    rank = listed if len(order) == 1 else f"struct({listed})"
+    chosen = [F.expr(f"{choose}(`{name}`, {rank}) AS `{name}`") for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*chosen, *aggregates)

@@ -1,0 +1,40 @@
+"""The few file system calls the jobs need, on any storage that Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on the Hadoop file system that its path names. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._new_path(str(path))
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._files.makeQualified(given)
+        self.uri: str = self._path.toString()
+
+    def names(self) -> list[str]:
+        """The names of the files and folders directly inside, sorted."""
+        if not self._files.exists(self._path):
+            return []
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+
+    def create(self) -> None:
+        """Make the folder and its parents."""
+        self._files.mkdirs(self._path)
+
+    def create_temporary(self) -> None:
+        """Make the folder, which must be new, and have it removed when the application ends."""
+        if self._files.exists(self._path):
+            raise FileExistsError(self.uri)
+        self.create()
+        self._files.deleteOnExit(self._path)
+
+    def touch(self, name: str) -> None:
+        """Make an empty file, which must be new."""
+        self._files.create(self._new_path(self._path, name), False).close()
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Rename a file; both names are relative to the folder."""
+        if not self._files.rename(self._new_path(self._path, name), self._new_path(self._path, new_name)):
+            raise OSError(f"could not rename {name} to {new_name} in {self.uri}")

@@ -1,0 +1,55 @@
+"""Scratch space in the cluster's shared checkpoint folder, for results that must outlive an executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfrank.sources.folders import Folder
+
+_application_folders: dict[tuple[str, str], str] = {}
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A new path that all executors can reach. It lies in a folder that is removed when the application ends."""
+    root = _shared_root(spark)
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _application_folders:
+        folder = Folder(spark, f"{root}/shelfrank-{uuid.uuid4().hex}")
+        folder.create_temporary()
+        _application_folders[key] = folder.uri
+    return f"{_application_folders[key]}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a scratch table, and read them from there.
+
+    This cuts the lineage and survives the loss of executors. Spark also learns the true size of the rows, so a
+    later join broadcasts them only if they are small and shuffles them otherwise.
+    """
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for a few actions. Lost partitions are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfrank-"))
+    return context.getCheckpointDir()
