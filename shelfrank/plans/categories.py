@@ -47,12 +47,11 @@ def categorize_reviews(
 
 
 def discovered_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List the discovered category names with their vectors, how many reviews each drew and how closely."""
+    """List the discovered categories in use: their vectors, how many reviews each drew and how closely."""
     folder = output_folder(spark, output_dir)
-    drawn = categorize_reviews(spark, data_dir, folder).groupBy("category")
-    drawn = drawn.agg(F.expr("count(*) AS n_reviews"), F.expr("avg(cosine) AS mean_cosine"))
-    listed = Table(spark, f"{folder}/categories").read().join(drawn, "category", "left")
-    return listed.select("entry_id", "category", "embedding", F.zeroifnull("n_reviews").alias("n_reviews"), "mean_cosine")
+    reviews = categorize_reviews(spark, data_dir, folder)
+    drawn = reviews.groupBy("category").agg(F.expr("count(*) AS n_reviews"), F.expr("avg(cosine) AS mean_cosine"))
+    return Table(spark, f"{folder}/categories").read().join(drawn, "category")
 
 
 def discover_review_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,5 +10,5 @@ WITH fields AS (
     )
     ON COLUMNS(*) INTO NAME column_name VALUE n_blank
 )
-SELECT column_name, (SELECT count(*) FROM fields) AS n_rows, n_null, n_blank, n_null / nullif(n_rows, 0) AS null_share
-FROM nulls JOIN blanks USING (column_name)
+SELECT column_name, n_rows, n_null, n_blank, n_null / nullif(n_rows, 0) AS null_share
+FROM (SELECT *, (SELECT count(*) FROM fields) AS n_rows FROM nulls) JOIN blanks USING (column_name)
