@@ -33,6 +33,16 @@ def content_id(*names: str) -> Column:
     return F.expr(f"sha2(concat({parts}), 256)")
 
 
+def fingerprint(*names: str) -> tuple[Column, Column]:
+    """A 128-bit hash of the named columns, as two numbers. It is several times cheaper than :func:`content_id`.
+
+    Among a trillion different rows, the chance that any two share a fingerprint is about one in 10^15.
+    """
+    # xxhash64 passes over nulls, so which columns are null is hashed as well.
+    parts = ", ".join(f"isnull(`{name}`), `{name}`" for name in names)
+    return F.expr(f"xxhash64(1, {parts})"), F.expr(f"xxhash64(2, {parts})")
+
+
 def random_key(*columns: Column | str, seed: int = DEFAULT_SEED) -> Column:
     """A pseudo-random 64-bit number that depends on the values and the seed alone.
 

@@ -122,11 +122,6 @@ def plain_words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit("[a-z]{3,}"), 0)
 
 
-def word_pairs(words: Column | str) -> Column:
-    """Each word with its successor, joined by a space. The entry is null where either is missing."""
-    return F.zip_with(words, F.slice(words, 2, F.size(words)), lambda word, after: F.concat(word, F.lit(" "), after))
-
-
 def content_words(name: str) -> Column:
     """The named column's lower-cased runs of three or more letters, or of digits, without ``STOP_WORDS``."""
     stop_words = ", ".join(f"'{word}'" for word in STOP_WORDS)

@@ -9,10 +9,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.operators.cleaning import CLEAN_COLUMNS, INPUT_ORDER, first_copies, only_clean, with_name_title_text
+from shelfrank.operators.cleaning import (
+    CLEAN_COLUMNS,
+    FINGERPRINT,
+    STORED_COLUMNS,
+    first_copies,
+    only_clean,
+    with_name_title_text,
+)
 from shelfrank.operators.ranking import MEASURES
 from shelfrank.operators.sentiment import REPLY_ORDER, resolve_sentiment
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import materialize, only_keys
 from shelfrank.sources.store import KeyedTable, Table
 
 ORIGIN = ("origin", "origin_id", "record_no")
@@ -30,13 +37,11 @@ class ReviewStore:
 
     def merge(self, raw: DataFrame) -> None:
         """Add the unknown reviews among raw rows, whose ``ORIGIN`` columns say where each came from."""
-        arrivals = first_copies(raw, ORIGIN[1:]).select(
-            "review_key", "is_complete", "is_named", *ORIGIN, *CLEAN_COLUMNS[:-1]
-        )
+        arrivals = first_copies(raw, ORIGIN[1:]).select(*ORIGIN, *STORED_COLUMNS)
         if self._table.exists():
             arrivals = materialize(arrivals)
-            known = self._table.read().select("review_key").join(arrivals, "review_key", "left_semi")
-            arrivals = arrivals.join(known, "review_key", "left_anti")
+            known = only_keys(self._table.read().select(*FINGERPRINT), arrivals, FINGERPRINT)
+            arrivals = arrivals.join(known, list(FINGERPRINT), "left_anti")
         self._table.append(arrivals)
 
     def read(self) -> DataFrame:
@@ -77,7 +82,7 @@ class RunningTotals:
     def __init__(self, spark: SparkSession, folder: str, groups: Sequence[str], measures: Mapping[str, str]):
         """``measures`` maps each total to the SQL for one review's amount, and must include ``n_reviews``."""
         self._groups, self._measures = list(groups), dict(measures)
-        self._ledger = KeyedTable(spark, f"{folder}/ledger", ["review_key"])
+        self._ledger = KeyedTable(spark, f"{folder}/ledger", FINGERPRINT)
         self._totals = KeyedTable(spark, f"{folder}/totals", ["group_key"])
 
     def apply(self, firsts: DataFrame, load_id: str) -> None:
@@ -85,13 +90,14 @@ class RunningTotals:
         if self._ledger.has_load(load_id):
             return
         amounts = [f"bigint(if(is_complete AND is_named, {sql}, 0)) AS {name}" for name, sql in self._measures.items()]
-        entries = changes = materialize(firsts.selectExpr("review_key", *INPUT_ORDER, *self._groups, *amounts))
+        entries = changes = materialize(firsts.selectExpr(*FINGERPRINT, "src_pos", *self._groups, *amounts))
         if self._ledger.exists():
-            stored = self._ledger.lookup(entries).select("review_key", F.struct("*").alias("old"))
-            winners = materialize(entries.join(stored, "review_key", "left").where("old IS NULL OR src_pos < old.src_pos"))
+            stored = self._ledger.lookup(entries).select(*FINGERPRINT, F.struct("*").alias("old"))
+            compared = entries.join(stored, list(FINGERPRINT), "left")
+            winners = materialize(compared.where("old IS NULL OR src_pos < old.src_pos"))
             entries = winners.drop("old")
-            taken_back = winners.where("old IS NOT NULL").select("old.*").withColumns({name: -F.col(name) for name in self._measures})
-            changes = entries.unionByName(taken_back)
+            displaced = winners.where("old IS NOT NULL").select("old.*")
+            changes = entries.unionByName(displaced.withColumns({name: F.negate(name) for name in self._measures}))
         # The totals go first. If the job stops in between, the ledger still yields the same changes, and the totals
         # know the load and skip it.
         self._totals.upsert(self._new_totals(changes), load_id)
@@ -105,7 +111,7 @@ class RunningTotals:
         # Structs are equal even where their fields are null, so a null group is a key like any other.
         parts = changes.where("n_reviews <> 0").select(F.struct(*self._groups).alias("group_key"), *self._measures)
         if self._totals.exists():
-            parts = parts.unionByName(self._totals.lookup(parts.select("group_key").distinct()))
+            parts = parts.unionByName(self._totals.lookup(parts))
         return parts.groupBy("group_key").agg(*[F.expr(f"sum({name}) AS {name}") for name in self._measures])
 
 

@@ -1,15 +1,11 @@
-"""From a folder of delivered files to the raw table, the quarantine and prepared reviews.
-
-A ``manifest`` is a DataFrame that gives each ``file_name`` its ``file_id``, and with it the order of the files.
-Without one, files are taken in the order of their names.
-"""
+"""From a folder of delivered files to the raw table, the quarantine and prepared reviews."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.functions.fields import DEFAULT_SEED
 from shelfrank.operators.cleaning import prepare_reviews
 from shelfrank.sources.csv_files import read_csv_folder
-from shelfrank.sources.deliveries import list_files
+from shelfrank.sources.deliveries import Delivery, list_files
 from shelfrank.sources.json_files import read_json_reviews
 from shelfrank.sources.scratch import cached
 from shelfrank.sources.store import Table
@@ -19,23 +15,21 @@ RECORD_ORDER = ("file_id", "record_no")
 _REJECT_COLUMNS = ("reject_reason", "rejected_text")
 
 
-def ingest_csv(spark: SparkSession, folder: str, output_dir: str, manifest: DataFrame | None = None) -> DataFrame:
+def ingest_csv(spark: SparkSession, delivery: Delivery, output_dir: str) -> DataFrame:
     """Load the folder's CSV files into ``raw_records`` and ``quarantine``, and return the former."""
-    manifest = list_files(spark, folder, "*.csv") if manifest is None else manifest
-    return save_records(_with_file_id(read_csv_folder(spark, folder), manifest), output_dir)
+    manifest = delivery.manifest or list_files(spark, delivery.folder, "*.csv")
+    return save_records(_with_file_id(read_csv_folder(spark, delivery.folder), manifest), output_dir)
 
 
-def ingest_json(spark: SparkSession, folder: str, output_dir: str, manifest: DataFrame | None = None) -> DataFrame:
+def ingest_json(spark: SparkSession, delivery: Delivery, output_dir: str) -> DataFrame:
     """Load the JSON arrays in and below the folder into ``raw_records`` and ``quarantine``; return the former."""
-    manifest = list_files(spark, folder, "*.json", recursive=True) if manifest is None else manifest
-    return save_records(_with_file_id(read_json_reviews(spark, folder), manifest), output_dir)
+    manifest = delivery.manifest or list_files(spark, delivery.folder, "*.json", recursive=True)
+    return save_records(_with_file_id(read_json_reviews(spark, delivery.folder), manifest), output_dir)
 
 
-def prepare_folder(
-    spark: SparkSession, folder: str, output_dir: str, manifest: DataFrame | None = None, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def prepare_delivery(spark: SparkSession, delivery: Delivery, output_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Load the folder's CSV files, and save them cleaned, shuffled and numbered as ``prepared_reviews``."""
-    prepared = prepare_reviews(ingest_csv(spark, folder, output_dir, manifest), RECORD_ORDER, seed)
+    prepared = prepare_reviews(ingest_csv(spark, delivery, output_dir), RECORD_ORDER, seed)
     return Table(spark, f"{output_dir}/prepared_reviews").replace(prepared)
 
 

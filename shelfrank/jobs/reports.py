@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.text import clean_summary
 from shelfrank.jobs.categories import categorize
-from shelfrank.jobs.ingest import prepare_folder
+from shelfrank.jobs.ingest import prepare_delivery
 from shelfrank.jobs.sentiment import label_reviews
 from shelfrank.operators.annotations import LabelledReviews, annotate
 from shelfrank.operators.evidence import leaderboard, select_evidence
 from shelfrank.operators.inference import Model, call_ledger, call_model, require_success
 from shelfrank.operators.ranking import DEFAULT_RULES, RankingRules, best_and_worst
 from shelfrank.operators.summaries import built_in_drafts, summary_requests
+from shelfrank.sources.deliveries import Delivery
 from shelfrank.sources.exports import SIDES, ProductReport
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.store import Table
@@ -83,16 +84,15 @@ def publish_report(summaries: DataFrame, output_dir: str, load_id: str | None =
     return ProductReport(spark, f"{output_dir}/report").publish(materialize(rows), load_id)
 
 
-def report_from_folder(
+def report_from_delivery(
     spark: SparkSession,
-    folder: str,
+    delivery: Delivery,
     output_dir: str,
     models: Models = BUILT_IN,
     rules: RankingRules = DEFAULT_RULES,
-    manifest: DataFrame | None = None,
 ) -> DataFrame:
     """The full run: from a folder of CSV files to both JSON reports, saving every stage on the way."""
-    reviews = prepare_folder(spark, folder, output_dir, manifest).withColumnRenamed("new_id", "src_pos")
+    reviews = prepare_delivery(spark, delivery, output_dir).withColumnRenamed("new_id", "src_pos")
     sentiments = label_reviews(reviews, output_dir, models.sentiment)
     categories = categorize(reviews, output_dir, models.topics, models.vectors)
     labelled = LabelledReviews.split(annotate(reviews, sentiments, categories), reviews)

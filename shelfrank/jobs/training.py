@@ -1,63 +1,50 @@
 """Training, saving and checking the built-in sentiment and category classifiers."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.labels import SENTIMENTS, star_sentiment
 from shelfrank.functions.text import full_review
-from shelfrank.operators.classifier import TextClassifier, with_features
+from shelfrank.operators.classifier import classify, train_classifier
 from shelfrank.operators.metrics import overall_scores
 from shelfrank.sources.scratch import materialize
-from shelfrank.sources.store import Table, VersionedFolder
+from shelfrank.sources.store import Table
 
-# Reviews whose position divides by this are kept from the model, to judge it on.
+# Reviews whose position divides by this are kept from the model, to judge it on. All reviews are scored.
 HOLD_OUT_EVERY = 5
 
 
 def train_sentiment(reviews: DataFrame, output_dir: str) -> DataFrame:
     """Learn the star labels from title and text, and give every review class probabilities and a sentiment."""
-    examples = _examples(reviews, full_review("review_title", "review_text"), star_sentiment("rating"))
-    return _train_and_score(examples, output_dir, pairs=True).selectExpr(
+    text = full_review("review_title", "review_text")
+    # With nothing to learn from, all classes are equally likely and the first one wins.
+    unlearned = f"if(predicted_label IS NULL, 1 / {len(SENTIMENTS)}, 0)"
+    return _train_and_score(reviews, text, star_sentiment("rating"), output_dir, pairs=True).selectExpr(
         "src_pos",
         "true_label AS star_label",
         "held_out",
-        *[f"coalesce(probabilities['{name}'], 0) AS p_{name}" for name in SENTIMENTS],
+        *[f"coalesce(probabilities['{name}'], {unlearned}) AS p_{name}" for name in SENTIMENTS],
         f"coalesce(predicted_label, '{SENTIMENTS[0]}') AS sentiment",
-    ).withColumns({f"p_{name}": _even_if_unknown(name) for name in SENTIMENTS})
+    )
 
 
 def train_category(reviews: DataFrame, output_dir: str) -> DataFrame:
     """Learn ``review_category`` from ``name_title_text``, and predict it for reviews with and without one."""
-    examples = _examples(reviews, F.col("name_title_text"), F.col("review_category"))
-    return _train_and_score(examples, output_dir, pairs=False).selectExpr(
+    predictions = _train_and_score(reviews, F.col("name_title_text"), F.col("review_category"), output_dir, pairs=False)
+    return predictions.selectExpr(
         "src_pos", "true_label AS vector_category", "held_out", "predicted_label AS predicted_category"
     )
 
 
-def load_classifier(spark: SparkSession, output_dir: str) -> TextClassifier:
-    """The classifier that was last trained into an output folder."""
-    return TextClassifier.load(spark, VersionedFolder(spark, f"{output_dir}/classifier").current_paths()[0])
-
-
-def _examples(reviews: DataFrame, text: Column, label: Column) -> DataFrame:
-    held_out = F.expr(f"src_pos % {HOLD_OUT_EVERY} = 0 AS held_out")
-    return materialize(reviews.select("src_pos", text.alias("text"), label.alias("true_label"), held_out))
-
-
-def _train_and_score(examples: DataFrame, output_dir: str, pairs: bool) -> DataFrame:
-    """Save ``classifier``, its ``predictions`` for all examples, and its ``held_out_scores``."""
-    spark = examples.sparkSession
-    featured = with_features(examples, "text", pairs).drop("text")
-    trained = TextClassifier.train(featured.where("NOT held_out"), "true_label")
-    VersionedFolder(spark, f"{output_dir}/classifier").commit(lambda path: trained.save(spark, path))
-    scored = load_classifier(spark, output_dir).score(featured).withColumnRenamed("predicted", "predicted_label")
+def _train_and_score(reviews: DataFrame, text: Column, label: Column, output_dir: str, pairs: bool) -> DataFrame:
+    """Save ``classifier``, the ``predictions`` that it makes once read back, and its ``held_out_scores``."""
+    spark, held_out = reviews.sparkSession, F.expr(f"src_pos % {HOLD_OUT_EVERY} = 0 AS held_out")
+    examples = materialize(reviews.select("src_pos", text.alias("text"), label.alias("true_label"), held_out))
+    trained = train_classifier(examples.where("NOT held_out"), "text", "true_label", pairs)
+    reloaded = Table(spark, f"{output_dir}/classifier").replace(trained)
+    scored = classify(examples, "text", reloaded, ["src_pos", "true_label", "held_out"])
+    scored = scored.withColumnRenamed("predicted", "predicted_label")
     predictions = Table(spark, f"{output_dir}/predictions").replace(scored)
     judged = predictions.where("held_out AND true_label IS NOT NULL")
     Table(spark, f"{output_dir}/held_out_scores").replace(overall_scores(judged))
     return predictions
-
-
-def _even_if_unknown(name: str) -> Column:
-    """With nothing to learn from, all classes are equally likely."""
-    total = " + ".join(f"p_{other}" for other in SENTIMENTS)
-    return F.expr(f"if({total} = 0, 1 / {len(SENTIMENTS)}, p_{name})")

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions import text
-from shelfrank.functions.fields import DEFAULT_SEED, content_id, whole_number
-from shelfrank.operators.ordering import first_per_key, shuffle_rows
+from shelfrank.functions.fields import DEFAULT_SEED, content_id, fingerprint, whole_number
+from shelfrank.operators.ordering import first_per_key, first_with_sum, shuffle_rows
 from shelfrank.sources.tables import require_columns
 
-# Rows that agree in these columns are copies of one review.
+# Rows that agree in these columns are copies of one review. The fingerprint is a hash of them.
 REVIEW_KEY = ("product_id", "date_added", "date_updated", "review_text", "review_title", "username")
+FINGERPRINT = ("key_high", "key_low")
 OPTIONAL_NUMBERS = ("do_recommend", "did_purchase", "num_helpful")
 NUMBERS = ("rating", *OPTIONAL_NUMBERS)
 CLEAN_COLUMNS = (
@@ -28,6 +29,9 @@ CLEAN_COLUMNS = (
 )
 INPUT_ORDER = ("src_pos",)
 
+# What must be kept of a first copy to recognize later copies and to give the clean review.
+STORED_COLUMNS = (*FINGERPRINT, "is_complete", "is_named", *(c for c in CLEAN_COLUMNS if c != "name_title_text"))
+
 
 def clean_reviews(raw: DataFrame, order: Sequence[str] = INPUT_ORDER) -> DataFrame:
     """Keep the first copy of each review if it is complete and named, with its numbers as integers.
@@ -41,25 +45,26 @@ def clean_reviews(raw: DataFrame, order: Sequence[str] = INPUT_ORDER) -> DataFra
     return with_name_title_text(only_clean(first_copies(written, order))).select(*order, *CLEAN_COLUMNS)
 
 
-def first_copies(raw: DataFrame, order: Sequence[str] = INPUT_ORDER) -> DataFrame:
-    """The first row of each review, typed, with ``review_key``, ``n_copies``, ``is_complete`` and ``is_named``.
-
-    Rows are grouped by a digest of the key, so a query that does not use the text never shuffles it.
-    """
-    require_columns(raw, {*order, *REVIEW_KEY, *NUMBERS, "product_name"})
-    typed = raw.withColumns(
-        {
-            "rating": whole_number("rating"),
-            **{name: F.coalesce(whole_number(name), F.lit(0)) for name in OPTIONAL_NUMBERS},
-        }
-    ).withColumns(
+def typed_reviews(raw: DataFrame) -> DataFrame:
+    """Every row with its numbers as integers, its ``FINGERPRINT``, ``is_complete`` and ``is_named``."""
+    require_columns(raw, {*REVIEW_KEY, *NUMBERS, "product_name"})
+    numbers = {name: F.coalesce(whole_number(name), F.lit(0)) for name in OPTIONAL_NUMBERS}
+    return raw.withColumns({"rating": whole_number("rating"), **numbers}).withColumns(
         {
-            "review_key": F.unhex(content_id(*REVIEW_KEY)),
+            **dict(zip(FINGERPRINT, fingerprint(*REVIEW_KEY))),
             "is_complete": F.expr("review_text IS NOT NULL AND review_title IS NOT NULL AND rating IS NOT NULL"),
             "is_named": F.expr("product_name IS NOT NULL AND product_name <> 'nan'"),
         }
     )
-    return first_per_key(typed, ["review_key", "product_id"], order, F.expr("count(*) AS n_copies"))
+
+
+def first_copies(raw: DataFrame, order: Sequence[str] = INPUT_ORDER) -> DataFrame:
+    """The first of the :func:`typed_reviews` of each review.
+
+    Rows are grouped by fingerprint, so a query that does not use the text never shuffles it. The product is part of
+    the grouping as well, which lets a filter on it reach the scan.
+    """
+    return first_per_key(typed_reviews(raw), [*FINGERPRINT, "product_id"], order)
 
 
 def only_clean(firsts: DataFrame) -> DataFrame:
@@ -124,7 +129,9 @@ def distinct_wordings(reviews: DataFrame, name: str, normalize: bool = False) ->
     """
     wording = text.merge_title_text("review_title", "review_text")
     worded = reviews.withColumn(name, text.unless_empty(text.normalize_text(wording) if normalize else wording))
-    return first_per_key(worded.drop("review_title", "review_text"), [name], INPUT_ORDER, F.expr("count(*) AS n_rows"))
+    counted = worded.drop("review_title", "review_text").withColumns({"n_rows": F.lit(1), "_hash": F.xxhash64(name)})
+    # Many wordings open alike, so sorting them is much faster behind a hash.
+    return first_with_sum(counted, ["_hash", name], "src_pos", "n_rows").drop("_hash")
 
 
 def product_texts(raw: DataFrame, stop_terms: Sequence[str] = text.PRODUCT_STOP_TERMS) -> DataFrame:

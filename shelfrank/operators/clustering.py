@@ -15,17 +15,23 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.fields import DEFAULT_SEED
 from shelfrank.operators.categories import CategoryList
-from shelfrank.operators.matrices import as_arrays, dot_products, map_vectors, squared_lengths, sum_vectors, sums_by_label
+from shelfrank.operators.matrices import (
+    PackedRows,
+    dot_products,
+    map_vectors,
+    packed,
+    squared_lengths,
+    sum_vectors,
+)
 from shelfrank.operators.ordering import top_per_key
-from shelfrank.operators.sampling import WeightedSample, distinct_points, priority_samples
+from shelfrank.operators.sampling import WeightedSample, distinct_points, weighted_samples
 from shelfrank.operators.words import top_words
-from shelfrank.sources.scratch import cached, materialize
 from shelfrank.sources.tables import small_table
 
 CLUSTER_COUNT = 10
 
-# Starting centres are the best of a few k-means++ trials on a sample of this size.
-_SEED_SAMPLE = 999
+# Starting centres are the best of a few k-means++ trials on a sample of about this size.
+_SEED_SAMPLE = 1000
 _SEED_TRIALS = 4
 _SEED_STEPS = 30
 
@@ -71,31 +77,33 @@ def fit_kmeans(
 
     A model is done once at most the share ``tolerance`` of the rows is nearer to another cluster's mean.
     """
-    points = materialize(distinct_points(rows))
 
     def moments(vectors: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-        return batch["weight"].to_numpy() @ np.column_stack([vectors, squared_lengths(vectors), np.ones(len(vectors))])
-
-    *sums, squares, n_points = sum_vectors(points, moments, (size + 2,))
-    if not n_points:
-        return KMeansFits({}, 0, 0.0)
-    mean = np.array(sums) / n_points
-    total_ss = max(squares - n_points * (mean @ mean), 0.0)
-
-    # Far points decide where centres go, so they are drawn more often (Bachem et al., 2018).
-    def rate(vectors: np.ndarray, batch: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
-        importance = batch["weight"].to_numpy() * (1 / n_points + squared_lengths(vectors - mean) / (total_ss or 1.0))
-        return as_arrays(np.zeros((len(vectors), 1), np.int64)), as_arrays(importance[:, None])
-
-    sample = priority_samples(points, rate, max(_SEED_SAMPLE, 10 * max(ks)), seed)[0]
-    possible = sorted({min(k, len(sample.points)) for k in ks})
-    starts = [_starting_centres(sample, k, np.random.default_rng([seed, k])) for k in possible]
-    models = run_lloyd(points, starts, max_passes, tolerance, spares=sample.points)
+        weights = batch["weight"].to_numpy()
+        return np.array([*(weights @ vectors), weights @ squared_lengths(vectors), weights.sum(), len(weights)])
+
+    with packed(distinct_points(rows.select("embedding"), seed)) as points:
+        *sums, squares, n_points, n_distinct = sum_vectors(points, moments, (size + 3,))
+        if not n_points:
+            return KMeansFits({}, 0, 0.0)
+        mean = np.array(sums) / n_points
+        total_ss, sample_size = max(squares - n_points * (mean @ mean), 0.0), max(_SEED_SAMPLE, 10 * max(ks))
+
+        # Frequent points and far points decide where centres go, so they are drawn more often (Bachem et al., 2018).
+        def odds(vectors: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            shares = np.maximum(1 / n_points, squared_lengths(vectors - mean) / (total_ss or 1.0))
+            chances = sample_size * np.maximum(batch["weight"].to_numpy() * shares, 1 / n_distinct)
+            return np.zeros((1, len(vectors)), np.int64), chances[None, :]
+
+        (sample,) = weighted_samples(points, odds).values()
+        possible = sorted({min(k, len(sample.points)) for k in ks})
+        starts = [_starting_centres(sample, k, np.random.default_rng([seed, k])) for k in possible]
+        models = run_lloyd(points, starts, max_passes, tolerance, spares=sample.points)
     return KMeansFits(dict(zip(possible, models)), int(n_points), float(total_ss))
 
 
 def run_lloyd(
-    points: DataFrame, starts: Sequence[np.ndarray], max_passes: int, tolerance: float, spares: np.ndarray | None = None
+    points: PackedRows, starts: Sequence[np.ndarray], max_passes: int, tolerance: float, spares: np.ndarray | None = None
 ) -> list[Clusters]:
     """Move each set of centres to the means of their weighted points until few points change sides.
 
@@ -152,7 +160,7 @@ def refine_categories(vectors: DataFrame, categories: CategoryList, max_passes:
     added = "first_category string, final_category string, distance double"
     if not categories.names:
         return small_table(vectors.sparkSession, [], f"src_pos bigint, {added}")
-    with cached(vectors.selectExpr("embedding", "1D AS weight")) as points:
+    with packed(vectors.selectExpr("embedding", "1D AS weight")) as points:
         (model,) = run_lloyd(points, [categories.vectors], max_passes, tolerance=0.0)
 
     def compare(points: np.ndarray, _: pa.RecordBatch) -> list:
@@ -180,22 +188,27 @@ def cluster_examples(members: DataFrame, order: str, count: int = 5) -> DataFram
     return examples.join(cluster_sizes(members), "product_cluster")
 
 
-def _cluster_totals(points: DataFrame, models: Sequence[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+def _cluster_totals(points: PackedRows, models: Sequence[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
     """One pass: per centre, the sum of its points, their weight, their cost, and the weight new to it."""
     counts = [len(centres) for centres, _ in models]
 
     def measure(vectors: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-        weights, totals = batch["weight"].to_numpy()[:, None], []
+        totals = []
         for centres, earlier in models:
             labels = nearest(vectors, centres)
             costs, moved = squared_lengths(vectors - centres[labels]), labels != nearest(vectors, earlier)
-            amounts = np.column_stack([vectors, np.ones(len(vectors)), costs, moved])
-            totals.append(sums_by_label(weights * amounts, labels, len(centres)))
+            members = _member_weights(labels, len(centres), batch["weight"].to_numpy())
+            totals.append(np.column_stack([members @ vectors, members.sum(axis=1), members @ costs, members @ moved]))
         return np.vstack(totals)
 
     return np.split(sum_vectors(points, measure, (sum(counts), models[0][0].shape[1] + 3)), np.cumsum(counts)[:-1])
 
 
+def _member_weights(labels: np.ndarray, k: int, weights: np.ndarray) -> np.ndarray:
+    """One row per cluster, with the weights of its points and zeros for the others."""
+    return (labels == np.arange(k)[:, None]) * weights
+
+
 def _refilled(means: np.ndarray, sizes: np.ndarray, spares: np.ndarray) -> np.ndarray:
     centres = means.copy()
     for vacant in np.flatnonzero(sizes == 0):
@@ -224,6 +237,6 @@ def _starting_centres(sample: WeightedSample, k: int, random: np.random.Generato
             sizes = np.bincount(labels, weights, k)
             if np.array_equal(earlier, labels) or not sizes.all():
                 break
-            centres = sums_by_label(weights[:, None] * points, labels, k) / sizes[:, None]
+            centres = _member_weights(labels, k, weights) @ points / sizes[:, None]
         trials.append(centres)
     return min(trials, key=lambda centres: np.float32(weights @ _costs(points, centres)))

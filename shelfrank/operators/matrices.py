@@ -1,10 +1,12 @@
-"""Running NumPy over the ``embedding`` column of a DataFrame, one Arrow batch at a time.
+"""Running NumPy over a DataFrame inside its tasks, one Arrow batch at a time.
 
 Spark's array functions take a lambda per element and are interpreted, so products of vectors are far cheaper here.
 All vectors of a DataFrame must have the same size and hold no nulls; ``functions.vectors.is_usable`` checks that.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +14,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfrank.sources.scratch import cached
+
+Batches = Iterator[pa.RecordBatch]
+Columns = Sequence[np.ndarray | pa.Array]
+
+
+@dataclass(frozen=True)
+class PackedRows:
+    """Rows that the executors keep as ready Arrow batches, so that repeated passes skip converting them."""
+
+    blocks: DataFrame
+
+    def mapInArrow(self, run: Callable[[Batches], Batches], schema: str) -> DataFrame:
+        """The same as ``DataFrame.mapInArrow`` on the rows that were packed."""
+
+        def unpack(batches: Batches) -> Batches:
+            for batch in batches:
+                for block in batch["block"]:
+                    yield from pa.ipc.open_stream(block.as_buffer())
+
+        return self.blocks.mapInArrow(lambda batches: run(unpack(batches)), schema)
+
+
+@contextmanager
+def packed(rows: DataFrame) -> Iterator[PackedRows]:
+    """Cache the rows as :class:`PackedRows`. Lost partitions are computed again."""
+
+    def pack(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            block = pa.BufferOutputStream()
+            with pa.ipc.new_stream(block, batch.schema) as writer:
+                writer.write_batch(batch)
+            yield pa.record_batch({"block": [block.getvalue().to_pybytes()]})
+
+    with cached(rows.mapInArrow(pack, "block binary")) as blocks:
+        yield PackedRows(blocks)
+
 
 def as_matrix(arrays: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix with one row each."""
@@ -53,42 +92,48 @@ def sums_by_label(values: np.ndarray, labels: np.ndarray, n_labels: int) -> np.n
     return np.bincount(cells, values.ravel(), n_labels * width).reshape(n_labels, width)
 
 
-def map_vectors(
-    rows: DataFrame,
-    compute: Callable[[np.ndarray, pa.RecordBatch], Sequence[np.ndarray | pa.Array]],
-    added: str,
-    keep: Sequence[str],
+def map_batches(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], added: str, keep: Sequence[str]
 ) -> DataFrame:
-    """The columns ``keep``, followed by those that ``compute(vectors, batch)`` returns and ``added`` declares."""
+    """The columns ``keep``, followed by those that ``compute(batch)`` returns and ``added`` declares."""
     schema = StructType([*(rows.schema[name] for name in keep), *StructType.fromDDL(added).fields])
     names, kept = schema.names, list(keep)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                computed = compute(as_matrix(batch["embedding"]), batch)
-                yield pa.record_batch([*batch.select(kept).columns, *computed], names=names)
+    def run(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            yield pa.record_batch([*batch.select(kept).columns, *compute(batch)], names=names)
 
     return rows.mapInArrow(run, schema)
 
 
-def sum_vectors(
-    rows: DataFrame, measure: Callable[[np.ndarray, pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+def map_vectors(
+    rows: DataFrame, compute: Callable[[np.ndarray, pa.RecordBatch], Columns], added: str, keep: Sequence[str]
+) -> DataFrame:
+    """Like :func:`map_batches`, for a function that takes the batch's ``embedding`` as a matrix as well."""
+    return map_batches(rows, lambda batch: compute(as_matrix(batch["embedding"]), batch), added, keep)
+
+
+def sum_batches(
+    rows: DataFrame | PackedRows, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """The sum of ``measure(vectors, batch)``, an array of the given shape, over all rows.
+    """The sum of ``measure(batch)``, an array of the given shape, over all rows.
 
     Each task adds up its batches and Spark adds up the tasks cell by cell, so only one array is collected.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subtotal = np.zeros(shape)
-        for batch in batches:
-            if batch.num_rows:
-                subtotal += measure(as_matrix(batch["embedding"]), batch)
+    def run(batches: Batches) -> Batches:
+        subtotal = sum(map(measure, filter(len, batches)), np.zeros(shape)).ravel()
         filled = np.flatnonzero(subtotal)
-        yield pa.record_batch([filled, subtotal.ravel()[filled]], names=["cell", "amount"])
+        yield pa.record_batch([filled, subtotal[filled]], names=["cell", "amount"])
 
     cells = rows.mapInArrow(run, "cell bigint, amount double").groupBy("cell").agg(F.sum("amount")).toArrow()
     total = np.zeros(shape)
     total.flat[cells[0].to_numpy()] = cells[1].to_numpy()
     return total
+
+
+def sum_vectors(
+    rows: DataFrame | PackedRows, measure: Callable[[np.ndarray, pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """Like :func:`sum_batches`, for a function that takes the batch's ``embedding`` as a matrix as well."""
+    return sum_batches(rows, lambda batch: measure(as_matrix(batch["embedding"]), batch), shape)

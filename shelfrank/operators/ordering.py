@@ -16,18 +16,21 @@ from shelfrank.sources.scratch import materialize
 _SHUFFLE_BLOCK_BITS = 16
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Each key's row with the lowest ``order``, plus any aggregates over its rows. Null keys equal each other.
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Each key's first row in ``order``. Null keys equal each other. A task shuffles at most one row per key."""
+    return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
-    Rows that tie in ``order`` must be copies. Every column is an aggregate of its own, so those that are not used
-    later are neither read nor shuffled.
-    """
-    return _one_per_key("min_by", rows, keys, order, aggregates)
+
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like :func:`first_per_key`, for the last row."""
+    return first_per_key(rows, keys, [F.desc(name) for name in order])
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Like :func:`first_per_key`, for the row with the highest ``order``."""
-    return _one_per_key("max_by", rows, keys, order, aggregates)
+def first_with_sum(rows: DataFrame, keys: Sequence[str], order: str, summed: str) -> DataFrame:
+    """Each key's row with the lowest of the unique ``order``, where column ``summed`` adds up all the key's rows."""
+    chosen = {name: f"min_by(`{name}`, `{order}`)" for name in rows.columns if name not in keys}
+    chosen[summed] = f"sum(`{summed}`)"
+    return rows.groupBy(*keys).agg(*[F.expr(f"{aggregate} AS `{name}`") for name, aggregate in chosen.items()])
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, name: str) -> DataFrame:
@@ -110,12 +113,3 @@ def label_codes(rows: DataFrame, label: str, name: str) -> DataFrame:
     """Add a code from 0 for each of a handful of labels, in sorted order. A null label gets -1."""
     codes = rows.select(label).dropna().distinct().withColumn(name, F.row_number().over(Window.orderBy(label)) - 1)
     return rows.join(codes, label, "left").select(*rows.columns, F.coalesce(name, F.lit(-1)).alias(name))
-
-
-def _one_per_key(
-    choose: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: Sequence[Column]
-) -> DataFrame:
-    listed = ", ".join(f"`{name}`" for name in order)
-    rank = listed if len(order) == 1 else f"struct({listed})"
-    chosen = [F.expr(f"{choose}(`{name}`, {rank}) AS `{name}`") for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*chosen, *aggregates)

@@ -50,52 +50,15 @@ def typical_sentences(
 ) -> DataFrame:
     """Add ``praise`` and ``complaints``: whole sentences from each pick's evidence, half the word limit for each.
 
-    A word weighs the number of reviews on its side that use it, scaled down by its use on the other side. Sentences
-    with the most weight for their length are taken while they fit and mostly say something new. Sentences found on
-    both sides, or with a phrase to ``avoid``, are passed over. Every step stays within one product's evidence.
+    Sentences with the most weight for their length are taken while they fit and mostly say something new. Sentences
+    found on both sides, or with a phrase to ``avoid``, are passed over.
     """
     budget = word_limit // 2
-    per_sentence = Window.partitionBy("product_id", "sentence")
-    per_word = Window.partitionBy("product_id", "word")
-    uses = (
-        evidence.repartition("product_id")
-        .withColumn("sentence", F.explode(F.array_distinct(text.sentences("review_text"))))
-        .withColumn("one_sided", F.min("sentiment").over(per_sentence) == F.max("sentiment").over(per_sentence))
-        .withColumn("word", F.explode_outer(F.array_distinct(text.content_words("sentence"))))
-        .groupBy("product_id", "word", "sentiment")
-        .agg(
-            F.expr("size(collect_set(src_pos)) AS n_reviews"),
-            F.expr("collect_set(sentence) FILTER (WHERE one_sided) AS sentences"),
-        )
-    )
-    weight = F.expr("if(word IS NULL, 0, n_reviews * n_reviews)") / F.sum("n_reviews").over(per_word)
-    candidates = (
-        uses.withColumn("weight", weight)
-        .withColumn("sentence", F.explode("sentences"))
-        .groupBy("product_id", "sentiment", "sentence")
-        .agg(F.expr("sum(cast(weight AS decimal(18, 6))) AS weight"), F.expr("collect_list(word) AS words"))
-        .withColumn("n_words", text.count_words("sentence"))
-        .where(f"n_words <= {budget}")
-    )
+    candidates = _weighed_sentences(evidence).where(f"n_words <= {budget}")
     for phrase in avoid:
         candidates = candidates.where(~F.lower("sentence").contains(phrase))
-
-    def take(sentiment: str) -> str:
-        return f"""aggregate(
-            sort_array(collect_list(struct(-weight / (n_words + 4) AS rank, sentence, n_words, words))
-                       FILTER (WHERE sentiment = '{sentiment}')),
-            struct(cast(array() AS array<string>) AS taken, 0 AS n_words, cast(array() AS array<string>) AS said),
-            (state, next) -> if(
-                state.n_words + next.n_words <= {budget}
-                    AND 2 * size(array_intersect(next.words, state.said)) < greatest(size(next.words), 1),
-                struct(array_append(state.taken, next.sentence) AS taken,
-                       state.n_words + next.n_words AS n_words,
-                       concat(state.said, next.words) AS said),
-                state),
-            state -> state.taken)"""
-
     lists = candidates.groupBy("product_id").agg(
-        F.expr(take("positive")).alias("praise"), F.expr(take("negative")).alias("complaints")
+        _fill_list("positive", budget).alias("praise"), _fill_list("negative", budget).alias("complaints")
     )
     return picks.join(lists, "product_id", "left").selectExpr(
         *picks.columns, "coalesce(praise, array()) AS praise", "coalesce(complaints, array()) AS complaints"
@@ -128,3 +91,52 @@ def style_audit(summaries: DataFrame, word_limit: int = SUMMARY_WORD_LIMIT) -> D
         F.array_contains(F.array(*map(lowered.startswith, NEUTRAL_OPENINGS)), True).alias("neutral_opening"),
         F.size(F.array_remove(F.array(*map(lowered.contains, BANNED_PHRASES)), False)).alias("n_banned"),
     ).withColumn("passes", F.expr(f"n_words BETWEEN 1 AND {word_limit} AND n_banned = 0"))
+
+
+def _weighed_sentences(evidence: DataFrame) -> DataFrame:
+    """Each product's one-sided sentences, with their content ``words``, ``n_words`` and ``weight``.
+
+    A word weighs the number of the product's reviews on that side that use it. That is scaled by how far the word
+    leans to the same side in the evidence of all products, so that opinions outweigh small talk.
+    """
+    of_sentence = Window.partitionBy("product_id", "sentence")
+    uses = materialize(
+        evidence.withColumn("sentence", F.explode(F.array_distinct(text.sentences("review_text"))))
+        .withColumn("one_sided", F.min("sentiment").over(of_sentence) == F.max("sentiment").over(of_sentence))
+        .withColumn("word", F.explode_outer(F.array_distinct(text.content_words("sentence"))))
+        .select("product_id", "sentiment", "src_pos", "sentence", "one_sided", "word")
+    )
+    totals = dict(uses.groupBy("sentiment").count().collect())
+    for_it, against = (f"count_if(sentiment = '{side}') / {totals.get(side, 1)}" for side in ("positive", "negative"))
+    leanings = uses.groupBy("word").agg(F.expr(f"({for_it} - {against}) / ({for_it} + {against}) AS leaning"))
+    n_reviews = "size(collect_set(src_pos) OVER (PARTITION BY product_id, sentiment, word))"
+    weight = f"{n_reviews} * (0.1 + greatest(if(sentiment = 'positive', leaning, -leaning), 0))"
+    # Weights are decimals, so that their sums do not depend on the order of the rows.
+    return (
+        uses.join(leanings, "word", "left")
+        .repartition("product_id")
+        .withColumn("weight", F.expr(f"cast(if(word IS NULL, 0, {weight}) AS decimal(18, 6))"))
+        .where("one_sided")
+        .dropDuplicates(["product_id", "sentence", "word"])
+        .groupBy("product_id", "sentiment", "sentence")
+        .agg(F.expr("sum(weight) AS weight"), F.expr("collect_list(word) AS words"))
+        .withColumn("n_words", text.count_words("sentence"))
+    )
+
+
+def _fill_list(sentiment: str, budget: int) -> Column:
+    """Aggregate: one side's sentences, best first, as far as they fit and less than half of each was said before."""
+    return F.expr(
+        f"""aggregate(
+            sort_array(collect_list(struct(-weight / (n_words + 4) AS rank, sentence, n_words, words))
+                       FILTER (WHERE sentiment = '{sentiment}')),
+            struct(cast(array() AS array<string>) AS taken, 0 AS n_words, cast(array() AS array<string>) AS said),
+            (state, next) -> if(
+                state.n_words + next.n_words <= {budget}
+                    AND 2 * size(array_intersect(next.words, state.said)) < greatest(size(next.words), 1),
+                struct(array_append(state.taken, next.sentence) AS taken,
+                       state.n_words + next.n_words AS n_words,
+                       concat(state.said, next.words) AS said),
+                state),
+            state -> state.taken)"""
+    )

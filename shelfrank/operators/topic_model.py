@@ -45,7 +45,12 @@ def learn_topics(
         counter = CountVectorizer(inputCol="_words", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(documents)
         counted = counter.transform(documents)
         model = LDA(
-            k=count, seed=seed, maxIter=_STEPS, subsamplingRate=1 / _STEPS, learningOffset=1.0, optimizeDocConcentration=False
+            k=count,
+            seed=seed,
+            maxIter=_STEPS,
+            subsamplingRate=1 / _STEPS,
+            learningOffset=1.0,
+            optimizeDocConcentration=False,
         ).fit(counted)
         vocabulary, weights = counter.vocabulary, model.topicsMatrix().toArray()
         # A typical word is common in its topic and rare in the others.

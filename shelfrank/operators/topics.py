@@ -2,13 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfrank.functions import text
 from shelfrank.functions.fields import DEFAULT_SEED
 from shelfrank.functions.prompts import merge_prompt, topic_prompt
 from shelfrank.operators.ordering import last_per_key, number_rows, shuffle_rows, top_per_key
+from shelfrank.operators.tokens import split_words, tally
 
 TOPIC_BATCH_SIZE = 1000
 CATEGORY_COUNT = 6
@@ -48,43 +54,30 @@ def built_in_topics(batched: DataFrame, count: int = CATEGORY_COUNT) -> DataFram
     People call a product by its kind, not by its brand or colour. So the best topics are the words and word pairs
     that reviews most often repeat from their own product's name; plain frequency only fills the list.
     """
-    of_batch = Window.partitionBy("batch_no")
-    terms = (
-        batched.select("batch_no", "name_title_text")
-        .withColumns({"n_reviews": F.count("*").over(of_batch), "n_chars": F.sum(F.length("name_title_text")).over(of_batch)})
-        .withColumn("parts", F.split("name_title_text", " Title: ", 2))
-        .withColumns({"named": _topic_words(F.get("parts", 0)), "said": _topic_words(F.get("parts", 1))})
-        .withColumns({part: F.array_union(part, text.word_pairs(part)) for part in ("named", "said")})
-        .withColumn("echoed", F.array_intersect("named", "said"))
-        .withColumn("paired", F.expr("split(array_join(filter(echoed, term -> contains(term, ' ')), ' '), ' ')"))
-        .withColumn("topic", F.explode_outer(F.array_union("named", "said")))
+    schema = StructType.fromDDL(
+        "batch_no bigint, n_reviews int, n_chars bigint, topics array<struct<topic: string, n_mentions: int>>"
     )
-    counts = terms.groupBy("batch_no", "n_reviews", "n_chars", "topic").agg(
-        F.expr("int(count(*)) AS n_mentions"),
-        F.expr("count_if(array_contains(echoed, topic) AND NOT array_contains(paired, topic)) AS n_echoed"),
-        F.expr("count_if(array_contains(named, topic)) AS n_named"),
-    )
-    ranked = f"""sort_array(collect_list(struct(-n_echoed, -n_named, -n_mentions, struct(topic, n_mentions) AS entry))
-                 FILTER (WHERE topic IS NOT NULL AND 100L * n_mentions >= {MIN_TOPIC_PERCENT} * n_reviews))"""
-    return counts.groupBy("batch_no", "n_reviews", "n_chars").agg(F.expr(f"slice({ranked}.entry, 1, {count}) AS topics"))
+    arrow_schema = to_arrow_schema(schema)
+
+    def describe(batch: pa.Table) -> pa.Table:
+        texts = batch["name_title_text"].combine_chunks()
+        row = [batch["batch_no"][0], len(texts), pc.sum(pc.utf8_length(texts)), _best_topics(texts, count)]
+        return pa.table([[value] for value in row], schema=arrow_schema)
+
+    return batched.select("batch_no", "name_title_text").groupBy("batch_no").applyInArrow(describe, schema)
 
 
 def count_mentions(batched: DataFrame, named: DataFrame) -> DataFrame:
     """Add ``n_mentions`` to rows of ``batch_no`` and ``topic``: how many of the batch's reviews hold its words."""
-    reviews = batched.select("batch_no", word_string("name_title_text").alias("review_words"))
+    reviews = batched.select("batch_no", _word_string("name_title_text").alias("review_words"))
     return (
-        named.withColumn("topic_words", word_string("topic"))
+        named.withColumn("topic_words", _word_string("topic"))
         .join(reviews, "batch_no")
         .groupBy(*named.columns)
         .agg(F.expr("int(count_if(contains(review_words, topic_words))) AS n_mentions"))
     )
 
 
-def word_string(name: Column | str) -> Column:
-    """A text's lower-cased words with one space around each, so that ``contains`` matches whole words."""
-    return F.regexp_replace(F.concat(F.lit(" "), F.lower(name), F.lit(" ")), r"\P{L}+", " ")
-
-
 def list_items(replies: DataFrame, reply: str, keep: Sequence[str]) -> DataFrame:
     """One row per ``topic`` of each comma-separated reply, with its ``item_no`` from 1."""
     items = replies.select(*keep, F.posexplode(text.comma_items(reply)).alias("place", "topic"))
@@ -144,9 +137,39 @@ def runs_without_topics(calls: DataFrame) -> DataFrame:
     )
 
 
-def _topic_words(part: Column) -> Column:
-    """The words of a text, with null in the place of those that no topic may hold."""
-    return F.transform(
-        text.letter_words(text.or_empty(part)),
-        lambda word: F.when((F.length(word) >= 3) & ~word.isin(*NON_TOPIC_WORDS), word),
-    )
+def _word_string(name: str) -> Column:
+    """A text's lower-cased words with one space around each, so that ``contains`` matches whole words."""
+    return F.regexp_replace(F.concat(F.lit(" "), F.lower(name), F.lit(" ")), r"\P{L}+", " ")
+
+
+def _best_topics(texts: pa.Array, count: int) -> list[tuple[str, int]]:
+    """The best topics of one batch, each with the number of reviews that mention it."""
+    parts = pc.split_pattern(texts, " Title: ", max_splits=1)
+    words = split_words(parts.flatten())
+    allowed, starts, no_word = words.has_content(NON_TOPIC_WORDS), words.pair_starts(), len(words.vocabulary)
+    singles, pairs = np.flatnonzero(allowed), starts[allowed[starts] & allowed[starts + 1]]
+
+    # A mention is a first word, a second word or none, and a review, coded as one number.
+    shape = (no_word + 1, no_word + 1, len(texts))
+    places = np.concatenate([singles, pairs])
+    reviews = pc.list_parent_indices(parts).to_numpy()[words.rows[places]]
+    seconds = np.concatenate([np.full(len(singles), no_word), words.ids[pairs + 1]])
+    mentions = np.ravel_multi_index((words.ids[places], seconds, reviews), shape)
+    in_name = words.rows[places] == parts.offsets.to_numpy()[reviews]
+    named, said = tally(mentions[in_name])[0], tally(mentions[~in_name])[0]
+    anywhere, n_parts = tally(np.concatenate([named, said]))
+
+    # Where a review repeats "desk lamp", it is not also counted as repeating "desk" and "lamp".
+    echoed = anywhere[n_parts == 2]
+    first, second, review = np.unravel_index(echoed, shape)
+    halves = [np.ravel_multi_index((half, no_word, review), shape)[second != no_word] for half in (first, second)]
+    echoed = np.setdiff1d(echoed, halves)
+
+    n_echoed, n_named = (dict(zip(*tally(codes // len(texts)))) for codes in (echoed, named))
+    terms, n_mentions = tally(anywhere // len(texts))
+    common = 100 * n_mentions >= MIN_TOPIC_PERCENT * len(texts)
+    ranked = []
+    for term, n in zip(terms[common].tolist(), n_mentions[common].tolist()):
+        topic = " ".join(words.vocabulary[word] for word in divmod(term, no_word + 1) if word != no_word)
+        ranked.append((-n_echoed.get(term, 0), -n_named.get(term, 0), -n, topic))
+    return [(topic, -negated) for *_, negated, topic in sorted(ranked)[:count]]

@@ -7,6 +7,8 @@ from shelfrank.functions.text import plain_words
 from shelfrank.operators.ordering import top_per_key
 from shelfrank.sources.scratch import materialize
 
+HOT_PRODUCT_REVIEWS = 20_000
+
 
 def top_words(rows: DataFrame, group: str, text: Column | str, count: int = 5) -> DataFrame:
     """Each group's most frequent words, ranked from 1, ties alphabetical. Every occurrence counts."""
@@ -30,29 +32,36 @@ def frequent_words(rows: DataFrame, text: Column | str, per_thousand: int = 2) -
     return counts.withColumn("total_words", total).where(f"1000 * n_occurrences >= {per_thousand} * total_words")
 
 
-def contrasting_words(reviews: DataFrame, min_reviews: int = 5, count: int = 5) -> DataFrame:
+def contrasting_words(
+    reviews: DataFrame, min_reviews: int = 5, count: int = 5, hot_reviews: int = HOT_PRODUCT_REVIEWS
+) -> DataFrame:
     """Per product and sentiment, the words whose share of its reviews most exceeds that of the opposite sentiment.
 
-    Only products with ``min_reviews`` positive or negative reviews, and with both kinds, are described.
+    Only products with ``min_reviews`` positive or negative reviews, and with both kinds, are described. An ordinary
+    product's texts are brought to one task, which is far less to shuffle than their words. A product with more than
+    ``hot_reviews`` stays spread out, and only its word counts are shuffled.
     """
     decided = reviews.where("product_id IS NOT NULL AND sentiment IN ('positive', 'negative')")
-    # Every review also holds the empty word, whose counts are therefore the product's totals.
-    words = F.array_union(plain_words("review_text"), F.array(F.lit("")))
-    counts = materialize(
-        decided.select("product_id", "sentiment", F.explode(words).alias("word"))
-        .groupBy("product_id", "word")
-        .agg(
-            F.expr("count_if(sentiment = 'positive') AS n_positive"),
-            F.expr("count_if(sentiment = 'negative') AS n_negative"),
-        )
+    decided = materialize(decided.selectExpr("product_id", "sentiment = 'positive' AS positive", "review_text"))
+    totals = materialize(
+        decided.groupBy("product_id")
+        .agg(F.expr("count_if(positive) AS all_positive"), F.expr("count_if(NOT positive) AS all_negative"))
+        .where(f"all_positive > 0 AND all_negative > 0 AND all_positive + all_negative >= {min_reviews}")
     )
-    totals = counts.where(
-        f"word = '' AND n_positive > 0 AND n_negative > 0 AND n_positive + n_negative >= {min_reviews}"
-    ).selectExpr("product_id", *[f"cast(n_{side} AS decimal(18, 0)) AS all_{side}" for side in ("positive", "negative")])
-    # The gap over a common denominator is a whole number, so equal gaps tie exactly.
+    is_hot = f"all_positive + all_negative > {hot_reviews}"
+    ordinary = decided.join(totals.where(f"NOT {is_hot}"), "product_id").repartition("product_id")
+    hot = decided.join(totals.where(is_hot), "product_id")
+    return _widest_gaps(ordinary, count, "bigint").union(_widest_gaps(hot, count, "decimal(18, 0)"))
+
+
+def _widest_gaps(reviews: DataFrame, count: int, exact: str) -> DataFrame:
+    """Rank each product's words. Over a common denominator a gap is a whole number, of type ``exact``."""
+    lead = f"n_positive * cast(all_negative AS {exact}) - n_negative * cast(all_positive AS {exact})"
     gaps = (
-        counts.join(totals, "product_id")
-        .withColumn("lead", F.expr("n_positive * all_negative - n_negative * all_positive"))
+        reviews.withColumn("word", F.explode(F.array_distinct(plain_words("review_text"))))
+        .groupBy("product_id", "all_positive", "all_negative", "word")
+        .agg(F.expr("count_if(positive) AS n_positive"), F.expr("count_if(NOT positive) AS n_negative"))
+        .withColumn("lead", F.expr(lead))
         .where("lead <> 0")
         .selectExpr(
             "product_id",
@@ -60,7 +69,7 @@ def contrasting_words(reviews: DataFrame, min_reviews: int = 5, count: int = 5)
             "word",
             "if(lead > 0, n_positive, n_negative) AS n_reviews",
             "abs(lead) AS gap",
-            "double(abs(lead)) / double(all_positive * all_negative) AS share_gap",
+            "double(abs(lead)) / (double(all_positive) * all_negative) AS share_gap",
         )
     )
     ranked = top_per_key(gaps, ["product_id", "sentiment"], [F.desc("gap"), "word"], count, "word_rank")

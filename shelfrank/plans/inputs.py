@@ -8,7 +8,7 @@ from shelfrank.functions.vectors import is_usable
 from shelfrank.jobs.stages import StageRun
 from shelfrank.operators import annotations, categories, cleaning, evidence, ranking, sentiment
 from shelfrank.operators.topics import CATEGORY_COUNT
-from shelfrank.sources.deliveries import delivery_manifest, unpack_delivery
+from shelfrank.sources.deliveries import Delivery, unpack_delivery
 from shelfrank.sources.scratch import scratch_path
 from shelfrank.sources.tables import read_table
 
@@ -120,16 +120,9 @@ class Inputs:
         return evidence.leaderboard(self.picks, self.evidence, self.labelled)
 
     @cached_property
-    def manifest(self) -> DataFrame:
-        """The id, path and stored name of each delivered file."""
-        return delivery_manifest(self.table("review_files")).select("file_id", "file_path", "file_name")
-
-    @cached_property
-    def delivery_folder(self) -> str:
-        """A scratch folder into which the delivered files have been unpacked."""
-        folder = scratch_path(self.spark, "delivery")
-        unpack_delivery(self.table("review_files"), folder)
-        return folder
+    def delivery(self) -> Delivery:
+        """The delivered files, unpacked into a scratch folder."""
+        return unpack_delivery(self.table("review_files"), scratch_path(self.spark, "delivery"))
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

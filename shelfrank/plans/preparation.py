@@ -13,29 +13,26 @@ from shelfrank.sources.tables import REVIEW_HEADERS, spread
 
 def ingest_review_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the delivered CSV files, each by its own header, and set bad files and records aside."""
-    inputs = Inputs(spark, data_dir)
-    records = ingest.ingest_csv(spark, inputs.delivery_folder, output_folder(spark, output_dir), inputs.manifest)
+    records = ingest.ingest_csv(spark, Inputs(spark, data_dir).delivery, output_folder(spark, output_dir))
     return records.select(*ingest.RECORD_ORDER, *REVIEW_HEADERS)
 
 
 def quarantined_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the delivered files and records that loading rejects, with the reason, to send back to the crawler."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    ingest.ingest_csv(spark, inputs.delivery_folder, folder, inputs.manifest)
+    ingest.ingest_csv(spark, inputs.delivery, folder)
     return ingest.quarantine_table(spark, folder).read().drop("file_name")
 
 
 def read_json_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the delivered JSON arrays into a typed table, and set broken files aside."""
-    inputs = Inputs(spark, data_dir)
-    records = ingest.ingest_json(spark, inputs.delivery_folder, output_folder(spark, output_dir), inputs.manifest)
+    records = ingest.ingest_json(spark, Inputs(spark, data_dir).delivery, output_folder(spark, output_dir))
     return records.select(*ingest.RECORD_ORDER, *JSON_TEXT_COLUMNS, "rating")
 
 
 def prepare_review_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the delivered CSV files into clean, shuffled and numbered reviews."""
-    inputs = Inputs(spark, data_dir)
-    prepared = ingest.prepare_folder(spark, inputs.delivery_folder, output_folder(spark, output_dir), inputs.manifest)
+    prepared = ingest.prepare_delivery(spark, Inputs(spark, data_dir).delivery, output_folder(spark, output_dir))
     return prepared.drop("primary_categories", "review_date", "review_title", "review_text")
 
 

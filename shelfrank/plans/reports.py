@@ -52,7 +52,7 @@ def report_from_files_alone(
 ) -> DataFrame:
     """Go from the delivered CSV files to both JSON reports without any saved model reply."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    return reports.report_from_folder(spark, inputs.delivery_folder, folder, models, manifest=inputs.manifest)
+    return reports.report_from_delivery(spark, inputs.delivery, folder, models)
 
 
 def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

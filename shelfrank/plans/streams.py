@@ -1,5 +1,7 @@
 """The streaming jobs, fed with the stored tables in waves and restarted between them."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators.cleaning import NUMBERS
@@ -13,11 +15,11 @@ from shelfrank.streaming.waves import ARRIVAL_ORDER, replay, split_into_waves
 
 def stream_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each CSV file once as it arrives in a folder, and report what became of every file."""
-    inputs, inbox, folder = Inputs(spark, data_dir), scratch_path(spark, "inbox"), scratch_path(spark, "stream")
-    for wave in split_into_waves(inputs.table("review_files"), ARRIVAL_ORDER["review_files"]):
-        unpack_delivery(wave, inbox)
+    inbox, folder, manifests = scratch_path(spark, "inbox"), scratch_path(spark, "stream"), []
+    for wave in split_into_waves(Inputs(spark, data_dir).table("review_files"), ARRIVAL_ORDER["review_files"]):
+        manifests.append(unpack_delivery(wave, inbox).manifest)
         files.start_file_loader(spark, inbox, folder).awaitTermination()
-    return files.delivery_status(inputs.manifest, folder)
+    return files.delivery_status(reduce(DataFrame.union, manifests), folder)
 
 
 def stream_clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ def merge_review_delivery(spark: SparkSession, data_dir: str, output_dir: str |
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
     store = ReviewStore(spark, f"{folder}/reviews")
     store.merge(inputs.raw.selectExpr("*", "'stored' AS origin", "src_pos AS origin_id", "0L AS record_no"))
-    delivered = ingest_csv(spark, inputs.delivery_folder, folder, inputs.manifest)
+    delivered = ingest_csv(spark, inputs.delivery, folder)
     store.merge(delivered.selectExpr("*", "'delivered' AS origin", "file_id AS origin_id"))
     return store.read().select("origin", "origin_id", "record_no", "product_id", "rating", "num_helpful", "name_title_text")
 

@@ -4,8 +4,6 @@ Spark's CSV source matches columns by position across files, cannot split a file
 does not number records. So the files are read as text and cut into records and fields with column expressions.
 """
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +22,7 @@ TOO_MANY_FIELDS = "more fields than the header"
 
 # Files up to this size are cut into records by one task; larger ones are shared among tasks.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
+_TASK_BYTES = 64 * 1024 * 1024
 
 # The quantifiers are possessive, so matching needs no stack however long a value is.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
@@ -31,37 +30,40 @@ _FIELD_AFTER_COMMA = r',((?:[^",]++|"[^"]*+")*+)'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def read_csv_folder(
-    spark: SparkSession,
-    folder: str,
-    file_names: Collection[str] | None = None,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
-    """Read the ``*.csv`` files directly inside a folder, or only those in ``file_names``.
+def read_csv_folder(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """Read the ``*.csv`` files directly inside a folder.
 
     Returns one row per record with ``file_name``, ``record_no`` (from 1 after the header), the review columns as
     text, and the columns with other headers in the map ``extra_fields``. A rejected record has a ``reject_reason``
     and its ``rejected_text``. A rejected file has a single row, with a reason but no record number.
     """
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.csv")
+    is_large, cores = f"_metadata.file_size > {whole_file_bytes}", spark.sparkContext.defaultParallelism
+    sizes = files.selectExpr(f"{is_large} AS is_large", "length").coalesce(cores)
+    n_large, small_bytes = sizes.selectExpr("count_if(is_large)", "coalesce(sum(if(is_large, 0, length)), 0)").first()
+    # Spark packs only a few dozen files into a task however small they are, and each task would write a tiny file.
+    small = files.where(f"NOT {is_large}").select("_metadata.file_name", "content")
+    small = small.coalesce(max(cores, small_bytes // _TASK_BYTES))
+    return parse_csv(small, csv_lines(spark, folder).where(is_large) if n_large else None)
+
+
+def csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """A scan of the lines of a folder's CSV files; a filter on ``_metadata`` narrows it to some of them."""
+    return spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv")
 
-    def scan(**options: object) -> DataFrame:
-        files = spark.read.text(folder, pathGlobFilter="*.csv", **options)
-        return files if file_names is None else files.where(F.col("_metadata.file_name").isin(list(file_names)))
 
-    small = scan(wholetext=True).where(f"_metadata.file_size <= {whole_file_bytes}")
-    records = _split_whole_files(small)
-    large = scan(lineSep="\n").where(f"_metadata.file_size > {whole_file_bytes}")
-    if not large.isEmpty():
-        records = records.unionByName(_join_lines(large))
-    return _read_fields(records)
+def parse_csv(files: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """The records of whole ``files``, given as ``file_name`` and ``content``, and of some :func:`csv_lines`."""
+    records = _split_whole_files(files.selectExpr("file_name", "string(content) AS text"))
+    return _read_fields(records if lines is None else records.unionByName(_join_lines(lines)))
 
 
 def _split_whole_files(files: DataFrame) -> DataFrame:
     """The records of files that fit in one row, without a shuffle."""
-    body = F.when(F.startswith("value", F.lit(_BYTE_ORDER_MARK)), F.expr("substr(value, 2)")).otherwise(F.col("value"))
-    records = F.when(_count_quotes("value") % 2 == 0, F.regexp_extract_all(body, F.lit(_RECORD), 0))
+    body = F.when(F.startswith("text", F.lit(_BYTE_ORDER_MARK)), F.expr("substr(text, 2)")).otherwise(F.col("text"))
+    records = F.when(_count_quotes("text") % 2 == 0, F.regexp_extract_all(body, F.lit(_RECORD), 0))
     return (
-        files.select("_metadata.file_name", records.alias("records"))
+        files.select("file_name", records.alias("records"))
         .select("*", F.isnull("records").alias("unbalanced"), _fields(F.get("records", 0)).alias("header"))
         .select("*", _positions("header").alias("positions"))
         .select("file_name", "unbalanced", "header", "positions", F.posexplode_outer("records").alias("no", "record"))

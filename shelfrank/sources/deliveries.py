@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -10,31 +11,35 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.ordering import number_rows
 from shelfrank.sources.folders import Folder
+from shelfrank.sources.scratch import materialize
 
 _SUBFOLDER = "nested"
 
 
+class Delivery(NamedTuple):
+    """A folder of review files.
+
+    Attributes:
+        folder: Where the files lie.
+        manifest: The ``file_id`` of each ``file_name``, and with it their order. By default it follows the names.
+    """
+
+    folder: str
+    manifest: DataFrame | None = None
+
+
 def list_files(spark: SparkSession, folder: str, pattern: str, recursive: bool = False) -> DataFrame:
     """A manifest of a folder: each ``file_name`` with a ``file_id`` that follows the order of the names."""
     listing = spark.read.load(folder, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=recursive)
     return number_rows(listing.select("_metadata.file_name").distinct(), [], ["file_name"], "file_id")
 
 
-def delivery_manifest(files: DataFrame) -> DataFrame:
-    """Add the ``file_name`` under which :func:`unpack_delivery` stores each row of a table of files.
-
-    Paths from data are not trusted: the name is the file's id and the end of its path in harmless characters.
-    """
-    return files.withColumn(
-        "file_name", F.expr("concat(file_id, '_', right(regexp_replace(file_path, '[^A-Za-z0-9._-]', '_'), 100))")
-    )
-
-
-def unpack_delivery(files: DataFrame, folder: str) -> None:
+def unpack_delivery(files: DataFrame, folder: str) -> Delivery:
     """Have the executors write each row's ``file_text`` to a file in a shared folder.
 
-    A file whose path has a folder part goes into a subfolder. Files appear under their names only when complete,
-    and a task that is run again writes the same ones.
+    Paths from data are not trusted. A file's name is its id and the end of its path in harmless characters, and any
+    path with a folder part leads to one subfolder. Files appear under their names only when complete, and a task
+    that is run again writes the same ones.
     """
     target = Folder(files.sparkSession, f"{folder}/{_SUBFOLDER}")
     target.create()
@@ -48,9 +53,10 @@ def unpack_delivery(files: DataFrame, folder: str) -> None:
                 with storage.open_output_stream(unfinished) as stream:
                     stream.write(content.as_buffer())
                 storage.move(unfinished, f"{root}/{path}")
-            yield batch.select(["path"])
+            yield batch.select(["file_id", "file_path", "file_name"])
 
-    located = delivery_manifest(files).selectExpr(
-        f"concat(if(contains(file_path, '/'), '{_SUBFOLDER}/', ''), file_name) AS path", "file_text"
-    )
-    located.mapInArrow(write, "path string").write.save(format="noop", mode="append")
+    file_name = F.expr("concat(file_id, '_', right(regexp_replace(file_path, '[^A-Za-z0-9._-]', '_'), 100))")
+    path = F.expr(f"concat(if(contains(file_path, '/'), '{_SUBFOLDER}/', ''), file_name)")
+    located = files.select("file_id", "file_path", "file_text", file_name.alias("file_name")).withColumn("path", path)
+    written = located.mapInArrow(write, "file_id bigint, file_path string, file_name string")
+    return Delivery(folder, materialize(written))

@@ -21,10 +21,10 @@ def read_json_arrays(spark: SparkSession, folder: str, record_schema: str) -> Da
     valid array of objects gives a single row with a reason and no record. An array cannot be split, so the work is
     shared among tasks by file.
     """
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True)
     # On its own, from_json takes a lone object for an array and ignores whatever follows the first value.
     # Inside this frame, both show.
-    framed = F.concat(F.lit('{"arrays": ['), "value", F.lit('], "ended": true}'))
+    framed = F.concat(F.lit('{"arrays": ['), F.expr("string(content)"), F.lit('], "ended": true}'))
     frame_schema = f"arrays array<array<struct<{record_schema}>>>, ended boolean, corrupt string"
     valid = "corrupt IS NULL AND ended AND size(arrays) = 1 AND forall(arrays[0], record -> record IS NOT NULL)"
     return (

@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfrank.sources.folders import Folder
 
+BROADCAST_KEYS = 2_000_000
+
 _application_folders: dict[tuple[str, str], str] = {}
 
 
@@ -34,6 +37,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def only_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """The rows whose narrow key is in the saved table ``wanted``, or with ``left_anti`` those whose key is not.
+
+    Up to ``BROADCAST_KEYS`` keys are broadcast, so that the rows are only scanned. More are joined by a shuffle.
+    """
+    listed = wanted.select(*keys)
+    return rows.join(F.broadcast(listed) if listed.count() <= BROADCAST_KEYS else listed, list(keys), how)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for a few actions. Lost partitions are computed again."""

@@ -6,16 +6,20 @@ a second write with that id is skipped, which makes retried loads and replayed m
 is meant to have one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfrank.sources.folders import Folder
+from shelfrank.sources.scratch import only_keys
+
+logger = logging.getLogger(__name__)
 
 
 class _Commit(NamedTuple):
@@ -68,10 +72,12 @@ class VersionedFolder:
             raise ValueError(f"a load id consists of letters, digits, '-' and '_': {load_id!r}")
         commits = self._commits()
         if any(commit.load_id == load_id for commit in commits):
+            logger.info("%s already holds load %s", self.path, load_id)
             return
         commit = _Commit(f"{len(commits) + 1:08d}", kind, uuid.uuid4().hex[:8], load_id or "_")
         write(f"{self.path}/{commit.name}")
         self._markers.touch(commit.name)
+        logger.info("saved %s/%s", self.path, commit.name)
 
     def _commits(self) -> list[_Commit]:
         return [_Commit(*name.split("-", 3)) for name in self._markers.names()]
@@ -97,6 +103,10 @@ class Table(VersionedFolder):
         """The table as of now; later writes do not change the returned rows."""
         return self._scan(self.current_paths())
 
+    def read_load(self, load_id: str) -> DataFrame:
+        """The rows that one finished load wrote."""
+        return self._scan([f"{self.path}/{commit.name}" for commit in self._commits() if commit.load_id == load_id])
+
     def _write(self, rows: DataFrame, kind: str, load_id: str | None, partition_by: Sequence[str] = ()) -> None:
         self.commit(lambda path: rows.write.parquet(path, partitionBy=list(partition_by) or None), kind, load_id)
         self._schema = rows.schema
@@ -130,18 +140,21 @@ class KeyedTable(Table):
         base = self._scan([first])
         if not later:
             return base
-        untouched = base.join(self._scan(later).select(*self.key), self.key, "left_anti")
+        untouched = only_keys(base, self._scan(later), self.key, "left_anti")
         changed = self._scan(later) if len(later) == 1 else self._newest(self._history(later))
         return untouched.unionByName(changed).select(*base.columns)
 
-    def lookup(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the keys in ``rows``. For few keys, the table is scanned but not shuffled."""
-        return self._newest(self._history(self.current_paths()).join(rows.select(*self.key), self.key, "left_semi"))
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in a saved table."""
+        paths = self.current_paths()
+        if len(paths) == 1:
+            return only_keys(self._scan(paths), wanted, self.key)
+        return self._newest(only_keys(self._history(paths), wanted, self.key))
 
     def _history(self, paths: Sequence[str]) -> DataFrame:
         writes = [self._scan([path]).withColumn("_write", F.lit(number)) for number, path in enumerate(paths)]
         return reduce(DataFrame.unionByName, writes)
 
     def _newest(self, history: DataFrame) -> DataFrame:
-        values = [name for name in history.columns if name not in (*self.key, "_write")]
-        return history.groupBy(*self.key).agg(*[F.expr(f"max_by(`{name}`, _write) AS `{name}`") for name in values])
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_write")))
+        return history.withColumn("_write", age).where("_write = 1").drop("_write")

@@ -11,9 +11,9 @@ from shelfrank.functions.vectors import is_usable
 from shelfrank.operators.categories import CategoryList
 from shelfrank.operators.sentiment import usable_replies
 from shelfrank.operators.usage import PRICES, billed_calls, token_cost
-from shelfrank.sources.scratch import cached
+from shelfrank.sources.scratch import cached, only_keys
 from shelfrank.sources.store import KeyedTable, Table
-from shelfrank.streaming.waves import for_each_wave, start_query
+from shelfrank.streaming.waves import for_each_wave
 
 REPLY_WINDOW_HOURS = 24
 
@@ -25,7 +25,6 @@ _CATEGORY_FIGURES = {
     "max_cosine": ("cosine", "max"),
     "last_src_pos": ("src_pos", "max"),
 }
-_PAIR_SCHEMA = "reply_id bigint, src_pos bigint, product_id string, sentiment string, confidence double, delay_seconds bigint"
 
 
 def start_categorizing(
@@ -58,43 +57,41 @@ def read_category_totals(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def start_reply_pairing(
-    raw: DataFrame,
-    replies: DataFrame,
-    output_dir: str,
-    max_lateness: str | None = None,
-    lanes: int = 1,
-    interval: str | None = None,
+    raw: DataFrame, replies: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append to ``reply_pairs`` each usable reply that follows its review within ``REPLY_WINDOW_HOURS``.
 
-    Either side may arrive first. Without ``max_lateness`` both wait in the join's state for good; with it, such as
-    ``"30 days"``, state is released and rows later than that may be missed. ``lanes`` spreads the replies to any one
-    review over that many tasks, at the price of keeping each review's id that many times.
+    Either side may arrive first and any time later, so both wait in the narrow table ``arrivals``. A stream-to-stream
+    join would hold them on the executors for good, and send all replies to one review through one task.
     """
-    reviews = raw.selectExpr("src_pos AS review_pos", "product_id", "loaded_at", f"explode(sequence(0, {lanes - 1})) AS review_lane")
-    answers = usable_replies(replies).withColumn("lane", F.expr(f"int(pmod(reply_id, {lanes}))"))
-    if max_lateness:
-        reviews, answers = reviews.withWatermark("loaded_at", max_lateness), answers.withWatermark("scored_at", max_lateness)
-    in_time = f"""src_pos = review_pos AND lane = review_lane
-                  AND scored_at >= loaded_at AND scored_at <= loaded_at + INTERVAL {REPLY_WINDOW_HOURS} HOURS"""
-    pairs = (
-        answers.dropDuplicates(["reply_id", "scored_at"])
-        .join(reviews, F.expr(in_time))
-        .selectExpr(
-            "reply_id",
-            "src_pos",
-            "product_id",
-            "sentiment",
-            "confidence",
-            "(unix_micros(scored_at) - unix_micros(loaded_at)) div 1000000 AS delay_seconds",
+    arrivals, pairs = (Table(raw.sparkSession, f"{output_dir}/{name}") for name in ("arrivals", "reply_pairs"))
+
+    def pair(wave: DataFrame, load_id: str) -> None:
+        arrivals.append(wave.withColumn("load_id", F.lit(load_id)), load_id)
+        touched = only_keys(arrivals.read(), arrivals.read_load(load_id), ["src_pos"])
+        touched = touched.withColumn("is_new", F.col("load_id") == load_id)
+        reviews = touched.where("reply_id IS NULL").select("src_pos", "product_id", "loaded_at", "is_new")
+        answers = (
+            touched.where("reply_id IS NOT NULL")
+            .groupBy("reply_id", "src_pos", "scored_at", "sentiment", "confidence")
+            .agg(F.expr("every(is_new) AS first_seen"))
         )
-    )
-    return start_query(pairs.writeStream.format("parquet").option("path", f"{output_dir}/reply_pairs"), output_dir, interval)
+        completed = (
+            answers.join(reviews, "src_pos")
+            .withColumn("delay", F.expr("unix_micros(scored_at) - unix_micros(loaded_at)"))
+            .where(f"(is_new OR first_seen) AND delay BETWEEN 0 AND {REPLY_WINDOW_HOURS * 3600 * 1_000_000}")
+            .withColumn("delay_seconds", F.expr("delay div 1000000"))
+            .select("reply_id", "src_pos", "product_id", "sentiment", "confidence", "delay_seconds")
+        )
+        pairs.append(completed, load_id)
+
+    both = raw.select("src_pos", "product_id", "loaded_at").unionByName(usable_replies(replies), allowMissingColumns=True)
+    return for_each_wave(both, pair, output_dir, interval)
 
 
 def read_reply_pairs(spark: SparkSession, output_dir: str) -> DataFrame:
     """All pairs of a review and a reply so far."""
-    return spark.read.schema(_PAIR_SCHEMA).parquet(f"{output_dir}/reply_pairs")
+    return Table(spark, f"{output_dir}/reply_pairs").read()
 
 
 def start_usage_tracking(

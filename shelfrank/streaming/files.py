@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.jobs.ingest import quarantine_table, raw_table, save_records
-from shelfrank.sources.csv_files import read_csv_folder
+from shelfrank.sources.csv_files import WHOLE_FILE_BYTES, csv_lines, parse_csv
 from shelfrank.sources.tables import small_table
 from shelfrank.streaming.waves import for_each_wave
 
@@ -15,20 +15,33 @@ FILES_PER_WAVE = 2000
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def start_file_loader(spark: SparkSession, folder: str, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_file_loader(
+    spark: SparkSession,
+    folder: str,
+    output_dir: str,
+    interval: str | None = None,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+) -> StreamingQuery:
     """Append the records of new ``*.csv`` files to ``raw_records``, and what is rejected to ``quarantine``.
 
-    The stream only lists the files. They are read by the batch reader, which can share a large one among tasks.
+    The stream carries the content of small files but only the names of large ones, which are then read in blocks.
     """
     arrivals = spark.readStream.load(
-        folder, format="binaryFile", schema=_LISTING_SCHEMA, pathGlobFilter="*.csv", maxFilesPerTrigger=FILES_PER_WAVE
+        folder, "binaryFile", _LISTING_SCHEMA, pathGlobFilter="*.csv", maxFilesPerTrigger=FILES_PER_WAVE
     )
+    small = arrivals.where(f"length <= {whole_file_bytes}").select("_metadata.file_name", "content")
+    large = arrivals.where(f"length > {whole_file_bytes}").select("_metadata.file_name")
+    cores = spark.sparkContext.defaultParallelism
 
     def load(files: DataFrame, load_id: str) -> None:
-        names = [row.file_name for row in files.collect()]
-        save_records(read_csv_folder(spark, folder, names), output_dir, load_id)
+        files = files.coalesce(cores)
+        names = [row.file_name for row in files.where("content IS NULL").collect()]
+        lines = csv_lines(spark, folder).where(F.col("_metadata.file_name").isin(names)) if names else None
+        save_records(parse_csv(files.where("content IS NOT NULL"), lines), output_dir, load_id)
 
-    return for_each_wave(arrivals.select("_metadata.file_name"), load, output_dir, interval)
+    # By default Spark starts one task for each new file just to look up its size.
+    with overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+        return for_each_wave(small.unionByName(large, allowMissingColumns=True), load, output_dir, interval)
 
 
 def delivery_status(manifest: DataFrame, output_dir: str) -> DataFrame:

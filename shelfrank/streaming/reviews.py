@@ -11,13 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfrank.jobs.incremental import RunningTotals
 from shelfrank.operators import cleaning, ranking
 from shelfrank.operators.annotations import annotate
-from shelfrank.operators.ordering import first_per_key
-from shelfrank.sources.scratch import materialize
+from shelfrank.operators.ordering import first_with_sum
+from shelfrank.sources.scratch import materialize, only_keys
 from shelfrank.sources.store import KeyedTable, Table
 from shelfrank.streaming.waves import for_each_wave
 
-_COPY_COLUMNS = ("review_key", "src_pos", "is_complete", "is_named")
-
 
 def start_cleaning(raw: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep the first copy of every review. A late copy with a lower ``src_pos`` takes the stored one's place."""
@@ -26,12 +24,13 @@ def start_cleaning(raw: DataFrame, output_dir: str, interval: str | None = None)
     def merge(wave: DataFrame, load_id: str) -> None:
         if table.has_load(load_id):
             return
-        firsts = cleaning.first_copies(wave).select(*_COPY_COLUMNS, *cleaning.CLEAN_COLUMNS[:-1], "n_copies")
+        rows = cleaning.typed_reviews(wave).selectExpr("src_pos", *cleaning.STORED_COLUMNS, "1L AS n_copies")
+        firsts = _merge_copies(rows)
         if table.exists():
             firsts = materialize(firsts)
-            rivals = table.lookup(firsts).unionByName(firsts)
-            merged = first_per_key(rivals, ["review_key"], cleaning.INPUT_ORDER, F.expr("sum(n_copies) AS all_copies"))
-            firsts = merged.withColumn("n_copies", F.col("all_copies")).select(*firsts.columns)
+            known = materialize(table.lookup(firsts))
+            new, repeated = (firsts.join(known, list(cleaning.FINGERPRINT), how) for how in ("left_anti", "left_semi"))
+            firsts = new.unionByName(_merge_copies(known.unionByName(repeated)))
         table.upsert(firsts, load_id)
 
     return for_each_wave(raw, merge, output_dir, interval)
@@ -61,8 +60,10 @@ def start_leaderboard(
 
     def update(wave: DataFrame, load_id: str) -> None:
         firsts = cleaning.first_copies(wave.where("product_id IS NOT NULL"))
-        firsts = materialize(firsts.select(*_COPY_COLUMNS, "product_id", *cleaning.NUMBERS))
-        labels = [table.join(firsts.select("src_pos"), "src_pos", "left_semi") for table in (sentiments, categories)]
+        firsts = materialize(
+            firsts.select(*cleaning.FINGERPRINT, "src_pos", "is_complete", "is_named", "product_id", *cleaning.NUMBERS)
+        )
+        labels = [only_keys(table, firsts, ["src_pos"]) for table in (sentiments, categories)]
         tallies.apply(annotate(firsts, *labels), load_id)
         scores = ranking.score_products(ranking.totals_from_tallies(tallies.read()), rules)
         published.replace(ranking.pick_products(scores, rules), load_id)
@@ -75,5 +76,9 @@ def read_picks(spark: SparkSession, output_dir: str) -> DataFrame:
     return Table(spark, f"{output_dir}/picks").read()
 
 
+def _merge_copies(rows: DataFrame) -> DataFrame:
+    return first_with_sum(rows, cleaning.FINGERPRINT, "src_pos", "n_copies")
+
+
 def _first_copy_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/first_copies", ["review_key"])
+    return KeyedTable(spark, f"{output_dir}/first_copies", cleaning.FINGERPRINT)

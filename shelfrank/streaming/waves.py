@@ -4,8 +4,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from shelfrank.sources.folders import Folder
 from shelfrank.sources.scratch import scratch_path
 from shelfrank.sources.tables import SCHEMAS, read_table
 
@@ -21,36 +22,60 @@ ARRIVAL_ORDER = {
 }
 
 
-def start_query(writer: DataStreamWriter, output_dir: str, interval: str | None) -> StreamingQuery:
-    """Start a query with its checkpoint in the output folder."""
-    trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    return writer.option("checkpointLocation", f"{output_dir}/_checkpoint").trigger(**trigger).start()
-
-
 def for_each_wave(
     stream: DataFrame, apply: Callable[[DataFrame, str], None], output_dir: str, interval: str | None
 ) -> StreamingQuery:
     """Call ``apply(rows, load_id)`` for each micro-batch. One that is replayed after a stop has the same load id."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, number: apply(rows, f"wave-{number}"))
-    return start_query(writer, output_dir, interval)
+    trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
+    return (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(lambda rows, number: apply(rows, f"wave-{number}"))
+        .option("checkpointLocation", f"{output_dir}/_checkpoint")
+        .trigger(**trigger)
+        .start()
+    )
 
 
-def split_into_waves(rows: DataFrame, arrival: str, count: int = WAVE_COUNT) -> list[DataFrame]:
-    """All rows in ``count`` consecutive parts of about equal size, by a non-null number or time."""
+def with_wave(rows: DataFrame, arrival: str, count: int = WAVE_COUNT) -> DataFrame:
+    """Add ``wave``, from 0: consecutive parts of about equal size by a non-null number or time."""
     place = f"bigint(`{arrival}`)"
-    cuts = rows.agg(F.percentile_approx(F.expr(place), [wave / count for wave in range(count)])).first()[0]
-    starts = [f"{place} > {cut}" for cut in (cuts or [0] * count)[1:]]
-    return [rows.where(f"{started} AND NOT {ended}") for started, ended in zip(["true", *starts], [*starts, "false"])]
+    cuts = rows.agg(F.percentile_approx(F.expr(place), [wave / count for wave in range(count)], 100)).first()[0]
+    return rows.withColumn("wave", F.expr(" + ".join(["0", *(f"int({place} > {cut})" for cut in (cuts or [])[1:])])))
+
+
+def split_into_waves(rows: DataFrame, arrival: str, count: int = WAVE_COUNT) -> list[DataFrame]:
+    """The parts of :func:`with_wave`, in order. Together they are all rows."""
+    numbered = with_wave(rows, arrival, count)
+    return [numbered.where(f"wave = {wave}").drop("wave") for wave in range(count)]
 
 
 def replay(
-    spark: SparkSession, data_dir: str, tables: Sequence[str], start: Callable[..., StreamingQuery], count: int = WAVE_COUNT
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[str],
+    start: Callable[..., StreamingQuery],
+    count: int = WAVE_COUNT,
 ) -> None:
     """Feed whole input tables to a streaming job in their order of arrival, starting it anew for every wave."""
-    inboxes = [scratch_path(spark, f"inbox-{name}") for name in tables]
-    waves = [split_into_waves(read_table(spark, data_dir, name), ARRIVAL_ORDER[name], count) for name in tables]
-    for wave in zip(*waves):
-        for rows, inbox in zip(wave, inboxes):
-            rows.write.mode("append").parquet(inbox)
-        streams = [spark.readStream.schema(SCHEMAS[name]).parquet(inbox) for name, inbox in zip(tables, inboxes)]
-        start(*streams).awaitTermination()
+    inboxes = [_Inbox(read_table(spark, data_dir, name), name, count) for name in tables]
+    for wave in range(count):
+        start(*[inbox.after_wave(wave) for inbox in inboxes]).awaitTermination()
+
+
+class _Inbox:
+    """A scratch folder into which the waves of a table are delivered one at a time."""
+
+    def __init__(self, rows: DataFrame, name: str, count: int):
+        self._rows, self._schema = rows, SCHEMAS[name]
+        self._path = scratch_path(rows.sparkSession, name)
+        with_wave(rows, ARRIVAL_ORDER[name], count).write.parquet(f"{self._path}/waiting", partitionBy="wave")
+        Folder(rows.sparkSession, f"{self._path}/inbox").create()
+
+    def after_wave(self, wave: int) -> DataFrame:
+        """Deliver a wave, which may be empty, and return the stream of all that has been delivered."""
+        spark = self._rows.sparkSession
+        if f"wave={wave}" in Folder(spark, f"{self._path}/waiting").names():
+            Folder(spark, self._path).rename(f"waiting/wave={wave}", f"inbox/{wave}")
+        else:
+            self._rows.limit(0).write.parquet(f"{self._path}/inbox/{wave}")
+        return spark.readStream.schema(self._schema).parquet(f"{self._path}/inbox", recursiveFileLookup=True)

@@ -11,13 +11,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfrank.jobs import ingest
+from shelfrank.session import overridden
 from shelfrank.sources.csv_files import MISSING_MARKERS, TOO_MANY_FIELDS, UNBALANCED_QUOTES, read_csv_folder
-from shelfrank.sources.deliveries import unpack_delivery
+from shelfrank.sources.deliveries import Delivery, unpack_delivery
 from shelfrank.sources.exports import CsvExport, ProductReport
 from shelfrank.sources.json_files import JSON_TEXT_COLUMNS, NOT_AN_ARRAY
 from shelfrank.sources.tables import REVIEW_HEADERS, read_table
 from tests import awkward
-from tests.support import START, defined, rows_of, settings
+from tests.support import START, defined, rows_of
 
 both_datasets = pytest.mark.parametrize("dataset", ["small", "awkward"])
 
@@ -122,7 +123,7 @@ def test_json_records(result, datasets, dataset):
 def test_large_files_are_split_and_read_the_same(spark, datasets, dataset, tmp_path):
     unpack_delivery(read_table(spark, datasets[dataset], "review_files"), str(tmp_path))
     whole = read_csv_folder(spark, str(tmp_path)).collect()
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.files.openCostInBytes": 1}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.files.openCostInBytes": 1}):
         split = read_csv_folder(spark, str(tmp_path), whole_file_bytes=0).collect()
     assert sorted(map(repr, split)) == sorted(map(repr, whole))
 
@@ -139,11 +140,11 @@ def test_plain_folder_is_read_in_name_order_and_keeps_unknown_columns(spark, tmp
     (inbox / "b file.csv").write_text("city,reviews.rating,reviews.text,reviews.title,name\nOslo,1,Text,Title,Lamp\n")
     (inbox / "a.csv").write_text("name,reviews.title,reviews.text,reviews.rating\nLamp,Title,Text,4\nLamp,N/A,Other,5\n")
     (inbox / "c.json").write_text('[{"id": "lamp"}')
-    prepared = ingest.prepare_folder(spark, str(inbox), str(tmp_path / "csv"))
+    prepared = ingest.prepare_delivery(spark, Delivery(str(inbox)), str(tmp_path / "csv"))
     assert rows_of(prepared, "file_id", "record_no", "new_id", "rating") == [(1, 1, 1, 4)]
     raw = ingest.raw_table(spark, str(tmp_path / "csv")).read()
     assert raw.where("file_id = 2").first().extra_fields == {"city": "Oslo"}
-    assert ingest.ingest_json(spark, str(inbox), str(tmp_path / "json")).isEmpty()
+    assert ingest.ingest_json(spark, Delivery(str(inbox)), str(tmp_path / "json")).isEmpty()
     assert rows_of(ingest.quarantine_table(spark, str(tmp_path / "json")).read(), "reject_reason") == [(NOT_AN_ARRAY,)]
 
 

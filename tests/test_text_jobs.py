@@ -13,7 +13,8 @@ from shelfrank.functions.prompts import BANNED_PHRASES, NEUTRAL_OPENINGS
 from shelfrank.operators.cleaning import REVIEW_KEY
 from shelfrank.operators.topics import NON_TOPIC_WORDS
 from shelfrank.plans import named_queries
-from tests.support import defined, macro_f1, same_group_lift, settings
+from shelfrank.session import overridden
+from tests.support import defined, macro_f1, same_group_lift
 
 all_datasets = pytest.mark.parametrize("dataset", ["tiny", "small", "awkward"])
 both_datasets = pytest.mark.parametrize("dataset", ["small", "awkward"])
@@ -54,20 +55,23 @@ def test_batches_hold_the_shuffled_reviews_whole(per_review, result, dataset):
 
 
 @both_datasets
-def test_batch_topics_are_counted_exactly(per_review, result, dataset):
+def test_batch_topics_name_kinds_of_product_and_are_counted_exactly(per_review, result, datasets, dataset):
     def terms(text: str) -> set[str]:
         words = "".join(char if char.isalpha() else " " for char in text.lower()).split()
         runs = [words[start : start + size] for size in (1, 2) for start in range(len(words))]
         return {" ".join(run) for run in runs if all(len(word) >= 3 and word not in NON_TOPIC_WORDS for word in run)}
 
     reviews, found = per_review("shuffle_reviews"), result("batch_topics", dataset)
+    # The last search key of a listing starts with the kind of product, and the topic step never sees the keys.
+    keys = pd.read_parquet(f"{datasets[dataset]}/raw_reviews.parquet").product_keys
+    kinds = set(keys.str.replace(" ", "").str.extract(r"([a-z]+)/[^/]*$")[0])
     for number, batch in reviews.groupby((reviews.shuffled_pos - 1) // 1000 + 1):
         mentions = Counter(term for text in batch.name_title_text for term in terms(text))
         topics = found[found.batch_no == number]
         assert sorted(topics.topic_no) == [1, 2, 3, 4, 5, 6] and topics.topic.is_unique
         assert list(topics.n_mentions) == [mentions[topic] for topic in topics.topic]
         assert set(topics.n_reviews) == {len(batch)} and topics.n_mentions.min() >= len(batch) / 100
-        assert {"kettle", "desk lamp"} <= set(topics.topic)
+        assert set(topics.topic.str.replace(" ", "")) <= kinds
 
 
 @all_datasets
@@ -248,6 +252,6 @@ def test_a_rerun_with_other_splits_gives_the_same_rows(spark, datasets, result,
         "spark.sql.execution.arrow.maxRecordsPerBatch": 37,
     }
     first = result(query, "awkward")
-    with settings(spark, other_splits):
+    with overridden(spark, other_splits):
         again = named_queries()[query](spark, datasets["awkward"]).toArrow().to_pandas()
     assert sorted(map(repr, again.itertuples(index=False))) == sorted(map(repr, first.itertuples(index=False)))

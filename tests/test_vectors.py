@@ -7,7 +7,7 @@ import pytest
 
 from shelfrank.operators import clustering, neighbours, separation
 from shelfrank.operators.categories import assign_categories
-from shelfrank.operators.matrices import as_arrays
+from shelfrank.operators.matrices import as_arrays, packed
 from shelfrank.operators.projection import principal_components
 from shelfrank.plans.inputs import Inputs
 from tests.support import defined, rows_of, same_group_lift
@@ -113,8 +113,8 @@ def test_few_distinct_vectors_limit_k(spark):
 
 def test_a_centre_without_points_is_given_a_spare(spark):
     points = np.array([[0.0], [1.0], [10.0], [11.0]])
-    weighted = vector_frame(spark, points, weight=np.ones(4))
-    (model,) = clustering.run_lloyd(weighted, [np.array([[5.0], [100.0]])], 10, 0.0, spares=points)
+    with packed(vector_frame(spark, points, weight=np.ones(4))) as weighted:
+        (model,) = clustering.run_lloyd(weighted, [np.array([[5.0], [100.0]])], 10, 0.0, spares=points)
     assert sorted(model.means.ravel()) == [0.5, 10.5]
 
 
