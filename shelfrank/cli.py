@@ -100,7 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--save", help="write the result as Parquet to this new folder")
     query.add_argument("--output-dir", help="where a job keeps the tables that it saves")
     query.add_argument("--batch-size", type=int, help=f"texts per sentiment call (default {SENTIMENT_BATCH_SIZE})")
-    query.add_argument("--text-limit", type=int, help=f"characters per sentiment input (default {SENTIMENT_TEXT_LIMIT})")
+    query.add_argument("--text-limit", type=int, help=f"characters per text (default {SENTIMENT_TEXT_LIMIT})")
     query.add_argument("--seed", type=int, help=f"for shuffling and sampling (default {DEFAULT_SEED})")
     add_models(query, "--model", "--topic-model", "--vector-model")
     query.set_defaults(run=_query)

@@ -39,6 +39,7 @@ def cluster_product_texts(
         size = vectors.selectExpr("coalesce(max(array_size(embedding)), 1)").first()[0]
         filled = f"if(product_text = '', array_repeat(0F, {size}), embedding) AS embedding"
         vectors = vectors.selectExpr(*_PRODUCT_COLUMNS, filled).where(is_usable("embedding", size))
-    members = Table(spark, f"{output_dir}/cluster_members").replace(cluster_rows(vectors, size, _PRODUCT_COLUMNS, k, seed))
+    clustered = cluster_rows(vectors, size, _PRODUCT_COLUMNS, k, seed)
+    members = Table(spark, f"{output_dir}/cluster_members").replace(clustered)
     clusters = Table(spark, f"{output_dir}/clusters").replace(describe_clusters(members, "product_text"))
     return members.join(clusters, "product_cluster").select(*_PRODUCT_COLUMNS, *clusters.columns)

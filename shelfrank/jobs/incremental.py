@@ -17,9 +17,10 @@ from shelfrank.operators.cleaning import (
     only_clean,
     with_name_title_text,
 )
+from shelfrank.operators.joins import only_keys
 from shelfrank.operators.ranking import MEASURES
 from shelfrank.operators.sentiment import REPLY_ORDER, resolve_sentiment
-from shelfrank.sources.scratch import materialize, only_keys
+from shelfrank.sources.scratch import materialize
 from shelfrank.sources.store import KeyedTable, Table
 
 ORIGIN = ("origin", "origin_id", "record_no")
@@ -118,7 +119,8 @@ class RunningTotals:
 def total_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The new totals of every product on either side, with its ``change_type``. A deleted product has zeros."""
     names = [name for name in after.columns if name != "product_id"]
-    old, new = (rows.select("product_id", F.struct(*names).alias(side)) for rows, side in ((before, "old"), (after, "new")))
+    old = before.select("product_id", F.struct(*names).alias("old"))
+    new = after.select("product_id", F.struct(*names).alias("new"))
     return old.join(new, "product_id", "full").selectExpr(
         "product_id",
         *[f"coalesce(new.{name}, 0) AS {name}" for name in names],

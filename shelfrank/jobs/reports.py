@@ -43,7 +43,8 @@ def save_leaderboard(board: DataFrame, output_dir: str, load_id: str | None = No
     """Save the best and the worst list as separate tables, and return both as read back."""
     tables = list_tables(board.sparkSession, output_dir)
     board = materialize(board)
-    return reduce(DataFrame.union, [table.replace(board.where(F.col("side") == side), load_id) for side, table in tables.items()])
+    saved = [table.replace(board.where(F.col("side") == side), load_id) for side, table in tables.items()]
+    return reduce(DataFrame.union, saved)
 
 
 def read_leaderboard(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import hashlib
 import uuid
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -62,12 +61,21 @@ class StageRun:
     def run_stage(self, stage: str) -> None:
         """Run one stage from the saved outputs of the earlier ones, whether or not it is finished."""
         load_id = f"{uuid.uuid4().hex[:8]}_{self._input_mark(stage)}"
-        if stage == "export_product_report":
-            reports.publish_report(latest_summaries(self.summary_drafts), self.output_dir, load_id)
-        elif stage == "product_leaderboard":
-            reports.save_leaderboard(self._leaderboard(), self.output_dir, load_id)
-        else:
-            self._table(stage).replace(self._table_steps()[stage](), load_id)
+        match stage:
+            case "clean_reviews":
+                self._table(stage).replace(clean_reviews(self.raw_reviews), load_id)
+            case "resolve_sentiment":
+                self._table(stage).replace(resolve_sentiment(self.sentiment_replies).drop("scored_at"), load_id)
+            case "assign_review_categories":
+                assigned = assign_categories(self.review_vectors, self.category_vectors, self.vector_size)
+                self._table(stage).replace(assigned, load_id)
+            case "product_scorecard":
+                scores = ranking.score_products(ranking.product_totals(self._annotated()), self.rules)
+                self._table(stage).replace(ranking.rank_products(scores), load_id)
+            case "product_leaderboard":
+                reports.save_leaderboard(self._leaderboard(), self.output_dir, load_id)
+            case "export_product_report":
+                reports.publish_report(latest_summaries(self.summary_drafts), self.output_dir, load_id)
 
     def is_finished(self, stage: str) -> bool:
         """Whether the stage's saved output can be used as it is."""
@@ -91,17 +99,6 @@ class StageRun:
         ]
         return reduce(DataFrame.union, counts)
 
-    def _table_steps(self) -> dict[str, Callable[[], DataFrame]]:
-        return {
-            "clean_reviews": lambda: clean_reviews(self.raw_reviews),
-            "resolve_sentiment": lambda: resolve_sentiment(self.sentiment_replies).drop("scored_at"),
-            "assign_review_categories": lambda: assign_categories(self.review_vectors, self.category_vectors, self.vector_size),
-            "product_scorecard": self._scorecard,
-        }
-
-    def _scorecard(self) -> DataFrame:
-        return ranking.rank_products(ranking.score_products(ranking.product_totals(self._annotated()), self.rules))
-
     def _leaderboard(self) -> DataFrame:
         picks = materialize(ranking.pick_products(self.read("product_scorecard"), self.rules))
         picked = self._annotated().join(picks.select("product_id"), "product_id", "left_semi")

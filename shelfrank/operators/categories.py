@@ -89,7 +89,8 @@ def assign_categories(
 
 def winning_category(votes: str) -> Column:
     """Aggregate: the ``review_category`` with the most ``votes``, the smallest name on ties. Null does not vote."""
-    return F.expr(f"min_by(review_category, struct(-{votes}, review_category)) FILTER (WHERE review_category IS NOT NULL)")
+    winner = f"min_by(review_category, struct(-{votes}, review_category))"
+    return F.expr(f"{winner} FILTER (WHERE review_category IS NOT NULL)")
 
 
 def category_votes(reviews: DataFrame) -> DataFrame:

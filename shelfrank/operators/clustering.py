@@ -71,7 +71,12 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def fit_kmeans(
-    rows: DataFrame, size: int, ks: Sequence[int], seed: int = DEFAULT_SEED, max_passes: int = 100, tolerance: float = 0.005
+    rows: DataFrame,
+    size: int,
+    ks: Sequence[int],
+    seed: int = DEFAULT_SEED,
+    max_passes: int = 100,
+    tolerance: float = 0.005,
 ) -> KMeansFits:
     """Fit k-means to all rows for each k; a k beyond the number of distinct vectors is lowered to that number.
 
@@ -103,7 +108,11 @@ def fit_kmeans(
 
 
 def run_lloyd(
-    points: PackedRows, starts: Sequence[np.ndarray], max_passes: int, tolerance: float, spares: np.ndarray | None = None
+    points: PackedRows,
+    starts: Sequence[np.ndarray],
+    max_passes: int,
+    tolerance: float,
+    spares: np.ndarray | None = None,
 ) -> list[Clusters]:
     """Move each set of centres to the means of their weighted points until few points change sides.
 
@@ -179,7 +188,8 @@ def describe_clusters(members: DataFrame, text: str, n_words: int = 5) -> DataFr
     """Each cluster's size, and a ``cluster_label`` of the commonest words in column ``text``."""
     words = top_words(members, "product_cluster", text, n_words)
     label = F.expr("listagg(word, ', ') WITHIN GROUP (ORDER BY word_rank) AS cluster_label")
-    return cluster_sizes(members).join(words.groupBy("product_cluster").agg(label), "product_cluster", "left").fillna("")
+    labels = words.groupBy("product_cluster").agg(label)
+    return cluster_sizes(members).join(labels, "product_cluster", "left").fillna("")
 
 
 def cluster_examples(members: DataFrame, order: str, count: int = 5) -> DataFrame:

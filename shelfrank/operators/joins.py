@@ -1,0 +1,33 @@
+"""Joins that broadcast one side once its size has been checked, and shuffle otherwise."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfrank.sources.scratch import materialize
+
+# The most rows that are broadcast: of bare keys, and of a narrow lookup table.
+BROADCAST_KEYS = 2_000_000
+BROADCAST_ROWS = 100_000
+
+
+def lookup_side(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Compute a narrow table with one row per hot key, such as totals per category, to be joined back.
+
+    Spark would guess it to be large, shuffle the other side by the hot key, and then keep that partitioning for the
+    steps after the join. So it is broadcast if it has at most ``limit`` rows, and saved otherwise.
+    """
+    head = rows.limit(limit + 1).toArrow()
+    if head.num_rows > limit:
+        return materialize(rows)
+    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+
+
+def only_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """The rows whose narrow key is in the saved table ``wanted``, or with ``left_anti`` those whose key is not.
+
+    Up to ``BROADCAST_KEYS`` keys are broadcast, so that the rows are only scanned. More are joined by a shuffle.
+    """
+    listed = wanted.select(*keys)
+    return rows.join(F.broadcast(listed) if listed.count() <= BROADCAST_KEYS else listed, list(keys), how)

@@ -53,8 +53,8 @@ def connected_components(links: DataFrame, final_links: int = FINAL_LINKS) -> Da
         if links.count() <= final_links:
             break
         ends = links.selectExpr("stack(2, low, high, high, low) AS (node, other)")
-        lowest = f"least(struct(xxhash64({step}, node) AS key, node), struct(xxhash64({step}, other) AS key, other AS node))"
-        merge = materialize(ends.groupBy("node").agg(F.expr(f"min({lowest}).node AS target")))
+        own, offered = (f"struct(xxhash64({step}, {end}) AS key, {end} AS node)" for end in ("node", "other"))
+        merge = materialize(ends.groupBy("node").agg(F.expr(f"min(least({own}, {offered})).node AS target")))
         merges.append(merge)
         links = (
             links.join(merge.toDF("low", "one"), "low")

@@ -38,7 +38,9 @@ def product_vectors(listings: DataFrame, size: int) -> DataFrame:
     return first_per_key(usable, ["product_id"], ["listing_id"]).select("product_id", "embedding")
 
 
-def nearest_products(products: DataFrame, count: int = 5, recall: float = 0.98, tile_size: int = TILE_SIZE) -> DataFrame:
+def nearest_products(
+    products: DataFrame, count: int = 5, recall: float = 0.98, tile_size: int = TILE_SIZE
+) -> DataFrame:
     """For each ``product_id``, ``count`` others ranked by their exact cosine.
 
     About the share ``recall`` of them are true nearest neighbours; a recall of 1 visits every cell.
@@ -94,7 +96,8 @@ def _cells_to_visit(filed: DataFrame, centres: np.ndarray, count: int, recall: f
 
     candidates = filed.mapInArrow(best_in_batch, "probe bigint, cell bigint, cosine double")
     # A probe's best match is itself.
-    true = top_per_key(candidates, ["probe"], [F.desc("cosine"), "cell"], count + 1, "place").where("place > 1").toArrow()
+    ranked = top_per_key(candidates, ["probe"], [F.desc("cosine"), "cell"], count + 1, "place")
+    true = ranked.where("place > 1").toArrow()
     needed = []
     for probe, cell in zip(true["probe"].to_numpy(), true["cell"].to_numpy()):
         closeness = centres @ directions[probe]
@@ -107,7 +110,7 @@ def _cells_to_visit(filed: DataFrame, centres: np.ndarray, count: int, recall: f
 
 def _search(searching: DataFrame, filed: DataFrame, count: int, tile_size: int) -> DataFrame:
     """The best matches of each searching product in each cell that it visits."""
-    both = materialize(searching.withColumn("is_filed", F.lit(False)).unionByName(filed.withColumn("is_filed", F.lit(True))))
+    both = materialize(searching.selectExpr("*", "false AS is_filed").union(filed.selectExpr("*", "true AS is_filed")))
     grids = both.groupBy("cell").agg(
         F.expr(f"ceil(count_if(NOT is_filed) / {tile_size}) AS n_across"),
         F.expr(f"ceil(count_if(is_filed) / {tile_size}) AS n_down"),
@@ -117,7 +120,8 @@ def _search(searching: DataFrame, filed: DataFrame, count: int, tile_size: int)
         both.join(F.broadcast(grids.where("n_across > 0 AND n_down > 0")), "cell")
         .withColumn("strip", F.expr("pmod(xxhash64(product_id), if(is_filed, n_down, n_across))"))
         .withColumn("step", F.expr("explode(sequence(0, if(is_filed, n_across, n_down) - 1))"))
-        .selectExpr("cell", "if(is_filed, strip * n_across + step, step * n_across + strip) AS tile", "is_filed", "product_id", "embedding")
+        .withColumn("tile", F.expr("if(is_filed, strip * n_across + step, step * n_across + strip)"))
+        .select("cell", "tile", "is_filed", "product_id", "embedding")
     )
 
     def match(tile: pa.Table) -> pa.Table:

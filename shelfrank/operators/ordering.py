@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.fields import DEFAULT_SEED, random_key
+from shelfrank.operators.joins import lookup_side
 from shelfrank.sources.scratch import materialize
 
 # The top bits of a random key cut any number of rows into 65,536 even blocks.
@@ -33,7 +34,9 @@ def first_with_sum(rows: DataFrame, keys: Sequence[str], order: str, summed: str
     return rows.groupBy(*keys).agg(*[F.expr(f"{aggregate} AS `{name}`") for name, aggregate in chosen.items()])
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, name: str) -> DataFrame:
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, name: str
+) -> DataFrame:
     """Each key's first ``limit`` rows, numbered from 1 in column ``name``.
 
     For limits up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000), every task cuts its share of a key
@@ -112,4 +115,5 @@ def number_rows(
 def label_codes(rows: DataFrame, label: str, name: str) -> DataFrame:
     """Add a code from 0 for each of a handful of labels, in sorted order. A null label gets -1."""
     codes = rows.select(label).dropna().distinct().withColumn(name, F.row_number().over(Window.orderBy(label)) - 1)
-    return rows.join(codes, label, "left").select(*rows.columns, F.coalesce(name, F.lit(-1)).alias(name))
+    coded = rows.join(lookup_side(codes), label, "left")
+    return coded.select(*rows.columns, F.coalesce(name, F.lit(-1)).alias(name))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.annotations import LabelledReviews
 from shelfrank.operators.categories import winning_category
+from shelfrank.operators.joins import lookup_side
 from shelfrank.operators.ordering import number_rows, top_per_key
 from shelfrank.sources.scratch import materialize
 
@@ -104,7 +105,7 @@ def score_products(totals: DataFrame, rules: RankingRules = DEFAULT_RULES) -> Da
         F.expr("sum(n_reviews) AS category_reviews"), F.expr("sum(n_recommended) AS category_recommended")
     )
     return (
-        eligible.join(categories, "category")
+        eligible.join(lookup_side(categories), "category")
         .selectExpr(
             "product_id",
             "category",

@@ -1,6 +1,6 @@
 """Product summaries: requests for a model, a built-in extract, and the cleaning and checking of drafts."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions import text
@@ -12,6 +12,7 @@ from shelfrank.functions.prompts import (
     summary_prompt,
 )
 from shelfrank.operators.ordering import last_per_key
+from shelfrank.sources.scratch import materialize
 
 # How many characters of evidence fit in a summary request.
 EVIDENCE_LIMIT = 3500
@@ -21,7 +22,9 @@ COMPLAINT_LEAD = "Users report these drawbacks:"
 NOTHING_TO_QUOTE = "Reviewers mention no clear strengths or drawbacks."
 
 
-def summary_requests(board: DataFrame, limit: int | None = EVIDENCE_LIMIT, template: str = SUMMARY_TEMPLATE) -> DataFrame:
+def summary_requests(
+    board: DataFrame, limit: int | None = EVIDENCE_LIMIT, template: str = SUMMARY_TEMPLATE
+) -> DataFrame:
     """Add to a leaderboard ``evidence_cut``, the evidence that fits the limit, and the ``prompt`` around it."""
     prompt = summary_prompt(F.col("product_name"), F.col("category"), F.col("evidence_cut"), template)
     return board.withColumn("evidence_cut", text.truncate("summary_reviews_string", limit)).withColumn("prompt", prompt)
@@ -73,7 +76,8 @@ def built_in_drafts(picks: DataFrame, evidence: DataFrame) -> DataFrame:
         for name, lead in (("praise", PRAISE_LEAD), ("complaints", COMPLAINT_LEAD))
     ]
     paragraph = F.coalesce(F.nullif(F.concat_ws(" ", *parts), F.lit("")), F.lit(NOTHING_TO_QUOTE))
-    return typical_sentences(picks, evidence, word_limit, BANNED_PHRASES).select(*picks.columns, paragraph.alias("output"))
+    quoted = typical_sentences(picks, evidence, word_limit, BANNED_PHRASES)
+    return quoted.select(*picks.columns, paragraph.alias("output"))
 
 
 def latest_summaries(drafts: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from shelfrank.functions import text
 from shelfrank.functions.fields import DEFAULT_SEED
 from shelfrank.functions.prompts import merge_prompt, topic_prompt
+from shelfrank.operators.joins import lookup_side
 from shelfrank.operators.ordering import last_per_key, number_rows, shuffle_rows, top_per_key
 from shelfrank.operators.tokens import split_words, tally
 
@@ -98,7 +99,7 @@ def topic_counts(topics: DataFrame) -> DataFrame:
     return (
         named.groupBy("run_id", "topic")
         .agg(F.expr("count(DISTINCT batch_no) AS n_batches"))
-        .join(per_run, "run_id")
+        .join(lookup_side(per_run), "run_id")
         .selectExpr("run_id", "topic", "n_batches", "n_batches / run_batches AS batch_share")
     )
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.text import plain_words
+from shelfrank.operators.joins import lookup_side
 from shelfrank.operators.ordering import top_per_key
 from shelfrank.sources.scratch import materialize
 
@@ -46,11 +47,12 @@ def contrasting_words(
     totals = materialize(
         decided.groupBy("product_id")
         .agg(F.expr("count_if(positive) AS all_positive"), F.expr("count_if(NOT positive) AS all_negative"))
-        .where(f"all_positive > 0 AND all_negative > 0 AND all_positive + all_negative >= {min_reviews}")
     )
-    is_hot = f"all_positive + all_negative > {hot_reviews}"
-    ordinary = decided.join(totals.where(f"NOT {is_hot}"), "product_id").repartition("product_id")
-    hot = decided.join(totals.where(is_hot), "product_id")
+    hot_totals = lookup_side(totals.where(f"all_positive + all_negative > {hot_reviews}"))
+    described = f"all_positive > 0 AND all_negative > 0 AND all_positive + all_negative >= {min_reviews}"
+    hot = decided.join(hot_totals.where(described), "product_id")
+    ordinary = decided.join(hot_totals, "product_id", "left_anti").join(totals.where(described), "product_id")
+    ordinary = ordinary.repartition("product_id")
     return _widest_gaps(ordinary, count, "bigint").union(_widest_gaps(hot, count, "decimal(18, 0)"))
 
 

@@ -30,7 +30,8 @@ def product_count_maps(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_reviews(spark: SparkSession, data_dir: str, size: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw a repeatable random sample of clean reviews with their labels, for a spot check."""
     inputs = Inputs(spark, data_dir)
-    drawn = materialize(ordering.sample_rows(inputs.clean.select("src_pos", "rating"), ["src_pos"], size, "sample_no", seed))
+    ratings = inputs.clean.select("src_pos", "rating")
+    drawn = materialize(ordering.sample_rows(ratings, ["src_pos"], size, "sample_no", seed))
     labels = sentiment.resolve_sentiment(inputs.table("sentiment_replies").join(drawn, "src_pos", "left_semi"))
     return (
         _with_wording(drawn, inputs.raw)

@@ -12,7 +12,8 @@ def summary_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each picked product's summary request, and count the evidence that its length limit cuts away."""
     inputs = Inputs(spark, data_dir)
     requests = summaries.with_evidence_lost(summaries.summary_requests(inputs.leaderboard), inputs.evidence)
-    return requests.select("product_id", "side", "evidence_cut", "n_chars_lost", "n_positive_lost", "n_negative_lost", "prompt")
+    losses = ("n_chars_lost", "n_positive_lost", "n_negative_lost")
+    return requests.select("product_id", "side", "evidence_cut", *losses, "prompt")
 
 
 def extract_product_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,8 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_metrics_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show in which product categories the saved sentiment agrees least with the stars."""
-    reviews = with_final_category(Inputs(spark, data_dir).labelled.facts).withColumnRenamed("final_category", "category")
+    facts = Inputs(spark, data_dir).labelled.facts
+    reviews = with_final_category(facts).withColumnRenamed("final_category", "category")
     judged = reviews.where("category IS NOT NULL AND sentiment IS NOT NULL AND rating BETWEEN 1 AND 5")
     scores = metrics.overall_scores(metrics.with_label_pair(judged), ["category"])
     return scores.select("category", "n_reviews", "accuracy", *[f"macro_{name}" for name in metrics.MEASURES])

@@ -5,7 +5,8 @@ WITH outputs AS (
     UNION ALL
     SELECT 'vector', src_pos, src_pos IN (SELECT src_pos FROM usable_vectors) FROM review_vectors
 ), placed AS (
-    SELECT *, src_pos IN (SELECT src_pos FROM clean_reviews) AS clean, src_pos IN (SELECT src_pos FROM raw_reviews) AS raw
+    SELECT *, src_pos IN (SELECT src_pos FROM clean_reviews) AS clean,
+           src_pos IN (SELECT src_pos FROM raw_reviews) AS raw
     FROM outputs
 ), counts AS (
     SELECT annotation, (SELECT count(*) FROM clean_reviews) AS n_clean,

@@ -1,7 +1,9 @@
 WITH stripped AS (
     SELECT src_pos, product_id, product_keys,
-           coalesce(regexp_replace(product_name, '^[\t-\r\x1c-\x1f\x85\p{Z}]+|[\t-\r\x1c-\x1f\x85\p{Z}]+$', '', 'g'), '') AS n,
-           coalesce(regexp_replace(product_keys, '^[\t-\r\x1c-\x1f\x85\p{Z}]+|[\t-\r\x1c-\x1f\x85\p{Z}]+$', '', 'g'), '') AS k
+           coalesce(regexp_replace(product_name, '^[\t-\r\x1c-\x1f\x85\p{Z}]+|[\t-\r\x1c-\x1f\x85\p{Z}]+$', '', 'g'), '')
+               AS n,
+           coalesce(regexp_replace(product_keys, '^[\t-\r\x1c-\x1f\x85\p{Z}]+|[\t-\r\x1c-\x1f\x85\p{Z}]+$', '', 'g'), '')
+               AS k
     FROM raw_reviews
 ), described AS (
     SELECT *, if(k = '', n, n || '. ' || k) AS description,

@@ -11,6 +11,7 @@ WITH classes AS (
     SELECT class_name, p AS precision_score, r AS recall_score, f AS f1_score, n AS support FROM classes
     UNION ALL SELECT 'macro avg', avg(p), avg(r), avg(f), sum(n) FROM classes
     UNION ALL SELECT 'weighted avg', sum(p * n) / sum(n), sum(r * n) / sum(n), sum(f * n) / sum(n), sum(n) FROM classes
-    UNION ALL SELECT 'accuracy', sum(matches) / sum(n), sum(matches) / sum(n), sum(matches) / sum(n), sum(n) FROM classes
+    UNION ALL SELECT 'accuracy', sum(matches) / sum(n), sum(matches) / sum(n), sum(matches) / sum(n), sum(n)
+              FROM classes
 )
 SELECT * REPLACE (support::BIGINT AS support) FROM report WHERE support IS NOT NULL

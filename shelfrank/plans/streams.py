@@ -26,7 +26,8 @@ def stream_clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a clean review table without copies over a stream of raw reviews."""
     folder = scratch_path(spark, "stream")
     replay(spark, data_dir, ["raw_reviews"], lambda raw: reviews.start_cleaning(raw, folder))
-    return reviews.read_clean_reviews(spark, folder).select("src_pos", "product_id", *NUMBERS, "name_title_text", "n_copies")
+    clean = reviews.read_clean_reviews(spark, folder)
+    return clean.select("src_pos", "product_id", *NUMBERS, "name_title_text", "n_copies")
 
 
 def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_review_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each arriving vector its category, and keep counts and match strength per category."""
     categories, folder = Inputs(spark, data_dir).category_list, scratch_path(spark, "stream")
-    replay(spark, data_dir, ["review_vectors"], lambda vectors: annotations.start_categorizing(vectors, categories, folder))
+    replay(spark, data_dir, ["review_vectors"], lambda rows: annotations.start_categorizing(rows, categories, folder))
     return annotations.read_category_totals(spark, folder)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.jobs.incremental import PRODUCT_TOTALS, LabelStore, ReviewStore, RunningTotals, total_changes
+from shelfrank.jobs.incremental import ORIGIN, PRODUCT_TOTALS, LabelStore, ReviewStore, RunningTotals, total_changes
 from shelfrank.jobs.ingest import ingest_csv
 from shelfrank.operators.cleaning import first_copies
 from shelfrank.plans.inputs import Inputs, output_folder
@@ -17,7 +17,7 @@ def merge_review_delivery(spark: SparkSession, data_dir: str, output_dir: str |
     store.merge(inputs.raw.selectExpr("*", "'stored' AS origin", "src_pos AS origin_id", "0L AS record_no"))
     delivered = ingest_csv(spark, inputs.delivery, folder)
     store.merge(delivered.selectExpr("*", "'delivered' AS origin", "file_id AS origin_id"))
-    return store.read().select("origin", "origin_id", "record_no", "product_id", "rating", "num_helpful", "name_title_text")
+    return store.read().select(*ORIGIN, "product_id", "rating", "num_helpful", "name_title_text")
 
 
 def upsert_sentiment_labels(spark: SparkSession, data_dir: str) -> DataFrame:

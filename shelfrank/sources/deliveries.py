@@ -31,7 +31,7 @@ class Delivery(NamedTuple):
 def list_files(spark: SparkSession, folder: str, pattern: str, recursive: bool = False) -> DataFrame:
     """A manifest of a folder: each ``file_name`` with a ``file_id`` that follows the order of the names."""
     listing = spark.read.load(folder, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=recursive)
-    return number_rows(listing.select("_metadata.file_name").distinct(), [], ["file_name"], "file_id")
+    return materialize(number_rows(listing.select("_metadata.file_name").distinct(), [], ["file_name"], "file_id"))
 
 
 def unpack_delivery(files: DataFrame, folder: str) -> Delivery:

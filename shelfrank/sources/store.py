@@ -12,12 +12,13 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfrank.operators.joins import only_keys
+from shelfrank.operators.ordering import last_per_key
 from shelfrank.sources.folders import Folder
-from shelfrank.sources.scratch import only_keys
 
 logger = logging.getLogger(__name__)
 
@@ -156,5 +157,4 @@ class KeyedTable(Table):
         return reduce(DataFrame.unionByName, writes)
 
     def _newest(self, history: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_write")))
-        return history.withColumn("_write", age).where("_write = 1").drop("_write")
+        return last_per_key(history, self.key, ["_write"]).drop("_write")

@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.functions.vectors import is_usable
 from shelfrank.operators.categories import CategoryList
+from shelfrank.operators.joins import only_keys
 from shelfrank.operators.sentiment import usable_replies
 from shelfrank.operators.usage import PRICES, billed_calls, token_cost
-from shelfrank.sources.scratch import cached, only_keys
+from shelfrank.sources.scratch import cached
 from shelfrank.sources.store import KeyedTable, Table
 from shelfrank.streaming.waves import for_each_wave
 
@@ -40,7 +41,8 @@ def start_categorizing(
         unusable.append(wave.where(~is_usable("embedding", categories.vectors.shape[1])), load_id)
         with cached(categories.assign(wave)) as matches:
             assigned.append(matches, load_id)
-            figures = matches.selectExpr("category", *[f"{one} AS {name}" for name, (one, _) in _CATEGORY_FIGURES.items()])
+            singles = [f"{single} AS {name}" for name, (single, _) in _CATEGORY_FIGURES.items()]
+            figures = matches.selectExpr("category", *singles)
             if totals.exists():
                 figures = totals.read().unionByName(figures)
             combined = [F.expr(f"{combine}({name}) AS {name}") for name, (_, combine) in _CATEGORY_FIGURES.items()]
@@ -85,7 +87,8 @@ def start_reply_pairing(
         )
         pairs.append(completed, load_id)
 
-    both = raw.select("src_pos", "product_id", "loaded_at").unionByName(usable_replies(replies), allowMissingColumns=True)
+    loaded = raw.select("src_pos", "product_id", "loaded_at")
+    both = loaded.unionByName(usable_replies(replies), allowMissingColumns=True)
     return for_each_wave(both, pair, output_dir, interval)
 
 
@@ -111,7 +114,11 @@ def start_usage_tracking(
         (billed.withWatermark("called_at", max_lateness) if max_lateness else billed)
         .dropDuplicates(["call_id", "called_at"])
         .groupBy(F.window("called_at", "1 hour"), "call_stage")
-        .agg(F.expr("count(*) AS n_calls"), F.expr("count_if(failed) AS n_failed"), F.expr("sum(total_tokens) AS total_tokens"))
+        .agg(
+            F.expr("count(*) AS n_calls"),
+            F.expr("count_if(failed) AS n_failed"),
+            F.expr("sum(total_tokens) AS total_tokens"),
+        )
         .selectExpr("window.start AS hour_start", "call_stage", "n_calls", "n_failed", "total_tokens")
         .withColumn("cost", token_cost("total_tokens", prices).cast("double"))
     )
