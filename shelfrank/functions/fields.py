@@ -49,3 +49,8 @@ def random_key(*columns: Column | str, seed: int = DEFAULT_SEED) -> Column:
     Unlike ``rand``, it is the same however the rows are split and when a task is run again.
     """
     return F.xxhash64(F.lit(seed), *columns)
+
+
+def random_share(*columns: Column | str, seed: int = DEFAULT_SEED) -> Column:
+    """A :func:`random_key` as a number from 0 up to 1."""
+    return F.shiftrightunsigned(random_key(*columns, seed=seed), 11) / 2.0**53

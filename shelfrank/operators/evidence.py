@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.annotations import LabelledReviews
 from shelfrank.operators.ordering import top_per_key
-from shelfrank.operators.ranking import DEFAULT_RULES, RankingRules, with_listing
+from shelfrank.operators.ranking import CATEGORY_ID, DEFAULT_RULES, RankingRules, with_listing
 from shelfrank.sources.scratch import materialize
 
 # Praise is quoted before complaints, each by helpfulness.
@@ -48,7 +48,7 @@ def leaderboard(picks: DataFrame, evidence: DataFrame, reviews: LabelledReviews)
             "category",
             "side_rank",
             "total_score_1",
-            "concat(category, '_', product_id) AS category_id",
+            f"{CATEGORY_ID} AS category_id",
             "n_reviews",
             "product_name",
             "image_urls",

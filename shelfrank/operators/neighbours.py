@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.fields import random_key
+from shelfrank.functions.fields import random_share
 from shelfrank.functions.vectors import is_usable
 from shelfrank.operators.matrices import as_arrays, as_matrix, map_vectors, sum_vectors, sums_by_label, unit_rows
 from shelfrank.operators.ordering import first_per_key, top_per_key
@@ -63,8 +63,8 @@ def nearest_products(
 def _cell_centres(filed: DataFrame, n_cells: int, n_filed: int) -> np.ndarray:
     """Random products, each moved once to the mean direction of the products nearest to it."""
     # The filter leaves about twice the rows needed, so that the top-k behind it has little to merge.
-    likely = filed.where(F.pmod(random_key("product_id"), n_filed) < 2 * n_cells + 64)
-    drawn = likely.orderBy(random_key("product_id")).limit(n_cells).toArrow()
+    draw = random_share("product_id")
+    drawn = filed.where(draw < (2 * n_cells + 64) / n_filed).orderBy(draw).limit(n_cells).toArrow()
     seeds = unit_rows(as_matrix(drawn["embedding"]))
 
     def direction_sums(points: np.ndarray, _: pa.RecordBatch) -> np.ndarray:
@@ -86,7 +86,7 @@ def _in_cells(products: DataFrame, centres: np.ndarray, count: int) -> DataFrame
 
 def _cells_to_visit(filed: DataFrame, centres: np.ndarray, count: int, recall: float) -> int:
     """How many nearest cells hold the share ``recall`` of the probes' true neighbours, and always enough products."""
-    probes = filed.orderBy(random_key("product_id", seed=1)).limit(PROBE_PRODUCTS).toArrow()
+    probes = filed.orderBy(random_share("product_id", seed=1)).limit(PROBE_PRODUCTS).toArrow()
     directions = unit_rows(as_matrix(probes["embedding"]))
 
     def best_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -109,7 +109,7 @@ def number_rows(
         )
     )
     added = [f"_serial + _offset AS `{name}`", *([f"_count AS `{count_name}`"] if count_name else [])]
-    return ranges.join(offsets, [*keys, "_range"]).select(*rows.columns, *map(F.expr, added))
+    return ranges.join(lookup_side(offsets), [*keys, "_range"]).select(*rows.columns, *map(F.expr, added))
 
 
 def label_codes(rows: DataFrame, label: str, name: str) -> DataFrame:

@@ -25,6 +25,9 @@ MEASURES = {
 }
 TALLY_KEY = ("product_id", "review_category")
 
+# A product's key in published tables. It is ambiguous where names hold an underscore, so nothing joins on it.
+CATEGORY_ID = "concat(category, '_', product_id)"
+
 
 class Weights(NamedTuple):
     """How much each part counts in a total score."""
@@ -156,6 +159,22 @@ def with_listing(picks: DataFrame, reviews: LabelledReviews) -> DataFrame:
     return picks.join(usual_listing(reviews.of_products(picks).clean_texts()), "product_id", "left")
 
 
+def product_stats(reviews: LabelledReviews) -> DataFrame:
+    """:func:`product_totals` with each product's usual name and image."""
+    return product_totals(reviews.facts).drop("sum_rating").join(usual_listing(reviews.clean_texts()), "product_id")
+
+
+def ranking_table(stats: DataFrame, rules: RankingRules = DEFAULT_RULES) -> DataFrame:
+    """All that is known of each ranked product, sorted for reading: by category and by score, both descending."""
+    stats = materialize(stats)
+    ranked = rank_products(score_products(stats.drop("product_name", "image_urls"), rules))
+    return (
+        stats.join(ranked.drop("category", "n_reviews"), "product_id")
+        .withColumn("category_id", F.expr(CATEGORY_ID))
+        .orderBy(F.desc("category"), F.desc("total_score_1"), "product_id")
+    )
+
+
 def compare_weights(scores: DataFrame, rules: RankingRules = DEFAULT_RULES) -> DataFrame:
     """Each product's rank and list under both total scores, and the ranks it would gain under the second."""
     side = f"""CASE WHEN best_rank <= {rules.list_length} THEN 'best'

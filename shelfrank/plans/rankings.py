@@ -19,9 +19,7 @@ def product_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each product's reviews, and find its usual name and image."""
-    reviews = Inputs(spark, data_dir).labelled
-    totals = ranking.product_totals(reviews.facts).drop("sum_rating")
-    return totals.join(ranking.usual_listing(reviews.clean_texts()), "product_id")
+    return ranking.product_stats(Inputs(spark, data_dir).labelled)
 
 
 def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +27,11 @@ def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.rank_products(_scores(spark, data_dir))
 
 
+def product_ranking_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every ranked product with its totals, name, scores and ranks, sorted by category and score."""
+    return ranking.ranking_table(product_stats(spark, data_dir))
+
+
 def pick_best_worst(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the three best and three worst products of each category, keeping ties."""
     inputs = Inputs(spark, data_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.operators.cleaning import NUMBERS
 from shelfrank.plans.inputs import Inputs
 from shelfrank.plans.rankings import PICK_COLUMNS
+from shelfrank.session import overridden
 from shelfrank.sources.deliveries import unpack_delivery
 from shelfrank.sources.scratch import materialize, scratch_path
 from shelfrank.streaming import annotations, files, reviews
@@ -57,5 +58,7 @@ def stream_sentiment_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_usage_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track model calls, failures, tokens and cost per hour over the stream of call records."""
     folder = scratch_path(spark, "stream")
-    replay(spark, data_dir, ["model_calls"], lambda calls: annotations.start_usage_tracking(calls, folder))
+    # Every shuffle partition gets state stores of its own, and Spark cannot merge small ones as it does in a batch.
+    with overridden(spark, {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}):
+        replay(spark, data_dir, ["model_calls"], lambda calls: annotations.start_usage_tracking(calls, folder))
     return annotations.read_hourly_usage(spark, folder)

@@ -59,7 +59,7 @@ def write_json_array(rows: DataFrame, record: Column, order: Sequence[str], fold
     numbered = rows.select(place.alias("place"), F.to_json(record, {"ignoreNullFields": "false"}).alias("json"))
     records = numbered.selectExpr("1 AS section", "place", "concat(if(place = 1, ' ', ','), json) AS line")
     brackets = rows.sparkSession.sql("VALUES (0, 0, '['), (2, 0, ']')")
-    staging = f"_{file_name}"
+    staging = f"_staging/{file_name}"
     lines = records.union(brackets).coalesce(1).sortWithinPartitions("section", "place")
     lines.select("line").write.option("maxRecordsPerFile", 0).text(f"{folder}/{staging}", compression="none")
     (part,) = [name for name in Folder(rows.sparkSession, f"{folder}/{staging}").names() if name.startswith("part-")]

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.session import overridden
 from shelfrank.sources.folders import Folder
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -37,7 +38,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for a few actions. Lost partitions are computed again."""
-    rows.persist()
+    # Without this setting, a cached result keeps every shuffle partition, however small.
+    with overridden(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

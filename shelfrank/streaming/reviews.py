@@ -11,7 +11,7 @@ from shelfrank.jobs.incremental import RunningTotals
 from shelfrank.operators import cleaning, ranking
 from shelfrank.operators.annotations import annotate
 from shelfrank.operators.joins import only_keys
-from shelfrank.operators.ordering import first_with_sum
+from shelfrank.operators.ordering import first_per_key, first_with_sum
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.store import KeyedTable, Table
 from shelfrank.streaming.waves import for_each_wave
@@ -24,8 +24,7 @@ def start_cleaning(raw: DataFrame, output_dir: str, interval: str | None = None)
     def merge(wave: DataFrame, load_id: str) -> None:
         if table.has_load(load_id):
             return
-        rows = cleaning.typed_reviews(wave).selectExpr("src_pos", *cleaning.STORED_COLUMNS, "1L AS n_copies")
-        firsts = _merge_copies(rows)
+        firsts = _merge_copies(wave)
         if table.exists():
             firsts = materialize(firsts)
             known = materialize(table.lookup(firsts))
@@ -33,7 +32,8 @@ def start_cleaning(raw: DataFrame, output_dir: str, interval: str | None = None)
             firsts = new.unionByName(_merge_copies(known.unionByName(repeated)))
         table.upsert(firsts, load_id)
 
-    return for_each_wave(raw, merge, output_dir, interval)
+    typed = cleaning.typed_reviews(raw).selectExpr("src_pos", *cleaning.STORED_COLUMNS, "1L AS n_copies")
+    return for_each_wave(typed, merge, output_dir, interval)
 
 
 def read_clean_reviews(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -59,16 +59,15 @@ def start_leaderboard(
     published = Table(raw.sparkSession, f"{output_dir}/picks")
 
     def update(wave: DataFrame, load_id: str) -> None:
-        firsts = cleaning.first_copies(wave.where("product_id IS NOT NULL"))
-        firsts = materialize(
-            firsts.select(*cleaning.FINGERPRINT, "src_pos", "is_complete", "is_named", "product_id", *cleaning.NUMBERS)
-        )
+        firsts = materialize(first_per_key(wave, cleaning.FINGERPRINT, cleaning.INPUT_ORDER))
         labels = [only_keys(table, firsts, ["src_pos"]) for table in (sentiments, categories)]
         tallies.apply(annotate(firsts, *labels), load_id)
         scores = ranking.score_products(ranking.totals_from_tallies(tallies.read()), rules)
         published.replace(ranking.pick_products(scores, rules), load_id)
 
-    return for_each_wave(raw, update, output_dir, interval)
+    counted = (*cleaning.FINGERPRINT, "src_pos", "is_complete", "is_named", "product_id", *cleaning.NUMBERS)
+    typed = cleaning.typed_reviews(raw.where("product_id IS NOT NULL")).select(*counted)
+    return for_each_wave(typed, update, output_dir, interval)
 
 
 def read_picks(spark: SparkSession, output_dir: str) -> DataFrame:

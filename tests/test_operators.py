@@ -75,6 +75,11 @@ def test_picks_keep_ties_and_quotas_are_rounded_down(shop):
     assert (board["p4"].n_evidence, board["p4"].summary_reviews_string, board["p8"].n_evidence) == (0, "", 18)
 
 
+def test_the_ranking_table_is_sorted_for_reading(shop):
+    table = ranking.ranking_table(ranking.product_stats(shop))
+    assert [row.category_id for row in table.collect()] == ["C_p8", "B_p7", "A_p1", "A_p2", "A_p3", "A_p4", "A_p5"]
+
+
 def test_other_ranking_rules(shop):
     rules = ranking.RankingRules(min_reviews=1, list_length=1, weights=ranking.Weights(0, 1, 0, 0))
     picks = ranking.best_and_worst(shop.facts, rules).where("category = 'A'")
