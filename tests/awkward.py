@@ -23,11 +23,15 @@ PADDING = ("", "", "", " ", "\t", "\n", "\r\n", "\x1c", "\x85", NO_BREAK, WIDE_S
 NUMBERS = (None, "", "0", "1", "-1", "-0", "-0.9", " 2 ", "3.", ".5", "+1", "1e2", "007", "4\n", "\t4", "٤", "TRUE",
            " False", "1,204", "999999999", "1000000000", "4.999")
 SENTENCES = (
-    "The {kind} is great.", "Not good, not bad!", "No... GREAT?", "never\nbad", "It broke.  Twice.", 'A "good" {kind}\\',
+    "The {kind} is great.", "Not good, not bad!", "No... GREAT?", "never\nbad", "It broke.  Twice.",
+    'A "good" {kind}\\',
     "Café au lait, très good.", "漢字 and \N{GRINNING FACE} good", "e\N{COMBINING ACUTE ACCENT}clair_2½", "a,b\r\nc\rd",
     "good2bad", "#1 <b>{kind}</b>", "Title: {kind} Review: none", "N/A", "%s {{0}}", "'", "long " * 260 + "good.",
 )
-LABELS = ("negative", "NEUTRAL", "Positive", "positive", "LABEL_0", "label_1", "LABEL_2", "label_3", " positive", "POS", None)
+LABELS = (
+    "negative", "NEUTRAL", "Positive", "positive", "LABEL_0", "label_1", "LABEL_2", "label_3", " positive", "POS", None
+)
+POLARITIES = {"great": 2, "good": 1, "bad": -1, "broke": -2, "très": 1, "not": -1, "none": 0}
 SCORES = (None, math.nan, 0.0, 0.1, 0.3, 0.5, 0.5, 0.7, 0.9, 0.9, 1.0, 1.5, -0.2, math.inf)
 
 
@@ -46,7 +50,10 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         "review_files": _files(dice, reviews),
         "sentiment_replies": _replies(dice, reviews),
         "review_vectors": [
-            {"src_pos": row["src_pos"] + (dice.random() < 0.03), "embedding": _vector(dice, 32, _kind_no(row["product_id"]))}
+            {
+                "src_pos": row["src_pos"] + (dice.random() < 0.03),
+                "embedding": _vector(dice, 32, _kind_no(row["product_id"])),
+            }
             for row in reviews
             if dice.random() < 0.9
         ],
@@ -59,7 +66,7 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         "summary_drafts": _drafts(dice),
         "sentiment_words": [
             {"term": term, "polarity": polarity}
-            for term, polarity in {"great": 2, "good": 1, "bad": -1, "broke": -2, "très": 1, "not": -1, "none": 0}.items()
+            for term, polarity in POLARITIES.items()
         ],
     }
     _add_tied_products(made)
@@ -82,17 +89,25 @@ def _fields(dice: random.Random) -> dict:
     text = " ".join(dice.sample(SENTENCES, dice.randrange(4))).format(kind=kind)
     return {
         "product_id": product_id,
-        "product_name": dice.choice([f"Small {kind} {number}"] * 6 + [f"All-New {kind} Fi-re"] * 6 + [None, "nan", "NaN", "", " "]),
-        "asins": dice.choice([None, ",", f"A{number // 2}", f"a{number}, {_padded(dice, f'A{(number + 1) // 2}' * (number < 30))}"]),
+        "product_name": dice.choice(
+            [f"Small {kind} {number}"] * 6 + [f"All-New {kind} Fi-re"] * 6 + [None, "nan", "NaN", "", " "]
+        ),
+        "asins": dice.choice(
+            [None, ",", f"A{number // 2}", f"a{number}, {_padded(dice, f'A{(number + 1) // 2}' * (number < 30))}"]
+        ),
         "product_keys": dice.choice([None, "", WIDE_SPACE, _padded(dice, f"{kind}/{number}")]),
         "image_urls": dice.choice([None, "b.jpg", "B.jpg", ""]) if number % 3 else None,
         "source_urls": None,
         "primary_categories": dice.choice([None, "", "Home", "Home", "home", f"Home,{NO_BREAK}Home ,,Toys"]),
         "date_added": dice.choice([None, "", "1"]),
         "date_updated": dice.choice([None, "", "1"]),
-        "review_date": dice.choice([None, "2023-01-31T23:59:59-05:00", "2023-02", "2022-12x", "2023-13-01", " 2023-03", "x\n2023-04"]),
+        "review_date": dice.choice(
+            [None, "2023-01-31T23:59:59-05:00", "2023-02", "2022-12x", "2023-13-01", " 2023-03", "x\n2023-04"]
+        ),
         "username": dice.choice([None, "", "ann", "Ann", f"user{dice.randrange(99)}"]),
-        "review_title": dice.choice([None, *[_padded(dice, title) for title in ("", "", "Nice", "NICE", kind, "?!")] * 3]),
+        "review_title": dice.choice(
+            [None, *[_padded(dice, title) for title in ("", "", "Nice", "NICE", kind, "?!")] * 3]
+        ),
         "review_text": None if dice.random() < 0.04 else _padded(dice, text),
         "rating": dice.choice(NUMBERS if dice.random() < 0.2 else ["1", "2.0", "3", "4", "5", "5.0"]),
         "do_recommend": dice.choice([None, "true", "FALSE", "yes", "2", "-1"]),
@@ -157,7 +172,9 @@ def _add_tied_products(made: dict[str, list[dict]]) -> None:
         made["raw_reviews"].append(common | wording | {"rating": "999999999" if number else "-999999999"})
         made["review_vectors"].append({"src_pos": src_pos, "embedding": [1.0] + [0.0] * 31})
         scores = [{"label": "positive" if number else "neutral", "score": 1.0}]
-        made["sentiment_replies"].append({"reply_id": src_pos, "src_pos": src_pos, "scored_at": at(1), "scores": scores})
+        made["sentiment_replies"].append(
+            {"reply_id": src_pos, "src_pos": src_pos, "scored_at": at(1), "scores": scores}
+        )
 
 
 def _calls(dice: random.Random) -> list[dict]:
@@ -165,7 +182,8 @@ def _calls(dice: random.Random) -> list[dict]:
     rows = []
     for call_id in range(400):
         run_id = dice.choice([1, 1, 1, 2, 3, 4])
-        tokens = {name: dice.choice([None, 0, 25, 75, 125, 10**12]) for name in ("input_tokens", "output_tokens", "total_tokens")}
+        fields = ("input_tokens", "output_tokens", "total_tokens")
+        tokens = {name: dice.choice([None, 0, 25, 75, 125, 10**12]) for name in fields}
         rows.append(
             {
                 "call_id": call_id,
@@ -173,7 +191,9 @@ def _calls(dice: random.Random) -> list[dict]:
                 "call_stage": dice.choice(["topics", "topics", "embedding", "merge", "Topics"]),
                 "batch_no": dice.choice([*range(1, 12), 65_535, 65_536, 2**31 - 1]),
                 "called_at": at(dice.choice([0, 0.5, 1 - 1e-9, 1, 2, 500])),
-                "reply_text": dice.choice([None, " , ", *[",".join(_padded(dice, name) for name in dice.choices(names, k=6))] * 6]),
+                "reply_text": dice.choice(
+                    [None, " , ", *[",".join(_padded(dice, name) for name in dice.choices(names, k=6))] * 6]
+                ),
                 "token_usage": dice.choice([None, tokens, tokens]),
                 "error_text": dice.choice(["", "timeout"] + [None] * 4 * (run_id != 4)),
             }
@@ -216,13 +236,28 @@ def _files(dice: random.Random, reviews: list[dict]) -> list[dict]:
     fresh = [_fields(dice) for _ in range(500)]
     texts = [_csv_text(dice, [_copy(dice, row) for row in dice.sample(fresh + reviews[:100], 80)]) for _ in range(12)]
     objects = [
-        {"id": 7, "name": {"a": [1, None]}, "imageURLs": [], "reviews.title": True, "reviews.text": "", "reviews.rating": "4"},
-        {"id": "N/A", "name": None, "reviews": {"text": "nested"}, "reviews.text": ' "é"\n\N{GRINNING FACE}', "reviews.rating": 4.5},
+        {
+            "id": 7,
+            "name": {"a": [1, None]},
+            "imageURLs": [],
+            "reviews.title": True,
+            "reviews.text": "",
+            "reviews.rating": "4",
+        },
+        {
+            "id": "N/A",
+            "name": None,
+            "reviews": {"text": "nested"},
+            "reviews.text": ' "é"\n\N{GRINNING FACE}',
+            "reviews.rating": 4.5,
+        },
         {"reviews.rating": -3, "ID": "other case"},
         {"reviews.rating": True},
         {},
     ]
-    paths = ["a.csv", "a.csv", "_hidden.csv", ".csv", "with space %20 *[x]{y}:é.csv", "x" * 300 + ".csv", "b.json.csv", "c.csv"]
+    paths = [
+        "a.csv", "a.csv", "_hidden.csv", ".csv", "with space %20 *[x]{y}:é.csv", "x" * 300 + ".csv", "b.json.csv", "c.csv"
+    ]
     files = [
         *zip([*paths, "archive/d.csv", "../escape.csv", "e.csv.bak", "F.CSV"], texts),
         ("empty.csv", ""),

@@ -64,11 +64,13 @@ def input_table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> Data
 def review(src_pos: int, **fields: object) -> dict:
     """A complete raw review that is no copy of any other, but for the given fields."""
     complete = {"product_id": "lamp", "product_name": "Lamp", "review_title": "Title", "rating": "5"}
-    return {"src_pos": src_pos, "src_file": "a.csv", "loaded_at": START, "review_text": f"Text {src_pos}"} | complete | fields
+    place = {"src_pos": src_pos, "src_file": "a.csv", "loaded_at": START}
+    return place | complete | {"review_text": f"Text {src_pos}"} | fields
 
 
 def reply(reply_id: int, src_pos: int, label: str, hours: float = 0, score: float | None = 0.9) -> dict:
-    return {"reply_id": reply_id, "src_pos": src_pos, "scored_at": at(hours), "scores": [{"label": label, "score": score}]}
+    scores = [{"label": label, "score": score}]
+    return {"reply_id": reply_id, "src_pos": src_pos, "scored_at": at(hours), "scores": scores}
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -94,7 +94,8 @@ def test_prepared_files_follow_the_cleaning_rules(result, datasets, dataset, tmp
 def test_merged_delivery_equals_cleaning_everything(result, datasets, dataset, tmp_path):
     stored = pq.read_table(f"{datasets[dataset]}/raw_reviews.parquet").sort_by("src_pos").to_pylist()
     rows = [row | {"origin": "stored", "origin_id": row["src_pos"], "record_no": 0} for row in stored]
-    rows += [row | {"origin": "delivered", "origin_id": row["file_id"]} for row in parse_csv_files(datasets[dataset])[0]]
+    records = parse_csv_files(datasets[dataset])[0]
+    rows += [row | {"origin": "delivered", "origin_id": row["file_id"]} for row in records]
     merged = result("merge_review_delivery", dataset)
     assert as_set(merged, merged.columns) == as_set(by_definition("clean_reviews", rows, tmp_path), merged.columns)
 
@@ -138,7 +139,9 @@ def test_unpacking_stays_inside_its_folder(spark, datasets, tmp_path):
 def test_plain_folder_is_read_in_name_order_and_keeps_unknown_columns(spark, tmp_path):
     (inbox := tmp_path / "inbox").mkdir()
     (inbox / "b file.csv").write_text("city,reviews.rating,reviews.text,reviews.title,name\nOslo,1,Text,Title,Lamp\n")
-    (inbox / "a.csv").write_text("name,reviews.title,reviews.text,reviews.rating\nLamp,Title,Text,4\nLamp,N/A,Other,5\n")
+    (inbox / "a.csv").write_text(
+        "name,reviews.title,reviews.text,reviews.rating\nLamp,Title,Text,4\nLamp,N/A,Other,5\n"
+    )
     (inbox / "c.json").write_text('[{"id": "lamp"}')
     prepared = ingest.prepare_delivery(spark, Delivery(str(inbox)), str(tmp_path / "csv"))
     assert rows_of(prepared, "file_id", "record_no", "new_id", "rating") == [(1, 1, 1, 4)]
@@ -149,11 +152,14 @@ def test_plain_folder_is_read_in_name_order_and_keeps_unknown_columns(spark, tmp
 
 
 # Made-up values that writers and readers tend to mangle.
-DELICATE = [None, "", " ", "a\r\nb", "a\rb", "\n", ' "q" \\', '\\"', '""', "#a", "a,b", "\\N", "null", "é\N{GRINNING FACE}"]
+DELICATE = [
+    None, "", " ", "a\r\nb", "a\rb", "\n", ' "q" \\', '\\"', '""', "#a", "a,b", "\\N", "null", "é\N{GRINNING FACE}"
+]
 
 
 def test_csv_export_round_trip(spark, tmp_path):
-    rows = spark.createDataFrame([(value, place, value) for place, value in enumerate(DELICATE)], "a string, n int, b string")
+    values = [(value, place, value) for place, value in enumerate(DELICATE)]
+    rows = spark.createDataFrame(values, "a string, n int, b string")
     export = CsvExport(spark, str(tmp_path))
     assert rows_of(export.publish(rows.coalesce(1))) == rows_of(rows)
     (part,) = Path(export.current_paths()[0]).glob("*.csv")
@@ -172,5 +178,6 @@ def test_report_files_are_plain_json_arrays(spark, tmp_path):
     text = (folder / "best_products.json").read_text(encoding="utf-8")
     assert DELICATE[-1] in text
     fields = ("name", "imageURLs", "summary_reviews_string", "llm_summary")
-    assert json.loads(text) == [{"predicted_product_category": "Lamps"} | dict.fromkeys(fields, value) for value in DELICATE]
+    category = {"predicted_product_category": "Lamps"}
+    assert json.loads(text) == [category | dict.fromkeys(fields, value) for value in DELICATE]
     assert json.loads((folder / "worst_products.json").read_text()) == []

@@ -72,7 +72,8 @@ def test_blank_texts_are_not_sent_and_a_failed_batch_is_recorded(spark):
     model = model_of(int, price_per_million=2e6)
     answered = call_model(texts, model, "text", "int", 2)
     assert [row.output for row in answered.collect()] == [1, None, None, None, None]
-    ledger = call_ledger(answered, "numbers", model).selectExpr("batch_id", "total_tokens", "cost", "left(error_text, 5)")
+    calls = call_ledger(answered, "numbers", model)
+    ledger = calls.selectExpr("batch_id", "total_tokens", "cost", "left(error_text, 5)")
     assert rows_of(ledger) == [(0, 11, 22.0, None), (2, 0, 0.0, "Value"), (4, 0, 0.0, None)]
 
 
@@ -84,7 +85,9 @@ def test_sentiment_from_a_callers_model(reviews, tmp_path, saved):
 
 
 def test_confidence_from_a_callers_model(raw, tmp_path):
-    model = model_of(lambda text: [{"label": "LABEL_0", "score": 0.5}, {"label": "positive", "score": 0.8 * ("good" in text)}])
+    model = model_of(
+        lambda text: [{"label": "LABEL_0", "score": 0.5}, {"label": "positive", "score": 0.8 * ("good" in text)}]
+    )
     scored = sentiment.score_wordings(raw, str(tmp_path), model)
     assert rows_of(scored.groupBy("sentiment", "confidence").count()) == [("negative", 0.5, 15), ("positive", 0.8, 15)]
 
@@ -107,7 +110,8 @@ def test_a_job_fails_if_no_batch_succeeds(reviews, tmp_path, saved):
 
 def test_categories_from_a_callers_models(reviews, tmp_path, saved):
     topics = model_of(lambda prompt: "Lamp goods, Kettle goods, Lamp goods" if "(1)" in prompt else "lamps, kettles")
-    vectors = model_of(lambda text: [float(kind in text.lower()) for kind in ("lamp", "kettle")], price_per_million=0.02)
+    kinds = ("lamp", "kettle")
+    vectors = model_of(lambda text: [float(kind in text.lower()) for kind in kinds], price_per_million=0.02)
     assigned = categories.categorize(reviews, str(tmp_path), topics, vectors)
     found = set(rows_of(assigned, "product_id", "category", "cosine"))
     assert found == {("lamp", "Lamp goods", 1.0), ("kettle", "Kettle goods", 1.0)}
@@ -135,9 +139,11 @@ def test_logged_runs_get_merge_requests_and_failures_are_reported(spark, dataset
 
 def test_clusters_from_a_callers_model(spark, tmp_path, saved):
     texts = ["red lamp", "big lamp", "", "a very large kettle"]
-    products = spark.createDataFrame([(place, "p", text) for place, text in enumerate(texts)], ["src_pos", "product_id", "product_text"])
+    rows = [(place, "p", text) for place, text in enumerate(texts)]
+    products = spark.createDataFrame(rows, ["src_pos", "product_id", "product_text"])
     clustering.cluster_product_texts(products, str(tmp_path), model_of(lambda text: [len(text), 1.0]), k=3)
-    assert rows_of(saved("clusters"), "cluster_size", "cluster_label") == [(1, ""), (1, "kettle, large, very"), (2, "lamp, big, red")]
+    report = rows_of(saved("clusters"), "cluster_size", "cluster_label")
+    assert report == [(1, ""), (1, "kettle, large, very"), (2, "lamp, big, red")]
 
 
 def test_full_run_with_a_callers_summaries(spark, datasets, tmp_path, saved):
@@ -153,10 +159,12 @@ def test_a_saved_classifier_labels_new_text_and_never_saw_the_held_out_reviews(s
     assert saved("classifier").where("feature = 0").groupBy().sum("n_texts").first()[0] == 31 - 6
     assert rows_of(saved("held_out_scores"), "n_reviews", "accuracy", "macro_f1") == [(6, 1.0, 1.0)]
     new = spark.createDataFrame([("So BAD",), ("good!",)], "text string")
-    assert rows_of(classify(new, "text", saved("classifier"), ["text"]), "text", "predicted") == [("So BAD", "negative"), ("good!", "positive")]
+    labelled = classify(new, "text", saved("classifier"), ["text"])
+    assert rows_of(labelled, "text", "predicted") == [("So BAD", "negative"), ("good!", "positive")]
 
 
 def test_without_stars_all_classes_are_equally_likely(reviews, tmp_path):
     unrated = reviews.selectExpr("src_pos", "review_title", "review_text", "0 AS rating")
     scored = training.train_sentiment(unrated, str(tmp_path))
-    assert set(rows_of(scored, "p_negative", "p_neutral", "p_positive", "sentiment")) == {(1 / 3, 1 / 3, 1 / 3, "negative")}
+    found = set(rows_of(scored, "p_negative", "p_neutral", "p_positive", "sentiment"))
+    assert found == {(1 / 3, 1 / 3, 1 / 3, "negative")}

@@ -66,7 +66,7 @@ def test_scores_and_ranks(shop):
 def test_picks_keep_ties_and_quotas_are_rounded_down(shop):
     picks = ranking.best_and_worst(shop.facts)
     evidence = select_evidence(picks, shop)
-    quotas = {(product, tone[:3]): quota for product, tone, quota in rows_of(evidence, "product_id", "sentiment", "quota")}
+    quotas = {(row.product_id, row.sentiment[:3]): row.quota for row in evidence.collect()}
     assert [(quotas[name, "pos"], quotas[name, "neg"]) for name in ("p1", "p2", "p8")] == [(17, 2), (14, 5), (15, 3)]
     board = {row.product_id: row for row in leaderboard(picks, evidence, shop).collect()}
     assert sorted(name for name, row in board.items() if row.side == "best") == ["p1", "p2", "p3", "p4", "p7", "p8"]

@@ -192,7 +192,8 @@ def test_streamed_vectors_are_counted_once(spark, tmp_path, arrive):
     with stopped_before_commit("category_totals"):
         assign((3, [0, 0]), (4, [1]))
     assign()
-    assert rows_of(annotations.read_category_totals(spark, str(tmp_path)), "category", "n_reviews") == [("x", 1), ("y", 2)]
+    totals = annotations.read_category_totals(spark, str(tmp_path))
+    assert rows_of(totals, "category", "n_reviews") == [("x", 1), ("y", 2)]
     assert rows_of(Table(spark, f"{tmp_path}/review_categories").read(), "src_pos") == [(1,), (2,), (3,)]
     assert rows_of(Table(spark, f"{tmp_path}/unusable_vectors").read(), "src_pos") == [(4,)]
 

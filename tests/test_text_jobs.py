@@ -124,7 +124,8 @@ def test_sentiment_labels(per_review, dataset):
 
 @both_datasets
 def test_each_wording_is_scored_once(result, datasets, dataset):
-    found, wordings = result("classify_with_confidence", dataset), defined("export_sentiment_confidence", datasets[dataset])
+    found = result("classify_with_confidence", dataset)
+    wordings = defined("export_sentiment_confidence", datasets[dataset])
     assert sorted(zip(found.src_pos, found.merged_text)) == sorted(zip(wordings.src_pos, wordings.merged_text))
     assert found.confidence.between(1 / 3, 1).all() and set(found.sentiment) == set(SENTIMENTS)
 
@@ -200,14 +201,16 @@ def test_report_from_files_alone(result, dataset):
 @both_datasets
 def test_sample(result, datasets, dataset):
     found = result("sample_reviews", dataset)
-    labelled = defined("clean_reviews", datasets[dataset]).merge(defined("resolve_sentiment", datasets[dataset]), "left")
+    clean, labels = (defined(name, datasets[dataset]) for name in ("clean_reviews", "resolve_sentiment"))
+    labelled = clean.merge(labels, "left")
     assert sorted(found.merge(labelled).sample_no) == [1, 2, 3, 4, 5] and found.src_pos.is_unique
 
 
 @both_datasets
 def test_review_ids(result, datasets, dataset):
     raw, found = pd.read_parquet(f"{datasets[dataset]}/raw_reviews.parquet"), result("stable_review_keys", dataset)
-    expected = raw.groupby(list(REVIEW_KEY), dropna=False).agg({"src_pos": ["min", "max", "size"], "src_file": "nunique"})
+    copies = raw.groupby(list(REVIEW_KEY), dropna=False)
+    expected = copies.agg({"src_pos": ["min", "max", "size"], "src_file": "nunique"})
     assert sorted(map(tuple, found.drop(columns="review_id").to_numpy())) == sorted(map(tuple, expected.to_numpy()))
     assert found.review_id.is_unique and set(found.review_id.str.len()) == {64}
 
@@ -227,7 +230,8 @@ def test_length_percentiles(result, datasets, dataset):
     for row in found.itertuples():
         lengths = (clean.review_title + " " + clean.review_text)[clean.rating == row.rating].str.strip().str.len()
         assert (row.n_reviews, row.n_over_limit) == (len(lengths), (lengths > 1000).sum())
-        assert (lengths < row.approx_length).mean() - 0.002 <= row.pct / 100 <= (lengths <= row.approx_length).mean() + 0.002
+        assert (lengths < row.approx_length).mean() <= row.pct / 100 + 0.002
+        assert (lengths <= row.approx_length).mean() >= row.pct / 100 - 0.002
 
 
 @pytest.mark.parametrize(

@@ -35,7 +35,9 @@ def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def means_of(points: np.ndarray, labels: np.ndarray, fallback: np.ndarray) -> np.ndarray:
-    return np.array([points[labels == k].mean(axis=0) if (labels == k).any() else old for k, old in enumerate(fallback)])
+    return np.array(
+        [points[labels == k].mean(axis=0) if (labels == k).any() else old for k, old in enumerate(fallback)]
+    )
 
 
 def lowest_inertia(points: np.ndarray, k: int) -> float:
@@ -46,7 +48,10 @@ def lowest_inertia(points: np.ndarray, k: int) -> float:
         while len(centres) < k:
             odds = distances(points, centres).min(axis=1) ** 2
             centres = np.vstack([centres, dice.choice(points, p=odds / odds.sum())])
-        while not np.array_equal(moved := means_of(points, distances(points, centres).argmin(axis=1), centres), centres):
+        while True:
+            moved = means_of(points, distances(points, centres).argmin(axis=1), centres)
+            if np.array_equal(moved, centres):
+                break
             centres = moved
         costs.append((distances(points, centres).min(axis=1) ** 2).sum())
     return min(costs)
@@ -170,7 +175,8 @@ def test_projection_matches_the_singular_value_decomposition(result, datasets, d
 @all_datasets
 def test_review_silhouettes(result, datasets, dataset):
     found = result("review_silhouettes", dataset).sort_values("src_pos")
-    assert list(found.category) == list(defined("assign_review_categories", datasets[dataset]).sort_values("src_pos").category)
+    assigned = defined("assign_review_categories", datasets[dataset]).sort_values("src_pos")
+    assert list(found.category) == list(assigned.category)
     points = matrix(usable(datasets[dataset], "review_vectors", 32))
     errors = found.silhouette - true_silhouettes(distances(points, points), found.category.to_numpy())
     assert errors.abs().max() <= 0.02
