@@ -6,7 +6,7 @@ alone.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +30,9 @@ from shelfrank.sources.tables import small_table
 
 CLUSTER_COUNT = 10
 
-# Starting centres are the best of a few k-means++ trials on a sample of about this size.
+# Starting centres are the best of several k-means++ trials on a sample of about this size.
 _SEED_SAMPLE = 1000
-_SEED_TRIALS = 4
+_SEED_TRIALS = 12
 _SEED_STEPS = 30
 
 
@@ -65,6 +65,29 @@ class KMeansFits:
     total_ss: float
 
 
+@dataclass
+class _Run:
+    """One model on its way: the result of its last pass, and the centres that the next pass measures."""
+
+    model: Clusters
+    centres: np.ndarray
+    centres_are_means: bool = False
+    settled: bool = False
+
+    def advance(self, totals: np.ndarray, tolerance: float, spares: np.ndarray | None) -> None:
+        """Take in the :func:`_cluster_totals` of a pass."""
+        sums, (sizes, costs, moved) = totals[:, :-3], totals[:, -3:].T
+        needs_spare = spares is not None and not sizes.all()
+        if self.centres_are_means and not needs_spare and moved.sum() <= tolerance * sizes.sum():
+            # Few points prefer another mean of the last model, so that model stands.
+            self.model, self.settled = replace(self.model, inertia=float(costs.sum())), True
+            return
+        means = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], self.centres)
+        self.model = Clusters(self.centres, means, float(costs.sum()))
+        self.centres = _refilled(means, sizes, spares) if needs_spare else means
+        self.centres_are_means = not needs_spare
+
+
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The place of each point's nearest centre."""
     return (squared_lengths(centres) - 2 * dot_products(points, centres)).argmin(axis=1)
@@ -92,7 +115,8 @@ def fit_kmeans(
         if not n_points:
             return KMeansFits({}, 0, 0.0)
         mean = np.array(sums) / n_points
-        total_ss, sample_size = max(squares - n_points * (mean @ mean), 0.0), max(_SEED_SAMPLE, 10 * max(ks))
+        total_ss = max(squares - n_points * (mean @ mean), 0.0)
+        sample_size = max(_SEED_SAMPLE, 10 * max(ks))
 
         # Frequent points and far points decide where centres go, so they are drawn more often (Bachem et al., 2018).
         def odds(vectors: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -118,25 +142,15 @@ def run_lloyd(
 
     A centre without points moves to the most distant of the ``spares``, or stays if there are none.
     """
-    current = dict(enumerate(starts))
-    previous = dict(current)
-    models: dict[int, Clusters] = {}
-    for step in range(max_passes):
-        if not current:
+    runs = [_Run(Clusters(centres, centres, np.inf), centres) for centres in starts]
+    for _ in range(max_passes):
+        moving = [run for run in runs if not run.settled]
+        if not moving:
             break
-        totals = _cluster_totals(points, [(centres, previous[model]) for model, centres in current.items()])
-        for (model, centres), total in zip(list(current.items()), totals):
-            sums, (sizes, costs, moved) = total[:, :-3], total[:, -3:].T
-            means = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centres)
-            vacant = spares is not None and not sizes.all()
-            follows = step > 0 and np.array_equal(models[model].means, centres)
-            if follows and not vacant and moved.sum() <= tolerance * sizes.sum():
-                models[model] = Clusters(previous[model], centres, float(costs.sum()))
-                del current[model]
-                continue
-            models[model] = Clusters(centres, means, float(costs.sum()))
-            previous[model], current[model] = centres, _refilled(means, sizes, spares) if vacant else means
-    return [models[model] for model in range(len(starts))]
+        totals = _cluster_totals(points, [(run.centres, run.model.centres) for run in moving])
+        for run, total in zip(moving, totals):
+            run.advance(total, tolerance, spares)
+    return [run.model for run in runs]
 
 
 def cluster_rows(
@@ -231,22 +245,33 @@ def _costs(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _starting_centres(sample: WeightedSample, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) on the sample, settled there so that few passes remain."""
-    points, weights, trials = sample.points, sample.weights, []
-    for _ in range(_SEED_TRIALS):
-        chosen, costs = [], np.full(len(points), np.inf)
-        for _ in range(k):
-            odds = weights * costs if chosen else weights
-            candidates = random.choice(len(points), size=4, p=odds / odds.sum())
-            outcomes = np.array([np.minimum(costs, squared_lengths(points - points[place])) for place in candidates])
-            best = (outcomes @ weights).argmin()
-            chosen, costs = [*chosen, candidates[best]], outcomes[best]
-        centres, labels = points[chosen], None
-        for _ in range(_SEED_STEPS):
-            earlier, labels = labels, nearest(points, centres)
-            sizes = np.bincount(labels, weights, k)
-            if np.array_equal(earlier, labels) or not sizes.all():
-                break
-            centres = _member_weights(labels, k, weights) @ points / sizes[:, None]
-        trials.append(centres)
-    return min(trials, key=lambda centres: np.float32(weights @ _costs(points, centres)))
+    """The best of several fits to the sample, so that few passes over all rows remain."""
+    trials = [_settled(sample, _seeds(sample, k, 1 + trial % 4, random)) for trial in range(_SEED_TRIALS)]
+    # Single precision keeps the last bits, which depend on the order of summing, from choosing among equal fits.
+    return min(trials, key=lambda centres: np.float32(sample.weights @ _costs(sample.points, centres)))
+
+
+def _seeds(sample: WeightedSample, k: int, n_candidates: int, random: np.random.Generator) -> np.ndarray:
+    """k-means++ (Arthur and Vassilvitskii, 2007), taking the best of a few candidates for each centre."""
+    points, weights = sample.points, sample.weights
+    chosen = [random.choice(len(points), p=weights / weights.sum())]
+    costs = squared_lengths(points - points[chosen[0]])
+    while len(chosen) < k:
+        candidates = random.choice(len(points), n_candidates, p=weights * costs / (weights @ costs))
+        outcomes = np.array([np.minimum(costs, squared_lengths(points - points[place])) for place in candidates])
+        best = (outcomes @ weights).argmin()
+        chosen.append(candidates[best])
+        costs = outcomes[best]
+    return points[chosen]
+
+
+def _settled(sample: WeightedSample, centres: np.ndarray) -> np.ndarray:
+    labels = None
+    for _ in range(_SEED_STEPS):
+        earlier, labels = labels, nearest(sample.points, centres)
+        members = _member_weights(labels, len(centres), sample.weights)
+        sizes = members.sum(axis=1, keepdims=True)
+        if np.array_equal(earlier, labels) or not sizes.all():
+            break
+        centres = members @ sample.points / sizes
+    return centres

@@ -7,6 +7,7 @@ is meant to have one writer at a time.
 """
 
 import logging
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -22,16 +23,19 @@ from shelfrank.sources.folders import Folder
 
 logger = logging.getLogger(__name__)
 
+_LOAD_ID = re.compile(r"[A-Za-z0-9_-]+")
+_MARKER = re.compile(rf"([0-9]{{8}})-(full|part)-([0-9a-f]{{8}})(?:-({_LOAD_ID.pattern}))?")
+
 
 class _Commit(NamedTuple):
     number: str
     kind: str
     attempt: str
-    load_id: str
+    load_id: str | None
 
     @property
     def name(self) -> str:
-        return "-".join(self)
+        return "-".join(filter(None, self))
 
 
 class VersionedFolder:
@@ -39,8 +43,8 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = str(path)
-        self._markers = Folder(spark, f"{path}/_commits")
+        self.path = str(path).rstrip("/")
+        self._markers = Folder(spark, f"{self.path}/_commits")
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -69,19 +73,19 @@ class VersionedFolder:
 
     def commit(self, write: Callable[[str], None], kind: str = "full", load_id: str | None = None) -> None:
         """Have ``write`` fill a new subfolder and then publish it, unless ``load_id`` is already here."""
-        if load_id is not None and not load_id.replace("-", "").replace("_", "").isalnum():
+        if load_id is not None and not _LOAD_ID.fullmatch(load_id):
             raise ValueError(f"a load id consists of letters, digits, '-' and '_': {load_id!r}")
         commits = self._commits()
-        if any(commit.load_id == load_id for commit in commits):
+        if load_id is not None and load_id in [commit.load_id for commit in commits]:
             logger.info("%s already holds load %s", self.path, load_id)
             return
-        commit = _Commit(f"{len(commits) + 1:08d}", kind, uuid.uuid4().hex[:8], load_id or "_")
+        commit = _Commit(f"{len(commits) + 1:08d}", kind, uuid.uuid4().hex[:8], load_id or "")
         write(f"{self.path}/{commit.name}")
         self._markers.touch(commit.name)
         logger.info("saved %s/%s", self.path, commit.name)
 
     def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split("-", 3)) for name in self._markers.names()]
+        return [_Commit(*marker.groups()) for marker in map(_MARKER.fullmatch, self._markers.names()) if marker]
 
 
 class Table(VersionedFolder):

@@ -256,7 +256,8 @@ def _files(dice: random.Random, reviews: list[dict]) -> list[dict]:
         {},
     ]
     paths = [
-        "a.csv", "a.csv", "_hidden.csv", ".csv", "with space %20 *[x]{y}:é.csv", "x" * 300 + ".csv", "b.json.csv", "c.csv"
+        "a.csv", "a.csv", "_hidden.csv", ".csv", "with space %20 *[x]{y}:é.csv",
+        "x" * 300 + ".csv", "b.json.csv", "c.csv",
     ]
     files = [
         *zip([*paths, "archive/d.csv", "../escape.csv", "e.csv.bak", "F.CSV"], texts),

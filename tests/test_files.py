@@ -4,7 +4,6 @@ import csv
 import io
 import json
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -174,7 +173,7 @@ def test_report_files_are_plain_json_arrays(spark, tmp_path):
     report = ProductReport(spark, str(tmp_path))
     read_back = report.publish(spark.createDataFrame(rows[::-1], schema))
     assert rows_of(read_back, "record_no", "summary") == list(enumerate(DELICATE, start=1))
-    folder = Path(urlparse(report.current_paths()[0]).path)
+    folder = Path(report.current_paths()[0])
     text = (folder / "best_products.json").read_text(encoding="utf-8")
     assert DELICATE[-1] in text
     fields = ("name", "imageURLs", "summary_reviews_string", "llm_summary")

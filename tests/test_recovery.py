@@ -52,8 +52,8 @@ def arrive(spark, tmp_path):
 
 
 def test_a_half_written_table_is_invisible_and_nothing_is_deleted(spark, tmp_path):
-    (tmp_path / "ids").mkdir()
-    (bystander := tmp_path / "ids" / "notes.txt").touch()
+    (tmp_path / "ids" / "_commits").mkdir(parents=True)
+    (bystander := tmp_path / "ids" / "_commits" / "notes-for-the-team").touch()
     table = Table(spark, f"{tmp_path}/ids")
     with pytest.raises(FileNotFoundError):
         table.read()
@@ -63,7 +63,7 @@ def test_a_half_written_table_is_invisible_and_nothing_is_deleted(spark, tmp_pat
     assert table.read().count() == 1
     second = table.replace(spark.range(3).selectExpr("id", "string(id % 2) AS part"), partition_by=["part"])
     assert (first.count(), second.where("part = '0'").count(), len(table.superseded_paths())) == (1, 2, 1)
-    assert bystander.exists()
+    assert bystander.exists() and not table.has_load("")
 
 
 def test_upserts_are_folded_and_loads_stay_known(spark, tmp_path):
