@@ -30,9 +30,9 @@ from shelfrank.sources.tables import small_table
 
 CLUSTER_COUNT = 10
 
-# Starting centres are the best of several k-means++ trials on a sample of about this size.
+# Starting centres are the best of a few trials on a sample of about this size.
 _SEED_SAMPLE = 1000
-_SEED_TRIALS = 12
+_SEED_TRIALS = 4
 _SEED_STEPS = 30
 
 
@@ -245,24 +245,37 @@ def _costs(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _starting_centres(sample: WeightedSample, k: int, random: np.random.Generator) -> np.ndarray:
-    """The best of several fits to the sample, so that few passes over all rows remain."""
-    trials = [_settled(sample, _seeds(sample, k, 1 + trial % 4, random)) for trial in range(_SEED_TRIALS)]
+    """The best of a few fits to the sample, so that few passes over all rows remain.
+
+    Each fit starts with too many centres and merges them, which avoids the poor optima that outliers cause.
+    """
+    n_seeds = min(2 * k + 4, len(sample.points))
+    finer = [_settled(sample, _seeds(sample, n_seeds, random)) for _ in range(_SEED_TRIALS)]
+    trials = [_settled(sample, _merged(sample, centres, k)) for centres in finer]
     # Single precision keeps the last bits, which depend on the order of summing, from choosing among equal fits.
     return min(trials, key=lambda centres: np.float32(sample.weights @ _costs(sample.points, centres)))
 
 
-def _seeds(sample: WeightedSample, k: int, n_candidates: int, random: np.random.Generator) -> np.ndarray:
-    """k-means++ (Arthur and Vassilvitskii, 2007), taking the best of a few candidates for each centre."""
-    points, weights = sample.points, sample.weights
-    chosen = [random.choice(len(points), p=weights / weights.sum())]
-    costs = squared_lengths(points - points[chosen[0]])
-    while len(chosen) < k:
-        candidates = random.choice(len(points), n_candidates, p=weights * costs / (weights @ costs))
-        outcomes = np.array([np.minimum(costs, squared_lengths(points - points[place])) for place in candidates])
-        best = (outcomes @ weights).argmin()
-        chosen.append(candidates[best])
-        costs = outcomes[best]
-    return points[chosen]
+def _seeds(sample: WeightedSample, k: int, random: np.random.Generator) -> np.ndarray:
+    """k-means++ (Arthur and Vassilvitskii, 2007)."""
+    seeds, costs = [], np.inf
+    for _ in range(k):
+        odds = sample.weights * costs if seeds else sample.weights
+        seeds.append(random.choice(sample.points, p=odds / odds.sum()))
+        costs = np.minimum(costs, squared_lengths(sample.points - seeds[-1]))
+    return np.array(seeds)
+
+
+def _merged(sample: WeightedSample, centres: np.ndarray, k: int) -> np.ndarray:
+    """Merge the two clusters whose union adds the least cost (Ward, 1963) until k are left."""
+    sizes = np.bincount(nearest(sample.points, centres), sample.weights, len(centres)).clip(min=1)
+    while len(centres) > k:
+        one, other = np.triu_indices(len(centres), 1)
+        best = (squared_lengths(centres[one] - centres[other]) / (1 / sizes[one] + 1 / sizes[other])).argmin()
+        pair = [one[best], other[best]]
+        centres = np.vstack([np.delete(centres, pair, axis=0), np.average(centres[pair], axis=0, weights=sizes[pair])])
+        sizes = np.append(np.delete(sizes, pair), sizes[pair].sum())
+    return centres
 
 
 def _settled(sample: WeightedSample, centres: np.ndarray) -> np.ndarray:
