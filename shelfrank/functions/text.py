@@ -129,6 +129,11 @@ def content_words(name: str) -> Column:
     return F.expr(f"filter(coalesce({words}, array()), word -> word NOT IN ({stop_words}))")
 
 
+def count_char(text: Column | str, char: str) -> Column:
+    """How often one ASCII character occurs."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(char)))
+
+
 def count_words(text: Column | str) -> Column:
     """The number of runs without white space."""
     return F.regexp_count(text, F.lit(f"{NON_SPACE}+"))

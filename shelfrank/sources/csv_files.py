@@ -7,9 +7,11 @@ does not number records. So the files are read as text and cut into records and
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfrank.functions.text import count_char
 from shelfrank.operators.ordering import running_sums
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import REVIEW_HEADERS
+from shelfrank.sources.text_files import WHOLE_FILE_BYTES, TextFiles
 
 # Field values that stand for a missing value.
 MISSING_MARKERS = (
@@ -20,10 +22,6 @@ MISSING_MARKERS = (
 UNBALANCED_QUOTES = "odd number of double quotes"
 TOO_MANY_FIELDS = "more fields than the header"
 
-# Files up to this size are cut into records by one task; larger ones are shared among tasks.
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
-_TASK_BYTES = 64 * 1024 * 1024
-
 # The quantifiers are possessive, so matching needs no stack however long a value is.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
 _FIELD_AFTER_COMMA = r',((?:[^",]++|"[^"]*+")*+)'
@@ -37,23 +35,16 @@ def read_csv_folder(spark: SparkSession, folder: str, whole_file_bytes: int = WH
     text, and the columns with other headers in the map ``extra_fields``. A rejected record has a ``reject_reason``
     and its ``rejected_text``. A rejected file has a single row, with a reason but no record number.
     """
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.csv")
-    is_large, cores = f"_metadata.file_size > {whole_file_bytes}", spark.sparkContext.defaultParallelism
-    sizes = files.selectExpr(f"{is_large} AS is_large", "length").coalesce(cores)
-    n_large, small_bytes = sizes.selectExpr("count_if(is_large)", "coalesce(sum(if(is_large, 0, length)), 0)").first()
-    # Spark packs only a few dozen files into a task however small they are, and each task would write a tiny file.
-    small = files.where(f"NOT {is_large}").select("_metadata.file_name", "content")
-    small = small.coalesce(max(cores, small_bytes // _TASK_BYTES))
-    return parse_csv(small, csv_lines(spark, folder).where(is_large) if n_large else None)
+    return parse_csv(*csv_files(spark, folder).by_size(whole_file_bytes))
 
 
-def csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """A scan of the lines of a folder's CSV files; a filter on ``_metadata`` narrows it to some of them."""
-    return spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv")
+def csv_files(spark: SparkSession, folder: str) -> TextFiles:
+    """The CSV files directly inside a folder. Their pieces are lines."""
+    return TextFiles(spark, folder, "*.csv", "\n")
 
 
 def parse_csv(files: DataFrame, lines: DataFrame | None = None) -> DataFrame:
-    """The records of whole ``files``, given as ``file_name`` and ``content``, and of some :func:`csv_lines`."""
+    """The records of whole ``files``, given as ``file_name`` and ``content``, and of the ``lines`` of others."""
     records = _split_whole_files(files.selectExpr("file_name", "string(content) AS text"))
     return _read_fields(records if lines is None else records.unionByName(_join_lines(lines)))
 
@@ -61,7 +52,7 @@ def parse_csv(files: DataFrame, lines: DataFrame | None = None) -> DataFrame:
 def _split_whole_files(files: DataFrame) -> DataFrame:
     """The records of files that fit in one row, without a shuffle."""
     body = F.when(F.startswith("text", F.lit(_BYTE_ORDER_MARK)), F.expr("substr(text, 2)")).otherwise(F.col("text"))
-    records = F.when(_count_quotes("text") % 2 == 0, F.regexp_extract_all(body, F.lit(_RECORD), 0))
+    records = F.when(count_char("text", '"') % 2 == 0, F.regexp_extract_all(body, F.lit(_RECORD), 0))
     return (
         files.select("file_name", records.alias("records"))
         .select("*", F.isnull("records").alias("unbalanced"), _fields(F.get("records", 0)).alias("header"))
@@ -72,20 +63,13 @@ def _split_whole_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _join_lines(text: DataFrame) -> DataFrame:
+def _join_lines(pieces: DataFrame) -> DataFrame:
     """The records of files that Spark has split into blocks of lines.
 
     A line starts a record if an even number of quotes comes before it. Quotes and records are counted within each
     block and carried over from block to block, so no task sees more than one block of a file.
     """
-    lines = text.select(
-        "_metadata.file_name",
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-        _count_quotes("value").alias("quotes"),
-        F.col("value").isin("", "\r").alias("empty"),
-    )
+    lines = pieces.withColumns({"quotes": count_char("text", '"'), "empty": F.col("text").isin("", "\r")})
     of_file = Window.partitionBy("file_name")
     blocks = materialize(
         lines.groupBy("file_name", "block")
@@ -97,12 +81,12 @@ def _join_lines(text: DataFrame) -> DataFrame:
             (F.sum("quotes").over(of_file) % 2 == 1).alias("unbalanced"),
         )
     )
-    in_block = F.sum("quotes").over(Window.partitionBy("file_name", "block").orderBy("line_no"))
+    in_block = F.sum("quotes").over(Window.partitionBy("file_name", "block").orderBy("piece_no"))
     balanced = lines.withColumn("block_quotes", in_block).join(blocks.where("NOT unbalanced"), ["file_name", "block"])
     starts_record = F.expr("int((earlier_quotes + block_quotes - quotes) % 2 = 0 AND NOT empty)")
-    joined = F.expr("listagg(line, char(10)) WITHIN GROUP (ORDER BY block, line_no)")
+    joined = F.expr("listagg(text, char(10)) WITHIN GROUP (ORDER BY block, piece_no)")
     records = materialize(
-        running_sums(balanced, ["file_name"], ["line_no"], F.col("block"), {"n_started": starts_record})
+        running_sums(balanced, ["file_name"], ["piece_no"], F.col("block"), {"n_started": starts_record})
         .where("NOT empty OR (earlier_quotes + block_quotes) % 2 = 1")
         .groupBy("file_name", F.expr("n_started - 1 AS record_no"))
         .agg(F.regexp_replace(joined, r"\r\z", "").alias("record"))
@@ -148,7 +132,3 @@ def _positions(header: str) -> Column:
 
 def _place_in(header: str, name: Column) -> Column:
     return (F.array_position(header, name) - 1).cast("int")
-
-
-def _count_quotes(text: str) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))

@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfrank.functions.text import count_char
+from shelfrank.operators.ordering import running_sums
 from shelfrank.sources.folders import Folder
+from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import REVIEW_HEADERS
+from shelfrank.sources.text_files import WHOLE_FILE_BYTES, TextFiles
 
 NOT_AN_ARRAY = "not one complete JSON array of objects"
 JSON_TEXT_COLUMNS = ("product_id", "product_name", "image_urls", "review_title", "review_text")
@@ -14,27 +18,23 @@ JSON_TEXT_COLUMNS = ("product_id", "product_name", "image_urls", "review_title",
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
-def read_json_arrays(spark: SparkSession, folder: str, record_schema: str) -> DataFrame:
+def read_json_arrays(
+    spark: SparkSession, folder: str, record_schema: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
     """Read the ``*.json`` files in and below a folder with a declared schema.
 
     Returns ``file_name``, ``record_no`` (from 1), ``record`` and ``reject_reason``. A file that is anything but one
-    valid array of objects gives a single row with a reason and no record. An array cannot be split, so the work is
-    shared among tasks by file.
+    valid array of objects gives a single row with a reason and no record.
     """
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True)
-    # On its own, from_json takes a lone object for an array and ignores whatever follows the first value.
-    # Inside this frame, both show.
-    framed = F.concat(F.lit('{"arrays": ['), F.expr("string(content)"), F.lit('], "ended": true}'))
-    frame_schema = f"arrays array<array<struct<{record_schema}>>>, ended boolean, corrupt string"
-    valid = "corrupt IS NULL AND ended AND size(arrays) = 1 AND forall(arrays[0], record -> record IS NOT NULL)"
-    return (
-        files.select("_metadata.file_name", F.inline(F.array(F.from_json(framed, frame_schema, _STRICT))))
-        .selectExpr("file_name", f"if({valid}, arrays[0], NULL) AS records")
+    files, pieces = TextFiles(spark, folder, "*.json", "}", recursive=True).by_size(whole_file_bytes)
+    records = (
+        _parse_arrays(files.selectExpr("file_name", "string(content) AS text"), record_schema)
         .select("*", F.when(F.isnull("records"), NOT_AN_ARRAY).alias("reject_reason"))
         .select("file_name", "reject_reason", F.posexplode_outer("records").alias("place", "record"))
         .where("record IS NOT NULL OR reject_reason IS NOT NULL")
         .selectExpr("file_name", "place + 1L AS record_no", "record", "reject_reason")
     )
+    return records if pieces is None else records.unionByName(_read_large_files(pieces, record_schema))
 
 
 def read_json_reviews(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,3 +64,58 @@ def write_json_array(rows: DataFrame, record: Column, order: Sequence[str], fold
     lines.select("line").write.option("maxRecordsPerFile", 0).text(f"{folder}/{staging}", compression="none")
     (part,) = [name for name in Folder(rows.sparkSession, f"{folder}/{staging}").names() if name.startswith("part-")]
     Folder(rows.sparkSession, folder).rename(f"{staging}/{part}", file_name)
+
+
+def _parse_arrays(texts: DataFrame, record_schema: str) -> DataFrame:
+    """Replace ``text`` by ``records``, which is null unless the text is exactly one valid array of objects."""
+    # On its own, from_json takes a lone object for an array and ignores whatever follows the first value.
+    # Inside this frame, both show.
+    framed = F.concat(F.lit('{"arrays": ['), "text", F.lit('], "ended": true}'))
+    frame_schema = f"arrays array<array<struct<{record_schema}>>>, ended boolean, corrupt string"
+    valid = "corrupt IS NULL AND ended AND size(arrays) = 1 AND forall(arrays[0], record -> record IS NOT NULL)"
+    others = texts.drop("text").columns
+    parsed = texts.select(*others, F.inline(F.array(F.from_json(framed, frame_schema, _STRICT))))
+    return parsed.selectExpr(*others, f"if({valid}, arrays[0], NULL) AS records")
+
+
+def _read_large_files(pieces: DataFrame, record_schema: str) -> DataFrame:
+    """Parse large files one record at a time; a file is valid if all its parts are.
+
+    Each part is completed to a small array: an empty object stands for what came before it, a bracket for the rest.
+    """
+    completed = "concat(if(record_no = 1, '', '[{}'), text, if(is_last, '', ']'))"
+    parts = _parse_arrays(_cut_into_records(pieces).withColumn("text", F.expr(completed)), record_schema)
+    rejected = materialize(
+        parts.groupBy("file_name")
+        .agg(F.expr("every(records IS NOT NULL) AND any(is_last) AS is_valid"))
+        .where("NOT is_valid")
+        .select("file_name", F.lit(NOT_AN_ARRAY).alias("reject_reason"))
+    )
+    records = parts.where("NOT is_last").selectExpr("file_name", "record_no", "try_element_at(records, -1) AS record")
+    return records.join(rejected, "file_name", "left_anti").unionByName(rejected, allowMissingColumns=True)
+
+
+def _cut_into_records(pieces: DataFrame) -> DataFrame:
+    """Join the pieces between closing braces into one part per record, and a last one for the end of the file.
+
+    Running sums over a file's blocks tell for each piece whether it starts inside a string, how many objects are
+    open after it, and which record it belongs to.
+    """
+
+    def summed(rows: DataFrame, **sums: str) -> DataFrame:
+        amounts = {name: F.expr(amount) for name, amount in sums.items()}
+        return running_sums(rows, ["file_name"], ["piece_no"], F.col("block"), amounts)
+
+    unescaped = F.regexp_replace("text", r"(?s)\\.", "")
+    quoted = summed(
+        pieces.withColumn("quotes", count_char(unescaped, '"')), n_quotes="quotes", n_bytes="octet_length(text) + 1"
+    ).selectExpr("*", "(n_quotes - quotes) % 2 = 1 AS in_string", "n_bytes > file_size AS is_last")
+    outside = F.regexp_replace(F.concat(F.expr("""if(in_string, '"', '')"""), unescaped), '"[^"]*+"?', "")
+    opened = count_char(outside, "{") - F.expr("int(NOT is_last AND n_quotes % 2 = 0)")
+    nested = summed(materialize(quoted.withColumn("opened", opened)), depth="opened")
+    joined = "listagg(if(is_last, text, concat(text, '}'))) WITHIN GROUP (ORDER BY block, piece_no) AS text"
+    return materialize(
+        summed(nested, record_no="int(depth = opened AND NOT in_string)")
+        .groupBy("file_name", "record_no")
+        .agg(F.expr(joined), F.expr("any(is_last) AS is_last"))
+    )

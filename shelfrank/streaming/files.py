@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.jobs.ingest import quarantine_table, raw_table, save_records
 from shelfrank.session import overridden
-from shelfrank.sources.csv_files import WHOLE_FILE_BYTES, csv_lines, parse_csv
+from shelfrank.sources.csv_files import csv_files, parse_csv
 from shelfrank.sources.tables import small_table
+from shelfrank.sources.text_files import WHOLE_FILE_BYTES
 from shelfrank.streaming.waves import for_each_wave
 
 # The most files in one micro-batch, and so the most names that are collected at once.
@@ -37,7 +38,7 @@ def start_file_loader(
     def load(files: DataFrame, load_id: str) -> None:
         files = files.coalesce(cores)
         names = [row.file_name for row in files.where("content IS NULL").collect()]
-        lines = csv_lines(spark, folder).where(F.col("_metadata.file_name").isin(names)) if names else None
+        lines = csv_files(spark, folder).pieces(F.col("_metadata.file_name").isin(names)) if names else None
         save_records(parse_csv(files.where("content IS NOT NULL"), lines), output_dir, load_id)
 
     # By default Spark starts one task for each new file just to look up its size.

@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import random
 from pathlib import Path
 
 import pandas as pd
@@ -14,7 +15,7 @@ from shelfrank.session import overridden
 from shelfrank.sources.csv_files import MISSING_MARKERS, TOO_MANY_FIELDS, UNBALANCED_QUOTES, read_csv_folder
 from shelfrank.sources.deliveries import Delivery, unpack_delivery
 from shelfrank.sources.exports import CsvExport, ProductReport
-from shelfrank.sources.json_files import JSON_TEXT_COLUMNS, NOT_AN_ARRAY
+from shelfrank.sources.json_files import JSON_TEXT_COLUMNS, NOT_AN_ARRAY, read_json_arrays
 from shelfrank.sources.tables import REVIEW_HEADERS, read_table
 from tests import awkward
 from tests.support import START, defined, rows_of
@@ -128,6 +129,26 @@ def test_large_files_are_split_and_read_the_same(spark, datasets, dataset, tmp_p
     assert sorted(map(repr, split)) == sorted(map(repr, whole))
 
 
+@pytest.mark.parametrize("whole_file_bytes", [10_000, 0], ids=["whole", "split"])
+def test_json_files_with_random_damage(spark, tmp_path, whole_file_bytes):
+    # Made-up arrays whose strings look like JSON syntax. Most are then damaged on purpose in one place.
+    dice, expected = random.Random(3), []
+    values = ["}", "{", '"},{"', "\\", '\\"}', "]", "é}\n"]
+    for number in range(150):
+        objects = [{"id": dice.choice(values), "x": dice.choice([{}, [{"a": {}}], *values])} for _ in range(number % 5)]
+        text = json.dumps(objects, indent=dice.choice([None, 1]), ensure_ascii=False)
+        cut = dice.randrange(1, len(text) + 1)
+        text = text[:cut] + dice.choice([text[cut:], "", text[cut + 1 :], dice.choice('{}[]",') + text[cut:]])
+        (tmp_path / f"{number}.json").write_text(text, encoding="utf-8")
+        try:
+            expected += [(f"{number}.json", no, entry.get("id")) for no, entry in enumerate(json.loads(text), start=1)]
+        except ValueError:
+            expected.append((f"{number}.json", None, None))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": 70, "spark.sql.files.openCostInBytes": 0}):
+        found = read_json_arrays(spark, str(tmp_path), "id string", whole_file_bytes)
+        assert set(rows_of(found, "file_name", "record_no", "record.id")) == set(expected)
+
+
 def test_unpacking_stays_inside_its_folder(spark, datasets, tmp_path):
     unpack_delivery(read_table(spark, datasets["awkward"], "review_files"), str(tmp_path / "in box"))
     assert [entry.name for entry in tmp_path.iterdir()] == ["in box"]
