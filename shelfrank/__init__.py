@@ -1,6 +1,7 @@
 """Product review analytics on Apache Spark.
 
 * ``functions``: column expressions for text, labels, vectors and prompts.
+* ``core``: Spark building blocks that hold up under skew.
 * ``operators``: steps from DataFrame to DataFrame.
 * ``sources``: review files, input tables, saved tables and exports.
 * ``jobs``: batch jobs that save their results in a folder.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.sources.scratch import materialize
+from shelfrank.core.scratch import materialize
 
 # The most rows that are broadcast: of bare keys, and of a narrow lookup table.
 BROADCAST_KEYS = 2_000_000

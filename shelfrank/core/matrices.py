@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfrank.sources.scratch import cached
+from shelfrank.core.scratch import cached
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[np.ndarray | pa.Array]

@@ -9,9 +9,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.core.joins import lookup_side
+from shelfrank.core.scratch import materialize
 from shelfrank.functions.fields import DEFAULT_SEED, random_key
-from shelfrank.operators.joins import lookup_side
-from shelfrank.sources.scratch import materialize
 
 # The top bits of a random key cut any number of rows into 65,536 even blocks.
 _SHUFFLE_BLOCK_BITS = 16

@@ -7,8 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.core.folders import Folder
 from shelfrank.session import overridden
-from shelfrank.sources.folders import Folder
 
 _application_folders: dict[tuple[str, str], str] = {}
 

@@ -139,6 +139,12 @@ def count_words(text: Column | str) -> Column:
     return F.regexp_count(text, F.lit(f"{NON_SPACE}+"))
 
 
+def limit_words(text: Column | str, limit: int) -> Column:
+    """A stripped text within a word limit: whole, or up to the last sentence that fits, or else cut off."""
+    fitting = rf"\A({NON_SPACE}++{SPACE}++){{0,{limit - 1}}}{NON_SPACE}++"
+    return F.regexp_extract(text, rf"{fitting}(\z|(?<=[.!?]))|{fitting}", 0)
+
+
 def sentences(text: Column | str) -> Column:
     """The stripped, non-empty pieces between white space that follows ``.``, ``!`` or ``?``."""
     return F.array_remove(F.split(strip(text), f"(?<=[.!?]){SPACE}+"), "")

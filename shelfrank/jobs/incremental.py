@@ -9,6 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.core.joins import only_keys
+from shelfrank.core.scratch import materialize
 from shelfrank.operators.cleaning import (
     CLEAN_COLUMNS,
     FINGERPRINT,
@@ -17,10 +19,8 @@ from shelfrank.operators.cleaning import (
     only_clean,
     with_name_title_text,
 )
-from shelfrank.operators.joins import only_keys
 from shelfrank.operators.ranking import MEASURES
 from shelfrank.operators.sentiment import REPLY_ORDER, resolve_sentiment
-from shelfrank.sources.scratch import materialize
 from shelfrank.sources.store import KeyedTable, Table
 
 ORIGIN = ("origin", "origin_id", "record_no")

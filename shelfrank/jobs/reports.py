@@ -6,7 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.text import clean_summary
+from shelfrank.core.scratch import materialize
+from shelfrank.functions.prompts import SUMMARY_WORD_LIMIT
+from shelfrank.functions.text import clean_summary, limit_words
 from shelfrank.jobs.categories import categorize
 from shelfrank.jobs.ingest import prepare_delivery
 from shelfrank.jobs.sentiment import label_reviews
@@ -17,7 +19,6 @@ from shelfrank.operators.ranking import DEFAULT_RULES, RankingRules, best_and_wo
 from shelfrank.operators.summaries import built_in_drafts, summary_requests
 from shelfrank.sources.deliveries import Delivery
 from shelfrank.sources.exports import SIDES, ProductReport
-from shelfrank.sources.scratch import materialize
 from shelfrank.sources.store import Table
 
 
@@ -61,7 +62,7 @@ def build_leaderboard(
 
 
 def write_summaries(board: DataFrame, evidence: DataFrame, output_dir: str, model: Model | None = None) -> DataFrame:
-    """Save one cleaned ``summary`` per picked product as ``product_summaries``.
+    """Save one cleaned ``summary`` within the word limit per picked product as ``product_summaries``.
 
     A caller's model answers one prompt with one paragraph; its calls are saved as ``summary_calls``, and a product
     it failed on has no summary. Without a model, the paragraph quotes typical sentences from the evidence.
@@ -74,7 +75,7 @@ def write_summaries(board: DataFrame, evidence: DataFrame, output_dir: str, mode
         drafts = materialize(call_model(requests, model, "prompt", "string", 1))
         Table(spark, f"{output_dir}/summary_calls").replace(call_ledger(drafts, "summary", model))
         require_success(drafts, "summary request")
-    summaries = drafts.select(*product, clean_summary("output").alias("summary"))
+    summaries = drafts.select(*product, limit_words(clean_summary("output"), SUMMARY_WORD_LIMIT).alias("summary"))
     return Table(spark, f"{output_dir}/product_summaries").replace(summaries)
 
 

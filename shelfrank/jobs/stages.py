@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.core.scratch import materialize
 from shelfrank.jobs import reports
 from shelfrank.operators import ranking
 from shelfrank.operators.annotations import LabelledReviews, annotate
@@ -17,7 +18,6 @@ from shelfrank.operators.evidence import leaderboard, select_evidence
 from shelfrank.operators.sentiment import resolve_sentiment
 from shelfrank.operators.summaries import latest_summaries
 from shelfrank.sources.exports import ProductReport
-from shelfrank.sources.scratch import materialize
 from shelfrank.sources.store import Table, VersionedFolder
 
 # The stages in order, each with the stages whose saved output it reads.

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.core.scratch import materialize
 from shelfrank.functions.labels import SENTIMENTS, star_sentiment
 from shelfrank.functions.text import full_review
 from shelfrank.operators.classifier import classify, train_classifier
 from shelfrank.operators.metrics import overall_scores
-from shelfrank.sources.scratch import materialize
 from shelfrank.sources.store import Table
 
 # Reviews whose position divides by this are kept from the model, to judge it on. All reviews are scored.

@@ -6,10 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.core.ordering import number_rows
+from shelfrank.core.scratch import materialize
 from shelfrank.functions import text
 from shelfrank.operators.cleaning import NUMBERS
-from shelfrank.operators.ordering import number_rows
-from shelfrank.sources.scratch import materialize
 
 FACT_COLUMNS = ("src_pos", "product_id", *NUMBERS, "sentiment", "review_category")
 

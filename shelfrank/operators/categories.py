@@ -9,12 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfrank.core.frames import small_table
+from shelfrank.core.matrices import dot_products, map_vectors, unit_rows
+from shelfrank.core.ordering import last_per_key
+from shelfrank.core.scratch import materialize
 from shelfrank.functions.text import comma_items
 from shelfrank.functions.vectors import is_usable
-from shelfrank.operators.matrices import dot_products, map_vectors, unit_rows
-from shelfrank.operators.ordering import last_per_key
-from shelfrank.sources.scratch import materialize
-from shelfrank.sources.tables import small_table
 
 # The most category vectors that are sent to the tasks at once.
 MAX_CATEGORIES = 4096

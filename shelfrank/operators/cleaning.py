@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.core.frames import require_columns
+from shelfrank.core.ordering import first_per_key, first_with_sum, shuffle_rows
 from shelfrank.functions import text
 from shelfrank.functions.fields import DEFAULT_SEED, content_id, fingerprint, whole_number
-from shelfrank.operators.ordering import first_per_key, first_with_sum, shuffle_rows
-from shelfrank.sources.tables import require_columns
 
 # Rows that agree in these columns are copies of one review. The fingerprint is a hash of them.
 REVIEW_KEY = ("product_id", "date_added", "date_updated", "review_text", "review_title", "username")

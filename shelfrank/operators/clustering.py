@@ -13,20 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.core.frames import small_table
+from shelfrank.core.matrices import PackedRows, dot_products, map_vectors, packed, squared_lengths, sum_vectors
+from shelfrank.core.ordering import top_per_key
 from shelfrank.functions.fields import DEFAULT_SEED
 from shelfrank.operators.categories import CategoryList
-from shelfrank.operators.matrices import (
-    PackedRows,
-    dot_products,
-    map_vectors,
-    packed,
-    squared_lengths,
-    sum_vectors,
-)
-from shelfrank.operators.ordering import top_per_key
 from shelfrank.operators.sampling import WeightedSample, distinct_points, weighted_samples
 from shelfrank.operators.words import top_words
-from shelfrank.sources.tables import small_table
 
 CLUSTER_COUNT = 10
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.core.ordering import top_per_key
+from shelfrank.core.scratch import materialize
 from shelfrank.operators.annotations import LabelledReviews
-from shelfrank.operators.ordering import top_per_key
 from shelfrank.operators.ranking import CATEGORY_ID, DEFAULT_RULES, RankingRules, with_listing
-from shelfrank.sources.scratch import materialize
 
 # Praise is quoted before complaints, each by helpfulness.
 EVIDENCE_ORDER = "sentiment DESC, evidence_rank"

@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.core.scratch import materialize
 from shelfrank.functions.text import comma_items
-from shelfrank.sources.scratch import materialize
 
 # Once contraction has left at most this many links, one task settles them.
 FINAL_LINKS = 100_000

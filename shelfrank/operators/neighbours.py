@@ -13,12 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.core.frames import small_table
+from shelfrank.core.matrices import as_arrays, as_matrix, map_vectors, sum_vectors, sums_by_label, unit_rows
+from shelfrank.core.ordering import first_per_key, top_per_key
+from shelfrank.core.scratch import materialize
 from shelfrank.functions.fields import random_share
 from shelfrank.functions.vectors import is_usable
-from shelfrank.operators.matrices import as_arrays, as_matrix, map_vectors, sum_vectors, sums_by_label, unit_rows
-from shelfrank.operators.ordering import first_per_key, top_per_key
-from shelfrank.sources.scratch import materialize
-from shelfrank.sources.tables import small_table
 
 MAX_CELLS = 65_536
 PROBE_PRODUCTS = 400

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.core.ordering import number_rows
 from shelfrank.functions import text
-from shelfrank.operators.ordering import number_rows
 
 LENGTH_PERCENTILES = (25, 50, 75, 90, 99)
 

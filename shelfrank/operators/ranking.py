@@ -6,11 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.core.joins import lookup_side
+from shelfrank.core.ordering import number_rows, top_per_key
+from shelfrank.core.scratch import materialize
 from shelfrank.operators.annotations import LabelledReviews
 from shelfrank.operators.categories import winning_category
-from shelfrank.operators.joins import lookup_side
-from shelfrank.operators.ordering import number_rows, top_per_key
-from shelfrank.sources.scratch import materialize
 
 # What one review adds to each of its product's totals.
 MEASURES = {

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.core.ordering import last_per_key
 from shelfrank.functions import text
 from shelfrank.functions.labels import SENTIMENTS, normalize_label, top_score
-from shelfrank.operators.ordering import last_per_key
 
 # Of a review's replies, the greatest in this order counts.
 REPLY_ORDER = ("scored_at", "reply_id")

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.core.ordering import last_per_key
+from shelfrank.core.scratch import materialize
 from shelfrank.functions import text
 from shelfrank.functions.prompts import (
     BANNED_PHRASES,
@@ -11,8 +13,6 @@ from shelfrank.functions.prompts import (
     SUMMARY_WORD_LIMIT,
     summary_prompt,
 )
-from shelfrank.operators.ordering import last_per_key
-from shelfrank.sources.scratch import materialize
 
 # How many characters of evidence fit in a summary request.
 EVIDENCE_LIMIT = 3500

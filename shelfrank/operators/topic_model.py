@@ -8,10 +8,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.core.scratch import materialize
 from shelfrank.functions.fields import DEFAULT_SEED
 from shelfrank.functions.text import content_words
 from shelfrank.operators.topics import CATEGORY_COUNT
-from shelfrank.sources.scratch import materialize
 
 VOCABULARY_SIZE = 4096
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfrank.core.joins import lookup_side
+from shelfrank.core.ordering import last_per_key, number_rows, shuffle_rows, top_per_key
 from shelfrank.functions import text
 from shelfrank.functions.fields import DEFAULT_SEED
 from shelfrank.functions.prompts import merge_prompt, topic_prompt
-from shelfrank.operators.joins import lookup_side
-from shelfrank.operators.ordering import last_per_key, number_rows, shuffle_rows, top_per_key
 from shelfrank.operators.tokens import split_words, tally
 
 TOPIC_BATCH_SIZE = 1000

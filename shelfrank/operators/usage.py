@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.ordering import running_sums
+from shelfrank.core.ordering import running_sums
 
 # The price of a million tokens in each billed stage.
 PRICES = {"topics": Decimal("0.15"), "embedding": Decimal("0.02")}

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.core.joins import lookup_side
+from shelfrank.core.ordering import top_per_key
+from shelfrank.core.scratch import materialize
 from shelfrank.functions.text import plain_words
-from shelfrank.operators.joins import lookup_side
-from shelfrank.operators.ordering import top_per_key
-from shelfrank.sources.scratch import materialize
 
 HOT_PRODUCT_REVIEWS = 20_000
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.core.scratch import materialize
 from shelfrank.jobs import categories as category_jobs
 from shelfrank.jobs import training
 from shelfrank.operators import categories, topics
 from shelfrank.operators.inference import Model
 from shelfrank.operators.words import top_words
 from shelfrank.plans.inputs import Inputs, output_folder
-from shelfrank.sources.scratch import materialize
 from shelfrank.sources.store import Table
 
 

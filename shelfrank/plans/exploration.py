@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.core import ordering
+from shelfrank.core.frames import spread
+from shelfrank.core.scratch import materialize
 from shelfrank.functions.fields import DEFAULT_SEED
 from shelfrank.functions.text import full_review
-from shelfrank.operators import annotations, cleaning, ordering, profiling, sentiment, words
+from shelfrank.operators import annotations, cleaning, profiling, sentiment, words
 from shelfrank.plans.inputs import Inputs
-from shelfrank.sources.scratch import materialize
-from shelfrank.sources.tables import REVIEW_HEADERS, spread
+from shelfrank.sources.tables import REVIEW_HEADERS
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.core.scratch import scratch_path
 from shelfrank.functions.vectors import is_usable
 from shelfrank.jobs.stages import StageRun
 from shelfrank.operators import annotations, categories, cleaning, evidence, ranking, sentiment
 from shelfrank.operators.topics import CATEGORY_COUNT
 from shelfrank.sources.deliveries import Delivery, unpack_delivery
-from shelfrank.sources.scratch import scratch_path
 from shelfrank.sources.tables import read_table
 
 REVIEW_VECTOR_SIZE = 32

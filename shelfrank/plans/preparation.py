@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.core import ordering
+from shelfrank.core.frames import spread
 from shelfrank.functions.fields import DEFAULT_SEED
 from shelfrank.jobs import ingest
-from shelfrank.operators import cleaning, ordering
+from shelfrank.operators import cleaning
 from shelfrank.plans.inputs import Inputs, output_folder
 from shelfrank.sources.json_files import JSON_TEXT_COLUMNS
 from shelfrank.sources.store import Table
-from shelfrank.sources.tables import REVIEW_HEADERS, spread
+from shelfrank.sources.tables import REVIEW_HEADERS
 
 
 def ingest_review_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

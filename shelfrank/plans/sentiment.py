@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.core.frames import spread
 from shelfrank.functions.text import SENTIMENT_TEXT_LIMIT
 from shelfrank.jobs import sentiment as sentiment_jobs
 from shelfrank.jobs import training
@@ -10,7 +11,6 @@ from shelfrank.operators.annotations import SENTIMENT_BATCH_SIZE
 from shelfrank.operators.categories import with_final_category
 from shelfrank.operators.inference import Model
 from shelfrank.plans.inputs import Inputs, output_folder
-from shelfrank.sources.tables import spread
 
 # The word list stands in for a small model, and by default reads as many characters as that would.
 LEXICON_TEXT_LIMIT = 512

@@ -4,12 +4,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.core.scratch import materialize, scratch_path
 from shelfrank.operators.cleaning import NUMBERS
 from shelfrank.plans.inputs import Inputs
 from shelfrank.plans.rankings import PICK_COLUMNS
 from shelfrank.session import overridden
 from shelfrank.sources.deliveries import unpack_delivery
-from shelfrank.sources.scratch import materialize, scratch_path
 from shelfrank.streaming import annotations, files, reviews
 from shelfrank.streaming.waves import ARRIVAL_ORDER, replay, split_into_waves
 

@@ -3,21 +3,24 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# Settings that are fixed when the application starts.
+START_SETTINGS = {
     "spark.app.name": "shelfrank",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where that costs the following aggregate a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job runs many small stages, more than the default cache of generated classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+PREFERRED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split a hot join key even where that costs the following aggregate a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streaming state has no bound unless the caller sets one, so it belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,10 +31,13 @@ DEFAULT_SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Without ``master``, ``spark-submit`` chooses the cluster."""
-    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.config(map={**START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for key, value in PREFERRED_SETTINGS.items():
+        if not chosen.contains(key) and key not in (settings or {}):
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager

@@ -1 +1 @@
-"""Reading and writing: input tables, delivered files, saved tables, exports and scratch space."""
+"""Reading and writing: input tables, delivered files, saved tables and exports."""

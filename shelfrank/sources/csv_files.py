@@ -7,9 +7,9 @@ does not number records. So the files are read as text and cut into records and
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfrank.core.ordering import running_sums
+from shelfrank.core.scratch import materialize
 from shelfrank.functions.text import count_char
-from shelfrank.operators.ordering import running_sums
-from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import REVIEW_HEADERS
 from shelfrank.sources.text_files import WHOLE_FILE_BYTES, TextFiles
 

@@ -6,12 +6,10 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from shelfrank.operators.ordering import number_rows
-from shelfrank.sources.folders import Folder
-from shelfrank.sources.scratch import materialize
+from shelfrank.core.folders import Folder
+from shelfrank.core.scratch import materialize
 
 _SUBFOLDER = "nested"
 
@@ -28,12 +26,6 @@ class Delivery(NamedTuple):
     manifest: DataFrame | None = None
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str, recursive: bool = False) -> DataFrame:
-    """A manifest of a folder: each ``file_name`` with a ``file_id`` that follows the order of the names."""
-    listing = spark.read.load(folder, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=recursive)
-    return materialize(number_rows(listing.select("_metadata.file_name").distinct(), [], ["file_name"], "file_id"))
-
-
 def unpack_delivery(files: DataFrame, folder: str) -> Delivery:
     """Have the executors write each row's ``file_text`` to a file in a shared folder.
 
@@ -48,15 +40,15 @@ def unpack_delivery(files: DataFrame, folder: str) -> Delivery:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = fs.FileSystem.from_uri(uri)
         for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["file_text"]):
+            for name, content in zip(batch["file_name"].to_pylist(), batch["file_text"]):
                 unfinished = f"{root}/.{uuid.uuid4().hex}"
                 with storage.open_output_stream(unfinished) as stream:
                     stream.write(content.as_buffer())
-                storage.move(unfinished, f"{root}/{path}")
+                storage.move(unfinished, f"{root}/{name}")
             yield batch.select(["file_id", "file_path", "file_name"])
 
-    file_name = F.expr("concat(file_id, '_', right(regexp_replace(file_path, '[^A-Za-z0-9._-]', '_'), 100))")
-    path = F.expr(f"concat(if(contains(file_path, '/'), '{_SUBFOLDER}/', ''), file_name)")
-    located = files.select("file_id", "file_path", "file_text", file_name.alias("file_name")).withColumn("path", path)
+    file_name = f"""concat(if(contains(file_path, '/'), '{_SUBFOLDER}/', ''), file_id, '_',
+                           right(regexp_replace(file_path, '[^A-Za-z0-9._-]', '_'), 100))"""
+    located = files.selectExpr("file_id", "file_path", f"{file_name} AS file_name", "file_text")
     written = located.mapInArrow(write, "file_id bigint, file_path string, file_name string")
     return Delivery(folder, materialize(written))

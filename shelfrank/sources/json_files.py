@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfrank.core.folders import Folder
+from shelfrank.core.ordering import running_sums
+from shelfrank.core.scratch import materialize
 from shelfrank.functions.text import count_char
-from shelfrank.operators.ordering import running_sums
-from shelfrank.sources.folders import Folder
-from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import REVIEW_HEADERS
 from shelfrank.sources.text_files import WHOLE_FILE_BYTES, TextFiles
 
@@ -26,7 +26,7 @@ def read_json_arrays(
     Returns ``file_name``, ``record_no`` (from 1), ``record`` and ``reject_reason``. A file that is anything but one
     valid array of objects gives a single row with a reason and no record.
     """
-    files, pieces = TextFiles(spark, folder, "*.json", "}", recursive=True).by_size(whole_file_bytes)
+    files, pieces = json_files(spark, folder).by_size(whole_file_bytes)
     records = (
         _parse_arrays(files.selectExpr("file_name", "string(content) AS text"), record_schema)
         .select("*", F.when(F.isnull("records"), NOT_AN_ARRAY).alias("reject_reason"))
@@ -37,6 +37,11 @@ def read_json_arrays(
     return records if pieces is None else records.unionByName(_read_large_files(pieces, record_schema))
 
 
+def json_files(spark: SparkSession, folder: str) -> TextFiles:
+    """The JSON files in and below a folder. Their pieces end at closing braces."""
+    return TextFiles(spark, folder, "*.json", "}", recursive=True)
+
+
 def read_json_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Review records from JSON arrays keyed by the export headers. A rating that is not a JSON number is null."""
     rating = f"record.`{REVIEW_HEADERS['rating']}`"

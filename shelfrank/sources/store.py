@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfrank.operators.joins import only_keys
-from shelfrank.operators.ordering import last_per_key
-from shelfrank.sources.folders import Folder
+from shelfrank.core.folders import Folder
+from shelfrank.core.joins import only_keys
+from shelfrank.core.ordering import last_per_key
 
 logger = logging.getLogger(__name__)
 

@@ -1,11 +1,6 @@
 """The input tables: their schemas, and how to read them from a folder of ``<name>.parquet``."""
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 # The review columns, and the header that each has in a crawler's export.
 REVIEW_HEADERS = {
@@ -59,23 +54,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     reader = spark.read if name == "raw_reviews" else spark.read.schema(SCHEMAS[name])
     return reader.parquet(f"{data_dir}/{name}.parquet")
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few local rows as one partition. They go to Spark through Arrow, so reading them starts no Python task."""
-    struct = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct).coalesce(1)
-
-
-def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
-    """Raise ``ValueError``, naming them all, if any of the columns is absent."""
-    missing = sorted(set(names) - set(rows.columns))
-    if missing:
-        raise ValueError(f"required columns are missing: {', '.join(missing)}")
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Share a small table among all cores ahead of heavy work per row. A table with enough splits is left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, scan.columns[0]) if scan.rdd.getNumPartitions() * 2 <= cores else scan

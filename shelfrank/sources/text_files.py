@@ -1,10 +1,15 @@
 """Scanning a folder of text files of very different sizes: small files whole, large files in pieces."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.core.folders import Folder
+from shelfrank.core.ordering import number_rows
+from shelfrank.core.scratch import materialize
+
 # Files up to this size are read by one task; larger ones are shared among tasks.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
@@ -27,7 +32,7 @@ class TextFiles:
         is_large, cores = F.col("_metadata.file_size") > whole_file_bytes, self.spark.sparkContext.defaultParallelism
         sizes = files.select(is_large.alias("is_large"), "length").coalesce(cores)
         n_large, small_bytes = sizes.selectExpr("count_if(is_large)", "sum(if(is_large, 0, length))").first()
-        small = files.where(~is_large).select("_metadata.file_name", "content")
+        small = files.where(~is_large).select(self._file_name(), "content")
         # Spark packs only a few dozen files into a task however small they are, and each would write a tiny file.
         n_tasks = max(cores, (small_bytes or 0) // _TASK_BYTES)
         return small.coalesce(n_tasks), self.pieces(is_large) if n_large else None
@@ -39,13 +44,25 @@ class TextFiles:
         that gives the order within the block.
         """
         scan = self.spark.read.text(self.folder, lineSep=self.separator, **self._options()).where(chosen)
-        return scan.selectExpr(
-            "_metadata.file_name",
+        return scan.select(
+            self._file_name(),
             "_metadata.file_size",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS piece_no",
-            "value AS text",
+            F.expr("_metadata.file_block_start AS block"),
+            F.expr("monotonically_increasing_id() AS piece_no"),
+            F.expr("value AS text"),
         )
 
+    def manifest(self) -> DataFrame:
+        """Each ``file_name`` with a ``file_id`` that follows the order of the names."""
+        names = self.spark.read.load(self.folder, "binaryFile", **self._options()).select(self._file_name())
+        return materialize(number_rows(names, [], ["file_name"], "file_id"))
+
+    def _file_name(self) -> Column:
+        """A file's path from the folder on, so that files of the same name in two subfolders stay apart."""
+        if not self.recursive:
+            return F.col("_metadata.file_name")
+        depth = len(re.findall("[^/]+", Folder(self.spark, self.folder).uri))
+        return F.regexp_replace("_metadata.file_path", f"^([^/]+/+){{{depth}}}", "").alias("file_name")
+
     def _options(self) -> dict[str, object]:
         return {"pathGlobFilter": self.pattern, "recursiveFileLookup": self.recursive}

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfrank.core.joins import only_keys
+from shelfrank.core.scratch import cached
 from shelfrank.functions.vectors import is_usable
 from shelfrank.operators.categories import CategoryList
-from shelfrank.operators.joins import only_keys
 from shelfrank.operators.sentiment import usable_replies
 from shelfrank.operators.usage import PRICES, billed_calls, token_cost
-from shelfrank.sources.scratch import cached
 from shelfrank.sources.store import KeyedTable, Table
 from shelfrank.streaming.waves import for_each_wave
 

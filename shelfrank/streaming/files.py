@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfrank.core.frames import small_table
 from shelfrank.jobs.ingest import quarantine_table, raw_table, save_records
 from shelfrank.session import overridden
 from shelfrank.sources.csv_files import csv_files, parse_csv
-from shelfrank.sources.tables import small_table
 from shelfrank.sources.text_files import WHOLE_FILE_BYTES
 from shelfrank.streaming.waves import for_each_wave
 
 # The most files in one micro-batch, and so the most names that are collected at once.
 FILES_PER_WAVE = 2000
 
+# By default Spark passes over a late file whose time stamp is a week behind the newest.
+_ANY_AGE = "36500d"
+
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -29,7 +32,12 @@ def start_file_loader(
     The stream carries the content of small files but only the names of large ones, which are then read in blocks.
     """
     arrivals = spark.readStream.load(
-        folder, "binaryFile", _LISTING_SCHEMA, pathGlobFilter="*.csv", maxFilesPerTrigger=FILES_PER_WAVE
+        folder,
+        "binaryFile",
+        _LISTING_SCHEMA,
+        pathGlobFilter="*.csv",
+        maxFilesPerTrigger=FILES_PER_WAVE,
+        maxFileAge=_ANY_AGE,
     )
     small = arrivals.where(f"length <= {whole_file_bytes}").select("_metadata.file_name", "content")
     large = arrivals.where(f"length > {whole_file_bytes}").select("_metadata.file_name")

@@ -7,12 +7,12 @@ in tables on shared storage, not on the executors.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfrank.core.joins import only_keys
+from shelfrank.core.ordering import first_per_key, first_with_sum
+from shelfrank.core.scratch import materialize
 from shelfrank.jobs.incremental import RunningTotals
 from shelfrank.operators import cleaning, ranking
 from shelfrank.operators.annotations import annotate
-from shelfrank.operators.joins import only_keys
-from shelfrank.operators.ordering import first_per_key, first_with_sum
-from shelfrank.sources.scratch import materialize
 from shelfrank.sources.store import KeyedTable, Table
 from shelfrank.streaming.waves import for_each_wave
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfrank.sources.folders import Folder
-from shelfrank.sources.scratch import scratch_path
+from shelfrank.core.folders import Folder
+from shelfrank.core.scratch import scratch_path
 from shelfrank.sources.tables import SCHEMAS, read_table
 
 WAVE_COUNT = 3

@@ -163,11 +163,14 @@ def test_plain_folder_is_read_in_name_order_and_keeps_unknown_columns(spark, tmp
         "name,reviews.title,reviews.text,reviews.rating\nLamp,Title,Text,4\nLamp,N/A,Other,5\n"
     )
     (inbox / "c.json").write_text('[{"id": "lamp"}')
+    (inbox / "old").mkdir()
+    (inbox / "old" / "c.json").write_text('[{"id": "lamp"}]')
     prepared = ingest.prepare_delivery(spark, Delivery(str(inbox)), str(tmp_path / "csv"))
     assert rows_of(prepared, "file_id", "record_no", "new_id", "rating") == [(1, 1, 1, 4)]
     raw = ingest.raw_table(spark, str(tmp_path / "csv")).read()
     assert raw.where("file_id = 2").first().extra_fields == {"city": "Oslo"}
-    assert ingest.ingest_json(spark, Delivery(str(inbox)), str(tmp_path / "json")).isEmpty()
+    loaded = ingest.ingest_json(spark, Delivery(str(inbox)), str(tmp_path / "json"))
+    assert rows_of(loaded, "file_id", "file_name", "product_id") == [(2, "old/c.json", "lamp")]
     assert rows_of(ingest.quarantine_table(spark, str(tmp_path / "json")).read(), "reject_reason") == [(NOT_AN_ARRAY,)]
 
 

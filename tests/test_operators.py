@@ -6,7 +6,8 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.operators import cleaning, linking, ordering, profiling, ranking, words
+from shelfrank.core import ordering
+from shelfrank.operators import cleaning, linking, profiling, ranking, words
 from shelfrank.operators.annotations import LabelledReviews
 from shelfrank.operators.evidence import leaderboard, select_evidence
 from shelfrank.operators.metrics import class_report, overall_scores

@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from shelfrank.operators import cleaning, ordering, ranking, sentiment, usage
+from shelfrank.core import ordering
+from shelfrank.operators import cleaning, ranking, sentiment, usage
 from shelfrank.plans.inputs import Inputs
 from shelfrank.session import overridden
 

@@ -1,5 +1,6 @@
 """Jobs that are stopped at the worst moment, started again or given the same load twice."""
 
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from types import SimpleNamespace
@@ -7,6 +8,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfrank.core.folders import Folder
+from shelfrank.core.scratch import scratch_path
 from shelfrank.jobs import ingest
 from shelfrank.jobs.incremental import PRODUCT_TOTALS, LabelStore, ReviewStore, RunningTotals, total_changes
 from shelfrank.jobs.stages import STAGES
@@ -15,12 +18,10 @@ from shelfrank.operators.cleaning import first_copies
 from shelfrank.operators.ranking import RankingRules
 from shelfrank.plans import sql
 from shelfrank.plans.inputs import Inputs
-from shelfrank.sources.folders import Folder
-from shelfrank.sources.scratch import scratch_path
 from shelfrank.sources.store import KeyedTable, Table
 from shelfrank.sources.tables import SCHEMAS
 from shelfrank.streaming import annotations, files, reviews
-from tests.support import assert_same_rows, at, input_table, reply, review, rows_of, run_sql
+from tests.support import START, assert_same_rows, at, input_table, reply, review, rows_of, run_sql
 
 
 @contextmanager
@@ -150,6 +151,7 @@ def test_streamed_files_survive_a_stop_between_their_two_tables(spark, tmp_path)
     with stopped_before_commit("raw_records"):
         load()
     (inbox / "late.csv").write_text("id\nd\n")
+    os.utime(inbox / "late.csv", (START.timestamp(), START.timestamp()))
     load()
     load()
     assert rows_of(ingest.raw_table(spark, str(tmp_path)).read(), "product_id") == [("a",), ("b",), ("c",), ("d",)]

@@ -5,9 +5,9 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from shelfrank.core.matrices import as_arrays, packed
 from shelfrank.operators import clustering, neighbours, separation
 from shelfrank.operators.categories import assign_categories
-from shelfrank.operators.matrices import as_arrays, packed
 from shelfrank.operators.projection import principal_components
 from shelfrank.plans.inputs import Inputs
 from tests.support import defined, rows_of, same_group_lift
