@@ -1,5 +1,7 @@
 """The few file system calls the jobs need, on any storage that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -23,12 +25,10 @@ class Folder:
         """Make the folder and its parents."""
         self._files.mkdirs(self._path)
 
-    def create_temporary(self) -> None:
-        """Make the folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._path):
-            raise FileExistsError(self.uri)
-        self.create()
-        self._files.deleteOnExit(self._path)
+    def stamp(self) -> str:
+        """Text that changes when the folder, or the file at its path, is written to."""
+        content, changed = self._files.getContentSummary(self._path), self._files.getFileStatus(self._path)
+        return f"{self.uri} {content.getFileCount()} {content.getLength()} {changed.getModificationTime()}"
 
     def touch(self, name: str) -> None:
         """Make an empty file, which must be new."""
@@ -38,3 +38,17 @@ class Folder:
         """Rename a file; both names are relative to the folder."""
         if not self._files.rename(self._new_path(self._path, name), self._new_path(self._path, new_name)):
             raise OSError(f"could not rename {name} to {new_name} in {self.uri}")
+
+
+class TemporaryFolder(Folder):
+    """A new folder under a name of its own making, which is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/shelfrank-{uuid.uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now, with all that is in it."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

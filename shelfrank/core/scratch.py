@@ -4,24 +4,33 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.core.folders import Folder
+from shelfrank.core.folders import TemporaryFolder
 from shelfrank.session import overridden
 
-_application_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path that all executors can reach. It lies in a folder that is removed when the application ends."""
-    root = _shared_root(spark)
-    key = (spark.sparkContext.applicationId, root)
-    if key not in _application_folders:
-        folder = Folder(spark, f"{root}/shelfrank-{uuid.uuid4().hex}")
-        folder.create_temporary()
-        _application_folders[key] = folder.uri
-    return f"{_application_folders[key]}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A new path that all executors can reach. It lasts until the application or the :func:`scratch_scope` ends."""
+    folder = _scope_folder.get() or _application_folder(spark)
+    return f"{folder.uri}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block makes when it ends, so that a long-running job does not pile them up."""
+    folder = TemporaryFolder(spark, _shared_root(spark))
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -47,6 +56,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    root = _shared_root(spark)
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _application_folders:
+        _application_folders[key] = TemporaryFolder(spark, root)
+    return _application_folders[key]
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -2,7 +2,8 @@
 
 import hashlib
 import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -20,14 +21,14 @@ from shelfrank.operators.summaries import latest_summaries
 from shelfrank.sources.exports import ProductReport
 from shelfrank.sources.store import Table, VersionedFolder
 
-# The stages in order, each with the stages whose saved output it reads.
+# The stages in order, each with the input tables and the earlier stages that it reads.
 STAGES = {
-    "clean_reviews": (),
-    "resolve_sentiment": (),
-    "assign_review_categories": (),
+    "clean_reviews": ("raw_reviews",),
+    "resolve_sentiment": ("sentiment_replies",),
+    "assign_review_categories": ("review_vectors", "category_vectors"),
     "product_scorecard": ("clean_reviews", "resolve_sentiment", "assign_review_categories"),
     "product_leaderboard": ("clean_reviews", "resolve_sentiment", "assign_review_categories", "product_scorecard"),
-    "export_product_report": ("product_leaderboard",),
+    "export_product_report": ("product_leaderboard", "summary_drafts"),
 }
 
 
@@ -35,8 +36,9 @@ STAGES = {
 class StageRun:
     """One run's inputs and the folder that holds its stages.
 
-    A stage is finished once all its outputs are committed and were made from the current outputs of the stages it
-    reads. So a half-written stage is run again, and so is every stage behind one that was redone.
+    A stage is finished once all its outputs are committed and were made from the current versions of what it reads.
+    So a half-written stage is run again, and so is every stage behind one that was redone. ``input_versions`` holds,
+    by name, any text that changes when an input table does.
     """
 
     raw_reviews: DataFrame
@@ -47,6 +49,7 @@ class StageRun:
     vector_size: int
     output_dir: str
     rules: ranking.RankingRules = ranking.DEFAULT_RULES
+    input_versions: Mapping[str, str] = field(default_factory=dict)
 
     def run(self, until: str | None = None) -> dict[str, bool]:
         """Run the unfinished stages in order, up to and including ``until``. Tells for each if it was reused."""
@@ -120,6 +123,7 @@ class StageRun:
         return [self._table(stage)]
 
     def _input_mark(self, stage: str) -> str:
-        """A digest of the versions that a stage reads and, for the ranking stages, of the rules."""
-        versions = [output.version() for earlier in STAGES[stage] for output in self._outputs(earlier)]
-        return hashlib.sha256(repr((versions, versions and self.rules)).encode()).hexdigest()[:12]
+        """A digest of the versions that a stage reads and, from the scorecard on, of the rules."""
+        tables = [self.input_versions.get(name, "") for name in STAGES[stage] if name not in STAGES]
+        stages = [output.version() for name in STAGES[stage] if name in STAGES for output in self._outputs(name)]
+        return hashlib.sha256(repr((tables, stages, self.rules if stages else None)).encode()).hexdigest()[:12]

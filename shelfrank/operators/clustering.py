@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.core.frames import small_table
-from shelfrank.core.matrices import PackedRows, dot_products, map_vectors, packed, squared_lengths, sum_vectors
+from shelfrank.core.matrices import PackedRows, map_vectors, packed, squared_lengths, sum_vectors
 from shelfrank.core.ordering import top_per_key
 from shelfrank.functions.fields import DEFAULT_SEED
 from shelfrank.operators.categories import CategoryList
@@ -82,8 +82,16 @@ class _Run:
 
 
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The place of each point's nearest centre."""
-    return (squared_lengths(centres) - 2 * dot_products(points, centres)).argmin(axis=1)
+    """The place of each point's nearest centre, the earliest on ties."""
+    lengths = squared_lengths(centres)
+    scores = lengths[:, None] - 2 * centres @ points.T
+    labels = scores.argmin(axis=0)
+    # The product is fast but rounds, so close calls are settled by the true distances.
+    margin = 1e-12 * (lengths.max() + squared_lengths(points))
+    close = (scores <= scores.min(axis=0) + margin).sum(axis=0) > 1
+    if close.any():
+        labels[close] = np.argmin([squared_lengths(points[close] - centre) for centre in centres], axis=0)
+    return labels
 
 
 def fit_kmeans(

@@ -79,9 +79,15 @@ def count_mentions(batched: DataFrame, named: DataFrame) -> DataFrame:
     )
 
 
-def list_items(replies: DataFrame, reply: str, keep: Sequence[str]) -> DataFrame:
-    """One row per ``topic`` of each comma-separated reply, with its ``item_no`` from 1."""
-    items = replies.select(*keep, F.posexplode(text.comma_items(reply)).alias("place", "topic"))
+def list_items(replies: DataFrame, reply: str, keep: Sequence[str], count: int | None = None) -> DataFrame:
+    """One row per ``topic`` of each comma-separated reply, with its ``item_no`` from 1.
+
+    ``count`` holds a reply to what was asked for: that many distinct items.
+    """
+    listed = text.comma_items(reply)
+    if count is not None:
+        listed = F.slice(F.array_distinct(listed), 1, count)
+    items = replies.select(*keep, F.posexplode(listed).alias("place", "topic"))
     return items.select(*keep, F.expr("place + 1 AS item_no"), "topic")
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.core.scratch import scratch_path
 from shelfrank.functions.vectors import is_usable
-from shelfrank.jobs.stages import StageRun
+from shelfrank.jobs.stages import STAGES, StageRun
 from shelfrank.operators import annotations, categories, cleaning, evidence, ranking, sentiment
 from shelfrank.operators.topics import CATEGORY_COUNT
 from shelfrank.sources.deliveries import Delivery, unpack_delivery
-from shelfrank.sources.tables import read_table
+from shelfrank.sources.tables import read_table, table_version
 
 REVIEW_VECTOR_SIZE = 32
 LISTING_VECTOR_SIZE = 24
@@ -29,6 +29,7 @@ class Inputs:
 
     def stage_run(self, output_dir: str) -> StageRun:
         """A resumable run of all stages over these tables."""
+        tables = {name for reads in STAGES.values() for name in reads if name not in STAGES}
         return StageRun(
             raw_reviews=self.raw,
             sentiment_replies=self.table("sentiment_replies"),
@@ -37,6 +38,7 @@ class Inputs:
             summary_drafts=self.table("summary_drafts"),
             vector_size=REVIEW_VECTOR_SIZE,
             output_dir=output_dir,
+            input_versions={name: table_version(self.spark, self.data_dir, name) for name in tables},
         )
 
     @cached_property

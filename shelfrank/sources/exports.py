@@ -1,5 +1,7 @@
 """Results for readers outside Spark: CSV tables and the two JSON product reports."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -38,8 +40,8 @@ class CsvExport(VersionedFolder):
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The current export."""
-        # Empty fields are null in any case. A null marker that is no character keeps "" from being null as well.
-        reader = self.spark.read.schema(schema).options(**_CSV_FORMAT, multiLine=True, nullValue=chr(0xFFFF))
+        # Empty fields are null in any case. A null marker that no value equals keeps "" from being null as well.
+        reader = self.spark.read.schema(schema).options(**_CSV_FORMAT, multiLine=True, nullValue=uuid.uuid4().hex)
         return reader.csv(self.current_paths())
 
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.core.folders import Folder
+
 # The review columns, and the header that each has in a crawler's export.
 REVIEW_HEADERS = {
     "product_id": "id",
@@ -54,3 +56,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     reader = spark.read if name == "raw_reviews" else spark.read.schema(SCHEMAS[name])
     return reader.parquet(f"{data_dir}/{name}.parquet")
+
+
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Text that changes when an input table is written to."""
+    return Folder(spark, f"{data_dir}/{name}.parquet").stamp()

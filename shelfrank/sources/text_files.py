@@ -3,8 +3,9 @@
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfrank.core.folders import Folder
 from shelfrank.core.ordering import number_rows
@@ -18,7 +19,10 @@ _TASK_BYTES = 64 * 1024 * 1024
 
 @dataclass(frozen=True)
 class TextFiles:
-    """The files of a folder that match a pattern, and the ``separator`` at which large ones may be cut."""
+    """The files of a folder that match a pattern, and the ``separator`` at which large ones may be cut.
+
+    As everywhere in Spark, a file whose name starts with ``_`` or ``.`` counts as unfinished and is not seen.
+    """
 
     spark: SparkSession
     folder: str
@@ -26,13 +30,24 @@ class TextFiles:
     separator: str
     recursive: bool = False
 
+    def scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """The files through a reader, with their ``file_name``: the path from the folder on."""
+        # A lookup that is not recursive would take a subfolder such as day=1 for a partition and read only that.
+        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.folder)
+        files = reader.load(literal, pathGlobFilter=self.pattern, recursiveFileLookup=True)
+        depth = len(re.findall("[^/]+", Folder(self.spark, self.folder).uri))
+        relative = F.regexp_replace("_metadata.file_path", f"^([^/]+/+){{{depth}}}", "")
+        if self.recursive:
+            return files.withColumn("file_name", relative)
+        return files.where(~relative.contains("/")).withColumn("file_name", F.col("_metadata.file_name"))
+
     def by_size(self, whole_file_bytes: int = WHOLE_FILE_BYTES) -> tuple[DataFrame, DataFrame | None]:
         """``file_name`` and ``content`` of the small files, and the :meth:`pieces` of the large ones, if any."""
-        files = self.spark.read.load(self.folder, "binaryFile", **self._options())
+        files = self.scan(self.spark.read.format("binaryFile"))
         is_large, cores = F.col("_metadata.file_size") > whole_file_bytes, self.spark.sparkContext.defaultParallelism
         sizes = files.select(is_large.alias("is_large"), "length").coalesce(cores)
         n_large, small_bytes = sizes.selectExpr("count_if(is_large)", "sum(if(is_large, 0, length))").first()
-        small = files.where(~is_large).select(self._file_name(), "content")
+        small = files.where(~is_large).select("file_name", "content")
         # Spark packs only a few dozen files into a task however small they are, and each would write a tiny file.
         n_tasks = max(cores, (small_bytes or 0) // _TASK_BYTES)
         return small.coalesce(n_tasks), self.pieces(is_large) if n_large else None
@@ -43,26 +58,16 @@ class TextFiles:
         Spark splits a file into blocks. A piece has ``file_name``, ``file_size``, its ``block``, and a ``piece_no``
         that gives the order within the block.
         """
-        scan = self.spark.read.text(self.folder, lineSep=self.separator, **self._options()).where(chosen)
-        return scan.select(
-            self._file_name(),
+        scan = self.scan(self.spark.read.format("text").option("lineSep", self.separator))
+        return scan.where(chosen).selectExpr(
+            "file_name",
             "_metadata.file_size",
-            F.expr("_metadata.file_block_start AS block"),
-            F.expr("monotonically_increasing_id() AS piece_no"),
-            F.expr("value AS text"),
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS piece_no",
+            "value AS text",
         )
 
     def manifest(self) -> DataFrame:
         """Each ``file_name`` with a ``file_id`` that follows the order of the names."""
-        names = self.spark.read.load(self.folder, "binaryFile", **self._options()).select(self._file_name())
+        names = self.scan(self.spark.read.format("binaryFile")).select("file_name")
         return materialize(number_rows(names, [], ["file_name"], "file_id"))
-
-    def _file_name(self) -> Column:
-        """A file's path from the folder on, so that files of the same name in two subfolders stay apart."""
-        if not self.recursive:
-            return F.col("_metadata.file_name")
-        depth = len(re.findall("[^/]+", Folder(self.spark, self.folder).uri))
-        return F.regexp_replace("_metadata.file_path", f"^([^/]+/+){{{depth}}}", "").alias("file_name")
-
-    def _options(self) -> dict[str, object]:
-        return {"pathGlobFilter": self.pattern, "recursiveFileLookup": self.recursive}

@@ -31,16 +31,10 @@ def start_file_loader(
 
     The stream carries the content of small files but only the names of large ones, which are then read in blocks.
     """
-    arrivals = spark.readStream.load(
-        folder,
-        "binaryFile",
-        _LISTING_SCHEMA,
-        pathGlobFilter="*.csv",
-        maxFilesPerTrigger=FILES_PER_WAVE,
-        maxFileAge=_ANY_AGE,
-    )
-    small = arrivals.where(f"length <= {whole_file_bytes}").select("_metadata.file_name", "content")
-    large = arrivals.where(f"length > {whole_file_bytes}").select("_metadata.file_name")
+    reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
+    arrivals = csv_files(spark, folder).scan(reader.options(maxFilesPerTrigger=FILES_PER_WAVE, maxFileAge=_ANY_AGE))
+    small = arrivals.where(f"length <= {whole_file_bytes}").select("file_name", "content")
+    large = arrivals.where(f"length > {whole_file_bytes}").select("file_name")
     cores = spark.sparkContext.defaultParallelism
 
     def load(files: DataFrame, load_id: str) -> None:

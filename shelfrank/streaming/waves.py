@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.core.folders import Folder
-from shelfrank.core.scratch import scratch_path
+from shelfrank.core.scratch import scratch_path, scratch_scope
 from shelfrank.sources.tables import SCHEMAS, read_table
 
 WAVE_COUNT = 3
@@ -26,10 +26,15 @@ def for_each_wave(
     stream: DataFrame, apply: Callable[[DataFrame, str], None], output_dir: str, interval: str | None
 ) -> StreamingQuery:
     """Call ``apply(rows, load_id)`` for each micro-batch. One that is replayed after a stop has the same load id."""
+
+    def run(rows: DataFrame, number: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            apply(rows, f"wave-{number}")
+
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda rows, number: apply(rows, f"wave-{number}"))
+        .foreachBatch(run)
         .option("checkpointLocation", f"{output_dir}/_checkpoint")
         .trigger(**trigger)
         .start()

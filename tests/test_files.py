@@ -157,26 +157,28 @@ def test_unpacking_stays_inside_its_folder(spark, datasets, tmp_path):
 
 
 def test_plain_folder_is_read_in_name_order_and_keeps_unknown_columns(spark, tmp_path):
-    (inbox := tmp_path / "inbox").mkdir()
+    (inbox := tmp_path / "inbox [1]").mkdir()
     (inbox / "b file.csv").write_text("city,reviews.rating,reviews.text,reviews.title,name\nOslo,1,Text,Title,Lamp\n")
     (inbox / "a.csv").write_text(
         "name,reviews.title,reviews.text,reviews.rating\nLamp,Title,Text,4\nLamp,N/A,Other,5\n"
     )
     (inbox / "c.json").write_text('[{"id": "lamp"}')
-    (inbox / "old").mkdir()
-    (inbox / "old" / "c.json").write_text('[{"id": "lamp"}]')
+    (inbox / "day=1").mkdir()
+    (inbox / "day=1" / "0.csv").write_text("name\nNot read\n")
+    (inbox / "day=1" / "c.json").write_text('[{"id": "lamp"}]')
     prepared = ingest.prepare_delivery(spark, Delivery(str(inbox)), str(tmp_path / "csv"))
     assert rows_of(prepared, "file_id", "record_no", "new_id", "rating") == [(1, 1, 1, 4)]
     raw = ingest.raw_table(spark, str(tmp_path / "csv")).read()
     assert raw.where("file_id = 2").first().extra_fields == {"city": "Oslo"}
     loaded = ingest.ingest_json(spark, Delivery(str(inbox)), str(tmp_path / "json"))
-    assert rows_of(loaded, "file_id", "file_name", "product_id") == [(2, "old/c.json", "lamp")]
+    assert rows_of(loaded, "file_id", "file_name", "product_id") == [(2, "day=1/c.json", "lamp")]
     assert rows_of(ingest.quarantine_table(spark, str(tmp_path / "json")).read(), "reject_reason") == [(NOT_AN_ARRAY,)]
 
 
 # Made-up values that writers and readers tend to mangle.
 DELICATE = [
-    None, "", " ", "a\r\nb", "a\rb", "\n", ' "q" \\', '\\"', '""', "#a", "a,b", "\\N", "null", "é\N{GRINNING FACE}"
+    None, "", " ", "a\r\nb", "a\rb", "\n", ' "q" \\', '\\"', '""', "#a", "a,b", "\\N", "null", chr(0xFFFF),
+    "é\N{GRINNING FACE}",
 ]
 
 

@@ -93,8 +93,8 @@ def test_confidence_from_a_callers_model(raw, tmp_path):
 
 
 def test_topics_go_on_after_a_failed_batch(reviews, tmp_path, saved):
-    model = model_of(lambda prompt: 1 / 0 if ", 7." in prompt else " Good Lamp ,,Kettles")
-    named = categories.name_batch_topics(reviews, str(tmp_path), model, batch_size=10)
+    model = model_of(lambda prompt: 1 / 0 if ", 7." in prompt else " Good Lamp ,,Good Lamp,Kettles,More")
+    named = categories.name_batch_topics(reviews, str(tmp_path), model, count=2, batch_size=10)
     ledger = dict(rows_of(saved("topic_calls"), "batch_id", "error_text"))
     assert sorted(ledger) == [1, 2, 3, 4] and sum(error is not None for error in ledger.values()) == 1
     assert rows_of(named, "batch_no", "topic_no") == [(no, item) for no in ledger if not ledger[no] for item in (1, 2)]
@@ -108,6 +108,11 @@ def test_a_job_fails_if_no_batch_succeeds(reviews, tmp_path, saved):
     assert saved("topic_calls").where("error_text IS NOT NULL").count() == 1
 
 
+def test_a_blank_batch_does_not_hide_an_outage(reviews, tmp_path):
+    with pytest.raises(ModelFailure):
+        sentiment.label_reviews(reviews, str(tmp_path), model_of(lambda _: 1 / 0), batch_size=1)
+
+
 def test_categories_from_a_callers_models(reviews, tmp_path, saved):
     topics = model_of(lambda prompt: "Lamp goods, Kettle goods, Lamp goods" if "(1)" in prompt else "lamps, kettles")
     kinds = ("lamp", "kettle")

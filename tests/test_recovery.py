@@ -5,11 +5,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfrank.core.folders import Folder
-from shelfrank.core.scratch import scratch_path
+from shelfrank.core.scratch import materialize, scratch_path, scratch_scope
 from shelfrank.jobs import ingest
 from shelfrank.jobs.incremental import PRODUCT_TOTALS, LabelStore, ReviewStore, RunningTotals, total_changes
 from shelfrank.jobs.stages import STAGES
@@ -21,7 +22,8 @@ from shelfrank.plans.inputs import Inputs
 from shelfrank.sources.store import KeyedTable, Table
 from shelfrank.sources.tables import SCHEMAS
 from shelfrank.streaming import annotations, files, reviews
-from tests.support import START, assert_same_rows, at, input_table, reply, review, rows_of, run_sql
+from tests import awkward
+from tests.support import START, arrow_table, assert_same_rows, at, input_table, reply, review, rows_of, run_sql
 
 
 @contextmanager
@@ -83,13 +85,24 @@ def test_a_cluster_needs_a_shared_scratch_folder():
         scratch_path(SimpleNamespace(sparkContext=context, conf={}), "table")
 
 
-def test_stages_resume_and_follow_a_redone_stage(spark, datasets, tmp_path):
-    run = Inputs(spark, datasets["awkward"]).stage_run(str(tmp_path))
+def test_a_scratch_scope_removes_only_its_own_tables(spark):
+    outside = materialize(spark.range(2))
+    with scratch_scope(spark):
+        (inside,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
+    assert Folder(spark, inside).names() == [] and outside.count() == 2
+
+
+def test_stages_resume_and_follow_what_changed(spark, tmp_path):
+    tables = awkward.write_tables(tmp_path, awkward.tables())
+    run = Inputs(spark, tables).stage_run(f"{tmp_path}/out")
     with stopped_before_commit("worst_products"):
         run.run()
     assert list(run.run().values()) == [True, True, True, True, False, False]
     for stage in STAGES:
-        assert_same_rows(run.read(stage).toArrow(), run_sql(sql.definition(stage), datasets["awkward"]))
+        assert_same_rows(run.read(stage).toArrow(), run_sql(sql.definition(stage), tables))
+    pq.write_table(arrow_table("summary_drafts", []), tmp_path / "summary_drafts.parquet")
+    run = Inputs(spark, tables).stage_run(f"{tmp_path}/out")
+    assert [stage for stage in STAGES if not run.is_finished(stage)] == ["export_product_report"]
     run.run_stage("resolve_sentiment")
     assert list(run.run(until="product_scorecard").values()) == [True, True, True, False]
     assert not run.is_finished("product_leaderboard")

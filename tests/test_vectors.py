@@ -116,6 +116,12 @@ def test_few_distinct_vectors_limit_k(spark):
     assert set(rows_of(clustered, "product_cluster", "distance")) == {(0, 0.0), (1, 0.0), (2, 0.0)}
 
 
+def test_barely_distinct_vectors_get_a_cluster_each(spark):
+    points = np.ones((10, 24))
+    points[:, 0] = np.arange(10) * 1e-9
+    assert len(set(rows_of(clustering.cluster_rows(vector_frame(spark, points), 24, []), "product_cluster"))) == 10
+
+
 def test_a_centre_without_points_is_given_a_spare(spark):
     points = np.array([[0.0], [1.0], [10.0], [11.0]])
     with packed(vector_frame(spark, points, weight=np.ones(4))) as weighted:
@@ -204,8 +210,9 @@ def test_category_lists_are_scored(result, datasets, dataset):
         assert scores.silhouette == pytest.approx(true_silhouettes(between, labels).mean(), abs=0.003)
 
 
-def test_silhouettes_hold_with_a_hot_point_and_outliers(spark):
-    points = clumps(6000)
+@pytest.mark.parametrize("scale", [1.0, 2.0**80, 2.0**-80])
+def test_silhouettes_hold_with_a_hot_point_and_outliers(spark, scale):
+    points = clumps(6000) * scale
     labels = np.abs(points).argmax(axis=1) % 2
     rows = vector_frame(spark, points, groups=as_arrays(labels[:, None]))
     errors = np.array(rows_of(separation.silhouettes(rows, 24, 2, ["id"])))[:, 1]
