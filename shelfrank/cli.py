@@ -19,6 +19,7 @@ from shelfrank.plans import named_queries
 from shelfrank.plans.inputs import Inputs
 from shelfrank.session import build_session
 from shelfrank.sources.deliveries import Delivery
+from shelfrank.sources.text_files import many_small_files
 from shelfrank.streaming.files import start_file_loader
 
 # Options of the query command that are passed on to the queries that take them.
@@ -69,7 +70,8 @@ def _stages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    start_file_loader(spark, options.folder, options.output_dir, options.interval).awaitTermination()
+    with many_small_files(spark):
+        start_file_loader(spark, options.folder, options.output_dir, options.interval).awaitTermination()
 
 
 def _model(location: str) -> Model:

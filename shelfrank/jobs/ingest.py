@@ -9,6 +9,7 @@ from shelfrank.sources.csv_files import csv_files, read_csv_folder
 from shelfrank.sources.deliveries import Delivery
 from shelfrank.sources.json_files import json_files, read_json_reviews
 from shelfrank.sources.store import Table
+from shelfrank.sources.text_files import many_small_files
 
 RECORD_ORDER = ("file_id", "record_no")
 
@@ -17,14 +18,16 @@ _REJECT_COLUMNS = ("reject_reason", "rejected_text")
 
 def ingest_csv(spark: SparkSession, delivery: Delivery, output_dir: str) -> DataFrame:
     """Load the folder's CSV files into ``raw_records`` and ``quarantine``, and return the former."""
-    manifest = delivery.manifest or csv_files(spark, delivery.folder).manifest()
-    return save_records(_with_file_id(read_csv_folder(spark, delivery.folder), manifest), output_dir)
+    with many_small_files(spark):
+        manifest = delivery.manifest or csv_files(spark, delivery.folder).manifest()
+        return save_records(_with_file_id(read_csv_folder(spark, delivery.folder), manifest), output_dir)
 
 
 def ingest_json(spark: SparkSession, delivery: Delivery, output_dir: str) -> DataFrame:
     """Load the JSON arrays in and below the folder into ``raw_records`` and ``quarantine``; return the former."""
-    manifest = delivery.manifest or json_files(spark, delivery.folder).manifest()
-    return save_records(_with_file_id(read_json_reviews(spark, delivery.folder), manifest), output_dir)
+    with many_small_files(spark):
+        manifest = delivery.manifest or json_files(spark, delivery.folder).manifest()
+        return save_records(_with_file_id(read_json_reviews(spark, delivery.folder), manifest), output_dir)
 
 
 def prepare_delivery(spark: SparkSession, delivery: Delivery, output_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.core.scratch import scratch_path
+from shelfrank.core.scratch import materialize, scratch_path
 from shelfrank.functions.vectors import is_usable
 from shelfrank.jobs.stages import STAGES, StageRun
 from shelfrank.operators import annotations, categories, cleaning, evidence, ranking, sentiment
@@ -116,10 +116,15 @@ class Inputs:
         """The reviews quoted for the picks."""
         return evidence.select_evidence(self.picks, self.labelled)
 
+    @cached_property
+    def saved_evidence(self) -> DataFrame:
+        """The evidence for queries that use it twice, so that the review text is scanned for it once."""
+        return materialize(self.evidence)
+
     @cached_property
     def leaderboard(self) -> DataFrame:
         """The picks with their names and evidence text."""
-        return evidence.leaderboard(self.picks, self.evidence, self.labelled)
+        return evidence.leaderboard(self.picks, self.saved_evidence, self.labelled)
 
     @cached_property
     def delivery(self) -> Delivery:

@@ -11,7 +11,7 @@ from shelfrank.plans.inputs import Inputs, output_folder
 def summary_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each picked product's summary request, and count the evidence that its length limit cuts away."""
     inputs = Inputs(spark, data_dir)
-    requests = summaries.with_evidence_lost(summaries.summary_requests(inputs.leaderboard), inputs.evidence)
+    requests = summaries.with_evidence_lost(summaries.summary_requests(inputs.leaderboard), inputs.saved_evidence)
     losses = ("n_chars_lost", "n_positive_lost", "n_negative_lost")
     return requests.select("product_id", "side", "evidence_cut", *losses, "prompt")
 
@@ -28,7 +28,7 @@ def generate_product_summaries(
 ) -> DataFrame:
     """Save one short, neutral paragraph per picked product, written by a caller's model or built from quotes."""
     inputs = Inputs(spark, data_dir)
-    return reports.write_summaries(inputs.leaderboard, inputs.evidence, output_folder(spark, output_dir), model)
+    return reports.write_summaries(inputs.leaderboard, inputs.saved_evidence, output_folder(spark, output_dir), model)
 
 
 def clean_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from shelfrank.plans.inputs import Inputs
 from shelfrank.plans.rankings import PICK_COLUMNS
 from shelfrank.session import overridden
 from shelfrank.sources.deliveries import unpack_delivery
+from shelfrank.sources.text_files import many_small_files
 from shelfrank.streaming import annotations, files, reviews
 from shelfrank.streaming.waves import ARRIVAL_ORDER, replay, split_into_waves
 
@@ -19,7 +20,8 @@ def stream_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox, folder, manifests = scratch_path(spark, "inbox"), scratch_path(spark, "stream"), []
     for wave in split_into_waves(Inputs(spark, data_dir).table("review_files"), ARRIVAL_ORDER["review_files"]):
         manifests.append(unpack_delivery(wave, inbox).manifest)
-        files.start_file_loader(spark, inbox, folder).awaitTermination()
+        with many_small_files(spark):
+            files.start_file_loader(spark, inbox, folder).awaitTermination()
     return files.delivery_status(reduce(DataFrame.union, manifests), folder)
 
 

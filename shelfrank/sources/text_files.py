@@ -1,6 +1,7 @@
 """Scanning a folder of text files of very different sizes: small files whole, large files in pieces."""
 
 import re
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -10,11 +11,23 @@ from pyspark.sql.streaming import DataStreamReader
 from shelfrank.core.folders import Folder
 from shelfrank.core.ordering import number_rows
 from shelfrank.core.scratch import materialize
+from shelfrank.session import overridden
 
 # Files up to this size are read by one task; larger ones are shared among tasks.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
-_TASK_BYTES = 64 * 1024 * 1024
+
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for a block that loads thousands of small files.
+
+    By default Spark packs only a few dozen files into a task however small they are, so each task writes a tiny file
+    in turn, and a stream starts one task per new file just to look up its size.
+    """
+    settings = {
+        "spark.sql.files.openCostInBytes": 32 * 1024,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+    }
+    return overridden(spark, settings)
 
 
 @dataclass(frozen=True)
@@ -44,13 +57,9 @@ class TextFiles:
     def by_size(self, whole_file_bytes: int = WHOLE_FILE_BYTES) -> tuple[DataFrame, DataFrame | None]:
         """``file_name`` and ``content`` of the small files, and the :meth:`pieces` of the large ones, if any."""
         files = self.scan(self.spark.read.format("binaryFile"))
-        is_large, cores = F.col("_metadata.file_size") > whole_file_bytes, self.spark.sparkContext.defaultParallelism
-        sizes = files.select(is_large.alias("is_large"), "length").coalesce(cores)
-        n_large, small_bytes = sizes.selectExpr("count_if(is_large)", "sum(if(is_large, 0, length))").first()
-        small = files.where(~is_large).select("file_name", "content")
-        # Spark packs only a few dozen files into a task however small they are, and each would write a tiny file.
-        n_tasks = max(cores, (small_bytes or 0) // _TASK_BYTES)
-        return small.coalesce(n_tasks), self.pieces(is_large) if n_large else None
+        is_large = F.col("_metadata.file_size") > whole_file_bytes
+        any_large = not files.where(is_large).select("path").isEmpty()
+        return files.where(~is_large).select("file_name", "content"), self.pieces(is_large) if any_large else None
 
     def pieces(self, chosen: Column) -> DataFrame:
         """The ``text`` between separators in the files whose ``_metadata`` is ``chosen``.

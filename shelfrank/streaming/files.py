@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.core.frames import small_table
 from shelfrank.jobs.ingest import quarantine_table, raw_table, save_records
-from shelfrank.session import overridden
 from shelfrank.sources.csv_files import csv_files, parse_csv
 from shelfrank.sources.text_files import WHOLE_FILE_BYTES
 from shelfrank.streaming.waves import for_each_wave
@@ -30,22 +29,19 @@ def start_file_loader(
     """Append the records of new ``*.csv`` files to ``raw_records``, and what is rejected to ``quarantine``.
 
     The stream carries the content of small files but only the names of large ones, which are then read in blocks.
+    It runs fastest inside ``sources.text_files.many_small_files``.
     """
     reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
     arrivals = csv_files(spark, folder).scan(reader.options(maxFilesPerTrigger=FILES_PER_WAVE, maxFileAge=_ANY_AGE))
     small = arrivals.where(f"length <= {whole_file_bytes}").select("file_name", "content")
     large = arrivals.where(f"length > {whole_file_bytes}").select("file_name")
-    cores = spark.sparkContext.defaultParallelism
 
     def load(files: DataFrame, load_id: str) -> None:
-        files = files.coalesce(cores)
         names = [row.file_name for row in files.where("content IS NULL").collect()]
         lines = csv_files(spark, folder).pieces(F.col("_metadata.file_name").isin(names)) if names else None
         save_records(parse_csv(files.where("content IS NOT NULL"), lines), output_dir, load_id)
 
-    # By default Spark starts one task for each new file just to look up its size.
-    with overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
-        return for_each_wave(small.unionByName(large, allowMissingColumns=True), load, output_dir, interval)
+    return for_each_wave(small.unionByName(large, allowMissingColumns=True), load, output_dir, interval)
 
 
 def delivery_status(manifest: DataFrame, output_dir: str) -> DataFrame:

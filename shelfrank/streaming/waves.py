@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.core.folders import Folder
 from shelfrank.core.scratch import scratch_path, scratch_scope
+from shelfrank.session import overridden
 from shelfrank.sources.tables import SCHEMAS, read_table
 
 WAVE_COUNT = 3
@@ -73,7 +74,9 @@ class _Inbox:
     def __init__(self, rows: DataFrame, name: str, count: int):
         self._rows, self._schema = rows, SCHEMAS[name]
         self._path = scratch_path(rows.sparkSession, name)
-        with_wave(rows, ARRIVAL_ORDER[name], count).write.parquet(f"{self._path}/waiting", partitionBy="wave")
+        # With a writer open for every wave, Spark need not sort the rows by wave first.
+        with overridden(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": count + 1}):
+            with_wave(rows, ARRIVAL_ORDER[name], count).write.parquet(f"{self._path}/waiting", partitionBy="wave")
         Folder(rows.sparkSession, f"{self._path}/inbox").create()
 
     def after_wave(self, wave: int) -> DataFrame:
