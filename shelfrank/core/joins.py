@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +12,10 @@ from shelfrank.core.scratch import materialize
 BROADCAST_KEYS = 2_000_000
 BROADCAST_ROWS = 100_000
 
+# From this many splits on it pays to find the files that hold some rows, and this many can be named in a filter.
+MANY_SPLITS = 200
+LISTED_FILES = 5000
+
 
 def lookup_side(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Compute a narrow table with one row per hot key, such as totals per category, to be joined back.
@@ -31,3 +36,24 @@ def only_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str
     """
     listed = wanted.select(*keys)
     return rows.join(F.broadcast(listed) if listed.count() <= BROADCAST_KEYS else listed, list(keys), how)
+
+
+def fetch_columns(few: DataFrame, table: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Add wide ``columns`` of a large table to a few saved rows.
+
+    If the table is a scan of many files, its keys alone are read first, and then only the files that hold a match.
+    """
+    if _is_scan_of_many_files(table):
+        paths = only_keys(table.select(key, "_metadata.file_path"), few, [key]).select("file_path").distinct()
+        found = [row.file_path for row in paths.limit(LISTED_FILES + 1).collect()]
+        if len(found) <= LISTED_FILES:
+            table = table.where(F.col("_metadata.file_path").isin(found))
+    return few.join(table.select(key, *columns), key)
+
+
+def _is_scan_of_many_files(table: DataFrame) -> bool:
+    try:
+        table.metadataColumn("_metadata")
+    except AnalysisException:
+        return False
+    return table.rdd.getNumPartitions() >= MANY_SPLITS

@@ -61,7 +61,8 @@ def running_sums(
 ) -> DataFrame:
     """Add inclusive running sums within each non-null key.
 
-    ``block`` cuts a key's rows into pieces of bounded size, and must not fall as ``order`` rises.
+    ``block`` cuts a key's rows into pieces of bounded size, and must not fall as ``order`` rises. The rows are
+    read twice, once only for the sums of their blocks.
     """
     blocked = rows.withColumn("_block", block)
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.core.joins import fetch_columns
 from shelfrank.core.ordering import top_per_key
 from shelfrank.core.scratch import materialize
 from shelfrank.operators.annotations import LabelledReviews
@@ -28,7 +29,7 @@ def select_evidence(picks: DataFrame, reviews: LabelledReviews, rules: RankingRu
     candidates = reviews.facts.select("src_pos", *side, "num_helpful").join(quotas, side)
     ranked = top_per_key(candidates, side, [F.desc("num_helpful"), "src_pos"], size, "evidence_rank")
     chosen = materialize(ranked.where("evidence_rank <= quota"))
-    return chosen.join(reviews.texts.select("src_pos", "review_text", "name_title_text"), "src_pos").select(
+    return fetch_columns(chosen, reviews.texts, "src_pos", ["review_text", "name_title_text"]).select(
         "src_pos", *side, "quota", "evidence_rank", "num_helpful", "review_text", "name_title_text"
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.core import ordering
 from shelfrank.core.frames import spread
+from shelfrank.core.joins import fetch_columns
 from shelfrank.core.scratch import materialize
 from shelfrank.functions.fields import DEFAULT_SEED
 from shelfrank.functions.text import full_review
@@ -52,7 +53,7 @@ def preview_review_slice(
         product_id = counts.selectExpr("min_by(product_id, struct(-n, product_id))").first()[0]
     reviews = annotations.with_sentiment(inputs.clean.where(F.col("product_id") == product_id), inputs.sentiments)
     matching = reviews.where(F.col("sentiment") == label).select("src_pos", "product_id", "rating", "num_helpful")
-    shown = _with_wording(ordering.first_rows(matching, ["src_pos"], size, "row_no"), inputs.raw)
+    shown = _with_wording(materialize(ordering.first_rows(matching, ["src_pos"], size, "row_no")), inputs.raw)
     return shown.select("row_no", *matching.columns, "review_title", "review_text")
 
 
@@ -86,4 +87,4 @@ def approx_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_wording(few: DataFrame, raw: DataFrame) -> DataFrame:
     """Fetch title and text for a few chosen reviews, so that choosing them need not carry any text."""
-    return few.join(raw.select("src_pos", "review_title", "review_text"), "src_pos")
+    return fetch_columns(few, raw, "src_pos", ["review_title", "review_text"])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.core import ordering
 from shelfrank.core.frames import spread
+from shelfrank.core.scratch import materialize
 from shelfrank.functions.fields import DEFAULT_SEED
 from shelfrank.jobs import ingest
 from shelfrank.operators import cleaning
@@ -55,7 +56,7 @@ def stable_review_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shuffle_reviews(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Number the clean reviews without gaps in a repeatable random order."""
-    reviews = Inputs(spark, data_dir).clean.select("src_pos", "product_id")
+    reviews = materialize(Inputs(spark, data_dir).clean.select("src_pos", "product_id"))
     return ordering.shuffle_rows(reviews, ["src_pos"], "shuffled_pos", seed)
 
 

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from shelfrank.core import ordering
+from shelfrank.core import joins, ordering
 from shelfrank.operators import cleaning, ranking, sentiment, usage
 from shelfrank.plans.inputs import Inputs
 from shelfrank.session import overridden
@@ -67,6 +67,25 @@ def test_picking_sorts_no_whole_category(inputs, steps):
     assert not any("SinglePartition" in step for step in steps(picks, "Exchange"))
 
 
+def test_a_side_is_broadcast_only_within_its_limit(inputs, steps, monkeypatch):
+    many, few = inputs.spark.range(100), inputs.spark.range(10)
+    for limit, is_broadcast in ((10, True), (9, False)):
+        monkeypatch.setattr(joins, "BROADCAST_KEYS", limit)
+        for joined in (many.join(joins.lookup_side(few, limit), "id"), joins.only_keys(many, few, ["id"])):
+            assert (bool(steps(joined, "Broadcast")), joined.count()) == (is_broadcast, 10)
+
+
+def test_text_is_fetched_only_from_the_files_that_hold_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MANY_SPLITS", 2)
+    spark.range(0, 40, 1, 4).write.parquet(str(folder := tmp_path / "wide table"))
+    table = spark.read.parquet(str(folder)).selectExpr("*", "concat('text ', id) AS text")
+    fetched = joins.fetch_columns(spark.range(3, 5), table, "id", ["text"])
+    # The other files are damaged on purpose: reading any of them now would fail.
+    for other in sorted(folder.glob("part-*"))[1:]:
+        other.write_bytes(b"")
+    assert sorted(row.text for row in fetched.collect()) == ["text 3", "text 4"]
+
+
 def test_text_cleaning_and_the_word_list_stay_in_the_jvm(inputs, steps):
     lexicon = sentiment.lexicon_sentiment(inputs.raw, inputs.table("sentiment_words"))
     for rows in (inputs.clean, cleaning.product_texts(inputs.raw), lexicon):
