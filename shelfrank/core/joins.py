@@ -18,10 +18,10 @@ LISTED_FILES = 5000
 
 
 def lookup_side(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow table with one row per hot key, such as totals per category, to be joined back.
+    """Compute the narrow, usually small side of a join: broadcast up to ``limit`` rows, and saved beyond that.
 
-    Spark would guess it to be large, shuffle the other side by the hot key, and then keep that partitioning for the
-    steps after the join. So it is broadcast if it has at most ``limit`` rows, and saved otherwise.
+    Left to its estimates, Spark may take such a side for large, shuffle the other one by a hot key, and keep that
+    partitioning for the steps after the join.
     """
     head = rows.limit(limit + 1).toArrow()
     if head.num_rows > limit:
@@ -39,7 +39,7 @@ def only_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str
 
 
 def fetch_columns(few: DataFrame, table: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Add wide ``columns`` of a large table to a few saved rows.
+    """Add wide ``columns`` of a large table to a few rows that are already computed.
 
     If the table is a scan of many files, its keys alone are read first, and then only the files that hold a match.
     """

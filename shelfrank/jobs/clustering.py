@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from shelfrank.core.joins import lookup_side
 from shelfrank.functions.fields import DEFAULT_SEED
 from shelfrank.functions.vectors import is_usable
 from shelfrank.jobs.categories import embed_and_save
@@ -42,4 +43,4 @@ def cluster_product_texts(
     clustered = cluster_rows(vectors, size, _PRODUCT_COLUMNS, k, seed)
     members = Table(spark, f"{output_dir}/cluster_members").replace(clustered)
     clusters = Table(spark, f"{output_dir}/clusters").replace(describe_clusters(members, "product_text"))
-    return members.join(clusters, "product_cluster").select(*_PRODUCT_COLUMNS, *clusters.columns)
+    return members.join(lookup_side(clusters), "product_cluster").select(*_PRODUCT_COLUMNS, *clusters.columns)

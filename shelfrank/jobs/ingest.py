@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.core.joins import lookup_side
 from shelfrank.core.scratch import cached
 from shelfrank.functions.fields import DEFAULT_SEED
 from shelfrank.operators.cleaning import prepare_reviews
@@ -61,4 +62,5 @@ def quarantine_table(spark: SparkSession, output_dir: str) -> Table:
 
 
 def _with_file_id(records: DataFrame, manifest: DataFrame) -> DataFrame:
-    return records.join(manifest.select("file_name", "file_id"), "file_name").select("file_id", *records.columns)
+    ids = lookup_side(manifest.select("file_name", "file_id"))
+    return records.join(ids, "file_name").select("file_id", *records.columns)

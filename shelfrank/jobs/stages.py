@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.core.joins import lookup_side
 from shelfrank.core.scratch import materialize
 from shelfrank.jobs import reports
 from shelfrank.operators import ranking
@@ -104,7 +105,7 @@ class StageRun:
 
     def _leaderboard(self) -> DataFrame:
         picks = materialize(ranking.pick_products(self.read("product_scorecard"), self.rules))
-        picked = self._annotated().join(picks.select("product_id"), "product_id", "left_semi")
+        picked = self._annotated().join(lookup_side(picks.select("product_id")), "product_id", "left_semi")
         reviews = LabelledReviews.split(picked, self.read("clean_reviews"))
         return leaderboard(picks, select_evidence(picks, reviews, self.rules), reviews)
 

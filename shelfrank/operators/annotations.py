@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.core.joins import lookup_side
 from shelfrank.core.ordering import number_rows
 from shelfrank.core.scratch import materialize
 from shelfrank.functions import text
@@ -38,7 +39,7 @@ class LabelledReviews:
 
     def of_products(self, products: DataFrame) -> "LabelledReviews":
         """Only the reviews of the given products."""
-        ids = products.select("product_id")
+        ids = lookup_side(products.select("product_id"))
         return LabelledReviews(*(rows.join(ids, "product_id", "left_semi") for rows in (self.facts, self.texts)))
 
     def clean_texts(self) -> DataFrame:

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.core.joins import fetch_columns
+from shelfrank.core.joins import fetch_columns, lookup_side
 from shelfrank.core.ordering import top_per_key
-from shelfrank.core.scratch import materialize
 from shelfrank.operators.annotations import LabelledReviews
 from shelfrank.operators.ranking import CATEGORY_ID, DEFAULT_RULES, RankingRules, with_listing
 
@@ -26,9 +25,9 @@ def select_evidence(picks: DataFrame, reviews: LabelledReviews, rules: RankingRu
         "stack(2, 'positive', positive_ratio, 'negative', negative_ratio) AS (sentiment, ratio)",
     ).selectExpr("product_id", "sentiment", f"int(floor({size} * try_divide(ratio, decided))) AS quota")
     side = ["product_id", "sentiment"]
-    candidates = reviews.facts.select("src_pos", *side, "num_helpful").join(quotas, side)
+    candidates = reviews.facts.select("src_pos", *side, "num_helpful").join(lookup_side(quotas), side)
     ranked = top_per_key(candidates, side, [F.desc("num_helpful"), "src_pos"], size, "evidence_rank")
-    chosen = materialize(ranked.where("evidence_rank <= quota"))
+    chosen = lookup_side(ranked.where("evidence_rank <= quota"))
     return fetch_columns(chosen, reviews.texts, "src_pos", ["review_text", "name_title_text"]).select(
         "src_pos", *side, "quota", "evidence_rank", "num_helpful", "review_text", "name_title_text"
     )

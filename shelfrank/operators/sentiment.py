@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.core.joins import lookup_side
 from shelfrank.core.ordering import last_per_key
 from shelfrank.functions import text
 from shelfrank.functions.labels import SENTIMENTS, normalize_label, top_score
@@ -49,7 +50,7 @@ def lexicon_sentiment(reviews: DataFrame, lexicon: DataFrame, text_limit: int |
     return (
         words.select("*", F.posexplode_outer("words").alias("place", "term"))
         .select("src_pos", "term", F.when(negated, -1).otherwise(1).alias("sign"))
-        .join(lexicon, "term", "left")
+        .join(lookup_side(lexicon), "term", "left")
         .groupBy("src_pos")
         .agg(
             F.expr("int(count(polarity)) AS n_matches"),

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.core import ordering
 from shelfrank.core.frames import spread
-from shelfrank.core.joins import fetch_columns
-from shelfrank.core.scratch import materialize
+from shelfrank.core.joins import fetch_columns, lookup_side
 from shelfrank.functions.fields import DEFAULT_SEED
 from shelfrank.functions.text import full_review
 from shelfrank.operators import annotations, cleaning, profiling, sentiment, words
@@ -34,7 +33,7 @@ def sample_reviews(spark: SparkSession, data_dir: str, size: int = 5, seed: int
     """Draw a repeatable random sample of clean reviews with their labels, for a spot check."""
     inputs = Inputs(spark, data_dir)
     ratings = inputs.clean.select("src_pos", "rating")
-    drawn = materialize(ordering.sample_rows(ratings, ["src_pos"], size, "sample_no", seed))
+    drawn = lookup_side(ordering.sample_rows(ratings, ["src_pos"], size, "sample_no", seed))
     labels = sentiment.resolve_sentiment(inputs.table("sentiment_replies").join(drawn, "src_pos", "left_semi"))
     return (
         _with_wording(drawn, inputs.raw)
@@ -53,7 +52,7 @@ def preview_review_slice(
         product_id = counts.selectExpr("min_by(product_id, struct(-n, product_id))").first()[0]
     reviews = annotations.with_sentiment(inputs.clean.where(F.col("product_id") == product_id), inputs.sentiments)
     matching = reviews.where(F.col("sentiment") == label).select("src_pos", "product_id", "rating", "num_helpful")
-    shown = _with_wording(materialize(ordering.first_rows(matching, ["src_pos"], size, "row_no")), inputs.raw)
+    shown = _with_wording(lookup_side(ordering.first_rows(matching, ["src_pos"], size, "row_no")), inputs.raw)
     return shown.select("row_no", *matching.columns, "review_title", "review_text")
 
 
