@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,12 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share a small table among all cores ahead of heavy work per row. A table with enough splits is left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, scan.columns[0]) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    """Share a small table among all cores, by its first column, ahead of heavy work per row.
+
+    A table with enough splits is left alone.
+    """
+    cores, n_splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if cores // 2 < n_splits <= cores:
+        # A Parquet file is split by its size, but each row group goes to one split whole.
+        n_splits = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores, scan.columns[0]) if n_splits <= cores // 2 else scan

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from shelfrank.core.joins import lookup_side
 from shelfrank.functions.fields import DEFAULT_SEED
 from shelfrank.functions.vectors import is_usable
-from shelfrank.jobs.categories import embed_and_save
+from shelfrank.jobs.vectors import embed_and_save
 from shelfrank.operators.clustering import CLUSTER_COUNT, cluster_rows, describe_clusters
 from shelfrank.operators.embeddings import HASHED_SIZE
 from shelfrank.operators.inference import Model

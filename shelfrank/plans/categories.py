@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.core.scratch import materialize
 from shelfrank.jobs import categories as category_jobs
-from shelfrank.jobs import training
+from shelfrank.jobs import training, vectors
 from shelfrank.operators import categories, topics
 from shelfrank.operators.inference import Model
 from shelfrank.operators.words import top_words
@@ -31,7 +31,7 @@ def embed_reviews(
 ) -> DataFrame:
     """Save one vector per clean review, made from its whole name, title and text."""
     reviews = Inputs(spark, data_dir).clean.select("src_pos", "product_id", "name_title_text")
-    return category_jobs.embed_and_save(reviews, "name_title_text", output_folder(spark, output_dir), vector_model)
+    return vectors.embed_and_save(reviews, "name_title_text", output_folder(spark, output_dir), vector_model)
 
 
 def categorize_reviews(

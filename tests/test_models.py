@@ -5,6 +5,7 @@ import re
 import pytest
 
 from shelfrank.jobs import categories, clustering, reports, sentiment, training
+from shelfrank.jobs.vectors import embed_and_save
 from shelfrank.operators.classifier import classify
 from shelfrank.operators.cleaning import clean_reviews
 from shelfrank.operators.inference import Model, ModelFailure, Reply, call_ledger, call_model
@@ -113,6 +114,15 @@ def test_a_blank_batch_does_not_hide_an_outage(reviews, tmp_path):
         sentiment.label_reviews(reviews, str(tmp_path), model_of(lambda _: 1 / 0), batch_size=1)
 
 
+def test_an_outage_leaves_earlier_vectors_in_place(reviews, tmp_path, saved):
+    texts = reviews.select("src_pos", "name_title_text")
+    embed_and_save(texts, "name_title_text", str(tmp_path), batch_size=4)
+    assert tuple(saved("vector_calls").selectExpr("max(n_texts)", "sum(n_texts)", "sum(cost)").first()) == (4, 31, 0)
+    with pytest.raises(ModelFailure):
+        embed_and_save(texts, "name_title_text", str(tmp_path), model_of(lambda _: 1 / 0))
+    assert saved("vectors").where("embedding IS NOT NULL").count() == 31
+
+
 def test_categories_from_a_callers_models(reviews, tmp_path, saved):
     topics = model_of(lambda prompt: "Lamp goods, Kettle goods, Lamp goods" if "(1)" in prompt else "lamps, kettles")
     kinds = ("lamp", "kettle")

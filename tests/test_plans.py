@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from shelfrank.core import joins, ordering
+from shelfrank.core import frames, joins, ordering
 from shelfrank.operators import cleaning, ranking, sentiment, usage
 from shelfrank.plans.inputs import Inputs
 from shelfrank.session import overridden
@@ -86,6 +86,13 @@ def test_text_is_fetched_only_from_the_files_that_hold_it(spark, tmp_path, monke
     assert sorted(row.text for row in fetched.collect()) == ["text 3", "text 4"]
 
 
+def test_only_a_table_with_idle_cores_is_spread(spark, steps):
+    cores = spark.sparkContext.defaultParallelism
+    even = spark.range(0, 100 * cores, 1, cores)
+    assert not steps(frames.spread(even), "Exchange")
+    assert bool(steps(frames.spread(even.where("id < 100")), "Exchange")) == (cores > 1)
+
+
 def test_text_cleaning_and_the_word_list_stay_in_the_jvm(inputs, steps):
     lexicon = sentiment.lexicon_sentiment(inputs.raw, inputs.table("sentiment_words"))
     for rows in (inputs.clean, cleaning.product_texts(inputs.raw), lexicon):
