@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.core.folders import Folder
+from shelfrank.core.joins import lookup_side
 from shelfrank.core.ordering import running_sums
 from shelfrank.core.scratch import materialize
 from shelfrank.functions.text import count_char
@@ -117,10 +118,25 @@ def _cut_into_records(pieces: DataFrame) -> DataFrame:
     ).selectExpr("*", "(n_quotes - quotes) % 2 = 1 AS in_string", "n_bytes > file_size AS is_last")
     outside = F.regexp_replace(F.concat(F.expr("""if(in_string, '"', '')"""), unescaped), '"[^"]*+"?', "")
     opened = count_char(outside, "{") - F.expr("int(NOT is_last AND n_quotes % 2 = 0)")
-    nested = summed(materialize(quoted.withColumn("opened", opened)), depth="opened")
+    marked = materialize(quoted.withColumn("opened", opened))
+    misshapen = _misshapen_files(marked)
+    nested = summed(marked.join(misshapen, "file_name", "left_anti"), depth="opened")
     joined = "listagg(if(is_last, text, concat(text, '}'))) WITHIN GROUP (ORDER BY block, piece_no) AS text"
     return materialize(
         summed(nested, record_no="int(depth = opened AND NOT in_string)")
         .groupBy("file_name", "record_no")
         .agg(F.expr(joined), F.expr("any(is_last) AS is_last"))
+        .unionByName(misshapen.selectExpr("file_name", "1L AS record_no", "'' AS text", "true AS is_last"))
     )
+
+
+def _misshapen_files(pieces: DataFrame) -> DataFrame:
+    """The files that open no array, or leave a string or an object open.
+
+    Most of such a file would end up in one part, so it is given a single empty one, which does not parse.
+    """
+    is_first = F.expr("n_bytes = octet_length(text) + 1")
+    opens_array = F.bool_or(is_first & F.col("text").rlike(r"\A\s*\["))
+    balanced = F.expr("sum(quotes) % 2 = 0 AND sum(opened) = 0")
+    judged = pieces.groupBy("file_name").agg((opens_array & balanced).alias("in_shape"))
+    return lookup_side(judged.where("NOT in_shape").select("file_name"))
