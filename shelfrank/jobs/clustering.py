@@ -19,7 +19,8 @@ _PRODUCT_COLUMNS = ("src_pos", "product_id", "product_text")
 def embed_product_texts(products: DataFrame, output_dir: str, vector_model: Model | None = None) -> DataFrame:
     """Save and return one ``embedding`` per row, made from its ``product_text`` alone."""
     texts = products.selectExpr(*_PRODUCT_COLUMNS, "product_text AS text")
-    return embed_and_save(texts, "text", output_dir, vector_model, PRODUCT_BATCH_SIZE)
+    # The whole text names the product, and its listings order the words differently, so all words weigh the same.
+    return embed_and_save(texts, "text", output_dir, vector_model, PRODUCT_BATCH_SIZE, lead_bonus=0.0)
 
 
 def cluster_product_texts(

@@ -151,6 +151,15 @@ def test_product_clusters_and_their_labels(result, datasets, dataset):
     assert dataset == "awkward" or same_group_lift(found, "product_cluster") >= 0.3
 
 
+@all_datasets
+def test_product_vectors_depend_on_the_words_alone(result, datasets, dataset):
+    found = result("embed_products", dataset)
+    assert sorted(found.src_pos) == sorted(defined("product_texts", datasets[dataset]).src_pos)
+    words = found.product_text.map(lambda text: " ".join(sorted(text.split())))
+    assert found.embedding.map(bytes).groupby(words).nunique().max() == 1
+    assert set(np.linalg.norm(matrix(found), axis=1).round(5)) <= {0.0, 1.0}
+
+
 @all_datasets
 def test_refined_centres(result, datasets, dataset):
     vectors = usable(datasets[dataset], "review_vectors", 32)
