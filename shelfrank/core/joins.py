@@ -12,6 +12,9 @@ from shelfrank.core.scratch import materialize
 BROADCAST_KEYS = 2_000_000
 BROADCAST_ROWS = 100_000
 
+# A join key with more rows than this is dealt out in shares of that size. At most BROADCAST_ROWS keys are.
+SHARE_ROWS = 100_000
+
 # From this many splits on it pays to find the files that hold some rows, and this many can be named in a filter.
 MANY_SPLITS = 200
 LISTED_FILES = 5000
@@ -29,6 +32,25 @@ def lookup_side(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], limit: int = BROADCAST_ROWS, share: int = SHARE_ROWS
+) -> DataFrame:
+    """Left-join rows to a saved, narrow table with one row per key, however many of the rows one key holds.
+
+    A table of up to ``limit`` rows is broadcast. Beyond that the rows' keys are counted, and a frequent key is salted
+    into shares of about ``share`` rows, each of which meets its own copy of the table's row.
+    """
+    if lookup.count() <= limit:
+        return rows.join(F.broadcast(lookup), list(keys), "left")
+    counted = rows.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("_shares")).where("_shares > 1")
+    frequent = F.broadcast(materialize(counted.orderBy(F.desc("_shares")).limit(BROADCAST_ROWS)))
+    shares = F.coalesce("_shares", F.lit(1))
+    salt = F.when(shares > 1, F.pmod(F.xxhash64(F.to_json(F.struct("*"))), shares)).otherwise(0)
+    salted = rows.join(frequent, list(keys), "left").withColumn("_salt", salt)
+    copies = lookup.join(frequent, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return salted.drop("_shares").join(copies.drop("_shares"), [*keys, "_salt"], "left").drop("_salt")
+
+
 def only_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
     """The rows whose narrow key is in the saved table ``wanted``, or with ``left_anti`` those whose key is not.
 

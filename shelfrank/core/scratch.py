@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from pathlib import Path
+from typing import Concatenate
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,15 +36,27 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a scratch table, and read them from there.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute the rows once into a scratch table, written with the Parquet ``options``, and read them from there.
 
     This cuts the lineage and survives the loss of executors. Spark also learns the true size of the rows, so a
     later join broadcasts them only if they are small and shuffles them otherwise.
     """
-    path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _save(rows, scratch_path(rows.sparkSession, "table"), **options)
+
+
+def frees_scratch[**P](
+    step: Callable[Concatenate[DataFrame, P], DataFrame],
+) -> Callable[Concatenate[DataFrame, P], DataFrame]:
+    """Make a step save its result and then remove the scratch tables that it needed on the way."""
+
+    @wraps(step)
+    def run(rows: DataFrame, /, *args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        path = scratch_path(rows.sparkSession, "result")
+        with scratch_scope(rows.sparkSession):
+            return _save(step(rows, *args, **kwargs), path)
+
+    return run
 
 
 @contextmanager
@@ -56,6 +71,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _save(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
     root = _shared_root(spark)
     key = (spark.sparkContext.applicationId, root)
@@ -71,5 +91,4 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfrank-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()

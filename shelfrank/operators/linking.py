@@ -1,20 +1,15 @@
 """Finding the product ids that are one product relisted, through shared catalogue codes."""
 
-from itertools import count
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.core.graphs import connected_components
+from shelfrank.core.joins import join_lookup
 from shelfrank.core.scratch import materialize
 from shelfrank.functions.text import comma_items
 
-# Once contraction has left at most this many links, one task settles them.
-FINAL_LINKS = 100_000
-
 
-def link_products(raw: DataFrame, final_links: int = FINAL_LINKS) -> DataFrame:
+def link_products(raw: DataFrame) -> DataFrame:
     """Each product's ``group_id``, the smallest id it is chained to, with the group's products and raw rows."""
     listings = materialize(
         raw.where("product_id IS NOT NULL").groupBy("product_id", "asins").agg(F.expr("count(*) AS n_rows"))
@@ -26,8 +21,8 @@ def link_products(raw: DataFrame, final_links: int = FINAL_LINKS) -> DataFrame:
         .agg(F.expr("min(product_id) AS hub"), F.expr("max(product_id) AS last"))
         .where("hub <> last")
     )
-    links = codes.join(hubs, "code").selectExpr("hub AS low", "product_id AS high")
-    components = connected_components(links, final_links).withColumnRenamed("node", "product_id")
+    links = join_lookup(codes, hubs, ["code"]).selectExpr("hub AS low", "product_id AS high")
+    components = connected_components(links).withColumnRenamed("node", "product_id")
     members = materialize(
         listings.groupBy("product_id")
         .agg(F.expr("sum(n_rows) AS n_rows"))
@@ -37,44 +32,5 @@ def link_products(raw: DataFrame, final_links: int = FINAL_LINKS) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.expr("min(product_id) AS group_id"), F.expr("count(*) AS n_products"), F.expr("sum(n_rows) AS n_group_rows")
     )
-    return members.join(materialize(groups), "component").select("product_id", "group_id", "n_products", "n_group_rows")
-
-
-def connected_components(links: DataFrame, final_links: int = FINAL_LINKS) -> DataFrame:
-    """For each ``node`` that is linked to another, a ``component`` label shared by all nodes it is chained to.
-
-    ``links`` has the two ends in ``low`` and ``high``. In each pass every node merges into whichever of itself and
-    its neighbours has the lowest hash (Bögeholz et al., 2020). A fresh hash per pass shrinks any graph by a
-    constant factor, so a chain of n nodes takes about log n passes however its ids are ordered.
-    """
-    merges = []
-    for step in count():
-        links = materialize(links.where("low <> high").distinct())
-        if links.count() <= final_links:
-            break
-        ends = links.selectExpr("stack(2, low, high, high, low) AS (node, other)")
-        own, offered = (f"struct(xxhash64({step}, {end}) AS key, {end} AS node)" for end in ("node", "other"))
-        merge = materialize(ends.groupBy("node").agg(F.expr(f"min(least({own}, {offered})).node AS target")))
-        merges.append(merge)
-        links = (
-            links.join(merge.toDF("low", "one"), "low")
-            .join(merge.toDF("high", "other"), "high")
-            .selectExpr("least(one, other) AS low", "greatest(one, other) AS high")
-        )
-    labels = links.groupBy(F.lit("all")).applyInArrow(_settle, "node string, component string")
-    for merge in reversed(merges):
-        known = merge.join(labels.withColumnRenamed("node", "target"), "target", "left")
-        labels = materialize(known.selectExpr("node", "coalesce(component, target) AS component"))
-    return labels
-
-
-def _settle(links: pa.Table) -> pa.Table:
-    """Label a bounded set of links by hooking roots to lower roots and shortening the paths to them."""
-    nodes = pa.concat_arrays([*links["low"].chunks, *links["high"].chunks]).dictionary_encode()
-    low, high = np.split(nodes.indices.to_numpy(), 2)
-    root = np.arange(len(nodes.dictionary))
-    while (root[low] != root[high]).any():
-        np.minimum.at(root, np.maximum(root[low], root[high]), np.minimum(root[low], root[high]))
-        while (root != root[root]).any():
-            root = root[root]
-    return pa.table({"node": nodes.dictionary, "component": nodes.dictionary.take(root)})
+    grouped = join_lookup(members, materialize(groups), ["component"])
+    return grouped.select("product_id", "group_id", "n_products", "n_group_rows")

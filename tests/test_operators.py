@@ -134,12 +134,11 @@ def test_label_codes(spark):
     assert rows_of(ordering.label_codes(labels, "label", "code")) == [(None, -1), ("B", 0), ("b", 1), ("b", 1)]
 
 
-@pytest.mark.parametrize("final_links", [0, 40, 10_000])
-def test_long_chains_and_hot_codes_are_linked(spark, final_links):
+def test_long_chains_and_hot_codes_are_linked(spark):
     chain = [(f"chain{number:03}", f"c{number}, c{number + 1}") for number in range(300)]
     star = [(f"star{number:03}", "hot") for number in range(200)]
     rows = [*chain, *star, ("star007", "Hot"), ("alone", " , "), (None, "c5,hot")]
-    linked = linking.link_products(spark.createDataFrame(rows, ["product_id", "asins"]), final_links)
+    linked = linking.link_products(spark.createDataFrame(rows, ["product_id", "asins"]))
     groups = linked.groupBy("group_id", "n_products", "n_group_rows").count()
     assert rows_of(groups) == [("alone", 1, 1, 1), ("chain000", 300, 300, 300), ("star000", 200, 201, 200)]
 
