@@ -79,6 +79,12 @@ def running_sums(
     )
 
 
+def prefix_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Like :func:`running_sums` for one value, in blocks that are even ranges of a total ``order``."""
+    ranges = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    return running_sums(ranges, keys, order, F.col("_range"), {name: value}).drop("_range")
+
+
 def shuffle_rows(rows: DataFrame, ids: Sequence[str], name: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Number the rows from 1 without gaps, in a random order that depends on their unique ``ids`` and the seed."""
     key = random_key(*ids, seed=seed)
