@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.core.joins import join_lookup
-from shelfrank.core.ordering import running_sums
+from shelfrank.core.ordering import prefix_sums
 from shelfrank.core.scratch import materialize
 from shelfrank.llm.columns import WORD, or_empty, with_serials
 
@@ -78,7 +78,7 @@ def _draw(sizes: DataFrame, mix: Mix) -> DataFrame:
     rated = join_lookup(sizes, targets, ["source"]).withColumns(
         {"expected": expected, "lot": F.xxhash64(F.lit(mix.seed), "doc_id")}
     )
-    summed = _prefix_sums(rated, ["source"], ["size", "lot", "row_key", "serial"], F.col("expected"))
+    summed = prefix_sums(rated, ["source"], ["size", "lot", "row_key", "serial"], F.col("expected"), "total")
     return summed.withColumn("reached", F.expr(f"total + pmod(xxhash64({mix.seed}, source), {_UNIT})")).withColumn(
         "copies", F.expr(f"reached div {_UNIT} - (reached - expected) div {_UNIT}")
     )
@@ -90,8 +90,8 @@ def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequ
         by_name = F.map_from_arrays(F.lit(list(named)).cast("array<string>"), F.lit(list(named.values())))
         weight = F.when(F.col("source.missing"), weights.get(None)).otherwise(by_name[F.col("source.name")])
         return sources.withColumn("weight", F.coalesce(weight, F.lit(0.0)))
-    in_turn = F.lit([float(weight) for weight in weights])[((F.col("total") - 1) % len(weights)).cast("int")]
-    return _prefix_sums(sources, [], ["source"], F.lit(1)).withColumn("weight", in_turn).drop("total")
+    in_turn = F.lit([float(weight) for weight in weights])[((F.col("place") - 1) % len(weights)).cast("int")]
+    return prefix_sums(sources, [], ["source"], F.lit(1), "place").withColumn("weight", in_turn)
 
 
 def _with_targets(sources: DataFrame, mix: Mix) -> DataFrame:
@@ -107,9 +107,3 @@ def _with_targets(sources: DataFrame, mix: Mix) -> DataFrame:
         if state.n_full <= n_full or not state.weight_left:
             return sources.select("source", "source_size", F.least(limit, F.col("weight") * level).alias("target"))
         level, n_full = state.words_left / state.weight_left, state.n_full
-
-
-def _prefix_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
-    """Add each key's running ``total``. A large key is cut into even ranges, which are summed apart."""
-    ranges = materialize(rows.repartitionByRange(*keys, *order).withColumn("range", F.spark_partition_id()))
-    return running_sums(ranges, keys, order, F.col("range"), {"total": value}).drop("range")

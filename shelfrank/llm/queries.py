@@ -3,10 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.core.frames import small_table
+from shelfrank.core.frames import small_table, spread
 from shelfrank.core.scratch import scratch_path
-from shelfrank.llm import exact_dedup, mixing, resharding, url_rules, warc
-from shelfrank.llm.columns import or_empty
+from shelfrank.llm import (
+    exact_dedup,
+    jaccard_join,
+    lm_scoring,
+    mixing,
+    packing,
+    resharding,
+    toxicity,
+    url_rules,
+    vector_dedup,
+    warc,
+)
+from shelfrank.llm.columns import is_held_out, or_empty
 
 URL_RULES = (
     ("org", "/", "allow"),
@@ -17,6 +28,12 @@ URL_RULES = (
 )
 SOURCE_MIX = mixing.Mix(weights=(3, 1, 2), budget=1.5, max_repeats=2)
 N_SHARDS = 24
+MIN_COSINE = 0.93
+LANGUAGE_MODEL_FOLDS = 10
+TOXICITY_FOLDS = 5
+TOKENIZER = "byte_bpe_50k.json"
+SEQUENCE_TOKENS = 1024
+END_ID = 2
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,18 +41,52 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def cut_for_training(docs: DataFrame) -> DataFrame:
+    """The documents as pieces of token ids that fit a training sequence, each with its ``ids_crc32``."""
+    pieces = packing.cut_documents(spread(docs), packing.tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_ID)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model that the labelled documents outside the held-out fifth teach."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out(TOXICITY_FOLDS))
+    return toxicity.fit_toxicity(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is, by a model of all documents outside the held-out tenth."""
+    docs = spread(read_corpus_table(spark, data_dir, "documents"))
+    return lm_scoring.score_documents(docs.withColumn("held_out", is_held_out(LANGUAGE_MODEL_FOLDS)))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page by the longest rule that fits its URL. Without one it is allowed."""
     rules = small_table(spark, URL_RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(read_corpus_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding, how many of its label point the same way, and which one of them stays."""
+    return vector_dedup.near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), MIN_COSINE)
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the class of documents that it is chained to by mostly shared five-word shingles."""
+    return jaccard_join.near_copy_classes(spread(read_corpus_table(spark, data_dir, "documents")))
+
+
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the pages to WARC archives, storing equal payloads once, and describe the records that are read back."""
     archives = warc.write_archives(read_corpus_table(spark, data_dir, "pages"), output_dir or scratch_path(spark, "warc"))
     return warc.describe_records(warc.read_chunks(archives))
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of each piece of each document in the training sequences, with a checksum of its token ids."""
+    pieces = cut_for_training(read_corpus_table(spark, data_dir, "documents"))
+    return packing.place_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how many have the same text and which of them stays."""
     return exact_dedup.mark_copies(read_corpus_table(spark, data_dir, "documents"))
@@ -59,3 +110,10 @@ def balanced_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a weighted mix of the sources takes."""
     return mixing.plan_mix(read_corpus_table(spark, data_dir, "documents"), SOURCE_MIX)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    docs = spread(read_corpus_table(spark, data_dir, "documents"))
+    scored = toxicity.score_toxicity(docs, toxicity_model(spark, data_dir))
+    return scored.select("doc_id", is_held_out(TOXICITY_FOLDS).alias("held_out"), "score", "predicted")

@@ -150,7 +150,7 @@ def _scan(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> Data
     rows = spark.read.schema(schema).parquet(*[re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths])
     metadata = rows.metadataColumn("_metadata")
     return rows.select(
-        F.struct(*[rows[place] for place in range(len(schema))]).alias("row"),
+        F.struct("*").alias("row"),
         F.url_decode(F.replace(metadata["file_path"], F.lit("+"), F.lit("%2B"))).alias("path"),
         metadata["row_index"].alias("position"),
     )
