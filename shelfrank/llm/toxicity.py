@@ -19,7 +19,7 @@ from shelfrank.llm.batches import bounds, hash_each, text_slices
 from shelfrank.llm.factorization import FactorizationMachine, TermSets
 from shelfrank.operators.tokens import split_words
 
-_STEM_LETTERS = (4, 5)
+_STEM_LETTERS = (4, 5, 6)
 
 # The likelihood-ratio statistic that a term without any bearing on the label exceeds once in a thousand times.
 _MIN_EVIDENCE = 10.83
