@@ -1,6 +1,9 @@
 """The few file system calls the jobs need, on any storage that Spark can reach."""
 
 import uuid
+from collections.abc import Sequence
+from contextlib import closing
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -9,17 +12,30 @@ class Folder:
     """A folder on the Hadoop file system that its path names. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._new_path(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
         self.uri: str = self._path.toString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The folder as PyArrow's file systems name it, for tasks that write to it themselves."""
+        return quote(self.uri, safe="/:@").replace("s3a://", "s3://", 1)
+
     def names(self) -> list[str]:
         """The names of the files and folders directly inside, sorted."""
         if not self._files.exists(self._path):
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+        # Joined in the JVM, the names come over in one call however many there are.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        joined = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        return sorted(path.rpartition("/")[2] for path in joined.split(f",{self.uri}") if path)
+
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def create(self) -> None:
         """Make the folder and its parents."""
@@ -34,6 +50,19 @@ class Folder:
         """Make an empty file, which must be new."""
         self._files.create(self._new_path(self._path, name), False).close()
 
+    def concatenate(self, name: str, parts: Sequence[str], head: bytes, tail: bytes, skip: int = 0) -> None:
+        """Stream ``head``, the files ``parts`` without the first ``skip`` bytes, and ``tail`` into a new file."""
+        streams = getattr(self._jvm, "org.apache.hadoop.io.IOUtils")
+        with closing(self._files.create(self._new_path(self._path, name), False)) as target:
+            target.write(head)
+            for path in (self._new_path(self._path, part) for part in parts):
+                skipped = min(skip, self._files.getFileStatus(path).getLen())
+                skip -= skipped
+                with closing(self._files.open(path)) as source:
+                    streams.skipFully(source, skipped)
+                    streams.copyBytes(source, target, 2**16, False)
+            target.write(tail)
+
     def rename(self, name: str, new_name: str) -> None:
         """Rename a file; both names are relative to the folder."""
         if not self._files.rename(self._new_path(self._path, name), self._new_path(self._path, new_name)):

@@ -35,7 +35,7 @@ def unpack_delivery(files: DataFrame, folder: str) -> Delivery:
     """
     target = Folder(files.sparkSession, f"{folder}/{_SUBFOLDER}")
     target.create()
-    uri = target.uri.removesuffix(f"/{_SUBFOLDER}").removeprefix("file:").replace("s3a://", "s3://", 1)
+    uri = target.arrow_uri.removesuffix(f"/{_SUBFOLDER}")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = fs.FileSystem.from_uri(uri)

@@ -1,8 +1,9 @@
 """Files that hold one JSON array of records each."""
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.core.folders import Folder
@@ -18,24 +19,35 @@ JSON_TEXT_COLUMNS = ("product_id", "product_name", "image_urls", "review_title",
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
+# From the end of the last match: everything up to the next number outside a string, and that number unless it is a key.
+_UP_TO_NUMBER = (
+    r'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)"
+)
+
 
 def read_json_arrays(
-    spark: SparkSession, folder: str, record_schema: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    folder: str,
+    record_schema: str,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    number_mark: str | None = None,
 ) -> DataFrame:
     """Read the ``*.json`` files in and below a folder with a declared schema.
 
     Returns ``file_name``, ``record_no`` (from 1), ``record`` and ``reject_reason``. A file that is anything but one
-    valid array of objects gives a single row with a reason and no record.
+    valid array of objects gives a single row with a reason and no record. With a ``number_mark`` of letters, every
+    number is read as a string: its own text between two such marks.
     """
     files, pieces = json_files(spark, folder).by_size(whole_file_bytes)
     records = (
-        _parse_arrays(files.selectExpr("file_name", "string(content) AS text"), record_schema)
+        _parse_arrays(files.selectExpr("file_name", "string(content) AS text"), record_schema, number_mark)
         .select("*", F.when(F.isnull("records"), NOT_AN_ARRAY).alias("reject_reason"))
         .select("file_name", "reject_reason", F.posexplode_outer("records").alias("place", "record"))
         .where("record IS NOT NULL OR reject_reason IS NOT NULL")
         .selectExpr("file_name", "place + 1L AS record_no", "record", "reject_reason")
     )
-    return records if pieces is None else records.unionByName(_read_large_files(pieces, record_schema))
+    return records if pieces is None else records.unionByName(_read_large_files(pieces, record_schema, number_mark))
 
 
 def json_files(spark: SparkSession, folder: str) -> TextFiles:
@@ -43,15 +55,23 @@ def json_files(spark: SparkSession, folder: str) -> TextFiles:
     return TextFiles(spark, folder, "*.json", "}", recursive=True)
 
 
-def read_json_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """Review records from JSON arrays keyed by the export headers. A rating that is not a JSON number is null."""
-    rating = f"record.`{REVIEW_HEADERS['rating']}`"
-    fields = [f"`{REVIEW_HEADERS[name]}` string" for name in JSON_TEXT_COLUMNS]
-    return read_json_arrays(spark, folder, ", ".join([*fields, f"`{REVIEW_HEADERS['rating']}` variant"])).selectExpr(
+def read_json_reviews(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """Review records from JSON arrays keyed by the export headers.
+
+    A text field that holds another kind of value gets its JSON text, with numbers spelled as in the file. A rating
+    that is not a JSON number is null.
+    """
+    mark, rating = _unguessable_name(), f"record.`{REVIEW_HEADERS['rating']}`"
+    fields = ", ".join(f"`{REVIEW_HEADERS[name]}` string" for name in (*JSON_TEXT_COLUMNS, "rating"))
+    unmarked = [
+        F.regexp_replace(f"record.`{REVIEW_HEADERS[name]}`", f'"?{mark}(.*?){mark}"?', "$1").alias(name)
+        for name in JSON_TEXT_COLUMNS
+    ]
+    return read_json_arrays(spark, folder, fields, whole_file_bytes, mark).select(
         "file_name",
         "record_no",
-        *[f"record.`{REVIEW_HEADERS[name]}` AS {name}" for name in JSON_TEXT_COLUMNS],
-        f"if(schema_of_variant({rating}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)', double({rating}), NULL) AS rating",
+        *unmarked,
+        F.expr(f"if(startswith({rating}, '{mark}'), double(replace({rating}, '{mark}')), NULL) AS rating"),
         "reject_reason",
     )
 
@@ -59,38 +79,42 @@ def read_json_reviews(spark: SparkSession, folder: str) -> DataFrame:
 def write_json_array(rows: DataFrame, record: Column, order: Sequence[str], folder: str, file_name: str) -> None:
     """Write one struct per row, in ``order``, as a single JSON array. Nulls are written and text is not escaped.
 
-    A single file has a single writer, so this is meant for reports. The records are streamed a line at a time.
+    Tasks sort and write the records in ranges, and their files are then streamed into one.
     """
-    place = F.row_number().over(Window.orderBy(*order))
-    numbered = rows.select(place.alias("place"), F.to_json(record, {"ignoreNullFields": "false"}).alias("json"))
-    records = numbered.selectExpr("1 AS section", "place", "concat(if(place = 1, ' ', ','), json) AS line")
-    brackets = rows.sparkSession.sql("VALUES (0, 0, '['), (2, 0, ']')")
     staging = f"_staging/{file_name}"
-    lines = records.union(brackets).coalesce(1).sortWithinPartitions("section", "place")
-    lines.select("line").write.option("maxRecordsPerFile", 0).text(f"{folder}/{staging}", compression="none")
-    (part,) = [name for name in Folder(rows.sparkSession, f"{folder}/{staging}").names() if name.startswith("part-")]
-    Folder(rows.sparkSession, folder).rename(f"{staging}/{part}", file_name)
+    lines = rows.orderBy(*order).select(F.concat(F.lit(","), F.to_json(record, {"ignoreNullFields": "false"})))
+    lines.write.option("maxRecordsPerFile", 0).text(f"{folder}/{staging}", compression="none")
+    parts = [name for name in Folder(rows.sparkSession, f"{folder}/{staging}").names() if name.startswith("part-")]
+    in_order = [f"{staging}/{name}" for name in sorted(parts, key=lambda name: int(name.split("-")[1]))]
+    Folder(rows.sparkSession, folder).concatenate(file_name, in_order, b"[\n", b"]\n", skip=len(","))
+
+
+def _unguessable_name() -> str:
+    return f"x{uuid.uuid4().hex}x"
 
 
-def _parse_arrays(texts: DataFrame, record_schema: str) -> DataFrame:
+def _parse_arrays(texts: DataFrame, record_schema: str, number_mark: str | None) -> DataFrame:
     """Replace ``text`` by ``records``, which is null unless the text is exactly one valid array of objects."""
-    # On its own, from_json takes a lone object for an array and ignores whatever follows the first value.
-    # Inside this frame, both show.
-    framed = F.concat(F.lit('{"arrays": ['), "text", F.lit('], "ended": true}'))
-    frame_schema = f"arrays array<array<struct<{record_schema}>>>, ended boolean, corrupt string"
-    valid = "corrupt IS NULL AND ended AND size(arrays) = 1 AND forall(arrays[0], record -> record IS NOT NULL)"
+    text = F.regexp_replace("text", _UP_TO_NUMBER, f'$1"{number_mark}$2{number_mark}"') if number_mark else "text"
+    # On its own, from_json takes a lone object for an array and ignores whatever follows the first value. Here the
+    # text must be the only item before an end mark, which it can neither forge nor get around.
+    key = _unguessable_name()
+    framed = F.concat(F.lit(f'{{"{key}": ['), text, F.lit(f', [{{"{key}": true}}]]}}'))
+    frame_schema = f"{key} array<array<struct<{record_schema}, {key} boolean>>>, corrupt string"
+    valid = f"corrupt IS NULL AND size({key}) = 2 AND get({key}[1], 0).{key} AND forall({key}[0], r -> r IS NOT NULL)"
     others = texts.drop("text").columns
     parsed = texts.select(*others, F.inline(F.array(F.from_json(framed, frame_schema, _STRICT))))
-    return parsed.selectExpr(*others, f"if({valid}, arrays[0], NULL) AS records")
+    records = F.transform(F.col(key)[0], lambda record: record.dropFields(key))
+    return parsed.select(*others, F.when(F.expr(valid), records).alias("records"))
 
 
-def _read_large_files(pieces: DataFrame, record_schema: str) -> DataFrame:
+def _read_large_files(pieces: DataFrame, record_schema: str, number_mark: str | None) -> DataFrame:
     """Parse large files one record at a time; a file is valid if all its parts are.
 
     Each part is completed to a small array: an empty object stands for what came before it, a bracket for the rest.
     """
     completed = "concat(if(record_no = 1, '', '[{}'), text, if(is_last, '', ']'))"
-    parts = _parse_arrays(_cut_into_records(pieces).withColumn("text", F.expr(completed)), record_schema)
+    parts = _parse_arrays(_cut_into_records(pieces).withColumn("text", F.expr(completed)), record_schema, number_mark)
     rejected = materialize(
         parts.groupBy("file_name")
         .agg(F.expr("every(records IS NOT NULL) AND any(is_last) AS is_valid"))

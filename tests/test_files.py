@@ -15,7 +15,7 @@ from shelfrank.session import overridden
 from shelfrank.sources.csv_files import MISSING_MARKERS, TOO_MANY_FIELDS, UNBALANCED_QUOTES, read_csv_folder
 from shelfrank.sources.deliveries import Delivery, unpack_delivery
 from shelfrank.sources.exports import CsvExport, ProductReport
-from shelfrank.sources.json_files import JSON_TEXT_COLUMNS, NOT_AN_ARRAY, read_json_arrays
+from shelfrank.sources.json_files import JSON_TEXT_COLUMNS, NOT_AN_ARRAY, read_json_arrays, read_json_reviews
 from shelfrank.sources.tables import REVIEW_HEADERS, read_table
 from tests import awkward
 from tests.support import START, defined, rows_of
@@ -149,6 +149,35 @@ def test_json_files_with_random_damage(spark, tmp_path, whole_file_bytes):
         assert set(rows_of(found, "file_name", "record_no", "record.id")) == set(expected)
 
 
+@pytest.mark.parametrize("whole_file_bytes", [10**6, 0], ids=["whole", "split"])
+def test_json_values_keep_their_text_and_cannot_pass_for_structure(spark, tmp_path, whole_file_bytes):
+    # Files that are broken on purpose.
+    broken = [
+        '[{"id":"a"}]], "x": [',
+        '[{"id":"b"}]], "ended": true} junk',
+        '[{"id":"c"}], [{}]]} junk',
+        '[{"id":"d"}], []',
+        '[{1: 2}]',
+        '[{"id": 01}]',
+        '[{"id": 1.}]',
+        '[{"id": -}]',
+    ]
+    valid = {
+        '{"id": 20230405.0, "reviews.rating": {"a":1,"a":2}}': ("20230405.0", None),
+        '{"id": 12345678901234567890.123, "reviews.rating": 45e-1}': ("12345678901234567890.123", 4.5),
+        '{"id": [1.50, "2", {"n": -0E+3}], "reviews.rating": "4"}': ('[1.50,"2",{"n":-0E+3}]', None),
+        '{"id": "1 \\" 2 \\\\", "reviews.rating": [4]}': ('1 " 2 \\', None),
+        '{"id": false, "reviews.rating": -3}': ("false", -3.0),
+        json.dumps({"id": '\n"1' * 50_000}): ('\n"1' * 50_000, None),
+    }
+    for number, text in enumerate([*broken, *(f"[{record}]" for record in valid)]):
+        (tmp_path / f"{number:02}.json").write_text(text)
+    records = read_json_reviews(spark, str(tmp_path), whole_file_bytes)
+    found = rows_of(records, "file_name", "product_id", "rating", "reject_reason")
+    expected = [(None, None, NOT_AN_ARRAY)] * len(broken) + [(*values, None) for values in valid.values()]
+    assert [row[1:] for row in found] == expected
+
+
 def test_unpacking_stays_inside_its_folder(spark, datasets, tmp_path):
     unpack_delivery(read_table(spark, datasets["awkward"], "review_files"), str(tmp_path / "in box"))
     assert [entry.name for entry in tmp_path.iterdir()] == ["in box"]
