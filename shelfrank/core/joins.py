@@ -1,6 +1,7 @@
 """Joins that broadcast one side once its size has been checked, and shuffle otherwise."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -19,12 +20,16 @@ SHARE_ROWS = 100_000
 MANY_SPLITS = 200
 LISTED_FILES = 5000
 
+# Positions are summed up in runs of this many bits, and a scan is given this many ranges, cut at the widest gaps.
+_RUN_BITS = 16
+_SCANNED_RANGES = 32
+
 
 def lookup_side(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Compute the narrow, usually small side of a join: broadcast up to ``limit`` rows, and saved beyond that.
 
     Left to its estimates, Spark may take such a side for large, shuffle the other one by a hot key, and keep that
-    partitioning for the steps after the join.
+    partitioning for the steps after the join. For a side that grows with the data, save it and use :func:`join_lookup`.
     """
     head = rows.limit(limit + 1).toArrow()
     if head.num_rows > limit:
@@ -60,6 +65,21 @@ def only_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str
     return rows.join(F.broadcast(listed) if listed.count() <= BROADCAST_KEYS else listed, list(keys), how)
 
 
+def only_positions(tables: Sequence[DataFrame], wanted: DataFrame, key: str) -> list[DataFrame]:
+    """Like :func:`only_keys` on each table, for an integer ``key`` by which the tables are laid out.
+
+    The scans are also given a few ranges that cover the wanted keys, so that they skip the row groups in between.
+    """
+    runs = wanted.groupBy(F.shiftright(key, _RUN_BITS)).agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    found = sorted(runs.select("low", "high").dropna().limit(BROADCAST_ROWS + 1).collect())
+    covered = "true"
+    if 0 < len(found) <= BROADCAST_ROWS:
+        by_gap = sorted(range(1, len(found)), key=lambda place: found[place - 1].high - found[place].low)
+        cuts = [0, *sorted(by_gap[: _SCANNED_RANGES - 1]), len(found)]
+        covered = " OR ".join(f"`{key}` BETWEEN {found[a].low} AND {found[b - 1].high}" for a, b in pairwise(cuts))
+    return [only_keys(table.where(covered), wanted, [key]) for table in tables]
+
+
 def fetch_columns(few: DataFrame, table: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Add wide ``columns`` of a large table to a few rows that are already computed.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.core.joins import lookup_side
+from shelfrank.core.joins import join_lookup
 from shelfrank.core.scratch import cached
 from shelfrank.functions.fields import DEFAULT_SEED
 from shelfrank.operators.cleaning import prepare_reviews
@@ -62,5 +62,5 @@ def quarantine_table(spark: SparkSession, output_dir: str) -> Table:
 
 
 def _with_file_id(records: DataFrame, manifest: DataFrame) -> DataFrame:
-    ids = lookup_side(manifest.select("file_name", "file_id"))
-    return records.join(ids, "file_name").select("file_id", *records.columns)
+    identified = join_lookup(records, manifest.select("file_name", "file_id"), ["file_name"])
+    return identified.where("file_id IS NOT NULL").select("file_id", *records.columns)

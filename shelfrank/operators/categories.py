@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.core.frames import small_table
-from shelfrank.core.joins import lookup_side
+from shelfrank.core.joins import join_lookup
 from shelfrank.core.matrices import dot_products, map_vectors, unit_rows
 from shelfrank.core.ordering import last_per_key
 from shelfrank.core.scratch import materialize
@@ -116,9 +116,8 @@ def majority_category(reviews: DataFrame) -> DataFrame:
 
 def with_final_category(reviews: DataFrame) -> DataFrame:
     """Add ``final_category``, the majority category of the review's product, also to reviews without their own."""
-    # If there are too many products to broadcast, adaptive execution splits the join of a hot one.
-    winners = lookup_side(majority_category(reviews).selectExpr("product_id", "category AS final_category"))
-    return reviews.join(winners, "product_id", "left").select(*reviews.columns, "final_category")
+    winners = materialize(majority_category(reviews).selectExpr("product_id", "category AS final_category"))
+    return join_lookup(reviews, winners, ["product_id"]).select(*reviews.columns, "final_category")
 
 
 def department_crosstab(reviews: DataFrame) -> DataFrame:

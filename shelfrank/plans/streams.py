@@ -1,6 +1,6 @@
 """The streaming jobs, fed with the stored tables in waves and restarted between them."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +8,6 @@ from shelfrank.core.scratch import materialize, scratch_path
 from shelfrank.operators.cleaning import NUMBERS
 from shelfrank.plans.inputs import Inputs
 from shelfrank.plans.rankings import PICK_COLUMNS
-from shelfrank.session import overridden
 from shelfrank.sources.deliveries import unpack_delivery
 from shelfrank.sources.text_files import many_small_files
 from shelfrank.streaming import annotations, files, reviews
@@ -36,8 +35,8 @@ def stream_clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the best and worst products of each category current as reviews stream in."""
     inputs, folder = Inputs(spark, data_dir), scratch_path(spark, "stream")
-    sentiments = materialize(inputs.sentiments.select("src_pos", "sentiment"))
-    categories = materialize(inputs.categories.select("src_pos", "category"))
+    sentiments = materialize(inputs.sentiments.select("src_pos", "sentiment").orderBy("src_pos"))
+    categories = materialize(inputs.categories.select("src_pos", "category").orderBy("src_pos"))
     replay(spark, data_dir, ["raw_reviews"], lambda raw: reviews.start_leaderboard(raw, sentiments, categories, folder))
     return reviews.read_picks(spark, folder).select(*PICK_COLUMNS)
 
@@ -57,10 +56,11 @@ def stream_sentiment_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return annotations.read_reply_pairs(spark, folder)
 
 
-def stream_usage_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_usage_cost(spark: SparkSession, data_dir: str, state_partitions: int | None = None) -> DataFrame:
     """Track model calls, failures, tokens and cost per hour over the stream of call records."""
     folder = scratch_path(spark, "stream")
-    # Every shuffle partition gets state stores of its own, and Spark cannot merge small ones as it does in a batch.
-    with overridden(spark, {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}):
-        replay(spark, data_dir, ["model_calls"], lambda calls: annotations.start_usage_tracking(calls, folder))
+    # Every partition gets state stores of its own, and Spark cannot merge small ones as it does in a batch.
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    start = partial(annotations.start_usage_tracking, output_dir=folder, state_partitions=partitions)
+    replay(spark, data_dir, ["model_calls"], start)
     return annotations.read_hourly_usage(spark, folder)

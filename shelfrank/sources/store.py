@@ -23,8 +23,10 @@ from shelfrank.core.ordering import last_per_key
 
 logger = logging.getLogger(__name__)
 
+MAX_PARTS = 16
+
 _LOAD_ID = re.compile(r"[A-Za-z0-9_-]+")
-_MARKER = re.compile(rf"([0-9]{{8}})-(full|part)-([0-9a-f]{{8}})(?:-({_LOAD_ID.pattern}))?")
+_MARKER = re.compile(rf"([0-9]{{8}})-(full|part|from[0-9]{{8}})-([0-9a-f]{{8}})(?:-({_LOAD_ID.pattern}))?")
 
 
 class _Commit(NamedTuple):
@@ -39,7 +41,10 @@ class _Commit(NamedTuple):
 
 
 class VersionedFolder:
-    """A folder whose content is the last ``full`` write and the ``part`` writes after it."""
+    """A folder whose content is the last ``full`` write and the ``part`` writes after it.
+
+    A write of the kind ``from<number>`` takes the place of the writes from that number on.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -56,11 +61,9 @@ class VersionedFolder:
 
     def current_paths(self) -> list[str]:
         """The subfolders that make up the content, oldest first."""
-        commits = self._commits()
-        if not commits:
+        if not (live := self._live()):
             raise FileNotFoundError(f"nothing has been saved in {self.path}")
-        start = max((place for place, commit in enumerate(commits) if commit.kind == "full"), default=0)
-        return [f"{self.path}/{commit.name}" for commit in commits[start:]]
+        return [f"{self.path}/{commit.name}" for commit in live]
 
     def superseded_paths(self) -> list[str]:
         """The subfolders that new readers no longer need, for whoever manages retention."""
@@ -84,6 +87,15 @@ class VersionedFolder:
         self._markers.touch(commit.name)
         logger.info("saved %s/%s", self.path, commit.name)
 
+    def _live(self) -> list[_Commit]:
+        live = []
+        for commit in self._commits():
+            if commit.kind != "part":
+                first = "" if commit.kind == "full" else commit.kind.removeprefix("from")
+                live = [earlier for earlier in live if earlier.number < first]
+            live.append(commit)
+        return live
+
     def _commits(self) -> list[_Commit]:
         return [_Commit(*marker.groups()) for marker in map(_MARKER.fullmatch, self._markers.names()) if marker]
 
@@ -104,6 +116,22 @@ class Table(VersionedFolder):
         """Add rows to a table that is not partitioned."""
         self._write(rows, "part", load_id)
 
+    def compact(self, max_parts: int = MAX_PARTS, order: Sequence[str] = ()) -> None:
+        """If over ``max_parts`` writes follow the first, fold the newest ones into one, laid out in ``order``.
+
+        An older write is taken in only if it is no larger than what is being folded, so a row is written again only
+        about each time that the data behind it doubles.
+        """
+        live = self._live()
+        if len(live) <= max_parts + 1:
+            return
+        paths = [f"{self.path}/{commit.name}" for commit in live]
+        sizes, start = [Folder(self.spark, path).size() for path in paths], len(live) - 2
+        while start and sizes[start - 1] <= sum(sizes[start:]):
+            start -= 1
+        rows = self._fold(paths[start:])
+        self._write(rows.orderBy(*order) if order else rows, f"from{live[start].number}", None)
+
     def read(self) -> DataFrame:
         """The table as of now; later writes do not change the returned rows."""
         return self._scan(self.current_paths())
@@ -112,6 +140,9 @@ class Table(VersionedFolder):
         """The rows that one finished load wrote."""
         return self._scan([f"{self.path}/{commit.name}" for commit in self._commits() if commit.load_id == load_id])
 
+    def _fold(self, paths: Sequence[str]) -> DataFrame:
+        return self._scan(paths)
+
     def _write(self, rows: DataFrame, kind: str, load_id: str | None, partition_by: Sequence[str] = ()) -> None:
         self.commit(lambda path: rows.write.parquet(path, partitionBy=list(partition_by) or None), kind, load_id)
         self._schema = rows.schema
@@ -125,10 +156,10 @@ class Table(VersionedFolder):
 class KeyedTable(Table):
     """A table with one row per non-null key, where an update writes only the rows that changed.
 
-    Reading lays the changes over the first write. After ``max_changes`` updates they are folded into a new copy.
+    Reading lays the changes over the first write. Beyond ``max_changes`` of them, the newest are folded together.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_changes: int = 16):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_changes: int = MAX_PARTS):
         super().__init__(spark, path)
         self.key = list(key)
         self.max_changes = max_changes
@@ -136,18 +167,11 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Insert the rows, whose keys are distinct, or put them in the place of stored rows with the same key."""
         self.append(rows, load_id)
-        if len(self.current_paths()) > self.max_changes + 1:
-            self.replace(self.read())
+        self.compact(self.max_changes)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        first, *later = self.current_paths()
-        base = self._scan([first])
-        if not later:
-            return base
-        untouched = only_keys(base, self._scan(later), self.key, "left_anti")
-        changed = self._scan(later) if len(later) == 1 else self._newest(self._history(later))
-        return untouched.unionByName(changed).select(*base.columns)
+        return self._fold(self.current_paths())
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys in a saved table."""
@@ -156,6 +180,15 @@ class KeyedTable(Table):
             return only_keys(self._scan(paths), wanted, self.key)
         return self._newest(only_keys(self._history(paths), wanted, self.key))
 
+    def _fold(self, paths: Sequence[str]) -> DataFrame:
+        first, *later = paths
+        base = self._scan([first])
+        if not later:
+            return base
+        untouched = only_keys(base, self._scan(later), self.key, "left_anti")
+        changed = self._scan(later) if len(later) == 1 else self._newest(self._history(later))
+        return untouched.unionByName(changed).select(*base.columns)
+
     def _history(self, paths: Sequence[str]) -> DataFrame:
         writes = [self._scan([path]).withColumn("_write", F.lit(number)) for number, path in enumerate(paths)]
         return reduce(DataFrame.unionByName, writes)

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfrank.core.joins import only_keys
+from shelfrank.core.joins import only_positions
 from shelfrank.core.scratch import cached
 from shelfrank.functions.vectors import is_usable
 from shelfrank.operators.categories import CategoryList
 from shelfrank.operators.sentiment import usable_replies
 from shelfrank.operators.usage import PRICES, billed_calls, token_cost
+from shelfrank.session import STATE_ON_DISK, overridden
 from shelfrank.sources.store import KeyedTable, Table
 from shelfrank.streaming.waves import for_each_wave
 
@@ -47,6 +48,8 @@ def start_categorizing(
                 figures = totals.read().unionByName(figures)
             combined = [F.expr(f"{combine}({name}) AS {name}") for name, (_, combine) in _CATEGORY_FIGURES.items()]
             totals.replace(figures.groupBy("category").agg(*combined), load_id)
+        for table in (assigned, unusable):
+            table.compact()
 
     return for_each_wave(vectors, assign, output_dir, interval)
 
@@ -63,14 +66,15 @@ def start_reply_pairing(
 ) -> StreamingQuery:
     """Append to ``reply_pairs`` each usable reply that follows its review within ``REPLY_WINDOW_HOURS``.
 
-    Either side may arrive first and any time later, so both wait in the narrow table ``arrivals``. A stream-to-stream
-    join would hold them on the executors for good, and send all replies to one review through one task.
+    Either side may arrive first and any time later, so both wait in the narrow table ``arrivals``. It is laid out
+    by ``src_pos``, and a wave reads only the ranges that it touches. A stream-to-stream join would hold both sides on
+    the executors for good, and send all replies to one review through one task.
     """
     arrivals, pairs = (Table(raw.sparkSession, f"{output_dir}/{name}") for name in ("arrivals", "reply_pairs"))
 
     def pair(wave: DataFrame, load_id: str) -> None:
-        arrivals.append(wave.withColumn("load_id", F.lit(load_id)), load_id)
-        touched = only_keys(arrivals.read(), arrivals.read_load(load_id), ["src_pos"])
+        arrivals.append(wave.withColumn("load_id", F.lit(load_id)).sortWithinPartitions("src_pos"), load_id)
+        (touched,) = only_positions([arrivals.read()], arrivals.read_load(load_id), "src_pos")
         touched = touched.withColumn("is_new", F.col("load_id") == load_id)
         reviews = touched.where("reply_id IS NULL").select("src_pos", "product_id", "loaded_at", "is_new")
         answers = (
@@ -86,6 +90,8 @@ def start_reply_pairing(
             .select("reply_id", "src_pos", "product_id", "sentiment", "confidence", "delay_seconds")
         )
         pairs.append(completed, load_id)
+        pairs.compact()
+        arrivals.compact(order=["src_pos"])
 
     loaded = raw.select("src_pos", "product_id", "loaded_at")
     both = loaded.unionByName(usable_replies(replies), allowMissingColumns=True)
@@ -103,10 +109,12 @@ def start_usage_tracking(
     prices: Mapping[str, Decimal] = PRICES,
     max_lateness: str | None = None,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep calls, failures, tokens and cost per UTC hour and stage in ``hourly_usage``; late calls update their hour.
 
     Without ``max_lateness`` every call id is remembered; with it, state is released and later calls may be missed.
+    The state lies in RocksDB, in ``state_partitions`` parts that the first start fixes; by default the session's number.
     """
     table = _hourly_table(calls.sparkSession, output_dir)
     billed = billed_calls(calls, prices)
@@ -130,7 +138,9 @@ def start_usage_tracking(
         else:
             table.upsert(changed, load_id)
 
-    return for_each_wave(hours, store, output_dir, interval)
+    partitions = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+    with overridden(calls.sparkSession, STATE_ON_DISK | partitions):
+        return for_each_wave(hours, store, output_dir, interval)
 
 
 def read_hourly_usage(spark: SparkSession, output_dir: str) -> DataFrame:

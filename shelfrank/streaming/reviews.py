@@ -7,7 +7,7 @@ in tables on shared storage, not on the executors.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfrank.core.joins import only_keys
+from shelfrank.core.joins import only_positions
 from shelfrank.core.ordering import first_per_key, first_with_sum
 from shelfrank.core.scratch import materialize
 from shelfrank.jobs.incremental import RunningTotals
@@ -18,19 +18,28 @@ from shelfrank.streaming.waves import for_each_wave
 
 
 def start_cleaning(raw: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the first copy of every review. A late copy with a lower ``src_pos`` takes the stored one's place."""
-    table = _first_copy_table(raw.sparkSession, output_dir)
+    """Keep the first copy of every review. A late copy with a lower ``src_pos`` takes the stored one's place.
+
+    A wave is looked up in the narrow index ``first_copies``. The reviews themselves are only ever appended, to
+    ``review_texts``, and no wave reads them.
+    """
+    index, texts = _review_tables(raw.sparkSession, output_dir)
 
     def merge(wave: DataFrame, load_id: str) -> None:
-        if table.has_load(load_id):
+        if index.has_load(load_id):
             return
-        firsts = _merge_copies(wave)
-        if table.exists():
-            firsts = materialize(firsts)
-            known = materialize(table.lookup(firsts))
-            new, repeated = (firsts.join(known, list(cleaning.FINGERPRINT), how) for how in ("left_anti", "left_semi"))
-            firsts = new.unionByName(_merge_copies(known.unionByName(repeated)))
-        table.upsert(firsts, load_id)
+        firsts = materialize(_merge_copies(wave))
+        entries = firsts.select(*cleaning.FINGERPRINT, "src_pos", "n_copies")
+        if index.exists():
+            known = materialize(index.lookup(entries))
+            entries = _merge_copies(entries.unionByName(known))
+            stored = known.selectExpr(*cleaning.FINGERPRINT, "src_pos AS stored_pos")
+            firsts = firsts.join(stored, list(cleaning.FINGERPRINT), "left")
+            firsts = firsts.where("stored_pos IS NULL OR src_pos < stored_pos").drop("stored_pos")
+        # The index goes last: until it knows the wave, a replay finds the same first copies.
+        texts.append(cleaning.only_clean(firsts).drop("n_copies"), load_id)
+        texts.compact()
+        index.upsert(entries, load_id)
 
     typed = cleaning.typed_reviews(raw).selectExpr("src_pos", *cleaning.STORED_COLUMNS, "1L AS n_copies")
     return for_each_wave(typed, merge, output_dir, interval)
@@ -38,8 +47,9 @@ def start_cleaning(raw: DataFrame, output_dir: str, interval: str | None = None)
 
 def read_clean_reviews(spark: SparkSession, output_dir: str) -> DataFrame:
     """The clean reviews as of the last wave, with ``n_copies``."""
-    clean = cleaning.with_name_title_text(cleaning.only_clean(_first_copy_table(spark, output_dir).read()))
-    return clean.select("src_pos", *cleaning.CLEAN_COLUMNS, "n_copies")
+    index, texts = _review_tables(spark, output_dir)
+    current = index.read().join(texts.read(), [*cleaning.FINGERPRINT, "src_pos"])
+    return cleaning.with_name_title_text(current).select("src_pos", *cleaning.CLEAN_COLUMNS, "n_copies")
 
 
 def start_leaderboard(
@@ -53,14 +63,14 @@ def start_leaderboard(
     """Replace the published best and worst lists after each wave; the two label tables are fixed.
 
     A wave only adjusts the stored tallies of its products. Votes, scores and picks are then made from the tallies,
-    so earlier reviews are not counted again.
+    so earlier reviews are not counted again. Of label tables saved in ``src_pos`` order, a wave reads only its ranges.
     """
     tallies = RunningTotals(raw.sparkSession, output_dir, ranking.TALLY_KEY, ranking.MEASURES)
     published = Table(raw.sparkSession, f"{output_dir}/picks")
 
     def update(wave: DataFrame, load_id: str) -> None:
         firsts = materialize(first_per_key(wave, cleaning.FINGERPRINT, cleaning.INPUT_ORDER))
-        labels = [only_keys(table, firsts, ["src_pos"]) for table in (sentiments, categories)]
+        labels = only_positions([sentiments, categories], firsts, "src_pos")
         tallies.apply(annotate(firsts, *labels), load_id)
         scores = ranking.score_products(ranking.totals_from_tallies(tallies.read()), rules)
         published.replace(ranking.pick_products(scores, rules), load_id)
@@ -79,5 +89,6 @@ def _merge_copies(rows: DataFrame) -> DataFrame:
     return first_with_sum(rows, cleaning.FINGERPRINT, "src_pos", "n_copies")
 
 
-def _first_copy_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/first_copies", cleaning.FINGERPRINT)
+def _review_tables(spark: SparkSession, output_dir: str) -> tuple[KeyedTable, Table]:
+    index = KeyedTable(spark, f"{output_dir}/first_copies", cleaning.FINGERPRINT)
+    return index, Table(spark, f"{output_dir}/review_texts")

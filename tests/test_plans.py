@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import DataFrame
 
 from shelfrank.core import frames, joins, ordering
+from shelfrank.core.scratch import materialize
 from shelfrank.operators import cleaning, ranking, sentiment, usage
 from shelfrank.plans.inputs import Inputs
 from shelfrank.session import overridden
+from tests.support import rows_of
 
 
 @pytest.fixture
@@ -75,6 +77,24 @@ def test_a_side_is_broadcast_only_within_its_limit(inputs, steps, monkeypatch):
             assert (bool(steps(joined, "Broadcast")), joined.count()) == (is_broadcast, 10)
 
 
+def test_a_hot_key_is_salted_where_the_lookup_is_too_large_to_broadcast(inputs):
+    rows = inputs.spark.range(3000).selectExpr("id", "if(id % 3 = 0, 0, nullif(id % 50, 49)) AS key")
+    lookup = inputs.spark.range(40).selectExpr("id AS key", "id * 2 AS value")
+    with overridden(inputs.spark, {"spark.sql.adaptive.enabled": "false"}):
+        salted = joins.join_lookup(rows, lookup, ["key"], limit=10, share=100)
+        assert rows_of(salted) == rows_of(joins.join_lookup(rows, lookup, ["key"]))
+        tasks = salted.selectExpr("key", "spark_partition_id() AS task").collect()
+    assert len({row.task for row in tasks if row.key == 0}) > 3
+
+
+def test_wanted_positions_reach_the_scan_as_ranges(inputs, steps):
+    table = materialize(inputs.spark.range(300_000))
+    (found,) = joins.only_positions([table], inputs.spark.createDataFrame([(3,), (9,), (250_000,)], ["id"]), "id")
+    (scan,) = steps(found, "Scan parquet")
+    assert "LessThanOrEqual(id,9)" in scan and "GreaterThanOrEqual(id,250000)" in scan
+    assert rows_of(found) == [(3,), (9,), (250_000,)]
+
+
 def test_text_is_fetched_only_from_the_files_that_hold_it(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(joins, "MANY_SPLITS", 2)
     spark.range(0, 40, 1, 4).write.parquet(str(folder := tmp_path / "wide table"))

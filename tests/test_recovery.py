@@ -19,7 +19,7 @@ from shelfrank.operators.cleaning import first_copies
 from shelfrank.operators.ranking import RankingRules
 from shelfrank.plans import sql
 from shelfrank.plans.inputs import Inputs
-from shelfrank.sources.store import KeyedTable, Table
+from shelfrank.sources.store import MAX_PARTS, KeyedTable, Table
 from shelfrank.sources.tables import SCHEMAS
 from shelfrank.streaming import annotations, files, reviews
 from tests import awkward
@@ -79,6 +79,26 @@ def test_upserts_are_folded_and_loads_stay_known(spark, tmp_path):
         table.upsert(table.read(), "../elsewhere")
 
 
+def test_many_small_updates_leave_few_folders_and_never_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(100_000).selectExpr("id", "xxhash64(id) AS value"))
+    (base,) = table.current_paths()
+    for wave in range(40):
+        table.upsert(spark.range(wave, wave + 2, numPartitions=1).selectExpr("id", f"{wave}L AS value"), f"wave-{wave}")
+        assert len(table.current_paths()) <= MAX_PARTS + 1 and table.current_paths()[0] == base
+    assert rows_of(table.read().where("id <= 40")) == [(number, min(number, 39)) for number in range(41)]
+    assert table.read().count() == 100_000 and table.has_load("wave-0")
+
+
+def test_folding_appended_rows_keeps_them_all(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for wave in range(7):
+        table.append(spark.range(wave, wave + 2, numPartitions=1), f"wave-{wave}")
+        table.compact(max_parts=2, order=["id"])
+    assert len(table.current_paths()) <= 3 and table.read().count() == 14
+    assert rows_of(table.read_load("wave-1")) == [(1,), (2,)]
+
+
 def test_a_cluster_needs_a_shared_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -182,6 +202,18 @@ def test_a_late_first_copy_replaces_or_removes_the_streamed_review(spark, tmp_pa
     assert clean(review(20, review_text="A"), review(21, review_text="B")) == [(1, 2, 3)]
 
 
+def test_a_wave_reads_no_stored_text(spark, tmp_path, arrive):
+    reviews.start_cleaning(arrive("raw_reviews", review(8, review_text="A")), str(tmp_path)).awaitTermination()
+    # The stored texts are damaged on purpose while the next wave comes in.
+    stored = {path: path.read_bytes() for path in tmp_path.glob("review_texts/*/part-*")}
+    for path in stored:
+        path.write_bytes(b"damaged")
+    reviews.start_cleaning(arrive("raw_reviews", review(9, review_text="A")), str(tmp_path)).awaitTermination()
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert stored and rows_of(reviews.read_clean_reviews(spark, str(tmp_path)), "src_pos", "n_copies") == [(8, 2)]
+
+
 def test_a_streamed_product_moves_with_its_majority(spark, tmp_path, arrive):
     labels = spark.range(9).selectExpr("id AS src_pos", "'positive' AS sentiment", "if(id < 2, 'A', 'B') AS category")
 
@@ -241,3 +273,4 @@ def test_a_replayed_wave_of_calls_is_not_counted_twice(spark, tmp_path, arrive):
         patch.setattr(KeyedTable, "upsert", stop_after_upsert)
         track((3, 0.7))
     assert track((1, 0.5), (3, 0.7), (4, 0)) == [(0, 3), (9, 1)]
+    assert any(tmp_path.glob("_checkpoint/state/**/*.changelog")), "the state is not kept in RocksDB"
