@@ -1,22 +1,34 @@
-"""Topics learned from all reviews at once, by latent Dirichlet allocation."""
+"""Topics learned from all reviews at once, by expectation maximization over hashed words.
+
+Each pass is one Spark job over every text: it shares the text among the topics by how well each explains its words,
+and adds the shares up per word (Nigam et al., 2000). Passes go on until the likelihood stops rising.
+"""
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.core.matrices import Batches, as_arrays, as_matrix, map_batches, packed, sum_batches, sums_by_label
+from shelfrank.core.ordering import top_per_key
 from shelfrank.core.scratch import materialize
 from shelfrank.functions.fields import DEFAULT_SEED
-from shelfrank.functions.text import content_words
+from shelfrank.functions.text import STOP_WORDS
+from shelfrank.operators.tokens import Words, split_words, tally
 from shelfrank.operators.topics import CATEGORY_COUNT
 
-VOCABULARY_SIZE = 4096
+# Every word counts toward one of this many features, which bounds the model whatever the vocabulary.
+N_FEATURES = 2**17
+
+_SMOOTHING = 0.1
+_MIX_STEPS = 10
 
-# Online training takes this many steps, each on that fraction of the texts.
-_STEPS = 10
+# Amounts are rounded to this grain, so that their sums are exact and the same however the rows are split.
+_GRAIN = 2.0**-12
 
 
 @dataclass(frozen=True)
@@ -33,36 +45,94 @@ class TopicMix:
 
 
 def learn_topics(
-    rows: DataFrame, text: str, count: int = CATEGORY_COUNT, n_words: int = 5, seed: int = DEFAULT_SEED
+    rows: DataFrame,
+    text: str,
+    count: int = CATEGORY_COUNT,
+    n_words: int = 5,
+    seed: int = DEFAULT_SEED,
+    tolerance: float = 1e-4,
 ) -> TopicMix:
-    """Fit ``count`` topics to column ``text``, which the result leaves out. A word counts once per text."""
-    kept = [name for name in rows.columns if name != text]
-    documents = materialize(rows.select(*kept, F.array_distinct(content_words(text)).alias("_words")))
-    if documents.where("size(_words) > 0").isEmpty():
-        words = [[] for _ in range(count)]
-        mixed = documents.withColumn("topic_shares", F.array_repeat(F.lit(1 / count), count))
-    else:
-        counter = CountVectorizer(inputCol="_words", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(documents)
-        counted = counter.transform(documents)
-        model = LDA(
-            k=count,
-            seed=seed,
-            maxIter=_STEPS,
-            subsamplingRate=1 / _STEPS,
-            learningOffset=1.0,
-            optimizeDocConcentration=False,
-        ).fit(counted)
-        vocabulary, weights = counter.vocabulary, model.topicsMatrix().toArray()
-        # A typical word is common in its topic and rare in the others.
-        typicality = weights**2 / weights.sum(axis=1, keepdims=True)
-        words = [[vocabulary[place] for place in topic.argsort()[::-1][:n_words]] for topic in typicality.T]
-        # A text without known words gets all zeros from the model, and even shares here.
-        shares = f"if(array_max(_shares) > 0, _shares, array_repeat(1 / {count}, {count}))"
-        mixed = (
-            model.transform(counted)
-            .withColumn("_shares", vector_to_array(F.col("topicDistribution")))
-            .withColumn("topic_shares", F.expr(shares))
-        )
+    """Fit ``count`` topics to column ``text``, which the result leaves out. A word counts once per text.
+
+    The fit ends with the first pass that raises the log likelihood by less than the share ``tolerance``.
+    """
+    kept, documents = [name for name in rows.columns if name != text], materialize(rows)
+    word_shares = _fit(documents, text, count, seed, tolerance)
+
+    def mix(batch: pa.RecordBatch) -> list[pa.Array]:
+        return [as_arrays(_topic_shares(_distinct_words(batch[text]), len(batch), word_shares))]
+
+    mixed = materialize(map_batches(documents, mix, "topic_shares array<double>", rows.columns))
+    words = _typical_words(mixed, text, count, n_words)
     main_topic = F.expr("int(array_position(topic_shares, array_max(topic_shares))) - 1 AS main_topic")
     topic_words = F.get(F.lit(words).cast("array<array<string>>"), "main_topic")
     return TopicMix(words, mixed.select(*kept, "topic_shares", main_topic).withColumn("topic_words", topic_words))
+
+
+def _distinct_words(texts: pa.Array) -> Words:
+    """The first occurrence of each content word in each text."""
+    words = split_words(texts)
+    content = np.flatnonzero(words.has_content(STOP_WORDS))
+    firsts = content[np.sort(np.unique(words.rows[content] << 32 | words.ids[content], return_index=True)[1])]
+    return Words(words.vocabulary, words.ids[firsts], words.rows[firsts])
+
+
+def _fit(documents: DataFrame, text: str, count: int, seed: int, tolerance: float) -> np.ndarray:
+    """For each feature, its share of the words of each topic."""
+
+    def features(batch: pa.RecordBatch) -> list[pa.Array]:
+        words = _distinct_words(batch[text])
+        return [pa.ListArray.from_arrays(np.searchsorted(words.rows, range(len(batch) + 1)), words.hashes() % N_FEATURES)]
+
+    weights, likelihood = np.random.default_rng(seed).uniform(0.5, 1.5, (N_FEATURES, count)), -np.inf
+    with packed(map_batches(documents.select(text), features, "features array<bigint>", [])) as texts:
+        while True:
+            word_shares = (weights / weights.sum(axis=0)).astype(np.float32)
+            totals = sum_batches(texts, partial(_expected_counts, word_shares), (N_FEATURES + 1, count))
+            earlier, likelihood = likelihood, totals[-1, 0]
+            if likelihood - earlier <= tolerance * abs(likelihood):
+                return word_shares
+            # Features that never occur get no share, and the smallest number keeps a topic without texts defined.
+            weights = totals[:-1] + np.where(totals[:-1].any(axis=1, keepdims=True), _SMOOTHING, 1e-30)
+
+
+def _expected_counts(word_shares: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    """How much of each feature goes to each topic, and in the first cell of a last row the log likelihood."""
+    features, rows = batch["features"].flatten().to_numpy(), pc.list_parent_indices(batch["features"]).to_numpy()
+    fits = sums_by_label(np.log(word_shares[features]), rows, len(batch))
+    likelihoods = np.logaddexp.reduce(fits, axis=1, keepdims=True)
+    totals = sums_by_label(_rounded(np.exp(fits - likelihoods))[rows], features, N_FEATURES + 1).astype(np.float64)
+    totals[-1, 0] = _rounded(likelihoods).sum()
+    return totals
+
+
+def _topic_shares(words: Words, n_texts: int, word_shares: np.ndarray) -> np.ndarray:
+    """The mix of topics that best explains each text word by word. A text without words has even shares."""
+    of_word, shares = word_shares[words.hashes() % N_FEATURES], np.ones((n_texts, word_shares.shape[1]))
+    for _ in range(_MIX_STEPS):
+        claims = of_word * shares[words.rows]
+        shares = sums_by_label(claims / claims.sum(axis=1, keepdims=True), words.rows, n_texts) + _SMOOTHING
+    return shares / shares.sum(axis=1, keepdims=True)
+
+
+def _typical_words(mixed: DataFrame, text: str, count: int, n_words: int) -> list[list[str]]:
+    """From an aggregate over all words, those that are common in each topic and rare in the others."""
+
+    def weigh(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            words = _distinct_words(batch[text])
+            shares, used = _rounded(as_matrix(batch["topic_shares"])), tally(words.ids)[0]
+            weights = sums_by_label(shares[words.rows], words.ids, len(words.vocabulary))[used].astype(np.float64)
+            yield pa.record_batch({"word": pa.array(words.vocabulary, pa.string()).take(used), "weights": as_arrays(weights)})
+
+    weighed = mixed.select(text, "topic_shares").mapInArrow(weigh, "word string, weights array<double>")
+    sums = [F.sum(F.col("weights")[topic]) for topic in range(count)]
+    rated = weighed.groupBy("word").agg(F.array(*[weight * weight / sum(sums) for weight in sums]).alias("typicality"))
+    by_topic = rated.select("word", F.posexplode("typicality").alias("topic", "typicality"))
+    best = top_per_key(by_topic, ["topic"], [F.desc("typicality"), "word"], n_words, "place")
+    found = sorted(best.select("place", "topic", "word").collect())
+    return [[row.word for row in found if row.topic == topic] for topic in range(count)]
+
+
+def _rounded(amounts: np.ndarray) -> np.ndarray:
+    return np.round(amounts / _GRAIN) * _GRAIN
