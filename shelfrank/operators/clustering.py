@@ -164,12 +164,13 @@ def cluster_rows(
         labels, distances = models[0].locate(points)
         return [labels.astype(np.int32), distances]
 
-    return map_vectors(rows.select(*keep, "embedding"), locate, "product_cluster int, distance double", keep)
+    needed = rows.select(*dict.fromkeys([*keep, "embedding"]))
+    return map_vectors(needed, locate, "product_cluster int, distance double", keep)
 
 
 def elbow_curve(rows: DataFrame, size: int, ks: Sequence[int] = range(2, 16), seed: int = DEFAULT_SEED) -> DataFrame:
     """The k-means cost for each k that the distinct vectors allow. The curve's bend suggests a cluster count."""
-    fits = fit_kmeans(rows, size, ks, seed, tolerance=0.02)
+    fits = fit_kmeans(rows, size, ks, seed)
     # Ten digits hide the last bits, which depend on the order in which tasks are added up.
     curve = [
         (k, fits.n_points, float(f"{fits.total_ss:.10g}"), float(f"{min(model.inertia, fits.total_ss):.10g}"))

@@ -1,12 +1,15 @@
 """The most similar other products of every product, without comparing all pairs.
 
 Products are filed in cells around centres, about the square root of their number, and each product is compared only
-with those in its nearest cells. How many cells that takes depends on the data, so it is measured: a few probe
-products are searched exhaustively first, and enough cells are visited to find nearly all of their true neighbours.
+with those in the cells whose centres are nearly as close to it as the closest. A product in the middle of a group so
+visits few cells, and one between groups more. How near is near enough depends on the data, so it is measured: a few
+probe products are searched exhaustively first, and the reach is set to find nearly all of their true neighbours.
 """
 
+import logging
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +23,11 @@ from shelfrank.core.scratch import materialize
 from shelfrank.functions.fields import random_share
 from shelfrank.functions.vectors import is_usable
 
+logger = logging.getLogger(__name__)
+
 MAX_CELLS = 65_536
 PROBE_PRODUCTS = 400
+CENTRE_PASSES = 3
 
 # One task compares about this many searching products with about as many filed ones; larger cells are cut up.
 TILE_SIZE = 20_000
@@ -30,6 +36,13 @@ _MATCH_SCHEMA = "product_id string, neighbour_id string, cosine double"
 _COSINES_AT_ONCE = 2**22
 
 
+class _Reach(NamedTuple):
+    """A product visits the cells within ``margin`` of the cosine of its closest, and at least ``min_cells``."""
+
+    margin: float
+    min_cells: int = 1
+
+
 def product_vectors(listings: DataFrame, size: int) -> DataFrame:
     """Each product's ``embedding``: that of its first listing with a usable vector other than zero."""
     usable = listings.where(is_usable("embedding", size)).where(
@@ -39,7 +52,7 @@ def product_vectors(listings: DataFrame, size: int) -> DataFrame:
 
 
 def nearest_products(
-    products: DataFrame, count: int = 5, recall: float = 0.98, tile_size: int = TILE_SIZE
+    products: DataFrame, count: int = 5, recall: float = 0.97, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """For each ``product_id``, ``count`` others ranked by their exact cosine.
 
@@ -53,15 +66,15 @@ def nearest_products(
         matches = small_table(products.sparkSession, [], _MATCH_SCHEMA)
     else:
         centres = _cell_centres(filed, min(math.isqrt(n_filed), MAX_CELLS), n_filed)
-        filed = materialize(_in_cells(filed, centres, 1))
-        visits = len(centres) if recall >= 1 else _cells_to_visit(filed, centres, count, recall)
-        matches = _search(_in_cells(products, centres, visits), filed, count, tile_size)
+        filed = materialize(_in_home_cell(filed, centres))
+        reach = _Reach(margin=math.inf) if recall >= 1 else _measure_reach(filed, centres, count, recall)
+        matches = _search(materialize(_with_cells(products, centres, reach)), filed, count, tile_size)
     ranked = top_per_key(matches, ["product_id"], [F.desc("cosine"), "neighbour_id"], count, "neighbour_rank")
     return ranked.select("product_id", "neighbour_rank", "neighbour_id", "cosine")
 
 
 def _cell_centres(filed: DataFrame, n_cells: int, n_filed: int) -> np.ndarray:
-    """Random products, each moved once to the mean direction of the products nearest to it."""
+    """Random products, each moved a few times to the mean direction of the products nearest to it."""
     # The filter leaves about twice the rows needed, so that the top-k behind it has little to merge.
     draw = random_share("product_id")
     drawn = filed.where(draw < (2 * n_cells + 64) / n_filed).orderBy(draw).limit(n_cells).toArrow()
@@ -71,21 +84,36 @@ def _cell_centres(filed: DataFrame, n_cells: int, n_filed: int) -> np.ndarray:
         directions = unit_rows(points)
         return sums_by_label(directions, _most_similar(directions, seeds, 1)[:, 0], len(seeds))
 
-    return unit_rows(sum_vectors(filed, direction_sums, seeds.shape) + seeds).astype(np.float32)
+    for _ in range(CENTRE_PASSES):
+        seeds = unit_rows(sum_vectors(filed, direction_sums, seeds.shape) + seeds)
+    return seeds.astype(np.float32)
+
 
+def _in_home_cell(products: DataFrame, centres: np.ndarray) -> DataFrame:
+    def cell(points: np.ndarray, _: pa.RecordBatch) -> list[np.ndarray]:
+        return [_most_similar(unit_rows(points), centres, 1)[:, 0]]
 
-def _in_cells(products: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
-    """One row for each product and each of its ``count`` nearest cells."""
+    return map_vectors(products, cell, "cell bigint", ["product_id", "embedding"])
+
+
+def _with_cells(products: DataFrame, centres: np.ndarray, reach: _Reach) -> DataFrame:
+    """Add the list of ``cells`` that each product visits."""
+
+    def within_reach(directions: np.ndarray) -> pa.Array:
+        closeness, n_cells = directions @ centres.T, min(reach.min_cells, len(centres))
+        lowest = np.minimum(closeness.max(axis=1) - reach.margin, np.partition(closeness, -n_cells)[:, -n_cells])
+        product, cell = np.nonzero(closeness >= lowest[:, None])
+        return pa.ListArray.from_arrays(np.searchsorted(product, range(len(directions) + 1)), cell)
 
     def cells(points: np.ndarray, _: pa.RecordBatch) -> list[pa.Array]:
-        return [as_arrays(_most_similar(unit_rows(points), centres, count))]
+        parts = np.array_split(unit_rows(points), math.ceil(len(points) * len(centres) / _COSINES_AT_ONCE))
+        return [pa.concat_arrays(list(map(within_reach, parts)))]
 
-    located = map_vectors(products, cells, "cells array<bigint>", ["product_id", "embedding"])
-    return located.select("product_id", "embedding", F.explode("cells").alias("cell"))
+    return map_vectors(products, cells, "cells array<bigint>", ["product_id", "embedding"])
 
 
-def _cells_to_visit(filed: DataFrame, centres: np.ndarray, count: int, recall: float) -> int:
-    """How many nearest cells hold the share ``recall`` of the probes' true neighbours, and always enough products."""
+def _measure_reach(filed: DataFrame, centres: np.ndarray, count: int, recall: float) -> _Reach:
+    """The reach that finds the share ``recall`` of the probes' true neighbours, and always enough products."""
     probes = filed.orderBy(random_share("product_id", seed=1)).limit(PROBE_PRODUCTS).toArrow()
     directions = unit_rows(as_matrix(probes["embedding"]))
 
@@ -101,20 +129,22 @@ def _cells_to_visit(filed: DataFrame, centres: np.ndarray, count: int, recall: f
     needed = []
     for probe, cell in zip(true["probe"].to_numpy(), true["cell"].to_numpy()):
         closeness = centres @ directions[probe]
-        needed.append(np.count_nonzero(closeness >= closeness[cell]))
+        needed.append(closeness.max() - closeness[cell])
     # Even the emptiest cells, taken together, must offer a full list.
     filled = np.sort(filed.groupBy("cell").count().toArrow()["count"].to_numpy())
     for_full_list = len(centres) - len(filled) + np.searchsorted(filled.cumsum(), count + 1) + 1
-    return int(max(np.quantile(needed, recall, method="higher"), for_full_list))
+    return _Reach(float(np.quantile(needed, recall, method="higher")), int(for_full_list))
 
 
 def _search(searching: DataFrame, filed: DataFrame, count: int, tile_size: int) -> DataFrame:
     """The best matches of each searching product in each cell that it visits."""
-    both = materialize(searching.selectExpr("*", "false AS is_filed").union(filed.selectExpr("*", "true AS is_filed")))
-    grids = both.groupBy("cell").agg(
-        F.expr(f"ceil(count_if(NOT is_filed) / {tile_size}) AS n_across"),
-        F.expr(f"ceil(count_if(is_filed) / {tile_size}) AS n_down"),
-    )
+    visits = searching.selectExpr("product_id", "embedding", "explode(cells) AS cell", "false AS is_filed")
+    both = visits.unionByName(filed.selectExpr("*", "true AS is_filed"))
+    # Only the lists of cells are read here, not the vectors.
+    sizes = both.groupBy("cell").agg(F.expr("count_if(NOT is_filed)"), F.expr("count_if(is_filed)")).collect()
+    logger.info("comparing %d pairs of products", sum(n_visits * n_filed for _, n_visits, n_filed in sizes))
+    strips = [(cell, *(math.ceil(n_rows / tile_size) for n_rows in sides)) for cell, *sides in sizes]
+    grids = small_table(filed.sparkSession, strips, "cell bigint, n_across bigint, n_down bigint")
     # A product lies in one strip of its cell's grid and meets the other side in every tile of that strip.
     tiled = (
         both.join(F.broadcast(grids.where("n_across > 0 AND n_down > 0")), "cell")
