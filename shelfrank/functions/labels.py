@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 # The sentiment classes, in the order in which classifiers number them.
 SENTIMENTS = ("negative", "neutral", "positive")
 
+# The usual ways in which classifiers spell the classes, in lower case.
+SPELLINGS = {
+    spelling: sentiment
+    for number, sentiment in enumerate(SENTIMENTS)
+    for spelling in (sentiment, sentiment[:3], f"label_{number}")
+}
+
 # The class under which evaluations count a missing label.
 NO_LABEL = "nan"
 

@@ -69,6 +69,11 @@ def full_review(title: Column | str, text: Column | str) -> Column:
     return strip(F.concat_ws(" ", title, text))
 
 
+def sentiment_input(limit: int | None = SENTIMENT_TEXT_LIMIT) -> Column:
+    """As much of a review's ``review_title`` and ``review_text`` as a sentiment model is given."""
+    return truncate(full_review("review_title", "review_text"), limit)
+
+
 def merge_title_text(title: Column | str, text: Column | str) -> Column:
     """The stripped title and text as consecutive sentences, leaving out a part that is null or blank."""
     return F.array_join(F.array_remove(F.array(strip(title), strip(text)), ""), ". ")
@@ -139,12 +144,6 @@ def count_words(text: Column | str) -> Column:
     return F.regexp_count(text, F.lit(f"{NON_SPACE}+"))
 
 
-def limit_words(text: Column | str, limit: int) -> Column:
-    """A stripped text within a word limit: whole, or up to the last sentence that fits, or else cut off."""
-    fitting = rf"\A({NON_SPACE}++{SPACE}++){{0,{limit - 1}}}{NON_SPACE}++"
-    return F.regexp_extract(text, rf"{fitting}(\z|(?<=[.!?]))|{fitting}", 0)
-
-
 def sentences(text: Column | str) -> Column:
     """The stripped, non-empty pieces between white space that follows ``.``, ``!`` or ``?``."""
     return F.array_remove(F.split(strip(text), f"(?<=[.!?]){SPACE}+"), "")

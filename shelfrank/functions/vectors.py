@@ -1,6 +1,6 @@
 """Checks on embedding columns."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,3 +12,8 @@ def is_usable(name: str, size: int) -> Column:
                      AND array_max(`{name}`) < float('inf')
                      AND NOT array_contains(`{name}`, float('-inf')), false)"""
     )
+
+
+def usual_size(rows: DataFrame, name: str) -> int | None:
+    """The commonest size of the named column's non-empty arrays, if there are any."""
+    return rows.where(F.array_size(name) > 0).agg(F.mode(F.array_size(name), deterministic=True)).first()[0]

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from shelfrank.core.joins import lookup_side
 from shelfrank.functions.fields import DEFAULT_SEED
-from shelfrank.functions.vectors import is_usable
-from shelfrank.jobs.vectors import embed_and_save
+from shelfrank.functions.vectors import usual_size
+from shelfrank.jobs.vectors import embed_all
 from shelfrank.operators.clustering import CLUSTER_COUNT, cluster_rows, describe_clusters
 from shelfrank.operators.embeddings import HASHED_SIZE
 from shelfrank.operators.inference import Model
@@ -20,7 +20,7 @@ def embed_product_texts(products: DataFrame, output_dir: str, vector_model: Mode
     """Save and return one ``embedding`` per row, made from its ``product_text`` alone."""
     texts = products.selectExpr(*_PRODUCT_COLUMNS, "product_text AS text")
     # The whole text names the product, and its listings order the words differently, so all words weigh the same.
-    return embed_and_save(texts, "text", output_dir, vector_model, PRODUCT_BATCH_SIZE, lead_bonus=0.0)
+    return embed_all(texts, "text", output_dir, vector_model, batch_size=PRODUCT_BATCH_SIZE, lead_bonus=0.0)
 
 
 def cluster_product_texts(
@@ -32,15 +32,11 @@ def cluster_product_texts(
 ) -> DataFrame:
     """Give each product text its cluster, with the cluster's size and label.
 
-    Saves ``cluster_members`` and the per-cluster report ``clusters``. A blank text counts as the zero vector; one
-    that a caller's model failed on gets no row.
+    Saves ``cluster_members`` and the per-cluster report ``clusters``. A blank text counts as the zero vector. If a
+    caller's model keeps failing on a text, :class:`ModelFailure` is raised; its other answers are kept for a rerun.
     """
-    spark, size = products.sparkSession, HASHED_SIZE
-    vectors = embed_product_texts(products, output_dir, vector_model)
-    if vector_model:
-        size = vectors.selectExpr("coalesce(max(array_size(embedding)), 1)").first()[0]
-        filled = f"if(product_text = '', array_repeat(0F, {size}), embedding) AS embedding"
-        vectors = vectors.selectExpr(*_PRODUCT_COLUMNS, filled).where(is_usable("embedding", size))
+    spark, vectors = products.sparkSession, embed_product_texts(products, output_dir, vector_model)
+    size = (vector_model and usual_size(vectors, "embedding")) or HASHED_SIZE
     clustered = cluster_rows(vectors, size, _PRODUCT_COLUMNS, k, seed)
     members = Table(spark, f"{output_dir}/cluster_members").replace(clustered)
     clusters = Table(spark, f"{output_dir}/clusters").replace(describe_clusters(members, "product_text"))

@@ -1,22 +1,23 @@
 """The leaderboard, its summaries and the published product reports."""
 
+from collections import Counter
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.core.scratch import materialize
-from shelfrank.functions.prompts import SUMMARY_WORD_LIMIT
-from shelfrank.functions.text import clean_summary, limit_words
+from shelfrank.core.scratch import materialize, scratch_scope
+from shelfrank.functions.text import clean_summary
 from shelfrank.jobs.categories import categorize
 from shelfrank.jobs.ingest import prepare_delivery
 from shelfrank.jobs.sentiment import label_reviews
 from shelfrank.operators.annotations import LabelledReviews, annotate
 from shelfrank.operators.evidence import leaderboard, select_evidence
-from shelfrank.operators.inference import Model, call_ledger, call_model, require_success
+from shelfrank.operators.inference import Model, require_success
 from shelfrank.operators.ranking import DEFAULT_RULES, RankingRules, best_and_worst
-from shelfrank.operators.summaries import built_in_drafts, summary_requests
+from shelfrank.operators.summaries import TooLong, balanced_requests, built_in_drafts, checked_draft
+from shelfrank.sources.answers import AnswerLog, read_calls
 from shelfrank.sources.deliveries import Delivery
 from shelfrank.sources.exports import SIDES, ProductReport
 from shelfrank.sources.store import Table
@@ -34,6 +35,16 @@ class Models:
 
 BUILT_IN = Models()
 
+# Where the full run logs each kind of request, under its output folder.
+ANSWER_FOLDERS = {
+    "sentiment": "sentiment_answers",
+    "vectors": "vector_answers",
+    "topics": "topic_answers",
+    "merge": "merge_answers",
+    "names": "names/vector_answers",
+    "summaries": "summary_answers",
+}
+
 
 def list_tables(spark: SparkSession, output_dir: str) -> dict[str, Table]:
     """The tables ``best_products`` and ``worst_products`` under an output folder, by side."""
@@ -61,21 +72,30 @@ def build_leaderboard(
     return save_leaderboard(leaderboard(picks, select_evidence(picks, reviews, rules), reviews), output_dir, load_id)
 
 
-def write_summaries(board: DataFrame, evidence: DataFrame, output_dir: str, model: Model | None = None) -> DataFrame:
+def write_summaries(
+    board: DataFrame, evidence: DataFrame, output_dir: str, model: Model | None = None, max_chars: int | None = None
+) -> DataFrame:
     """Save one cleaned ``summary`` within the word limit per picked product as ``product_summaries``.
 
-    A caller's model answers one prompt with one paragraph; its calls are saved as ``summary_calls``, and a product
-    it failed on has no summary. Without a model, the paragraph quotes typical sentences from the evidence.
+    Without a model, the paragraph quotes typical sentences from the evidence. A caller's model reads all the evidence,
+    or ``max_chars`` of it from both sides. Its calls are saved as ``summary_calls``, and its raw drafts, errors and
+    the characters that it did not see as ``summary_replies``. No reply is ever shortened: one that is too long is asked
+    for again, and a product that gets no usable one has the quoted paragraph and ``is_fallback``.
     """
     spark, product = board.sparkSession, ["product_id", "side", "category", "product_name"]
     if model is None:
-        drafts = built_in_drafts(board.select(*product), evidence)
+        drafts = built_in_drafts(board.select(*product), evidence).withColumn("is_fallback", F.lit(False))
     else:
-        requests = summary_requests(board).select(*product, "prompt")
-        drafts = materialize(call_model(requests, model, "prompt", "string", 1))
-        Table(spark, f"{output_dir}/summary_calls").replace(call_ledger(drafts, "summary", model))
-        require_success(drafts, "summary request")
-    summaries = drafts.select(*product, limit_words(clean_summary("output"), SUMMARY_WORD_LIMIT).alias("summary"))
+        log = AnswerLog(spark, f"{output_dir}/summary_answers", "string", checked_draft)
+        requests = balanced_requests(board, evidence, max_chars).select(*product, "n_chars_lost", "prompt")
+        replies = Table(spark, f"{output_dir}/summary_replies").replace(log.ask(requests, model, "prompt", 1))
+        Table(spark, f"{output_dir}/summary_calls").replace(log.ledger("summary", model))
+        if replies.where(F.col("error_text").startswith(TooLong.__name__)).isEmpty():
+            require_success(replies, "summary request")
+        drafts = replies.where("output IS NOT NULL").selectExpr(*product, "output", "false AS is_fallback")
+        if not (unanswered := replies.where("output IS NULL").select(*product)).isEmpty():
+            drafts = drafts.unionByName(built_in_drafts(unanswered, evidence).withColumn("is_fallback", F.lit(True)))
+    summaries = drafts.select(*product, clean_summary("output").alias("summary"), "is_fallback")
     return Table(spark, f"{output_dir}/product_summaries").replace(summaries)
 
 
@@ -93,12 +113,26 @@ def report_from_delivery(
     models: Models = BUILT_IN,
     rules: RankingRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The full run: from a folder of CSV files to both JSON reports, saving every stage on the way."""
-    reviews = prepare_delivery(spark, delivery, output_dir).withColumnRenamed("new_id", "src_pos")
-    sentiments = label_reviews(reviews, output_dir, models.sentiment)
-    categories = categorize(reviews, output_dir, models.topics, models.vectors)
-    labelled = LabelledReviews.split(annotate(reviews, sentiments, categories), reviews)
-    picks = best_and_worst(labelled.facts, rules)
-    evidence = Table(spark, f"{output_dir}/evidence").replace(select_evidence(picks, labelled, rules))
-    board = save_leaderboard(leaderboard(picks, evidence, labelled), output_dir)
-    return publish_report(write_summaries(board, evidence, output_dir, models.summaries), output_dir)
+    """The full run: from a folder of CSV files to both JSON reports, saving every stage on the way.
+
+    Run again into the same folder, it ranks all reviews anew, but sends a model only what that has not yet answered.
+    """
+    with scratch_scope(spark):
+        reviews = prepare_delivery(spark, delivery, output_dir).withColumnRenamed("new_id", "src_pos")
+        sentiments = label_reviews(reviews, output_dir, models.sentiment)
+        categories = categorize(reviews, output_dir, models.topics, models.vectors).where("NOT vector_failed")
+        labelled = LabelledReviews.split(annotate(reviews, sentiments, categories), reviews)
+        picks = best_and_worst(labelled.facts, rules)
+        evidence = Table(spark, f"{output_dir}/evidence").replace(select_evidence(picks, labelled, rules))
+        board = save_leaderboard(leaderboard(picks, evidence, labelled), output_dir)
+        summaries = write_summaries(board, evidence, output_dir, models.summaries)
+    return publish_report(summaries, output_dir)
+
+
+def texts_sent(spark: SparkSession, output_dir: str) -> Counter[str]:
+    """How many texts the models have received in all runs into a folder, by kind of request. Every attempt counts."""
+    logs = [
+        read_calls(spark, f"{output_dir}/{folder}").select(F.lit(kind).alias("kind"), "n_sent")
+        for kind, folder in ANSWER_FOLDERS.items()
+    ]
+    return Counter(dict(reduce(DataFrame.union, logs).groupBy("kind").sum().collect()))

@@ -107,10 +107,9 @@ def backlog(reviews: DataFrame, labelled: DataFrame, embedded: DataFrame) -> Dat
         .withColumn("annotation", F.expr("explode(array('sentiment', 'vector'))"))
         .where("if(annotation = 'sentiment', labelled, embedded) IS NULL")
     )
-    model_input = F.when(
-        F.expr("annotation = 'sentiment'"),
-        text.truncate(text.full_review("review_title", "review_text"), text.SENTIMENT_TEXT_LIMIT),
-    ).otherwise(text.name_title_text("product_name", "review_title", "review_text"))
+    model_input = F.when(F.expr("annotation = 'sentiment'"), text.sentiment_input()).otherwise(
+        text.name_title_text("product_name", "review_title", "review_text")
+    )
     inputs = waiting.select("annotation", "src_pos", model_input.alias("model_input"))
     batch_size = f"if(annotation = 'sentiment', {SENTIMENT_BATCH_SIZE}, {VECTOR_BATCH_SIZE})"
     return number_rows(inputs, ["annotation"], ["src_pos"], "place").selectExpr(

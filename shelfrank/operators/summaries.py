@@ -1,8 +1,11 @@
 """Product summaries: requests for a model, a built-in extract, and the cleaning and checking of drafts."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.core.joins import lookup_side
 from shelfrank.core.ordering import last_per_key
 from shelfrank.core.scratch import materialize
 from shelfrank.functions import text
@@ -22,6 +25,40 @@ COMPLAINT_LEAD = "Users report these drawbacks:"
 NOTHING_TO_QUOTE = "Reviewers mention no clear strengths or drawbacks."
 
 
+class TooLong(ValueError):
+    """A draft over the word limit. Its message holds the whole draft."""
+
+
+def checked_draft(draft: str) -> str:
+    """A model's paragraph as it is, if it has words and keeps the limit. Tags and a stray first letter do not count."""
+    n_words = len(re.sub(r"\A[a-zA-Z]\.", "", re.sub("<[^>]+>", "", draft)).split())
+    if not n_words:
+        raise ValueError("the draft is empty")
+    if n_words > SUMMARY_WORD_LIMIT:
+        raise TooLong(draft)
+    return draft
+
+
+def balanced_requests(board: DataFrame, evidence: DataFrame, limit: int | None = None) -> DataFrame:
+    """Add a ``prompt`` with all of each product's evidence, and ``n_chars_lost`` to a ``limit`` if there is one.
+
+    Praise and complaints then get half of the limit each, and what one does not need goes to the other.
+    """
+    if limit is None:
+        return summary_requests(board, None).withColumn("n_chars_lost", F.lit(0))
+    quoted = "listagg(name_title_text, ' ') WITHIN GROUP (ORDER BY evidence_rank) FILTER (WHERE sentiment = '{0}') {0}"
+    sides = evidence.groupBy("product_id").agg(*[F.expr(quoted.format(side)) for side in ("positive", "negative")])
+    room = f"{limit} - int(positive <> '' AND negative <> '')"
+    fitted = [
+        f"nullif(left({side}, int(greatest(({room}) div 2, {room} - length({other})))), '')"
+        for side, other in (("positive", "negative"), ("negative", "positive"))
+    ]
+    cut = F.expr(f"concat_ws(' ', {', '.join(fitted)})")
+    both = board.join(sides, "product_id", "left").fillna("", ["positive", "negative"])
+    lost = F.length("summary_reviews_string") - F.length(cut)
+    return summary_requests(both.withColumns({"n_chars_lost": lost, "summary_reviews_string": cut}), None)
+
+
 def summary_requests(
     board: DataFrame, limit: int | None = EVIDENCE_LIMIT, template: str = SUMMARY_TEMPLATE
 ) -> DataFrame:
@@ -97,6 +134,46 @@ def style_audit(summaries: DataFrame, word_limit: int = SUMMARY_WORD_LIMIT) -> D
     ).withColumn("passes", F.expr(f"n_words BETWEEN 1 AND {word_limit} AND n_banned = 0"))
 
 
+def grounding_audit(summaries: DataFrame, reviews: DataFrame, terms: DataFrame) -> DataFrame:
+    """Check each ``summary`` against its product's reviews, for praise that none contains and drawbacks left out.
+
+    ``terms`` gives words a ``polarity``. Reviews are reduced to counts and distinct words before they meet a summary,
+    so a product with very many of them is no hot key. They are read several times, so pass saved ones.
+    """
+
+    def each_word(*columns: str) -> Column:
+        return F.explode_outer(F.array_distinct(text.plain_words(F.concat_ws(" ", *columns)))).alias("word")
+
+    leanings = [F.expr("bool_or(polarity > 0) AS is_praise"), F.expr("bool_or(polarity < 0) AS is_complaint")]
+    opinions = lookup_side(terms.groupBy(F.col("term").alias("word")).agg(*leanings))
+    said = reviews.select("product_id", "src_pos", each_word("review_title", "review_text"))
+    named = reviews.select("product_id", "product_name").distinct().select("product_id", each_word("product_name"))
+    supported = said.drop("src_pos").union(named).distinct().withColumn("is_supported", F.lit(True))
+    complaining = said.join(opinions, "word").where("is_complaint").groupBy("product_id")
+    return (
+        summaries.select("product_id", each_word("summary"))
+        .join(supported, ["product_id", "word"], "left")
+        .join(opinions, "word", "left")
+        .groupBy("product_id")
+        .agg(
+            F.expr("try_divide(count(is_supported), count(word)) AS supported_share"),
+            F.expr("sort_array(collect_list(word) FILTER (WHERE is_praise AND is_supported IS NULL)) AS unsupported"),
+            F.expr("count_if(is_complaint) AS n_complaints"),
+        )
+        .join(reviews.groupBy("product_id").agg(F.expr("count(*) AS n_reviews")), "product_id", "left")
+        .join(complaining.agg(F.expr("count(DISTINCT src_pos) AS n_complaining")), "product_id", "left")
+        .fillna(0, ["n_reviews", "n_complaining"])
+        .selectExpr(
+            "product_id",
+            "n_reviews",
+            "supported_share",
+            "unsupported AS unsupported_praise",
+            "n_complaining",
+            "n_complaining > 0 AND n_complaints = 0 AS omits_drawbacks",
+        )
+    )
+
+
 def _weighed_sentences(evidence: DataFrame) -> DataFrame:
     """Each product's one-sided sentences, with their content ``words``, ``n_words`` and ``weight``.
 

@@ -24,8 +24,8 @@ CATEGORY_COUNT = 6
 MIN_TOPIC_PERCENT = 1
 NON_TOPIC_WORDS = ("name", "title", "review", "the", "and", "for", "this", "but", "not", "with")
 
-# The most distinct topics that one merge request lists.
-MERGE_REQUEST_TOPICS = 5000
+# A merge request is stored in rows of at most this many topics.
+MERGE_PART_TOPICS = 5000
 
 
 def batch_reviews(reviews: DataFrame, batch_size: int = TOPIC_BATCH_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -68,6 +68,21 @@ def built_in_topics(batched: DataFrame, count: int = CATEGORY_COUNT) -> DataFram
     return batched.select("batch_no", "name_title_text").groupBy("batch_no").applyInArrow(describe, schema)
 
 
+def usable_topics(batched: DataFrame, replies: DataFrame, count: int = CATEGORY_COUNT) -> DataFrame:
+    """The first ``count`` items of each batch's ``output`` that are topics of it, numbered in ``topic_no``.
+
+    An item is reduced to its lower-cased words. It must be one or two of them, as for the built-in topics, and occur
+    in enough of the batch's reviews; so numbering, chatter, repeats and inventions take no place in the list.
+    """
+    items = replies.select("batch_no", "n_reviews", F.posexplode(F.split("output", "[,\n]")).alias("place", "item"))
+    words = text.letter_words("item")
+    is_topic = F.size(words).between(1, 2) & F.forall(words, lambda w: (F.length(w) >= 3) & ~w.isin(*NON_TOPIC_WORDS))
+    distinct = items.where(is_topic).groupBy("batch_no", "n_reviews", F.array_join(words, " ").alias("topic"))
+    counted = count_mentions(batched, distinct.agg(F.min("place").alias("place")))
+    common = counted.where(f"100 * n_mentions >= {MIN_TOPIC_PERCENT} * n_reviews")
+    return top_per_key(common, ["batch_no"], ["place"], count, "topic_no")
+
+
 def count_mentions(batched: DataFrame, named: DataFrame) -> DataFrame:
     """Add ``n_mentions`` to rows of ``batch_no`` and ``topic``: how many of the batch's reviews hold its words."""
     reviews = batched.select("batch_no", _word_string("name_title_text").alias("review_words"))
@@ -116,19 +131,26 @@ def commonest_topics(counts: DataFrame, count: int = CATEGORY_COUNT) -> DataFram
     return ranked.selectExpr("run_id", "category_no", "topic AS category", "n_batches", "batch_share")
 
 
-def merge_requests(counts: DataFrame, count: int = CATEGORY_COUNT, max_topics: int = MERGE_REQUEST_TOPICS) -> DataFrame:
-    """One ``prompt`` per run that lists all its topics for a model to merge.
-
-    A run with more than ``max_topics`` distinct topics gets several, told apart by ``part_no``.
-    """
-    listed = F.expr("listagg(concat(topic, ' (', n_batches, ')'), char(10)) WITHIN GROUP (ORDER BY place)")
+def topic_lists(counts: DataFrame, part_topics: int = MERGE_PART_TOPICS) -> DataFrame:
+    """Each run's topics as ``lines`` with their batch counts, commonest first, in parts numbered by ``part_no``."""
+    lines = F.expr("listagg(concat(topic, ' (', n_batches, ')', char(10))) WITHIN GROUP (ORDER BY place) AS lines")
     return (
         number_rows(counts, ["run_id"], [F.desc("n_batches"), "topic"], "place")
-        .groupBy("run_id", F.expr(f"(place - 1) div {max_topics} + 1 AS part_no"))
-        .agg(F.expr("count(*) AS n_topics"), merge_prompt(listed, count).alias("prompt"))
+        .groupBy("run_id", F.expr(f"(place - 1) div {part_topics} + 1 AS part_no"))
+        .agg(F.expr("count(*) AS n_topics"), lines)
     )
 
 
+def merge_requests(counts: DataFrame, count: int = CATEGORY_COUNT, part_topics: int = MERGE_PART_TOPICS) -> DataFrame:
+    """One request per run that lists all its topics for a model to merge.
+
+    The request is a run's ``prompt`` values in the order of ``part_no``, joined as they are. The first holds the
+    instruction, and usually is the only one.
+    """
+    prompt = F.when(F.expr("part_no = 1"), merge_prompt(F.col("lines"), count)).otherwise(F.col("lines"))
+    return topic_lists(counts, part_topics).withColumn("prompt", prompt).drop("lines")
+
+
 def runs_without_topics(calls: DataFrame) -> DataFrame:
     """The runs that sent topic requests and never got a reply, with how many batches they tried."""
     return (

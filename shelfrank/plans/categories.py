@@ -15,7 +15,7 @@ from shelfrank.sources.store import Table
 
 def batch_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the shuffled reviews into batches, and build each batch's request for topics."""
-    reviews = Inputs(spark, data_dir).clean.select("src_pos", "name_title_text")
+    reviews = materialize(Inputs(spark, data_dir).clean.select("src_pos", "name_title_text"))
     return topics.topic_requests(topics.batch_reviews(reviews))
 
 
@@ -23,7 +23,8 @@ def batch_topics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, topic_model: Model | None = None
 ) -> DataFrame:
     """Name six product topics for every batch of reviews."""
-    return category_jobs.name_batch_topics(Inputs(spark, data_dir).clean, output_folder(spark, output_dir), topic_model)
+    reviews = materialize(Inputs(spark, data_dir).clean.select("src_pos", "name_title_text"))
+    return category_jobs.name_batch_topics(reviews, output_folder(spark, output_dir), topic_model)
 
 
 def embed_reviews(
@@ -31,7 +32,8 @@ def embed_reviews(
 ) -> DataFrame:
     """Save one vector per clean review, made from its whole name, title and text."""
     reviews = Inputs(spark, data_dir).clean.select("src_pos", "product_id", "name_title_text")
-    return vectors.embed_and_save(reviews, "name_title_text", output_folder(spark, output_dir), vector_model)
+    saved = vectors.embed_and_save(reviews, "name_title_text", output_folder(spark, output_dir), vector_model)
+    return saved.drop("vector_failed")
 
 
 def categorize_reviews(
@@ -43,15 +45,16 @@ def categorize_reviews(
 ) -> DataFrame:
     """Discover six categories from the review text alone, and give each review the nearest."""
     reviews = Inputs(spark, data_dir).clean
-    return category_jobs.categorize(reviews, output_folder(spark, output_dir), topic_model, vector_model)
+    saved = category_jobs.categorize(reviews, output_folder(spark, output_dir), topic_model, vector_model)
+    return saved.drop("vector_failed")
 
 
 def discovered_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List the discovered categories in use: their vectors, how many reviews each drew and how closely."""
+    """List all discovered categories: their vectors, how many reviews each drew and how closely."""
     folder = output_folder(spark, output_dir)
     reviews = categorize_reviews(spark, data_dir, folder)
     drawn = reviews.groupBy("category").agg(F.expr("count(*) AS n_reviews"), F.expr("avg(cosine) AS mean_cosine"))
-    return Table(spark, f"{folder}/categories").read().join(drawn, "category")
+    return Table(spark, f"{folder}/categories").read().join(drawn, "category", "left").fillna(0, "n_reviews")
 
 
 def discover_review_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

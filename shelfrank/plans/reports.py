@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.core.scratch import materialize
 from shelfrank.jobs import reports
 from shelfrank.operators import summaries
 from shelfrank.operators.inference import Model
@@ -41,6 +42,13 @@ def summary_style_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.style_audit(clean_summaries(spark, data_dir))
 
 
+def summary_grounding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each summary against its product's reviews, for praise that none contains and for drawbacks left out."""
+    inputs = Inputs(spark, data_dir)
+    reviews = materialize(inputs.clean.select("src_pos", "product_id", "product_name", "review_title", "review_text"))
+    return summaries.grounding_audit(clean_summaries(spark, data_dir), reviews, inputs.table("sentiment_words"))
+
+
 def export_product_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the best and the worst products with their summaries as two JSON files, and read them back."""
     folder = output_folder(spark, output_dir)

@@ -1,7 +1,7 @@
 """Helpers for building rows and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 
 import duckdb
@@ -9,6 +9,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.operators.inference import Model, Reply
 from shelfrank.plans import sql
 from shelfrank.sources.tables import REVIEW_HEADERS, SCHEMAS
 
@@ -73,6 +74,14 @@ def reply(reply_id: int, src_pos: int, label: str, hours: float = 0, score: floa
     return {"reply_id": reply_id, "src_pos": src_pos, "scored_at": at(hours), "scores": scores}
 
 
+def model_of(answer: Callable[[str], object], **options: object) -> Model:
+    """A stand-in model that answers each text on its own, and bills ten tokens in and one out per text."""
+    return Model(
+        lambda: lambda texts: Reply([answer(text) for text in texts], 10 * len(texts), len(texts)),
+        **{"retry_seconds": 0, **options},
+    )
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     rows = [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]

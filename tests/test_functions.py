@@ -35,9 +35,6 @@ def evaluate(spark, function, *values):
         (text.content_words, ["Name: THE Café 705 is ok"], ["café", "705"]),
         (lambda name: text.truncate(name, 2), ["\N{GRINNING FACE}ab"], "\N{GRINNING FACE}a"),
         (lambda name: text.truncate(name, None), [None], ""),
-        (lambda name: text.limit_words(name, 3), ["One. Two three"], "One. Two three"),
-        (lambda name: text.limit_words(name, 3), ["One two. Three four."], "One two."),
-        (lambda name: text.limit_words(name, 3), ["One 2.5 three four."], "One 2.5 three"),
         (fields.whole_number, [" TRUE "], 1),
         (fields.whole_number, ["-4.7"], -4),
         (fields.whole_number, ["4\n"], None),

@@ -1,27 +1,22 @@
 """Jobs that call a caller's model. The models here are stand-ins made up for the tests."""
 
+import math
 import re
 
 import pytest
 
 from shelfrank.jobs import categories, clustering, reports, sentiment, training
 from shelfrank.jobs.vectors import embed_and_save
+from shelfrank.operators import topics
 from shelfrank.operators.classifier import classify
 from shelfrank.operators.cleaning import clean_reviews
-from shelfrank.operators.inference import Model, ModelFailure, Reply, call_ledger, call_model
-from shelfrank.plans import model_runs
+from shelfrank.operators.inference import Model, ModelFailure, call_ledger, call_model
+from shelfrank.plans import model_runs, named_queries
 from shelfrank.plans.inputs import Inputs
 from shelfrank.session import overridden
 from shelfrank.sources.store import Table
-from tests.support import defined, input_table, review, rows_of
-
-
-def model_of(answer, **options) -> Model:
-    """A model that answers each text on its own, and bills ten tokens in and one out per text."""
-    return Model(
-        lambda: lambda texts: Reply([answer(text) for text in texts], 10 * len(texts), len(texts)),
-        **{"retry_seconds": 0, **options},
-    )
+from tests import awkward
+from tests.support import defined, input_table, model_of, review, rows_of
 
 
 @pytest.fixture
@@ -82,7 +77,34 @@ def test_sentiment_from_a_callers_model(reviews, tmp_path, saved):
     model = model_of(lambda text: {"Title A good": "LABEL_2", "Title A bad ": "Negative"}[text])
     labels = sentiment.label_reviews(reviews, str(tmp_path), model, batch_size=4, text_limit=12)
     assert rows_of(labels.groupBy("sentiment").count()) == [("negative", 15), ("neutral", 1), ("positive", 15)]
-    assert tuple(saved("sentiment_calls").selectExpr("max(n_texts)", "sum(input_tokens)").first()) == (4, 300)
+    assert tuple(saved("sentiment_calls").selectExpr("sum(n_texts)", "sum(input_tokens)").first()) == (2, 20)
+
+
+def test_odd_labels_are_mapped_and_a_failed_batch_gets_the_built_in_label(reviews, tmp_path, saved):
+    model = model_of(lambda text: "meh" if ", 7." in text else " POS" if "good" in text else "NEG", max_tasks=1)
+    labels = sentiment.label_reviews(reviews, str(tmp_path), model, batch_size=3)
+    assert rows_of(labels.groupBy("sentiment").count()) == [("negative", 15), ("neutral", 1), ("positive", 15)]
+    assert saved("sentiment_labels").where("is_fallback").count() == 3
+    failed = saved("sentiment_calls").where("error_text LIKE '%meh%'")
+    assert rows_of(failed, "n_texts", "total_tokens") == [(3, 3 * 3 * 11)]
+
+
+def test_unknown_labels_are_an_error_until_the_caller_maps_them(reviews, tmp_path):
+    model = model_of(lambda text: "5 Stars" if "good" in text else "1 star")
+    with pytest.raises(ModelFailure, match="unknown sentiment label"):
+        sentiment.label_reviews(reviews, str(tmp_path), model)
+    spellings = {"5 stars": "positive", "1 star": "negative"}
+    labels = sentiment.label_reviews(reviews, str(tmp_path), model, spellings=spellings)
+    assert labels.where("sentiment = 'positive'").count() == 15
+
+
+def test_a_callers_vectors_are_scaled_and_never_null(reviews, tmp_path):
+    faults = {"7.": [math.nan, 1.0], "8.": [1.0, 2.0, 3.0], "9.": None}
+    model = model_of(lambda text: faults.get(text.split()[-1], [3e30, 4e30]))
+    vectors = embed_and_save(reviews.select("src_pos", "name_title_text"), "name_title_text", str(tmp_path), model, 1)
+    assert vectors.count() == 31 and rows_of(vectors.where("vector_failed"), "src_pos") == [(7,), (8,), (9,)]
+    for row in vectors.collect():
+        assert row.embedding == pytest.approx([0, 0] if row.vector_failed else [0.6, 0.8])
 
 
 def test_confidence_from_a_callers_model(raw, tmp_path):
@@ -93,14 +115,15 @@ def test_confidence_from_a_callers_model(raw, tmp_path):
     assert rows_of(scored.groupBy("sentiment", "confidence").count()) == [("negative", 0.5, 15), ("positive", 0.8, 15)]
 
 
-def test_topics_go_on_after_a_failed_batch(reviews, tmp_path, saved):
-    model = model_of(lambda prompt: 1 / 0 if ", 7." in prompt else " Good Lamp ,,Good Lamp,Kettles,More")
-    named = categories.name_batch_topics(reviews, str(tmp_path), model, count=2, batch_size=10)
-    ledger = dict(rows_of(saved("topic_calls"), "batch_id", "error_text"))
-    assert sorted(ledger) == [1, 2, 3, 4] and sum(error is not None for error in ledger.values()) == 1
-    assert rows_of(named, "batch_no", "topic_no") == [(no, item) for no in ledger if not ledger[no] for item in (1, 2)]
-    mentions = dict(named.groupBy("topic").sum("n_mentions").collect())
-    assert mentions["Kettles"] == 0 < mentions["Good Lamp"]
+def test_topics_are_validated_and_go_on_after_a_failed_batch(reviews, tmp_path, saved):
+    chatter = "Sure, here are the six topics:\n1. Good Lamp\n2. the, good lamp,, Kettles, a, Kettle, kettle, lamp, bad"
+    model = model_of(lambda prompt: 1 / 0 if ", 7." in prompt else chatter)
+    named = categories.name_batch_topics(reviews, str(tmp_path), model, count=2, batch_size=11)
+    errors = dict(rows_of(saved("topic_replies"), "batch_no", "error_text"))
+    assert sorted(errors) == [1, 2, 3] and saved("topic_calls").where("error_text IS NOT NULL").count() == 1
+    listed = [(no, *topic) for no in errors if not errors[no] for topic in ((1, "good lamp"), (2, "kettle"))]
+    assert len(listed) == 4 and rows_of(named, "batch_no", "topic_no", "topic") == listed
+    assert named.where("n_mentions = 0").isEmpty() and (chatter,) in rows_of(saved("topic_replies"), "output")
 
 
 def test_a_job_fails_if_no_batch_succeeds(reviews, tmp_path, saved):
@@ -124,16 +147,34 @@ def test_an_outage_leaves_earlier_vectors_in_place(reviews, tmp_path, saved):
 
 
 def test_categories_from_a_callers_models(reviews, tmp_path, saved):
-    topics = model_of(lambda prompt: "Lamp goods, Kettle goods, Lamp goods" if "(1)" in prompt else "lamps, kettles")
+    names = model_of(lambda prompt: "Lamp goods, Kettle goods, Lamp goods" if "(1)" in prompt else "lamp, kettle")
     kinds = ("lamp", "kettle")
     vectors = model_of(lambda text: [float(kind in text.lower()) for kind in kinds], price_per_million=0.02)
-    assigned = categories.categorize(reviews, str(tmp_path), topics, vectors)
+    assigned = categories.categorize(reviews, str(tmp_path), names, vectors)
     found = set(rows_of(assigned, "product_id", "category", "cosine"))
     assert found == {("lamp", "Lamp goods", 1.0), ("kettle", "Kettle goods", 1.0)}
     assert rows_of(saved("categories")) == [(1, "Lamp goods", [1.0, 0.0]), (2, "Kettle goods", [0.0, 1.0])]
     assert saved("vector_calls").groupBy().sum("cost").first()[0] == pytest.approx(31 * 11 * 0.02e-6)
 
 
+def test_a_review_whose_vector_failed_keeps_its_row(reviews, tmp_path, saved):
+    model = model_of(lambda text: 1 / 0 if ", 7." in text else [1.0, float("lamp" in text)])
+    assigned = categories.categorize(reviews, str(tmp_path), vector_model=model)
+    first_name = saved("categories").where("entry_id = 1").first().category
+    assert assigned.count() == 31 and assigned.where("src_pos = 7").first().vector_failed
+    assert set(rows_of(assigned.where("vector_failed"), "category", "cosine")) == {(first_name, 0.0)}
+
+
+def test_a_run_has_one_merge_request_however_many_topics(spark, tmp_path, saved):
+    named = spark.range(6000).selectExpr("0 AS run_id", "id AS batch_no", "format_string('topic%04d', id) AS topic")
+    parts = rows_of(topics.merge_requests(topics.topic_counts(named)), "part_no", "prompt")
+    request = "".join(prompt for _, prompt in parts)
+    assert len(parts) == 2 and request.count("Merge them") == 1
+    assert re.findall(r"^topic(\d+) \(1\)$", request, re.MULTILINE) == [f"{number:04}" for number in range(6000)]
+    assert categories.merge_topics(named, str(tmp_path), model_of(lambda prompt: str(prompt == request))) == ["True"]
+    assert saved("merge_calls").count() == 1
+
+
 def test_too_many_topics_are_merged_in_steps(spark, tmp_path, saved):
     named = spark.range(20).selectExpr("id AS batch_no", "format_string('topic%02d', id) AS topic")
     model = model_of(lambda prompt: ", ".join(sorted(re.findall(r"topic\d+", prompt), reverse=True)))
@@ -156,11 +197,47 @@ def test_clusters_from_a_callers_model(spark, tmp_path, saved):
     texts = ["red lamp", "big lamp", "", "a very large kettle"]
     rows = [(place, "p", text) for place, text in enumerate(texts)]
     products = spark.createDataFrame(rows, ["src_pos", "product_id", "product_text"])
-    clustering.cluster_product_texts(products, str(tmp_path), model_of(lambda text: [len(text), 1.0]), k=3)
+    clustering.cluster_product_texts(products, str(tmp_path), model_of(lambda text: [len(text), 10.0]), k=3)
     report = rows_of(saved("clusters"), "cluster_size", "cluster_label")
     assert report == [(1, ""), (1, "kettle, large, very"), (2, "lamp, big, red")]
 
 
+def test_clustering_retries_failed_texts_and_never_leaves_one_out(spark, tmp_path):
+    def embed(text):
+        if text == "text 3" and not (tmp_path / "failed once").exists():
+            (tmp_path / "failed once").touch()
+            raise TimeoutError
+        return [1 / int(text != "text 25"), len(text)]
+
+    products = spark.range(26).selectExpr("id AS src_pos", "'p' AS product_id", "concat('text ', id) AS product_text")
+    model = model_of(embed, attempts=1)
+    assert clustering.cluster_product_texts(products.where("src_pos < 25"), str(tmp_path), model).count() == 25
+    with pytest.raises(ModelFailure, match="no vector"):
+        clustering.cluster_product_texts(products, str(tmp_path), model)
+
+
+@pytest.mark.parametrize(("max_chars", "n_lost"), [(None, 0), (100, 3916)])
+def test_a_summary_model_sees_late_complaints_and_is_never_cut_short(spark, tmp_path, saved, max_chars, n_lost):
+    sides = {"positive": "Bright. " * 500, "negative": "The plug melts."}
+    quoted = [(product, n, side, 1, said, said) for product in "ab" for n, (side, said) in enumerate(sides.items())]
+    columns = ["product_id", "src_pos", "sentiment", "evidence_rank", "review_text", "name_title_text"]
+    board = spark.createDataFrame(
+        [(product, "best", "Lamps", product, " ".join(sides.values())) for product in "ab"],
+        ["product_id", "side", "category", "product_name", "summary_reviews_string"],
+    )
+    model = model_of(lambda prompt: "word " * 52 if "Product: b" in prompt else f"Seen: {'plug melts' in prompt}")
+    written = reports.write_summaries(board, spark.createDataFrame(quoted, columns), str(tmp_path), model, max_chars)
+    (_, *answered), (_, quotes, is_fallback) = rows_of(written, "product_id", "summary", "is_fallback")
+    assert answered == ["Seen: True", False] and is_fallback and "The plug melts." in quotes
+    replies = rows_of(saved("summary_replies"), "n_chars_lost", "error_text")
+    assert replies == [(n_lost, None), (n_lost, "TooLong: " + "word " * 52)]
+
+
+def test_a_category_without_reviews_is_still_listed(spark, tmp_path):
+    folder = awkward.write_tables(tmp_path, {"raw_reviews": [review(1, review_text="Bright desk lamp, warm light")]})
+    assert rows_of(named_queries()["discovered_categories"](spark, folder), "n_reviews") == [(0,)] * 5 + [(1,)]
+
+
 def test_full_run_with_a_callers_summaries(spark, datasets, tmp_path, saved):
     writer = model_of(lambda prompt: "s. <p>Users report\non {}.</p>".format(re.search("Category: (.*)", prompt)[1]))
     delivery = Inputs(spark, datasets["small"]).delivery
