@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,7 @@ import pytest
 from shelfrank.functions.labels import SENTIMENTS
 from shelfrank.functions.prompts import BANNED_PHRASES, NEUTRAL_OPENINGS
 from shelfrank.operators.cleaning import REVIEW_KEY
+from shelfrank.operators.topic_model import learn_topics
 from shelfrank.operators.topics import NON_TOPIC_WORDS
 from shelfrank.plans import named_queries
 from shelfrank.session import overridden
@@ -112,6 +114,19 @@ def test_topic_mixes(per_review, dataset):
     assert dataset == "awkward" or same_group_lift(rows, "main_topic") >= 0.3
 
 
+def test_every_word_of_a_large_vocabulary_counts_toward_the_topics(spark):
+    # Made-up words: each of three themes has 4,000 of its own, and only the first half of its texts names it.
+    dice, words = np.random.default_rng(0), ["".join(letters) for letters in product("bcdfghjklmnp", repeat=4)]
+    themes = np.reshape(words[:12_000], (3, -1))
+    texts = [
+        (number % 3, " ".join([*dice.choice(themes[number % 3], 8), *themes[number % 3][: 4 * (number < 6000)]]))
+        for number in range(12_000)
+    ]
+    mixes = learn_topics(spark.createDataFrame(texts, ["theme", "text"]), "text").rows.toPandas()
+    assert np.stack(mixes.topic_shares).max(axis=1).min() > 1 / 6 + 0.05
+    assert pd.crosstab(mixes.main_topic, mixes.theme).max(axis=1).sum() > 0.9 * len(texts)
+
+
 @all_datasets
 def test_sentiment_labels(per_review, dataset):
     rows = per_review("label_review_sentiment")
@@ -130,6 +145,14 @@ def test_each_wording_is_scored_once(result, datasets, dataset):
     assert found.confidence.between(1 / 3, 1).all() and set(found.sentiment) == set(SENTIMENTS)
 
 
+def test_confidence_tells_how_often_a_held_out_label_is_right(result, datasets):
+    stars = defined("export_sentiment_confidence", datasets["small"])[["src_pos", "star_label"]]
+    judged = result("classify_with_confidence", "small").merge(stars.dropna()).eval("right = sentiment == star_label")
+    bins = judged.groupby(pd.qcut(judged.confidence, 5), observed=True)[["confidence", "right"]].mean()
+    assert bins.right.to_numpy() == pytest.approx(bins.confidence.to_numpy(), abs=0.08)
+    assert bins.right.iloc[0] + 0.2 < bins.right.iloc[-1]
+
+
 @pytest.mark.parametrize(("dataset", "lowest"), [("tiny", 0.55), ("small", 0.7), ("awkward", 0)])
 def test_trained_sentiment_on_held_out_reviews(per_review, dataset, lowest):
     rows = per_review("train_sentiment_classifier")
@@ -243,6 +266,8 @@ def test_length_percentiles(result, datasets, dataset):
         "label_review_sentiment",
         "batch_topics",
         "categorize_reviews",
+        "discover_review_topics",
+        "product_neighbour_map",
         "cluster_products",
         "kmeans_elbow",
         "generate_product_summaries",

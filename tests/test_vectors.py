@@ -6,11 +6,13 @@ import pyarrow as pa
 import pytest
 
 from shelfrank.core.matrices import as_arrays, packed
+from shelfrank.jobs.evaluation import evaluate
 from shelfrank.operators import clustering, neighbours, separation
 from shelfrank.operators.categories import assign_categories
 from shelfrank.operators.projection import principal_components
 from shelfrank.plans.inputs import Inputs
-from tests.support import defined, rows_of, same_group_lift
+from shelfrank.sources.store import Table
+from tests.support import defined, macro_f1, rows_of, same_group_lift
 
 all_datasets = pytest.mark.parametrize("dataset", ["tiny", "small", "awkward"])
 
@@ -242,6 +244,58 @@ def test_a_long_category_list_is_matched_in_pages(spark, datasets):
     assert rows_of(paged) == rows_of(inputs.categories)
 
 
+def neighbour_score(chosen_in: np.ndarray, judged_in: np.ndarray) -> float:
+    """The mean share of other points that are nearer in one space than the 15 nearest in the other are."""
+    chosen, judged = (distances(points, points) + np.diag(np.full(len(points), np.inf)) for points in (chosen_in, judged_in))
+    ranks = judged.argsort(axis=1).argsort(axis=1)
+    return np.take_along_axis(ranks, chosen.argsort(axis=1)[:, :15], axis=1).mean() / (len(ranks) - 1)
+
+
+@all_datasets
+def test_the_map_keeps_neighbours_both_ways(result, datasets, dataset):
+    listings = usable(datasets[dataset], "product_listings", 24)
+    found = result("product_neighbour_map", dataset).set_index("listing_id").loc[listings.index]
+    clusters = result("kmeans_listings", dataset).set_index("listing_id").product_cluster
+    assert found.product_cluster.to_dict() == clusters.to_dict()
+    points, firsts, which = np.unique(matrix(listings), axis=0, return_index=True, return_inverse=True)
+    places = found[["map_x", "map_y"]].to_numpy()
+    assert (places == places[firsts][which]).all() and len(np.unique(places, axis=0)) == len(points)
+    scores = neighbour_score(points, places[firsts]), neighbour_score(places[firsts], points)
+    assert max(scores) <= 0.05 + 12 / len(points)
+
+
+def test_own_outputs_are_judged_at_their_own_width(result):
+    rows = result("evaluate_own_outputs", "small")
+    assert len(rows.merge(result("label_review_sentiment", "small")).merge(result("categorize_reviews", "small"))) == len(rows)
+    points, labels = matrix(rows), rows.category.factorize()[0]
+    assert points.shape[1] == 128 and len(rows.iloc[:, -7:].drop_duplicates()) == 1
+
+    squares = (points**2).sum(axis=1)
+    between = np.sqrt((squares[:, None] + squares - 2 * points @ points.T).clip(min=0))
+    assert rows.silhouette[0] == pytest.approx(true_silhouettes(between, labels).mean(), abs=0.002)
+    centred = points - points.mean(axis=0)
+    leading = centred @ np.linalg.svd(centred, full_matrices=False).Vh[:2].T
+    assert rows[["pc1", "pc2"]].abs().to_numpy() == pytest.approx(np.abs(leading), abs=1e-6)
+    stars = rows.rating.map({1: "negative", 2: "negative", 3: "neutral", 4: "positive", 5: "positive"}).fillna("nan")
+    assert rows.accuracy[0] == pytest.approx((stars == rows.sentiment).mean())
+    assert rows.macro_f1[0] == pytest.approx(macro_f1(stars, rows.sentiment))
+
+
+def test_missing_and_unusable_outputs_are_reported_and_keep_their_rows(spark, tmp_path):
+    outputs = [(1, "positive", "a", [0.0, 1.0]), (2, "POS", "b", [1.0, 0.0]), (3, "negative", None, [1.0])]
+    saved = spark.createDataFrame(outputs, "src_pos long, sentiment string, category string, embedding array<float>")
+    reviews = spark.range(1, 5).selectExpr("id AS src_pos", "'p' AS product_id", "5 AS rating")
+    judged = evaluate(reviews, saved, saved, saved, str(tmp_path))
+    found = rows_of(judged.selectExpr("src_pos", "isnull(pc1)", "accuracy", "silhouette"))
+    assert found == [(place, place > 2, 0.25, None) for place in range(1, 5)]
+    assert rows_of(Table(spark, f"{tmp_path}/output_problems").read()) == [
+        (2, "sentiment", "unusable"),
+        (3, "category", "missing"),
+        (3, "embedding", "unusable"),
+        *((4, output, "missing") for output in ("category", "embedding", "sentiment")),
+    ]
+
+
 def recall_of(found: pd.DataFrame, ids: list[str], points: np.ndarray) -> float:
     """Check the form of a neighbour table, and return the share of rows that are true top-five neighbours."""
     place = {product_id: number for number, product_id in enumerate(ids)}
