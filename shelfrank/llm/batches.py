@@ -15,7 +15,7 @@ SLICE_BYTES = 2**22
 
 
 class Tokens(NamedTuple):
-    """The words of some texts: the distinct ones, each occurrence as a place among those, and how many each text has."""
+    """The distinct words of some texts, each occurrence as a place among those, and how many each text has."""
 
     vocabulary: pa.Array
     ids: np.ndarray

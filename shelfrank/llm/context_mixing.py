@@ -1,7 +1,7 @@
 """Logistic context mixing (Mahoney, 2005): the arithmetic that tasks apply to arrays of bytes in their contexts.
 
-A *window* is an unsigned 64-bit number: the byte to predict is its lowest, and the seven bytes before it lie above.
-For each of the byte's bits, one predictor per context length looks up how often a 0 and a 1 followed that context. Their
+A *window* is an unsigned 64-bit number: the byte to predict is its lowest, and the seven bytes before it lie above. For
+each of the byte's bits, one predictor per context length looks up how often a 0 and a 1 followed that context. Their
 log odds are added up with weights that a gate chooses by how much the long contexts have seen, and an adaptive map
 refines the sum by the bits of the byte that are already known.
 """

@@ -179,7 +179,8 @@ def _open_groups(groups: DataFrame, visits: DataFrame, threshold: Fraction) -> D
         host, guests = Group.of_row(head), Group.of_row(row)
         similar = host.similar(guests, threshold)
         (one, other), nodes = similar.nonzero(), np.concatenate([host.nodes, guests.nodes])
-        yield report(nodes, one, other + len(host.nodes), np.concatenate([similar @ guests.copies, host.copies @ similar]))
+        n_links = np.concatenate([similar @ guests.copies, host.copies @ similar])
+        yield report(nodes, one, other + len(host.nodes), n_links)
 
     return groups.mapInArrow(among_members, schema).union(_after_heads(groups, visits, with_visitors, schema))
 

@@ -1,9 +1,9 @@
 """Scoring documents with a context-mixing model of their bytes, beside a unigram baseline.
 
-A text is read as its lower-cased words, each followed by a space, and an end mark. The first byte of a word is predicted
-from the end of the word before it, and its other bytes from the word so far. So a text falls into *units*, the words and
-the joints between them, each of which costs the same wherever it stands. Spark counts the units of the whole corpus, and
-the model learns from and prices each distinct unit once instead of once per occurrence.
+A text is read as its lower-cased words, each followed by a space, and an end mark. The first byte of a word is
+predicted from the end of the word before it, and its other bytes from the word so far. So a text falls into *units*,
+the words and the joints between them, each of which costs the same wherever it stands. Spark counts the units of the
+whole corpus, and the model learns from and prices each distinct unit once instead of once per occurrence.
 """
 
 import math
@@ -60,10 +60,10 @@ def score_documents(docs: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) ->
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(held_out, true) AS held_out", "text")
     counted = texts.mapInArrow(_count_units, "unit binary, n_all bigint, n_train bigint").groupBy("unit")
     units = materialize(counted.agg(F.sum("n_all").alias("n_all"), F.sum("n_train").alias("n_train")))
-    units = units.withColumn("n_as_token", F.expr("if(contains(unit, binary(' ')), 0, n_train)"))
-    n_tokens, n_distinct, n_bytes = (
-        total or 0 for total in units.agg(F.sum("n_as_token"), F.expr("count_if(n_as_token > 0)"), F.expr("sum(length(unit))")).first()
-    )
+    is_token = F.expr("NOT contains(unit, binary(' '))")
+    units = units.withColumn("n_as_token", F.when(is_token, F.col("n_train")).otherwise(0))
+    totals = units.selectExpr("sum(n_as_token)", "count_if(n_as_token > 0)", "sum(length(unit))").first()
+    n_tokens, n_distinct, n_bytes = (total or 0 for total in totals)
 
     counters = docs.sparkSession.sparkContext.broadcast(_count_contexts(units.where("n_train > 0")))
     mixer = _train_mixer(units.where("n_train > 0"), counters, n_streams=n_bytes // _STREAM_BYTES + 1)
@@ -73,7 +73,7 @@ def score_documents(docs: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) ->
             "unit",
             "n_all",
             F.expr("double(n_as_token > 0) AS n_known"),
-            F.when(F.expr("contains(unit, binary(' '))"), 0.0).otherwise(base).alias("base_score"),
+            F.when(is_token, base).otherwise(0.0).alias("base_score"),
             "bits",
         )
     )
@@ -133,7 +133,7 @@ def _count_units(batches: Batches) -> Batches:
 
 
 def _count_contexts(units: DataFrame) -> np.ndarray:
-    """The predictors' counters. Each task fills its own, and they are added up block by block before they are collected."""
+    """The predictors' counters. Each task fills its own, and Spark adds those up block by block."""
     schema = "block int, counters binary"
 
     def fill(batches: Batches) -> Batches:
@@ -200,7 +200,8 @@ def _add_up_prices(texts: DataFrame, prices: DataFrame, broadcast_bytes: int) ->
             spelled = np.add.reduceat(pc.binary_length(distinct).to_numpy()[ids], starts[:-1], dtype=np.int64)
             columns["n_bytes"] = spelled - 3 * n_tokens - 1
             for name in _PRICES:
-                columns[name] = np.add.reduceat(common.value[name].take(found).fill_null(0).to_numpy()[ids], starts[:-1])
+                of_unit = common.value[name].take(found).fill_null(0).to_numpy()
+                columns[name] = np.add.reduceat(of_unit[ids], starts[:-1])
             rare = np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False)[ids])
             columns["rare"] = pa.ListArray.from_arrays(np.searchsorted(rare, starts), distinct.take(ids[rare]))
             yield pa.record_batch(columns)

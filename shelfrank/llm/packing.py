@@ -63,9 +63,15 @@ def cut_documents(docs: DataFrame, tokenizer: str | Path, capacity: int, end_id:
             n_pieces, first_length = counts // capacity + 1, counts % capacity + 1
             doc, piece = owners(n_pieces), places(n_pieces)
             length = np.where(piece == 0, first_length[doc], capacity).astype(np.int64)
-            start = first_length[doc] + piece * capacity - length
-            columns = [batch["doc_id"].take(doc), piece.astype(np.int32), start, length, as_binaries(ids, bounds(length))]
-            yield pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "ids"])
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(doc),
+                    "piece": piece.astype(np.int32),
+                    "start": first_length[doc] + piece * capacity - length,
+                    "length": length,
+                    "ids": as_binaries(ids, bounds(length)),
+                }
+            )
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")

@@ -77,7 +77,8 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the pages to WARC archives, storing equal payloads once, and describe the records that are read back."""
-    archives = warc.write_archives(read_corpus_table(spark, data_dir, "pages"), output_dir or scratch_path(spark, "warc"))
+    pages = read_corpus_table(spark, data_dir, "pages")
+    archives = warc.write_archives(pages, output_dir or scratch_path(spark, "warc"))
     return warc.describe_records(warc.read_chunks(archives))
 
 

@@ -129,7 +129,9 @@ def _plan_transfers(
     return blocks[["path", "block"]].assign(shard=route_blocks(sizes, senders, cheapest_flow(supply, capacity, prices)))
 
 
-def _rewrite(spark: SparkSession, schema: StructType, plan: pd.DataFrame, block: Column, folder: str) -> list[ShardFile]:
+def _rewrite(
+    spark: SparkSession, schema: StructType, plan: pd.DataFrame, block: Column, folder: str
+) -> list[ShardFile]:
     transfers = lookup_side(small_table(spark, plan.itertuples(index=False), "path string, block bigint, shard int"))
     routed = _scan(spark, schema, plan.path.unique()).select("row", "path", block).join(transfers, ["path", "block"])
     label = "shard"

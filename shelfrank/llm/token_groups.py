@@ -1,4 +1,4 @@
-"""A group of token sets of bounded size: its token union, the overlap bounds that follow from it, and exact overlaps."""
+"""A bounded group of token sets: its token union, the overlap bounds that follow from it, and exact overlaps."""
 
 from collections.abc import Iterator
 from fractions import Fraction

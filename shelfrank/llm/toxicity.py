@@ -2,7 +2,8 @@
 
 The terms of a text are its words and their first letters, which carry over to unseen endings. Spark counts them by
 label and keeps those that tell the labels apart. The machine learns a weight for each and an interaction for each pair,
-such as an insult with the mention of a group. It is fitted on a bounded sample, and scores every whole text in one scan.
+such as an insult with the mention of a group. It is fitted on a bounded sample, and scores every whole text in one
+scan.
 """
 
 from dataclasses import dataclass

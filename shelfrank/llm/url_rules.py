@@ -48,7 +48,9 @@ def judge_urls(rows: DataFrame, rules: DataFrame, default: str = "allow") -> Dat
         .select(lower_ascii(F.col("host")).alias("host"), or_empty("path").alias("path"), "verdict")
         .withColumns({"key": _host_key(), "end": _host_key(ending="/")})
     )
-    merged = _into_ranges(urls, intervals).repartition("range").sortWithinPartitions("range", "key", F.isnull("verdict"))
+    merged = _into_ranges(urls, intervals).repartition("range")
+    # A rule has a verdict, and must be on the stack before the URLs with the same key come by.
+    merged = merged.sortWithinPartitions("range", "key", F.isnull("verdict"))
     added = [StructField(name, StringType()) for name in ("host", "path", "rule", "verdict")]
     judged = merged.mapInArrow(_sweep, StructType([merged.schema["row"], *added]))
     return judged.select("row.*", "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))

@@ -29,6 +29,9 @@ _PASSES_AT_ONCE = 4
 _BROADCAST_NUMBERS = 2**22
 _ROUNDING_MARGIN = 1e-9
 
+# Only vectors that agree in these columns are compared.
+_COMPARABLE = ("label", "width")
+
 _IS_USABLE = (
     "label IS NOT NULL AND exists(embedding, x -> x <> 0) "
     "AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"
@@ -60,9 +63,8 @@ def near_duplicate_vectors(
     """
     if not 0 < threshold <= 1 or not 0 < window <= _BLOCK_VECTORS:
         raise ValueError(f"the threshold must be above 0 and at most 1, and the window from 1 to {_BLOCK_VECTORS}")
-    rows = vectors.select("vec_id", "embedding", "label").withColumn(
-        "fingerprint", F.expr("(xxhash64(label, embedding) AS high, xxhash64(size(embedding), embedding, label) AS low)")
-    )
+    fingerprint = "(xxhash64(label, embedding) AS high, xxhash64(size(embedding), embedding, label) AS low)"
+    rows = vectors.selectExpr("vec_id", "embedding", "label", f"{fingerprint} AS fingerprint")
     points = with_serials(
         rows.where(_IS_USABLE)
         .groupBy("fingerprint", "label", "embedding")
@@ -70,7 +72,7 @@ def near_duplicate_vectors(
         .withColumn("width", F.size("embedding")),
         "node",
     )
-    n_largest, width = points.groupBy("label", "width").count().agg(F.max("count"), F.max("width")).first()
+    n_largest, width = points.groupBy(*_COMPARABLE).count().agg(F.max("count"), F.max("width")).first()
     n_passes = passes_needed(n_largest or 0, threshold, window, miss_rate)
     linked = classes(points, _window_links(points, threshold, window, n_passes, seed))
     members = materialize(points.join(linked, "node"))
@@ -79,8 +81,8 @@ def near_duplicate_vectors(
     outcomes = join_lookup(points, counted, ["node"]).selectExpr(
         "fingerprint", "coalesce(class_first, first) AS first", "copies - 1 + coalesce(n_links, 0) AS n_links"
     )
-    judged = join_lookup(rows.select("vec_id", "fingerprint"), materialize(outcomes.where("n_links > 0")), ["fingerprint"])
-    return judged.selectExpr(
+    outcomes = materialize(outcomes.where("n_links > 0"))
+    return join_lookup(rows.select("vec_id", "fingerprint"), outcomes, ["fingerprint"]).selectExpr(
         "vec_id",
         "coalesce(n_links, 0) AS n_links",
         "bigint(coalesce(first, vec_id)) AS component_id",
@@ -93,27 +95,29 @@ def _window_links(points: DataFrame, threshold: float, window: int, n_passes: in
 
     def project(batch: pa.RecordBatch) -> list[pa.Array]:
         units = _unit_vectors(batch["embedding"])
-        planes = (np.random.default_rng([seed, one]).normal(size=(units.shape[1], _KEY_BITS)) for one in range(n_passes))
+        shape = (units.shape[1], _KEY_BITS)
+        planes = (np.random.default_rng([seed, number]).normal(size=shape) for number in range(n_passes))
         return [as_arrays(np.stack([(units @ some > 0) @ (1 << np.arange(_KEY_BITS)) for some in planes], axis=1))]
 
     def compare(block: pa.Table) -> pa.Table:
         block = block.sort_by("rank").combine_chunks()
         units, nodes = _unit_vectors(block["embedding"]), block["node"].to_numpy()
         one, other = np.tril(np.triu(units @ units.T >= threshold, 1), window).nonzero()
-        alike = np.all([pc.equal(block[name].take(one), block[name].take(other)) for name in ("label", "width")], axis=0)
+        alike = np.all([pc.equal(block[name].take(one), block[name].take(other)) for name in _COMPARABLE], axis=0)
         roots = spanning_roots(nodes, one[alike], other[alike])
         return pa.table({"node": nodes, "root": roots}).filter(nodes != roots)
 
-    keyed = map_batches(points.select("node", "label", "width", "embedding"), project, "keys array<bigint>", ["node", "label", "width"])
-    keys = keyed.select("node", "label", "width", F.posexplode("keys").alias("pass", "key"))
+    points = points.select("node", *_COMPARABLE, "embedding")
+    keyed = map_batches(points, project, "keys array<bigint>", ["node", *_COMPARABLE])
+    keys = keyed.select("node", *_COMPARABLE, F.posexplode("keys").alias("pass", "key"))
     # The first vectors of a block also join the block before it, so that no window is cut.
     blocks = f"array_distinct(array(rank div {_BLOCK_VECTORS}, greatest(rank - {window}, 0) div {_BLOCK_VECTORS}))"
-    ranked = number_rows(keys, ["pass"], ["label", "width", "key", "node"], "rank")
+    ranked = number_rows(keys, ["pass"], [*_COMPARABLE, "key", "node"], "rank")
     places = ranked.selectExpr("node", "pass", "rank", f"explode({blocks}) AS block")
     forests = [
         materialize(
             places.where(F.col("pass").between(first, first + _PASSES_AT_ONCE - 1))
-            .join(points.select("node", "label", "width", "embedding"), "node")
+            .join(points, "node")
             .groupBy("pass", "block")
             .applyInArrow(compare, "node bigint, root bigint")
         )

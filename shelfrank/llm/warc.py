@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import batched, chain
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -40,6 +39,7 @@ CHUNK_SCHEMA = (
 )
 
 _BATCH_BYTES = 2**24
+_PAYLOAD_TYPE = "text/html; charset=utf-8"
 
 
 def write_archives(
@@ -66,7 +66,7 @@ def write_archives(
     target.create()
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     chunks = _split_payloads(_plan_records(pages, min_revisit_bytes), chunk_bytes)
-    write = partial(_write_task, folder=quote(target.uri, safe="/:@"), date=date, archive_bytes=archive_bytes)
+    write = partial(_write_task, folder=target.arrow_uri, date=date, archive_bytes=archive_bytes)
     return materialize(chunks.mapInArrow(write, "archive string, n_records bigint"))
 
 
@@ -110,7 +110,9 @@ def describe_records(chunks: DataFrame) -> DataFrame:
 def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Responses with their ``payload``, and revisits with their ``original``. Unique payloads are not shuffled."""
     records = pages.select(
-        "page_id", F.coalesce("url", F.lit("about:blank")).alias("url"), or_empty("html").cast("binary").alias("payload")
+        "page_id",
+        F.coalesce("url", F.lit("about:blank")).alias("url"),
+        or_empty("html").cast("binary").alias("payload"),
     ).withColumns({"size": F.octet_length("payload"), "sha1": F.unhex(F.sha1("payload"))})
     unique, suspects = split_by_repeats(records.where(F.col("size") >= min_revisit_bytes), F.col("payload"))
     if min_revisit_bytes > 0:
@@ -172,7 +174,7 @@ def _record_head(record: dict, place: str, date: str) -> bytes:
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{date}/{name}').urn}>"
 
     original = record["original"]
-    http = header_block("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": record["size"]})
+    http = header_block("HTTP/1.1 200 OK", {"Content-Type": _PAYLOAD_TYPE, "Content-Length": record["size"]})
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": record_id(place if original else record["content"] or place),

@@ -20,7 +20,8 @@ def brute_force(rows, width=5, percent=75):
     partners = []
     for place, own in enumerate(sets):
         shared = Counter(other for shingle in own for other in holders[shingle] if other != place)
-        partners.append([other for other, n in shared.items() if 100 * n >= percent * (len(own) + len(sets[other]) - n)])
+        either = {other: len(own) + len(sets[other]) - n_shared for other, n_shared in shared.items()}
+        partners.append([other for other in shared if 100 * shared[other] >= percent * either[other]])
     ids = [row[0] for row in rows]
     return Counter(zip(ids, map(len, sets), smallest_reachable(ids, partners), map(len, partners)))
 

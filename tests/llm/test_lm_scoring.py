@@ -46,7 +46,8 @@ def test_scores_match_a_walk_through_every_text(spark, broadcast_bytes, partitio
     total, model = counts.total() + 0.1 * (len(counts) + 1), fit_by_hand(training)
     expected = {}
     for doc_id, text, *_ in rows:
-        seen, bits = [counts[token] for token in [*words(text), None]], context_mixing.code_lengths(*model, windows_of(text))
+        seen = [counts[token] for token in [*words(text), None]]
+        bits = context_mixing.code_lengths(*model, windows_of(text))
         base = sum(math.log10((count + 0.1) / total) for count in seen)
         facts = (held_out(doc_id), len(seen), np.count_nonzero(seen), counts.total())
         expected[doc_id, len(seen)] = (*facts, base, -bits.sum() * math.log10(2), bits.mean())

@@ -47,7 +47,8 @@ def test_the_plan_fills_sequences_as_best_fit_decreasing_does(lengths):
 
 def test_pieces_hold_every_id_once_and_fill_sequences_without_gaps(spark):
     capacity, path = 64, packing.tokenizer_file(BYTE_LEVEL)
-    rows = ODD_DOCUMENTS + [(100 + n, prose(n, n % 40)) for n in range(200)] + [(n, " a" * n) for n in (62, 63, 64, 127)]
+    rows = ODD_DOCUMENTS + [(100 + n, prose(n, n % 40)) for n in range(200)]
+    rows += [(n, " a" * n) for n in (62, 63, 64, 127)]
     tokenizer, expected = Tokenizer.from_file(str(path)), Counter()
     for doc_id, text, *_ in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")

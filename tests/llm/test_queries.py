@@ -24,7 +24,10 @@ QUERIES = [
 
 @pytest.mark.parametrize(
     ("query", "table", "statement"),
-    [(queries.url_verdicts, "pages", definitions.URL_VERDICTS), (queries.exact_copies, "documents", definitions.EXACT_COPIES)],
+    [
+        (queries.url_verdicts, "pages", definitions.URL_VERDICTS),
+        (queries.exact_copies, "documents", definitions.EXACT_COPIES),
+    ],
     ids=["url_verdicts", "exact_copies"],
 )
 def test_query_matches_its_sql(spark, datasets, query, table, statement):

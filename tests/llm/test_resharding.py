@@ -13,7 +13,8 @@ from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, prose, with_clashes
 @pytest.mark.parametrize("seed", range(30))
 def test_the_flow_is_as_cheap_as_the_best_assignment_of_single_bytes(seed):
     chooser = np.random.default_rng(seed)
-    senders, receivers, cost = chooser.integers(3, size=6), chooser.integers(4, size=7), chooser.integers(6, size=(3, 4))
+    senders, receivers = chooser.integers(3, size=6), chooser.integers(4, size=7)
+    cost = chooser.integers(6, size=(3, 4))
     supply, capacity = np.bincount(senders, minlength=3), np.bincount(receivers, minlength=4)
     flow = cheapest_flow(supply, capacity, cost)
     assert (flow >= 0).all() and (flow.sum(axis=1) == supply).all() and (flow.sum(axis=0) <= capacity).all()

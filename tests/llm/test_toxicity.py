@@ -15,8 +15,8 @@ PHRASES = [("zorkish wumps", 1), ("vrexy quibs", 1), ("zorkish quibs", 0), ("vre
 
 
 def examples(first_id, n_rows):
-    chosen = random.Random(first_id).choices(PHRASES, k=n_rows)
-    return [(n, f"{prose(n, 30)} {phrase}, {prose(-n, 10)}", toxic) for n, (phrase, toxic) in enumerate(chosen, first_id)]
+    chosen = enumerate(random.Random(first_id).choices(PHRASES, k=n_rows), first_id)
+    return [(n, f"{prose(n, 30)} {phrase}, {prose(-n, 10)}", toxic) for n, (phrase, toxic) in chosen]
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +40,9 @@ def test_odd_rows_stay_and_an_insult_at_the_end_of_a_long_text_is_found(spark, m
     assert 0 < scores[1] == scores[2] == scores[3] < 0.5
 
 
-@pytest.mark.parametrize(("labels", "low", "high"), [([], 0.249, 0.251), ([(4, 0)], 0, 0.25), ([(4, 1), (4, 0)], 0.5, 1)])
+@pytest.mark.parametrize(
+    ("labels", "low", "high"), [([], 0.249, 0.251), ([(4, 0)], 0, 0.25), ([(4, 1), (4, 0)], 0.5, 1)]
+)
 def test_with_one_label_or_none_all_texts_score_alike(spark, labels, low, high):
     docs = documents(spark, ODD_DOCUMENTS[:8])
     model = toxicity.fit_toxicity(docs, small_table(spark, labels, LABEL_SCHEMA))

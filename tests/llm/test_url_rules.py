@@ -10,6 +10,7 @@ RULE_SCHEMA = "host string, path string, verdict string"
 
 
 def test_hand_worked_urls(spark):
+    long_path = "/en/1" + "0" * 100_000
     cases = [
         (None, "", "", None, "allow"),
         ("example.org/es/", "", "", None, "allow"),
@@ -21,7 +22,7 @@ def test_hand_worked_urls(spark):
         ("https://example.org:80/es/", "example.org:80", "/es/", None, "allow"),
         ("a://É.com/de/\n://b.org/", "É.com", "/de/\n://b.org/", "com/de/", "block"),
         ("://x.com?/de/", "x.com", "", None, "allow"),
-        ("http://example.org/en/1" + "0" * 100_000, "example.org", "/en/1" + "0" * 100_000, "example.org/en/1", "block"),
+        (f"http://example.org{long_path}", "example.org", long_path, "example.org/en/1", "block"),
     ]
     cases.append(cases[3])
     rows = with_clashes(small_table(spark, [(case[0], "old") for case in cases], "url string, verdict string"))
@@ -45,7 +46,8 @@ def test_nested_rules_over_many_ranges_match_brute_force(spark):
         best = max(fits, key=lambda rule: (len(rule[0] + rule[1]), len(rule[0]), rule[2]), default=None)
         return (best[0] + best[1], best[2]) if best else (None, "block")
 
-    urls = small_table(spark, [(n, f"http://{host}{path}") for n, (host, path) in enumerate(pages)], "n int, url string")
+    numbered = [(n, f"http://{host}{path}") for n, (host, path) in enumerate(pages)]
+    urls = small_table(spark, numbered, "n int, url string")
     judged = judge_urls(urls, small_table(spark, rules, RULE_SCHEMA), default="block")
     assert bag(judged, "n", "rule", "verdict") == Counter((n, *winner(*page)) for n, page in enumerate(pages))
 

@@ -83,7 +83,7 @@ def test_a_large_record_is_read_in_little_memory(tmp_path):
 
 
 # Archives that are damaged on purpose.
-@pytest.mark.parametrize("data", [b"WARC/1.1\r\nContent-Length: 9\r\n\r\nabc", b"WARC/1.1\r\nA: b\r\n\r\n", b"junk\r\n"])
+@pytest.mark.parametrize("data", [b"WARC/1.1\r\nContent-Length: 9\r\n\r\nabc", b"WARC/1.1\r\nA: b\r\n\r\n", b"junk"])
 def test_damage_is_an_error(data):
     with pytest.raises(DamagedArchive):
         list(record_chunks(io.BytesIO(data), 4))
