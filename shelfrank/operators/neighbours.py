@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.core.frames import small_table
-from shelfrank.core.matrices import as_arrays, as_matrix, map_vectors, sum_vectors, sums_by_label, unit_rows
+from shelfrank.core.matrices import as_matrix, map_vectors, sum_vectors, sums_by_label, unit_rows
 from shelfrank.core.ordering import first_per_key, top_per_key
 from shelfrank.core.scratch import materialize
 from shelfrank.functions.fields import random_share

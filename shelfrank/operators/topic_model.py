@@ -82,7 +82,8 @@ def _fit(documents: DataFrame, text: str, count: int, seed: int, tolerance: floa
 
     def features(batch: pa.RecordBatch) -> list[pa.Array]:
         words = _distinct_words(batch[text])
-        return [pa.ListArray.from_arrays(np.searchsorted(words.rows, range(len(batch) + 1)), words.hashes() % N_FEATURES)]
+        starts = np.searchsorted(words.rows, range(len(batch) + 1))
+        return [pa.ListArray.from_arrays(starts, words.hashes() % N_FEATURES)]
 
     weights, likelihood = np.random.default_rng(seed).uniform(0.5, 1.5, (N_FEATURES, count)), -np.inf
     with packed(map_batches(documents.select(text), features, "features array<bigint>", [])) as texts:
@@ -123,7 +124,8 @@ def _typical_words(mixed: DataFrame, text: str, count: int, n_words: int) -> lis
             words = _distinct_words(batch[text])
             shares, used = _rounded(as_matrix(batch["topic_shares"])), tally(words.ids)[0]
             weights = sums_by_label(shares[words.rows], words.ids, len(words.vocabulary))[used].astype(np.float64)
-            yield pa.record_batch({"word": pa.array(words.vocabulary, pa.string()).take(used), "weights": as_arrays(weights)})
+            spelled = pa.array(words.vocabulary, pa.string()).take(used)
+            yield pa.record_batch({"word": spelled, "weights": as_arrays(weights)})
 
     weighed = mixed.select(text, "topic_shares").mapInArrow(weigh, "word string, weights array<double>")
     sums = [F.sum(F.col("weights")[topic]) for topic in range(count)]

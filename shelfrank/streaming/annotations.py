@@ -114,7 +114,7 @@ def start_usage_tracking(
     """Keep calls, failures, tokens and cost per UTC hour and stage in ``hourly_usage``; late calls update their hour.
 
     Without ``max_lateness`` every call id is remembered; with it, state is released and later calls may be missed.
-    The state lies in RocksDB, in ``state_partitions`` parts that the first start fixes; by default the session's number.
+    The state lies in RocksDB, in as many parts as the first start's ``state_partitions`` or shuffle partitions.
     """
     table = _hourly_table(calls.sparkSession, output_dir)
     billed = billed_calls(calls, prices)

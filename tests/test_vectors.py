@@ -246,7 +246,8 @@ def test_a_long_category_list_is_matched_in_pages(spark, datasets):
 
 def neighbour_score(chosen_in: np.ndarray, judged_in: np.ndarray) -> float:
     """The mean share of other points that are nearer in one space than the 15 nearest in the other are."""
-    chosen, judged = (distances(points, points) + np.diag(np.full(len(points), np.inf)) for points in (chosen_in, judged_in))
+    not_itself = np.diag(np.full(len(chosen_in), np.inf))
+    chosen, judged = (distances(points, points) + not_itself for points in (chosen_in, judged_in))
     ranks = judged.argsort(axis=1).argsort(axis=1)
     return np.take_along_axis(ranks, chosen.argsort(axis=1)[:, :15], axis=1).mean() / (len(ranks) - 1)
 
@@ -266,7 +267,8 @@ def test_the_map_keeps_neighbours_both_ways(result, datasets, dataset):
 
 def test_own_outputs_are_judged_at_their_own_width(result):
     rows = result("evaluate_own_outputs", "small")
-    assert len(rows.merge(result("label_review_sentiment", "small")).merge(result("categorize_reviews", "small"))) == len(rows)
+    saved = result("label_review_sentiment", "small").merge(result("categorize_reviews", "small"))
+    assert len(rows.merge(saved)) == len(rows) == len(saved)
     points, labels = matrix(rows), rows.category.factorize()[0]
     assert points.shape[1] == 128 and len(rows.iloc[:, -7:].drop_duplicates()) == 1
 

@@ -63,7 +63,8 @@ def test_model_backlog(run):
 
 
 def test_cleaning_audit(run):
-    first_file = [review(1, rating="five"), review(2, product_name="nan"), review(3, review_title=None, product_name=None)]
+    first_file = [review(1, rating="five"), review(2, product_name="nan")]
+    first_file.append(review(3, review_title=None, product_name=None))
     second_file = [review(4, review_text="Text 1", src_file="b.csv"), review(5, src_file="b.csv")]
     audit = run("cleaning_audit", raw_reviews=first_file + second_file)
     assert rows_of(audit) == [("a.csv", 3, 0, 2, 1, 0), ("b.csv", 2, 1, 0, 0, 1)]
@@ -105,7 +106,7 @@ def test_confidence_calibration(run):
 
 
 def test_monthly_product_trend(run):
-    cases = [("2022-12-31T23:00:00-05:00", "5"), ("2022-12", "2"), ("2023-03-01", "1"), ("2023-13-01", "5"), (None, "5")]
+    cases = [("2022-12-31T23:00-05:00", "5"), ("2022-12", "2"), ("2023-03-01", "1"), ("2023-13-01", "5"), (None, "5")]
     raw = [review(place, review_date=date, rating=stars) for place, (date, stars) in enumerate(cases)]
     replies = [reply(1, 0, "positive"), reply(2, 2, "negative"), reply(3, 3, "positive")]
     assert rows_of(run("monthly_product_trend", raw_reviews=raw, sentiment_replies=replies)) == [
@@ -116,8 +117,7 @@ def test_monthly_product_trend(run):
 
 def test_compare_score_weights(run):
     # Product d has 70% of the reviews, which the first weights put above one more star and the second ignore.
-    products = {"a": (5, "5"), "b": (5, "5"), "c": (5, "4"), "d": (70, "3"), "e": (5, "3"), "f": (5, "2"), "g": (5, "1")}
-    listed = [(product, stars) for product, (n_reviews, stars) in products.items() for _ in range(n_reviews)]
+    listed = list(zip("abcdefg", "5543321")) * 5 + [("d", "3")] * 65
     compared = run(
         "compare_score_weights",
         raw_reviews=[review(place, product_id=product, rating=stars) for place, (product, stars) in enumerate(listed)],
@@ -136,9 +136,9 @@ def test_compare_score_weights(run):
 
 
 def test_summary_grounding_audit(run):
-    raw = [review(1, review_text="GOOD light, bad bad cord"), review(2, product_name="Bad Lamp"), review(3, rating=None)]
+    raw = [review(1, review_text="GOOD light, bad bad"), review(2, product_name="Bad Lamp"), review(3, rating=None)]
     texts = {"lamp": "Great, great lamp; good light.", "unknown": "Bad but good", "blank": "ok"}
-    drafts = [{"draft_id": 1, "product_id": key, "drafted_at": at(0), "draft_text": text} for key, text in texts.items()]
+    drafts = [{"draft_id": 1, "product_id": key, "draft_text": text} for key, text in texts.items()]
     terms = [{"term": term, "polarity": polarity} for term, polarity in (("good", 1), ("great", 2), ("bad", -1))]
     assert rows_of(run("summary_grounding_audit", raw_reviews=raw, summary_drafts=drafts, sentiment_words=terms)) == [
         ("blank", 0, None, [], 0, False),
