@@ -62,7 +62,9 @@ def take_census(texts: DataFrame, width: int) -> DataFrame:
         losses = _padded(_losses(bucket.filter(bucket["single"].is_valid())), findings)
         return pa.Table.from_batches([*bucket.select(findings.names).filter(is_document).to_batches(), losses])
 
-    found = texts.mapInArrow(ship, _SHIPMENTS).groupBy("bucket").applyInArrow(compare, _FINDINGS)
+    # A task that is run again must cut the same slices, since some buckets may already have read its first attempt.
+    in_order = texts.sortWithinPartitions("owner", "text_hash")
+    found = in_order.mapInArrow(ship, _SHIPMENTS).groupBy("bucket").applyInArrow(compare, _FINDINGS)
     summed = [F.sum("n_private").alias("n_private"), F.min("anchor").alias("anchor")]
     found = materialize(found.groupBy(*_IDENTITY).agg(F.count("fingerprint").alias("n_rows"), *summed))
     # Losses are booked by owner, so nothing is known to be private where rows share one.
