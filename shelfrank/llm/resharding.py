@@ -47,9 +47,12 @@ class Layout:
     @classmethod
     def of_table(cls, spark: SparkSession, path: str, max_shards: int) -> Self:
         """A Parquet table in which each file is a shard. Beyond ``max_shards`` the files are dealt out in turn."""
-        schema = spark.read.parquet(path).schema
+        schema = spark.read.parquet(_literal(path)).schema
         found = enumerate(_list_files(spark, schema, path))
-        return cls(schema, tuple(ShardFile(file, place % max_shards, n_rows) for place, (file, n_rows) in found))
+        files = tuple(ShardFile(file, place % max_shards, n_rows) for place, (file, n_rows) in found)
+        if files and len(spark.read.parquet(_literal(files[0].path)).schema) < len(schema):
+            raise ValueError(f"{path} keeps columns in its folder names, which its files would lose when they move")
+        return cls(schema, files)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -149,10 +152,15 @@ def _list_files(spark: SparkSession, schema: StructType, folder: str) -> list[tu
 
 def _scan(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
     """Each ``row`` as a struct, with the ``path`` of its file and its ``position`` there."""
-    rows = spark.read.schema(schema).parquet(*[re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths])
+    rows = spark.read.schema(schema).parquet(*map(_literal, paths))
     metadata = rows.metadataColumn("_metadata")
     return rows.select(
         F.struct("*").alias("row"),
         F.url_decode(F.replace(metadata["file_path"], F.lit("+"), F.lit("%2B"))).alias("path"),
         metadata["row_index"].alias("position"),
     )
+
+
+def _literal(path: str) -> str:
+    """A path that Spark will not read as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -35,7 +35,7 @@ def shard_bytes(spark, layout):
 
 
 def test_only_the_surplus_moves_and_other_files_are_left_alone(spark, tmp_path):
-    table, first_id = str(tmp_path / "old a+b%20"), 0
+    table, first_id = str(tmp_path / "old [a+b]%20"), 0
     for n_docs in (100, 300, 2000):
         rows = [(n, "hot" * 20 if n % 3 else prose(n, n % 50)) for n in range(first_id, first_id + n_docs)]
         documents(spark, rows, 1).write.parquet(table, mode="append")
@@ -65,3 +65,9 @@ def test_odd_rows_keep_their_columns_and_get_gapless_slots(spark, tmp_path):
     assert bag(rows.drop("shard", "slot")) == bag(docs.drop("shard", "slot"))
     sizes = bag(rows, "shard")
     assert bag(rows, "shard", "slot") == Counter((shard, slot) for (shard,), n in sizes.items() for slot in range(n))
+
+
+def test_a_table_with_columns_in_its_folder_names_is_refused(spark, tmp_path):
+    documents(spark, ODD_DOCUMENTS[:4]).write.partitionBy("source").parquet(str(tmp_path / "old"))
+    with pytest.raises(ValueError, match="folder names"):
+        Layout.of_table(spark, str(tmp_path / "old"), 2)
