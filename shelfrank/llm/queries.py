@@ -118,3 +118,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spread(read_corpus_table(spark, data_dir, "documents"))
     scored = toxicity.score_toxicity(docs, toxicity_model(spark, data_dir))
     return scored.select("doc_id", is_held_out(TOXICITY_FOLDS).alias("held_out"), "score", "predicted")
+
+
+QUERIES = (
+    language_model_scores,
+    url_verdicts,
+    near_duplicate_embeddings,
+    near_copies,
+    archived_pages,
+    packed_pieces,
+    exact_copies,
+    balanced_shards,
+    source_mix,
+    toxicity_scores,
+)

@@ -6,21 +6,9 @@ import pytest
 import corpus_pipeline
 from shelfrank.core.scratch import materialize
 from shelfrank.llm import definitions, queries
+from shelfrank.llm.__main__ import main
 from tests.llm.corpus import CLASHING_NAMES, ODD_DOCUMENTS, bag, prose, write_tables
 
-QUERIES = [
-    queries.language_model_scores,
-    queries.url_verdicts,
-    queries.near_duplicate_embeddings,
-    queries.near_copies,
-    queries.archived_pages,
-    queries.packed_pieces,
-    queries.exact_copies,
-    queries.balanced_shards,
-    queries.source_mix,
-    queries.toxicity_scores,
-]
-
 
 @pytest.mark.parametrize(
     ("query", "table", "statement"),
@@ -36,17 +24,22 @@ def test_query_matches_its_sql(spark, datasets, query, table, statement):
         assert bag(query(spark, datasets["small"])) == Counter(database.sql(statement).fetchall())
 
 
-@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_tables(tmp_path)).collect() == []
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", queries.QUERIES)
 def test_rows_of_nulls_with_clashing_columns_each_give_a_row(spark, tmp_path, query):
     nulls = dict.fromkeys(("documents", "labels", "pages", "embeddings"), [(), ()])
     assert len(query(spark, write_tables(tmp_path, [*CLASHING_NAMES, "held_out"], **nulls)).collect()) == 2
 
 
+def test_the_command_line_writes_the_result(spark, tmp_path):
+    main(["exact_copies", write_tables(tmp_path, documents=[(1, "a"), (2, "a")]), str(tmp_path / "out")])
+    assert bag(spark.read.parquet(str(tmp_path / "out")), "doc_id", "keep_id") == Counter([(1, 2), (2, 2)])
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     # "zorkish" is a made-up insult.
     texts = {n: prose(n, 80) + " zorkish" * (n % 10 == 0) for n in range(100, 400)}
