@@ -9,7 +9,7 @@
 An opened group reports a link count and a spanning forest, so a large family of near copies never becomes its pairs.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -33,6 +33,9 @@ THRESHOLD = 0.75
 GROUP_SHINGLES = 2**18
 _GROUP_SETS = 1024
 
+# A group that meets more groups than this is copied, so that several tasks share the work.
+_MEETINGS_PER_TASK = 16
+
 _ROW_KEY = ["owner", "text_hash"]
 
 # Groups are large rows, and Parquet would otherwise gather a hundred of them before it looks at their size.
@@ -131,13 +134,14 @@ def _qualifying_visits(groups: DataFrame, threshold: Fraction) -> DataFrame:
     """For each ``group``, bundles of the earlier groups' members whose overlap bound with it reaches the threshold."""
     matrix = _token_group_matrix(groups)
 
-    def choose_probes(head: pa.StructScalar, row: pa.StructScalar) -> Batches:
-        group, (tokens, n_groups) = Group.of_row(head), row["cells"].values.flatten()
-        spread = np.zeros(len(group.tokens), np.int64)
-        spread[group.places_of(tokens)] = n_groups.to_numpy()
-        if len((seekers := group.qualifying(spread > 0, threshold)).nodes):
-            probes = seekers.probes(spread[group.places_of(seekers.tokens)], threshold)
-            yield seekers.as_row(head["group"].as_py(), probes=probes)
+    def choose_probes(batches: Batches) -> Batches:
+        for row in _rows(batches):
+            group, (tokens, n_groups) = Group.of_row(row), row["cells"].values.flatten()
+            spread = np.zeros(len(group.tokens), np.int64)
+            spread[group.places_of(tokens)] = n_groups.to_numpy()
+            if len((seekers := group.qualifying(spread > 0, threshold)).nodes):
+                probes = seekers.probes(spread[group.places_of(seekers.tokens)], threshold)
+                yield seekers.as_row(row["group"].as_py(), probes=probes)
 
     def apply_bound(head: pa.StructScalar, row: pa.StructScalar) -> Batches:
         seekers = Group.of_row(head)
@@ -149,7 +153,8 @@ def _qualifying_visits(groups: DataFrame, threshold: Fraction) -> DataFrame:
             yield visitors.as_row(row["host"].as_py())
 
     onward = matrix.where("group < last_group").groupBy("group").agg(F.expr("collect_list((token, n_groups)) AS cells"))
-    seeking = _after_heads(groups, onward, choose_probes, f"group bigint, {GROUP_SCHEMA}, probes array<bigint>")
+    schema = f"group bigint, {GROUP_SCHEMA}"
+    seeking = groups.join(onward, "group").mapInArrow(choose_probes, f"{schema}, probes array<bigint>")
     seeking = materialize(seeking, **_LARGE_ROWS)
     hits = (
         seeking.select("group", F.explode("probes").alias("token"))
@@ -158,7 +163,7 @@ def _qualifying_visits(groups: DataFrame, threshold: Fraction) -> DataFrame:
         .groupBy("group", "host")
         .agg(F.collect_list("token").alias("hits"))
     )
-    return _after_heads(seeking, hits, apply_bound, f"group bigint, {GROUP_SCHEMA}")
+    return _after_heads(seeking, hits, apply_bound, schema)
 
 
 def _open_groups(groups: DataFrame, visits: DataFrame, threshold: Fraction) -> DataFrame:
@@ -170,10 +175,9 @@ def _open_groups(groups: DataFrame, visits: DataFrame, threshold: Fraction) -> D
         return found.filter(n_links > 0)
 
     def among_members(batches: Batches) -> Batches:
-        for batch in batches:
-            for group in map(Group.of_row, batch.to_struct_array()):
-                similar = group.similar(group, threshold)
-                yield report(group.nodes, *similar.nonzero(), similar @ group.copies)
+        for group in map(Group.of_row, _rows(batches)):
+            similar = group.similar(group, threshold)
+            yield report(group.nodes, *similar.nonzero(), similar @ group.copies)
 
     def with_visitors(head: pa.StructScalar, row: pa.StructScalar) -> Batches:
         host, guests = Group.of_row(head), Group.of_row(row)
@@ -192,12 +196,20 @@ def _after_heads(
 
     def run(batches: Batches) -> Batches:
         head = None
-        for batch in batches:
-            for row in batch.to_struct_array():
-                if row["is_head"].is_valid:
-                    head = row
-                else:
-                    yield from handle(head, row)
-
-    both = heads.withColumn("is_head", F.lit(True)).unionByName(rows, allowMissingColumns=True)
-    return both.repartition("group").sortWithinPartitions("group", F.desc("is_head")).mapInArrow(run, schema)
+        for row in _rows(batches):
+            if row["serial"].is_valid:
+                yield from handle(head, row)
+            else:
+                head = row
+
+    rows = with_serials(rows, **_LARGE_ROWS)
+    shares = materialize(rows.groupBy("group").agg(F.ceil(F.count("*") / _MEETINGS_PER_TASK).alias("n_shares")))
+    copies = join_lookup(heads, shares, ["group"]).withColumn("share", F.expr("explode(sequence(0, n_shares - 1))"))
+    dealt = join_lookup(rows, shares, ["group"]).withColumn("share", F.expr("pmod(xxhash64(serial), n_shares)"))
+    both = copies.unionByName(dealt, allowMissingColumns=True).repartition("group", "share")
+    return both.sortWithinPartitions("group", "share", F.asc_nulls_first("serial")).mapInArrow(run, schema)
+
+
+def _rows(batches: Batches) -> Iterator[pa.StructScalar]:
+    for batch in batches:
+        yield from batch.to_struct_array()
