@@ -13,6 +13,9 @@ from shelfrank.core.scratch import materialize
 BROADCAST_KEYS = 2_000_000
 BROADCAST_ROWS = 100_000
 
+# The most rows of any width that are kept in the plan rather than in a table.
+SHORT_LIST_ROWS = 500
+
 # A join key with more rows than this is dealt out in shares of that size. At most BROADCAST_ROWS keys are.
 SHARE_ROWS = 100_000
 
@@ -31,10 +34,14 @@ def lookup_side(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     Left to its estimates, Spark may take such a side for large, shuffle the other one by a hot key, and keep that
     partitioning for the steps after the join. For a side that grows with the data, save it and use :func:`join_lookup`.
     """
-    head = rows.limit(limit + 1).toArrow()
-    if head.num_rows > limit:
-        return materialize(rows)
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    few = _if_few(rows, limit)
+    return materialize(rows) if few is None else F.broadcast(few)
+
+
+def short_list(rows: DataFrame, limit: int = SHORT_LIST_ROWS) -> DataFrame:
+    """Compute a result that is nearly always short and is used several times. Only beyond ``limit`` is it saved."""
+    few = _if_few(rows, limit)
+    return materialize(rows) if few is None else few
 
 
 def join_lookup(
@@ -93,6 +100,11 @@ def fetch_columns(few: DataFrame, table: DataFrame, key: str, columns: Sequence[
     return few.join(table.select(key, *columns), key)
 
 
+def _if_few(rows: DataFrame, limit: int) -> DataFrame | None:
+    head = rows.limit(limit + 1).toArrow()
+    return rows.sparkSession.createDataFrame(head, rows.schema) if head.num_rows <= limit else None
+
+
 def _is_scan_of_many_files(table: DataFrame) -> bool:
     try:
         table.metadataColumn("_metadata")

@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.core.scratch import materialize, scratch_scope
+from shelfrank.core.joins import short_list
+from shelfrank.core.scratch import scratch_scope
 from shelfrank.functions.text import clean_summary
 from shelfrank.jobs.categories import categorize
 from shelfrank.jobs.ingest import prepare_delivery
@@ -54,7 +55,7 @@ def list_tables(spark: SparkSession, output_dir: str) -> dict[str, Table]:
 def save_leaderboard(board: DataFrame, output_dir: str, load_id: str | None = None) -> DataFrame:
     """Save the best and the worst list as separate tables, and return both as read back."""
     tables = list_tables(board.sparkSession, output_dir)
-    board = materialize(board)
+    board = short_list(board)
     saved = [table.replace(board.where(F.col("side") == side), load_id) for side, table in tables.items()]
     return reduce(DataFrame.union, saved)
 
@@ -103,7 +104,7 @@ def publish_report(summaries: DataFrame, output_dir: str, load_id: str | None =
     """Add each product's ``summary`` to the saved lists and publish them as JSON under ``report``."""
     spark = summaries.sparkSession
     rows = read_leaderboard(spark, output_dir).join(summaries.select("product_id", "summary"), "product_id", "left")
-    return ProductReport(spark, f"{output_dir}/report").publish(materialize(rows), load_id)
+    return ProductReport(spark, f"{output_dir}/report").publish(short_list(rows), load_id)
 
 
 def report_from_delivery(

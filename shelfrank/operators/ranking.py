@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.core.joins import lookup_side
+from shelfrank.core.joins import lookup_side, short_list
 from shelfrank.core.ordering import number_rows, top_per_key
 from shelfrank.core.scratch import materialize
 from shelfrank.operators.annotations import LabelledReviews
@@ -150,8 +150,8 @@ def pick_products(scores: DataFrame, rules: RankingRules = DEFAULT_RULES) -> Dat
 
 
 def best_and_worst(facts: DataFrame, rules: RankingRules = DEFAULT_RULES) -> DataFrame:
-    """:func:`pick_products` straight from review facts, saved because later steps join it several times."""
-    return materialize(pick_products(score_products(product_totals(facts), rules), rules))
+    """:func:`pick_products` straight from review facts, computed once because later steps join it several times."""
+    return short_list(pick_products(score_products(product_totals(facts), rules), rules))
 
 
 def with_listing(picks: DataFrame, reviews: LabelledReviews) -> DataFrame:

@@ -4,6 +4,8 @@ Spark's CSV source matches columns by position across files, cannot split a file
 does not number records. So the files are read as text and cut into records and fields with column expressions.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -103,7 +105,7 @@ def _join_lines(pieces: DataFrame) -> DataFrame:
 
 def _read_fields(records: DataFrame) -> DataFrame:
     """Cut records into values and put each under the column that its file's header names."""
-    values = F.transform(_fields(F.col("record")), lambda value: F.when(~value.isin(*MISSING_MARKERS), value))
+    values = _fields(F.col("record"), MISSING_MARKERS)
     too_long = F.expr("size(values) > size(header)")
     unknown = F.array_except("header", F.lit(list(REVIEW_HEADERS.values())))
     unknown_values = F.transform(unknown, lambda name: F.get("values", _place_in("header", name)))
@@ -117,10 +119,14 @@ def _read_fields(records: DataFrame) -> DataFrame:
     )
 
 
-def _fields(record: Column) -> Column:
+def _fields(record: Column, missing: Collection[str] = ()) -> Column:
+    """The unquoted values of a record, with null for those that are ``missing``."""
+    spellings = [*missing, *(f'"{marker}"' for marker in missing)]
+
     def unquote(field: Column) -> Column:
         inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+        is_quoted = field.startswith('"') & field.endswith('"')
+        return F.when(field.isin(spellings), None).when(is_quoted, inner).otherwise(field)
 
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA)), unquote)
 
