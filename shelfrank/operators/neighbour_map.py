@@ -19,7 +19,7 @@ from shelfrank.operators.sampling import distinct_points
 
 ANCHORS = 256
 
-_NEAR_ANCHORS = 8
+_NEAR_ANCHORS = 16
 _LAYOUT_STEPS = 600
 
 
