@@ -1,15 +1,18 @@
 """Texts inside a task: slices of bounded size, their bytes and their words as NumPy arrays."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import wraps
 from itertools import pairwise
-from typing import NamedTuple
+from typing import Concatenate, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
 
 from shelfrank.core.matrices import Batches
+from shelfrank.session import overridden
 
 SLICE_BYTES = 2**22
 
@@ -22,11 +25,24 @@ class Tokens(NamedTuple):
     counts: np.ndarray
 
 
+def in_small_batches[**P, R](step: Callable[Concatenate[DataFrame, P], R]) -> Callable[Concatenate[DataFrame, P], R]:
+    """While a step runs, have Spark hand its tasks one slice at a time. Both sides hold several copies of a batch."""
+
+    @wraps(step)
+    def run(rows: DataFrame, /, *args: P.args, **kwargs: P.kwargs) -> R:
+        with overridden(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": SLICE_BYTES}):
+            return step(rows, *args, **kwargs)
+
+    return run
+
+
 def text_slices(batches: Batches, max_bytes: int = SLICE_BYTES) -> Batches:
     """Cut batches between rows, so that the working memory follows ``max_bytes`` of ``text`` or the longest text."""
     for batch in batches:
         for start, end in spans(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), max_bytes):
             yield batch.slice(start, end - start)
+    # The worker outlives the task, and would keep Arrow's freed memory from the executor.
+    pa.default_memory_pool().release_unused()
 
 
 def spans(sizes: np.ndarray, limit: int) -> list[tuple[int, int]]:

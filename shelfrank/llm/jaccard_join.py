@@ -21,6 +21,7 @@ from shelfrank.core.joins import BROADCAST_KEYS, join_lookup, only_keys
 from shelfrank.core.matrices import Batches
 from shelfrank.core.ordering import first_per_key, prefix_sums
 from shelfrank.core.scratch import frees_scratch, materialize
+from shelfrank.llm.batches import in_small_batches
 from shelfrank.llm.columns import with_serials
 from shelfrank.llm.linkage import classes, spanning_roots
 from shelfrank.llm.shingles import shingle_sets, take_census
@@ -71,6 +72,7 @@ def _row_key() -> list[Column]:
     return [F.coalesce(doc_id, F.lit(0)).alias("owner"), F.xxhash64(doc_id, "text").alias("text_hash")]
 
 
+@in_small_batches
 @frees_scratch
 def _classify(docs: DataFrame, width: int, threshold: float, group_shingles: int) -> DataFrame:
     if width < 1 or not 0 < threshold <= 1:

@@ -19,7 +19,17 @@ from pyspark.sql import functions as F
 from shelfrank.core.matrices import Batches
 from shelfrank.core.scratch import frees_scratch, materialize
 from shelfrank.llm import context_mixing
-from shelfrank.llm.batches import as_binaries, bounds, owners, places, raw_bytes, spans, text_slices, tokenize
+from shelfrank.llm.batches import (
+    as_binaries,
+    bounds,
+    in_small_batches,
+    owners,
+    places,
+    raw_bytes,
+    spans,
+    text_slices,
+    tokenize,
+)
 from shelfrank.llm.columns import with_serials
 from shelfrank.llm.context_mixing import N_COUNTERS, Mixer
 
@@ -45,6 +55,7 @@ class _Units(NamedTuple):
     n_tokens: np.ndarray
 
 
+@in_small_batches
 @frees_scratch
 def score_documents(docs: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Score every whole ``text``, learning from all rows whose ``held_out`` is false.

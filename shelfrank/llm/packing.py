@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfrank.core.frames import small_table
 from shelfrank.core.matrices import Batches
 from shelfrank.core.ordering import running_sums
-from shelfrank.llm.batches import as_binaries, bounds, owners, places, text_slices
+from shelfrank.llm.batches import as_binaries, bounds, in_small_batches, owners, places, text_slices
 from shelfrank.llm.columns import with_serials
 from shelfrank.llm.token_ids import Encoder, splits_at_spaces
 
@@ -77,6 +77,7 @@ def cut_documents(docs: DataFrame, tokenizer: str | Path, capacity: int, end_id:
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
+@in_small_batches
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add a ``sequence_id`` and the ``offset`` there to rows whose ``length`` is from 1 to ``capacity``.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.core.matrices import Batches
 from shelfrank.core.scratch import materialize, scratch_scope
-from shelfrank.llm.batches import bounds, hash_each, text_slices
+from shelfrank.llm.batches import bounds, hash_each, in_small_batches, text_slices
 from shelfrank.llm.factorization import FactorizationMachine, TermSets
 from shelfrank.operators.tokens import split_words
 
@@ -34,6 +34,7 @@ class ToxicityModel:
     machine: FactorizationMachine
 
 
+@in_small_batches
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_terms: int = 4096, rank: int = 8, seed: int = 42
 ) -> ToxicityModel:
