@@ -1,9 +1,9 @@
 """Scoring documents with a context-mixing model of their bytes, beside a unigram baseline.
 
-A text is read as its lower-cased words, each followed by a space, and an end mark. The first byte of a word is
-predicted from the end of the word before it, and its other bytes from the word so far. So a text falls into *units*,
-the words and the joints between them, each of which costs the same wherever it stands. Spark counts the units of the
-whole corpus, and the model learns from and prices each distinct unit once instead of once per occurrence.
+A text is read as its lower-cased words and an end mark, each followed by a space. The first two bytes of such a token
+are predicted from the end of the one before it, and its other bytes from the token so far. So a text falls into
+*units*, the tokens and the joints between them, each of which costs the same wherever it stands. Spark counts the units
+of the whole corpus, and the model learns from and prices each distinct unit once instead of once per occurrence.
 """
 
 import math
@@ -38,7 +38,14 @@ BASE_SMOOTHING = 0.1
 # The prices of the commonest units are broadcast up to this size. All other units are priced by a join.
 BROADCAST_BYTES = 2**24
 
-_END, _SPACE, _NOTHING = b"\n \t"
+# No word holds white space, so it can spell the end mark and stand for the context before a unit.
+_END = b"\n"
+_NO_CONTEXT = b"\t\t\t\t\t\t "
+
+# A joint is the last bytes of one token up to its space, and the first bytes of the next.
+_TAIL_BYTES, _HEAD_BYTES = 3, 2
+_JOINT_BYTES = _TAIL_BYTES + _HEAD_BYTES
+
 _PRICES = ("n_known", "base_score", "bits")
 _STREAM_BYTES = 2**20
 _COUNTER_BLOCK = 2**15
@@ -102,31 +109,39 @@ def score_documents(docs: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) ->
 
 
 def _split_units(texts: pa.Array) -> _Units:
-    """A joint is four bytes: the last two of a word, the space, and the first of the next token."""
     vocabulary, ids, counts = tokenize(texts)
-    tokens = pa.concat_arrays([vocabulary, pa.array([bytes([_END])])])
+    tokens = pa.concat_arrays([vocabulary, pa.array([_END])])
     ids = np.insert(ids, np.cumsum(counts), len(vocabulary))
-    data, edges = raw_bytes(tokens)
-    second_last = np.where(np.diff(edges) > 1, data[np.maximum(edges[1:] - 2, 0)], _SPACE).astype(np.uint32)
-    tails = (second_last << 24) | (data[edges[1:] - 1].astype(np.uint32) << 16) | (_SPACE << 8)
+    data, edges = _in_context(tokens)
+    tails = _windows_before(data, edges[1:]) % 256**_TAIL_BYTES * 256**_HEAD_BYTES
+    heads = _windows_before(data, edges[:-1] + len(_NO_CONTEXT) + _HEAD_BYTES) % 256**_HEAD_BYTES
     # Rolled by one, every text starts after an end mark.
-    joints = pa.array(np.roll(tails[ids], 1) | data[edges[:-1]][ids]).dictionary_encode()
-    spelled = as_binaries(joints.dictionary.to_numpy().astype(">u4"), np.arange(len(joints.dictionary) + 1))
+    joints = pa.array(np.roll(tails[ids], 1) | heads[ids]).dictionary_encode()
+    joint_bytes = joints.dictionary.to_numpy().astype(">u8").view(np.uint8).reshape(-1, 8)[:, -_JOINT_BYTES:]
+    spelled = as_binaries(joint_bytes.ravel(), np.arange(len(joint_bytes) + 1) * _JOINT_BYTES)
     occurrences = np.stack([joints.indices.to_numpy() + len(tokens), ids], axis=1).ravel()
     return _Units(pa.concat_arrays([tokens, spelled]), occurrences, counts + 1)
 
 
+def _in_context(units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the units, each between an empty context and a space, and their bounds."""
+    return raw_bytes(pc.binary_join_element_wise(_NO_CONTEXT, units, b" ", b""))
+
+
+def _windows_before(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return np.lib.stride_tricks.sliding_window_view(data, 8)[ends - 8].view(">u8").ravel().astype(np.uint64)
+
+
 def _windows(units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The window of each byte that a unit pays for, and the place of that unit.
 
-    A joint pays for its last byte. A word pays for all bytes but its first, and for the space after it.
+    A joint pays for the first bytes of the next token. The token pays for the rest, up to and with its space.
     """
-    data, edges = raw_bytes(pc.binary_join_element_wise(bytes([_NOTHING] * 6 + [_SPACE]), units, bytes([_SPACE]), b""))
+    data, edges = _in_context(units)
     is_joint = pc.match_substring(units, " ").to_numpy(zero_copy_only=False)
-    n_paid = np.where(is_joint, 1, np.where(data[edges[:-1] + 7] == _END, 0, np.diff(edges) - 8))
+    n_paid = np.where(is_joint, _HEAD_BYTES, np.diff(edges) - len(_NO_CONTEXT) - _HEAD_BYTES)
     unit = owners(n_paid)
-    starts = (edges[1:] - is_joint - n_paid - 7)[unit] + places(n_paid)
-    return np.lib.stride_tricks.sliding_window_view(data, 8)[starts].view(">u8").ravel().astype(np.uint64), unit
+    return _windows_before(data, (edges[1:] - is_joint)[unit] - places(n_paid)), unit
 
 
 def _counted_windows(units: pa.Array, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -207,9 +222,9 @@ def _add_up_prices(texts: DataFrame, prices: DataFrame, broadcast_bytes: int) ->
             found = pc.index_in(distinct, common.value["unit"].combine_chunks())
             starts = bounds(2 * n_tokens)
             columns = {"doc_id": batch["doc_id"], "held_out": batch["held_out"], "n_tokens": n_tokens}
-            # Of a token's two units, only the word and one space are text, and the end mark has no space.
             spelled = np.add.reduceat(pc.binary_length(distinct).to_numpy()[ids], starts[:-1], dtype=np.int64)
-            columns["n_bytes"] = spelled - 3 * n_tokens - 1
+            # Of each joint, only the space is not part of a token as well.
+            columns["n_bytes"] = spelled - (_JOINT_BYTES - 1) * n_tokens
             for name in _PRICES:
                 of_unit = common.value[name].take(found).fill_null(0).to_numpy()
                 columns[name] = np.add.reduceat(of_unit[ids], starts[:-1])

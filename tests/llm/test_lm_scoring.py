@@ -23,9 +23,9 @@ def windows_of(text):
     """Each byte of a text with its context, walking through the text from its start."""
     found, before = [], b"\n"
     for token in [*words(text), b"\n"]:
-        found.append(b" " + (b" " + before)[-2:] + b" " + token[:1])
-        spelled = b" " + token + b" " if token != b"\n" else b""
-        found += [spelled[max(0, end - 8) : end] for end in range(3, len(spelled) + 1)]
+        spelled = b" " + token + b" "
+        found += [b" " + (b" " + before)[-2:] + spelled[:end] for end in (2, 3)]
+        found += [spelled[max(0, end - 8) : end] for end in range(4, len(spelled) + 1)]
         before = token
     return np.array([int.from_bytes(window.rjust(8, b"\t")) for window in found], np.uint64)
 
@@ -77,4 +77,4 @@ def test_the_model_is_a_distribution_and_mixing_helps_on_new_text():
 
 def test_without_training_rows_every_byte_costs_eight_bits(spark):
     (row,) = score_documents(documents(spark, [(1, "Ab  c")]).withColumn("held_out", F.lit(None))).collect()
-    assert tuple(row) == pytest.approx((1, True, 3, 0, 0, 0.0, -6 * math.log10(256), 8.0))
+    assert tuple(row) == pytest.approx((1, True, 3, 0, 0, 0.0, -7 * math.log10(256), 8.0))
