@@ -1,13 +1,10 @@
 """Exact deduplication behind a Bloom filter, in DataFrame operations alone.
 
-Pass one reduces each text to an eight-byte hash, and enters the hashes that it meets twice in a Bloom filter. Pass two
-tests every row against that filter. A row that fails is certainly unique and passes straight through. Only the others
-are shuffled, and SHA-256 decides among them, so a false positive costs time and never changes a result.
+Pass one enters the hash of every text in a counting Bloom filter, and keeps a bit for each cell that was hit twice.
+Pass two tests every row against those bits. A row with a cell to itself is surely unique and passes straight through.
+Only the others are shuffled, and SHA-256 decides among them, so a false positive costs time and changes no result.
 """
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +13,11 @@ from shelfrank.core.ordering import first_per_key
 from shelfrank.core.scratch import materialize
 from shelfrank.llm.columns import or_empty, with_serials
 
-# The filter is a table of 64-byte blocks. A hash picks one block and sets one bit in each of its eight words.
-_WORDS = [f"_word_{place}" for place in range(8)]
-_HASHES_PER_BLOCK = 32
+# The filter has a word of 64 cells for each row. A hash picks one word, and one cell in each of its halves.
+_BLOCK_WORDS = 16
 
-# The bound on the broadcast filter: 128 MB, which holds 67 million repeated texts at 0.1% false positives.
-MAX_BLOCKS = 2**21
+# The bound on the broadcast bits, 128 MB. A larger filter is folded onto itself, which only adds false positives.
+MAX_BLOCKS = 2**20
 
 
 def mark_copies(docs: DataFrame, max_blocks: int = MAX_BLOCKS) -> DataFrame:
@@ -54,16 +50,20 @@ def drop_copies(docs: DataFrame, max_blocks: int = MAX_BLOCKS) -> DataFrame:
 
 def split_by_repeats(rows: DataFrame, value: Column, max_blocks: int = MAX_BLOCKS) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``value`` is certainly unique, and those whose value may be repeated. Neither is shuffled."""
-    hashed = rows.withColumn("_hash", F.xxhash64(value))
-    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
-    n_blocks = min(max_blocks, repeated.count() // _HASHES_PER_BLOCK + 1)
-
-    block = F.pmod(F.xxhash64("_hash"), F.lit(n_blocks))
-    bits = {
-        word: F.expr(f"shiftleft(1L, int(shiftright(_hash, {6 * place}) & 63))") for place, word in enumerate(_WORDS)
-    }
-    bloom = repeated.groupBy(block.alias("_block")).agg(*[F.bit_or(bit).alias(word) for word, bit in bits.items()])
+    word = f"pmod(_hash, {max(rows.count(), 1)})"
+    located = rows.withColumn("_hash", F.xxhash64(value)).selectExpr(
+        "*",
+        f"{word} AS _word",
+        f"{word} div {_BLOCK_WORDS} % {max_blocks} AS _block",
+        "int(shiftright(_hash, 54) & 31) AS _low",
+        "int(shiftright(_hash, 59) & 31) + 32 AS _high",
+    )
+    cells = located.select("_block", "_word", F.explode(F.array("_low", "_high")).alias("bit"))
+    hit_twice = cells.groupBy("_block", "_word", "bit").count().where("count > 1")
+    words = [f"bit_or(if(_word % {_BLOCK_WORDS} = {place}, shiftleft(1L, bit), 0))" for place in range(_BLOCK_WORDS)]
+    bloom = materialize(hit_twice.groupBy("_block").agg(F.array(*map(F.expr, words)).alias("_words")))
 
-    probed = hashed.withColumn("_block", block).join(F.broadcast(bloom), "_block", "left")
-    in_filter = reduce(and_, [F.coalesce(word, F.lit(0)).bitwiseAND(bit) != 0 for word, bit in bits.items()])
+    probed = located.join(F.broadcast(bloom), "_block", "left")
+    bits = f"coalesce(_words[_word % {_BLOCK_WORDS}], 0)"
+    in_filter = F.expr(f"bit_get({bits}, _low) = 1 AND bit_get({bits}, _high) = 1")
     return probed.where(~in_filter).select(rows.columns), probed.where(in_filter).select(rows.columns)
