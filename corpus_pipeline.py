@@ -7,7 +7,7 @@ last return documents.
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.core.frames import spread
-from shelfrank.core.scratch import materialize
+from shelfrank.core.scratch import frees_scratch, materialize
 from shelfrank.llm import exact_dedup, jaccard_join, mixing, packing, queries, toxicity
 
 
@@ -47,7 +47,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table. Each result is written as Parquet and read again."""
-    docs = queries.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return _apply_stages(queries.read_corpus_table(spark, sf_dir, "documents"), sf_dir)
+
+
+@frees_scratch
+def _apply_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
+    *earlier, last = (stage for _, stage in STAGES)
+    for stage in earlier:
+        docs = materialize(stage(docs.sparkSession, docs, sf_dir))
+    return last(docs.sparkSession, docs, sf_dir)

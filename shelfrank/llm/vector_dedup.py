@@ -94,10 +94,13 @@ def _window_links(points: DataFrame, threshold: float, window: int, n_passes: in
     """A spanning forest of the pairs that the passes verify, as a ``root`` for each ``node``."""
 
     def project(batch: pa.RecordBatch) -> list[pa.Array]:
-        units = _unit_vectors(batch["embedding"])
-        shape = (units.shape[1], _KEY_BITS)
-        planes = (np.random.default_rng([seed, number]).normal(size=shape) for number in range(n_passes))
-        return [as_arrays(np.stack([(units @ some > 0) @ (1 << np.arange(_KEY_BITS)) for some in planes], axis=1))]
+        widths, keys = batch["width"].to_numpy(), np.empty((len(batch), n_passes), np.int64)
+        for width in np.unique(widths):
+            units = _unit_vectors(batch["embedding"].filter(widths == width))
+            for number in range(n_passes):
+                planes = np.random.default_rng([seed, number]).normal(size=(width, _KEY_BITS))
+                keys[widths == width, number] = (units @ planes > 0) @ (1 << np.arange(_KEY_BITS))
+        return [as_arrays(keys)]
 
     def compare(block: pa.Table) -> pa.Table:
         block = block.sort_by("rank").combine_chunks()
