@@ -57,7 +57,9 @@ def join_lookup(
     counted = rows.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("_shares")).where("_shares > 1")
     frequent = F.broadcast(materialize(counted.orderBy(F.desc("_shares")).limit(BROADCAST_ROWS)))
     shares = F.coalesce("_shares", F.lit(1))
-    salt = F.when(shares > 1, F.pmod(F.xxhash64(F.to_json(F.struct("*"))), shares)).otherwise(0)
+    # A null key matches nothing, so its rows may go anywhere.
+    lot, has_null = F.xxhash64(F.to_json(F.struct("*"))), F.array_contains(F.array(*map(F.isnull, keys)), True)
+    salt = F.when(has_null, lot).when(shares > 1, F.pmod(lot, shares)).otherwise(0)
     salted = rows.join(frequent, list(keys), "left").withColumn("_salt", salt)
     copies = lookup.join(frequent, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     return salted.drop("_shares").join(copies.drop("_shares"), [*keys, "_salt"], "left").drop("_salt")

@@ -84,7 +84,7 @@ def test_a_hot_key_is_salted_where_the_lookup_is_too_large_to_broadcast(inputs):
         salted = joins.join_lookup(rows, lookup, ["key"], limit=10, share=100)
         assert rows_of(salted) == rows_of(joins.join_lookup(rows, lookup, ["key"]))
         tasks = salted.selectExpr("key", "spark_partition_id() AS task").collect()
-    assert len({row.task for row in tasks if row.key == 0}) > 3
+    assert all(len({row.task for row in tasks if row.key == key}) > 3 for key in (0, None))
 
 
 def test_wanted_positions_reach_the_scan_as_ranges(inputs, steps):
