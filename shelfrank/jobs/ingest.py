@@ -1,7 +1,12 @@
 """From a folder of delivered files to the raw table, the quarantine and prepared reviews."""
 
+import fnmatch
+from itertools import repeat
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.core.folders import Folder
+from shelfrank.core.frames import small_table
 from shelfrank.core.joins import join_lookup
 from shelfrank.core.scratch import cached
 from shelfrank.functions.fields import DEFAULT_SEED
@@ -13,6 +18,7 @@ from shelfrank.sources.store import Table
 from shelfrank.sources.text_files import many_small_files
 
 RECORD_ORDER = ("file_id", "record_no")
+HIDDEN_NAME = "a name that starts with _ or . marks an unfinished upload"
 
 _REJECT_COLUMNS = ("reject_reason", "rejected_text")
 
@@ -21,7 +27,11 @@ def ingest_csv(spark: SparkSession, delivery: Delivery, output_dir: str) -> Data
     """Load the folder's CSV files into ``raw_records`` and ``quarantine``, and return the former."""
     with many_small_files(spark):
         manifest = delivery.manifest or csv_files(spark, delivery.folder).manifest()
-        return save_records(_with_file_id(read_csv_folder(spark, delivery.folder), manifest), output_dir)
+        records = _with_file_id(read_csv_folder(spark, delivery.folder), manifest)
+        if hidden := fnmatch.filter(Folder(spark, delivery.folder).names(), "[_.]*.csv"):
+            skipped = small_table(spark, zip(hidden, repeat(HIDDEN_NAME)), "file_name string, reject_reason string")
+            records = records.unionByName(skipped, allowMissingColumns=True)
+        return save_records(records, output_dir)
 
 
 def ingest_json(spark: SparkSession, delivery: Delivery, output_dir: str) -> DataFrame:

@@ -191,6 +191,7 @@ def test_plain_folder_is_read_in_name_order_and_keeps_unknown_columns(spark, tmp
     (inbox / "a.csv").write_text(
         "name,reviews.title,reviews.text,reviews.rating\nLamp,Title,Text,4\nLamp,N/A,Other,5\n"
     )
+    (inbox / "_b.csv").write_text("name\nNot read\n")
     (inbox / "c.json").write_text('[{"id": "lamp"}')
     (inbox / "day=1").mkdir()
     (inbox / "day=1" / "0.csv").write_text("name\nNot read\n")
@@ -199,6 +200,8 @@ def test_plain_folder_is_read_in_name_order_and_keeps_unknown_columns(spark, tmp
     assert rows_of(prepared, "file_id", "record_no", "new_id", "rating") == [(1, 1, 1, 4)]
     raw = ingest.raw_table(spark, str(tmp_path / "csv")).read()
     assert raw.where("file_id = 2").first().extra_fields == {"city": "Oslo"}
+    quarantine = ingest.quarantine_table(spark, str(tmp_path / "csv")).read()
+    assert rows_of(quarantine, "file_name", "reject_reason") == [("_b.csv", ingest.HIDDEN_NAME)]
     loaded = ingest.ingest_json(spark, Delivery(str(inbox)), str(tmp_path / "json"))
     assert rows_of(loaded, "file_id", "file_name", "product_id") == [(2, "day=1/c.json", "lamp")]
     assert rows_of(ingest.quarantine_table(spark, str(tmp_path / "json")).read(), "reject_reason") == [(NOT_AN_ARRAY,)]
