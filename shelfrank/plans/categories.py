@@ -54,7 +54,9 @@ def discovered_categories(spark: SparkSession, data_dir: str, output_dir: str |
     folder = output_folder(spark, output_dir)
     reviews = categorize_reviews(spark, data_dir, folder)
     drawn = reviews.groupBy("category").agg(F.expr("count(*) AS n_reviews"), F.expr("avg(cosine) AS mean_cosine"))
-    return Table(spark, f"{folder}/categories").read().join(drawn, "category", "left").fillna(0, "n_reviews")
+    # Without any review nothing was discovered, and the saved list holds just a placeholder.
+    how = "inner" if reviews.isEmpty() else "left"
+    return Table(spark, f"{folder}/categories").read().join(drawn, "category", how).fillna(0, "n_reviews")
 
 
 def discover_review_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
