@@ -25,11 +25,15 @@ def extract_product_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_product_summaries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: Model | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: Model | None = None,
+    max_chars: int | None = None,
 ) -> DataFrame:
     """Save one short, neutral paragraph per picked product, written by a caller's model or built from quotes."""
-    inputs = Inputs(spark, data_dir)
-    return reports.write_summaries(inputs.leaderboard, inputs.saved_evidence, output_folder(spark, output_dir), model)
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    return reports.write_summaries(inputs.leaderboard, inputs.saved_evidence, folder, model, max_chars)
 
 
 def clean_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

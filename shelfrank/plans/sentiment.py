@@ -1,8 +1,11 @@
 """Sentiment labels, and how well they agree with the stars."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.core.frames import spread
+from shelfrank.functions.labels import SPELLINGS
 from shelfrank.functions.text import SENTIMENT_TEXT_LIMIT
 from shelfrank.jobs import sentiment as sentiment_jobs
 from shelfrank.jobs import training
@@ -28,10 +31,11 @@ def label_review_sentiment(
     model: Model | None = None,
     batch_size: int = SENTIMENT_BATCH_SIZE,
     text_limit: int | None = SENTIMENT_TEXT_LIMIT,
+    spellings: Mapping[str, str] = SPELLINGS,
 ) -> DataFrame:
     """Label every clean review from its words, with the built-in or a caller's model, and save the labels."""
-    reviews = Inputs(spark, data_dir).clean
-    return sentiment_jobs.label_reviews(reviews, output_folder(spark, output_dir), model, batch_size, text_limit)
+    reviews, folder = Inputs(spark, data_dir).clean, output_folder(spark, output_dir)
+    return sentiment_jobs.label_reviews(reviews, folder, model, batch_size, text_limit, spellings)
 
 
 def classify_with_confidence(
