@@ -2,6 +2,7 @@
 
 import json
 from itertools import batched, chain
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -17,19 +18,23 @@ _WORDS_PER_CALL = 256
 # The bytes with which no white space starts in UTF-8.
 _STARTS_NO_SPACE = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
+# After a letter, each of these starts a new token. Cutting them off leaves far fewer distinct words.
+_MARKS = "\n!,.:;?"
+_IS_MARK, _IS_LETTER = (np.isin(np.arange(256), list(chars.encode())) for chars in (_MARKS, ascii_letters))
+
 
 def splits_at_spaces(definition: str) -> bool:
     """Whether a tokenizer is a plain byte-level one, for which a space before a word always starts a new token."""
     settings = json.loads(definition)
     splitter = settings.get("pre_tokenizer") or {}
+    spelled = "".join(token["content"] for token in settings["added_tokens"])
     return (
         settings.get("normalizer") is None
         and (splitter.get("type"), splitter.get("use_regex", True)) == ("ByteLevel", True)
         and not splitter["add_prefix_space"]
-        and not any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"] or not token["content"].isascii()
-            for token in settings["added_tokens"]
-        )
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in settings["added_tokens"])
+        and spelled.isascii()
+        and set(spelled).isdisjoint(f" {_MARKS}")
     )
 
 
@@ -62,6 +67,8 @@ class Encoder:
         is_cut[:-2] = (data[:-1] == ord(" ")) & _STARTS_NO_SPACE[data[1:]]
         is_cut[text_bounds - 1] = False
         is_cut[text_bounds] = True
+        marks = np.flatnonzero(_IS_MARK[data])
+        is_cut[marks[_IS_LETTER[data[marks - 1]]]] = True
         cuts = np.flatnonzero(is_cut)
         words = as_binaries(data, cuts).dictionary_encode()
         ids = self._recall(words.dictionary).take(words.indices)

@@ -19,7 +19,7 @@ BYTE_LEVEL = "byte_bpe_50k.json"
 def test_ids_equal_those_of_the_whole_text(name, by_word):
     definition = packing.tokenizer_file(name).read_text(encoding="utf-8")
     assert splits_at_spaces(definition) == by_word
-    parts = [*"    \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000\ufeff\x00'.1aZéя語😀", "'s", "the", "<|endoftext|>"]
+    parts = [*"    \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000\ufeff\x00'.,?1aZéя語😀", "'s", "the", "<|endoftext|>"]
     chooser, encoder, plain = random.Random(0), Encoder(definition, by_word), Tokenizer.from_str(definition)
     for n_texts in (0, 1500, 1500):
         texts = [None, "", *("".join(chooser.choices(parts, k=chooser.randrange(12))) for _ in range(n_texts))]
