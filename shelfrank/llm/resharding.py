@@ -119,17 +119,19 @@ def _plan_transfers(
     spark: SparkSession, old: Layout, block: Column, shares: Sequence[int], cost: Callable[[int, int], int]
 ) -> pd.DataFrame:
     """The new ``shard`` of each ``block`` of each ``path``."""
-    homes = {file.path: file.shard for file in old.files}
-    measured = _scan(spark, old.schema, list(homes)).groupBy("path", block)
+    numbers = {file.path: number for number, file in enumerate(old.files)}
+    measured = _scan(spark, old.schema, list(numbers)).groupBy("path", block)
     blocks = measured.agg(F.sum(document_size("row.text")).alias("n_bytes")).toArrow().to_pandas()
     blocks = blocks.sort_values(["path", "block"])
-    sizes, senders = blocks.n_bytes.to_numpy(), blocks.path.map(homes).to_numpy()
+    sizes, files = blocks.n_bytes.to_numpy(), blocks.path.map(numbers).to_numpy()
 
-    supply = np.zeros(senders.max() + 1, np.int64)
-    np.add.at(supply, senders, sizes)
+    homes = np.array([file.shard for file in old.files])
+    supply = np.zeros(homes.max() + 1, np.int64)
+    np.add.at(supply, homes[files], sizes)
     capacity = np.array([-(-int(supply.sum()) * share // sum(shares)) for share in shares])
     prices = np.array([[cost(sender, receiver) for receiver in range(len(shares))] for sender in range(len(supply))])
-    return blocks[["path", "block"]].assign(shard=route_blocks(sizes, senders, cheapest_flow(supply, capacity, prices)))
+    flow = cheapest_flow(supply, capacity, prices)
+    return blocks[["path", "block"]].assign(shard=route_blocks(sizes, files, homes, flow))
 
 
 def _rewrite(

@@ -3,6 +3,7 @@
 import numpy as np
 
 _UNREACHED = np.iinfo(np.int64).max // 4
+_SPLIT = -1
 
 
 def cheapest_flow(supply: np.ndarray, capacity: np.ndarray, cost: np.ndarray) -> np.ndarray:
@@ -56,18 +57,28 @@ def _relax(distances: np.ndarray, predecessors: np.ndarray, offers: np.ndarray)
     return bool(shorter.any())
 
 
-def route_blocks(sizes: np.ndarray, homes: np.ndarray, flow: np.ndarray) -> np.ndarray:
-    """Round a flow to whole blocks: the receiver of each block, which starts out at its sender in ``homes``.
+def route_blocks(sizes: np.ndarray, files: np.ndarray, homes: np.ndarray, flow: np.ndarray) -> np.ndarray:
+    """Round a flow to whole blocks: the receiver of each block, given its file's number and each file's sender.
 
-    Blocks go largest first along a route that has room for them, and to the emptiest receiver if none has. So no
-    receiver ends more than one block fuller than another, measured against what the flow gives it.
+    Files stay whole as long as a route has room for them. The blocks of the others go largest first along such a
+    route, and to the emptiest receiver if there is none. So no receiver ends more than one block fuller than another,
+    measured against what the flow gives it.
     """
     open_flow, room = flow.copy(), flow.sum(axis=0)
-    receivers = np.empty(len(sizes), np.int32)
+
+    def route(size: int, sender: int, fallback: int) -> int:
+        usable = np.minimum(open_flow[sender], room)
+        if (receiver := usable.argmax() if usable.max() >= size else fallback) != _SPLIT:
+            open_flow[sender, receiver] -= size
+            room[receiver] -= size
+        return receiver
+
+    file_sizes, of_file = np.zeros(len(homes), np.int64), np.empty(len(homes), np.int32)
+    np.add.at(file_sizes, files, sizes)
+    for file in np.argsort(-file_sizes, kind="stable"):
+        of_file[file] = route(file_sizes[file], homes[file], _SPLIT)
+    receivers = of_file[files]
     for block in np.argsort(-sizes, kind="stable"):
-        size, routes = sizes[block], open_flow[homes[block]]
-        usable = np.minimum(routes, room)
-        receivers[block] = receiver = usable.argmax() if usable.max() >= size else room.argmax()
-        routes[receiver] -= size
-        room[receiver] -= size
+        if receivers[block] == _SPLIT:
+            receivers[block] = route(sizes[block], homes[files[block]], room.argmax())
     return receivers

@@ -24,10 +24,17 @@ def test_the_flow_is_as_cheap_as_the_best_assignment_of_single_bytes(seed):
 @pytest.mark.parametrize("seed", range(10))
 def test_rounding_leaves_shards_at_most_one_block_apart(seed):
     chooser = np.random.default_rng(seed)
-    sizes, homes = chooser.lognormal(5, 1.2, 300).astype(np.int64) + 8, chooser.integers(5, size=300)
-    supply = np.bincount(homes, sizes).astype(np.int64)
+    sizes = chooser.lognormal(5, 1.2, 300).astype(np.int64) + 8
+    files, homes = chooser.integers(12, size=300), np.arange(12) % 5
+    supply = np.bincount(homes[files], sizes).astype(np.int64)
     flow = cheapest_flow(supply, np.full(8, -(-sizes.sum() // 8)), 1 - np.eye(5, 8, dtype=np.int64))
-    assert np.ptp(np.bincount(route_blocks(sizes, homes, flow), sizes)) <= sizes.max() + 8
+    assert np.ptp(np.bincount(route_blocks(sizes, files, homes, flow), sizes)) <= sizes.max() + 8
+
+
+def test_a_shard_of_many_files_gives_up_whole_files_and_splits_one():
+    files = np.repeat(np.arange(10), 10)
+    receivers = route_blocks(np.ones(100, np.int64), files, np.zeros(10, np.int64), np.array([[65, 35]]))
+    assert np.bincount(receivers).tolist() == [65, 35] and len(set(zip(files, receivers))) == 11
 
 
 def shard_bytes(spark, layout):
