@@ -4,33 +4,63 @@ Each stage takes the session, the documents that the stage before it kept, and t
 last return documents.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.core.frames import spread
 from shelfrank.core.scratch import frees_scratch, materialize
 from shelfrank.llm import exact_dedup, jaccard_join, mixing, packing, queries, toxicity
+from shelfrank.llm.batches import SLICE_BYTES
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+# These bound what an executor holds outside its heap: large Arrow batches are copied on both sides of the pipe, and
+# vectored reads leave a buffer as large as a column chunk with every reader thread.
+SESSION_DEFAULTS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
+
+
+def _stage(stage: Stage) -> Stage:
+    """Give the session those ``SESSION_DEFAULTS`` that it lacks. They stay, as a stage's result is computed later."""
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        for key, value in SESSION_DEFAULTS.items():
+            spark.conf.set(key, spark.conf.get(key, None) or value)
+        return stage(spark, docs, sf_dir)
+
+    return configured
 
 
+@_stage
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the labelled ones rejects."""
     return toxicity.drop_toxic(spread(docs), queries.toxicity_model(spark, sf_dir))
 
 
+@_stage
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of identical texts, keep the one with the largest id."""
     return exact_dedup.drop_copies(docs)
 
 
+@_stage
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of near copies, keep the one with the smallest id."""
     return jaccard_join.drop_near_copies(docs)
 
 
+@_stage
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its share of the words."""
     return mixing.mix_sources(docs, queries.SOURCE_MIX)
 
 
+@_stage
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of each document: its token ids and its place in a training sequence."""
     return packing.place_pieces(queries.cut_for_training(docs), queries.SEQUENCE_TOKENS)

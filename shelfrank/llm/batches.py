@@ -1,5 +1,7 @@
 """Texts inside a task: slices of bounded size, their bytes and their words as NumPy arrays."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable
 from functools import wraps
 from itertools import pairwise
@@ -41,8 +43,14 @@ def text_slices(batches: Batches, max_bytes: int = SLICE_BYTES) -> Batches:
     for batch in batches:
         for start, end in spans(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), max_bytes):
             yield batch.slice(start, end - start)
-    # The worker outlives the task, and would keep Arrow's freed memory from the executor.
+            release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers outlive their tasks, and each allocator would keep its own peak."""
     pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def spans(sizes: np.ndarray, limit: int) -> list[tuple[int, int]]:

@@ -21,7 +21,7 @@ from shelfrank.core.joins import BROADCAST_KEYS, join_lookup, only_keys
 from shelfrank.core.matrices import Batches
 from shelfrank.core.ordering import first_per_key, prefix_sums
 from shelfrank.core.scratch import frees_scratch, materialize
-from shelfrank.llm.batches import in_small_batches
+from shelfrank.llm.batches import in_small_batches, release_memory
 from shelfrank.llm.columns import with_serials
 from shelfrank.llm.linkage import classes, spanning_roots
 from shelfrank.llm.shingles import shingle_sets, take_census
@@ -215,3 +215,4 @@ def _after_heads(
 def _rows(batches: Batches) -> Iterator[pa.StructScalar]:
     for batch in batches:
         yield from batch.to_struct_array()
+    release_memory()
