@@ -9,7 +9,6 @@
 An opened group reports a link count and a spanning forest, so a large family of near copies never becomes its pairs.
 """
 
-from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -21,8 +20,9 @@ from shelfrank.core.joins import BROADCAST_KEYS, join_lookup, only_keys
 from shelfrank.core.matrices import Batches
 from shelfrank.core.ordering import first_per_key, prefix_sums
 from shelfrank.core.scratch import frees_scratch, materialize
-from shelfrank.llm.batches import in_small_batches, release_memory
+from shelfrank.llm.batches import in_small_batches
 from shelfrank.llm.columns import with_serials
+from shelfrank.llm.large_rows import LARGE_ROWS, Meeting, after_heads, each_row
 from shelfrank.llm.linkage import classes, spanning_roots
 from shelfrank.llm.shingles import shingle_sets, take_census
 from shelfrank.llm.token_groups import GROUP_SCHEMA, Group
@@ -39,9 +39,6 @@ _MEETINGS_PER_TASK = 16
 
 _ROW_KEY = ["owner", "text_hash"]
 
-# Groups are large rows, and Parquet would otherwise gather a hundred of them before it looks at their size.
-_LARGE_ROWS = {"parquet.block.size": str(2**24), "parquet.page.size.row.check.min": "1"}
-
 
 def near_copy_classes(
     docs: DataFrame, width: int = WIDTH, threshold: float = THRESHOLD, group_shingles: int = GROUP_SHINGLES
@@ -121,7 +118,7 @@ def _build_groups(texts: DataFrame, sets: DataFrame, width: int, group_shingles:
         yield group.as_row(key[0].as_py())
 
     grouped = members.selectExpr(f"filled div {group_shingles} AS group", "filled", "node", "copies", "text")
-    return materialize(grouped.groupBy("group").applyInArrow(build, f"group bigint, {GROUP_SCHEMA}"), **_LARGE_ROWS)
+    return materialize(grouped.groupBy("group").applyInArrow(build, f"group bigint, {GROUP_SCHEMA}"), **LARGE_ROWS)
 
 
 def _token_group_matrix(groups: DataFrame) -> DataFrame:
@@ -137,7 +134,7 @@ def _qualifying_visits(groups: DataFrame, threshold: Fraction) -> DataFrame:
     matrix = _token_group_matrix(groups)
 
     def choose_probes(batches: Batches) -> Batches:
-        for row in _rows(batches):
+        for row in each_row(batches):
             group, (tokens, n_groups) = Group.of_row(row), row["cells"].values.flatten()
             spread = np.zeros(len(group.tokens), np.int64)
             spread[group.places_of(tokens)] = n_groups.to_numpy()
@@ -157,7 +154,7 @@ def _qualifying_visits(groups: DataFrame, threshold: Fraction) -> DataFrame:
     onward = matrix.where("group < last_group").groupBy("group").agg(F.expr("collect_list((token, n_groups)) AS cells"))
     schema = f"group bigint, {GROUP_SCHEMA}"
     seeking = groups.join(onward, "group").mapInArrow(choose_probes, f"{schema}, probes array<bigint>")
-    seeking = materialize(seeking, **_LARGE_ROWS)
+    seeking = materialize(seeking, **LARGE_ROWS)
     hits = (
         seeking.select("group", F.explode("probes").alias("token"))
         .join(matrix.selectExpr("token", "group AS host"), "token")
@@ -165,7 +162,7 @@ def _qualifying_visits(groups: DataFrame, threshold: Fraction) -> DataFrame:
         .groupBy("group", "host")
         .agg(F.collect_list("token").alias("hits"))
     )
-    return _after_heads(seeking, hits, apply_bound, schema)
+    return _meet_groups(seeking, hits, apply_bound, schema)
 
 
 def _open_groups(groups: DataFrame, visits: DataFrame, threshold: Fraction) -> DataFrame:
@@ -177,7 +174,7 @@ def _open_groups(groups: DataFrame, visits: DataFrame, threshold: Fraction) -> D
         return found.filter(n_links > 0)
 
     def among_members(batches: Batches) -> Batches:
-        for group in map(Group.of_row, _rows(batches)):
+        for group in map(Group.of_row, each_row(batches)):
             similar = group.similar(group, threshold)
             yield report(group.nodes, *similar.nonzero(), similar @ group.copies)
 
@@ -188,31 +185,8 @@ def _open_groups(groups: DataFrame, visits: DataFrame, threshold: Fraction) -> D
         n_links = np.concatenate([similar @ guests.copies, host.copies @ similar])
         yield report(nodes, one, other + len(host.nodes), n_links)
 
-    return groups.mapInArrow(among_members, schema).union(_after_heads(groups, visits, with_visitors, schema))
+    return groups.mapInArrow(among_members, schema).union(_meet_groups(groups, visits, with_visitors, schema))
 
 
-def _after_heads(
-    heads: DataFrame, rows: DataFrame, handle: Callable[[pa.StructScalar, pa.StructScalar], Batches], schema: str
-) -> DataFrame:
-    """Stream each ``group``'s rows past its one large head row, which a join would copy for every one of them."""
-
-    def run(batches: Batches) -> Batches:
-        head = None
-        for row in _rows(batches):
-            if row["serial"].is_valid:
-                yield from handle(head, row)
-            else:
-                head = row
-
-    rows = with_serials(rows, **_LARGE_ROWS)
-    shares = materialize(rows.groupBy("group").agg(F.ceil(F.count("*") / _MEETINGS_PER_TASK).alias("n_shares")))
-    copies = join_lookup(heads, shares, ["group"]).withColumn("share", F.expr("explode(sequence(0, n_shares - 1))"))
-    dealt = join_lookup(rows, shares, ["group"]).withColumn("share", F.expr("pmod(xxhash64(serial), n_shares)"))
-    both = copies.unionByName(dealt, allowMissingColumns=True).repartition("group", "share")
-    return both.sortWithinPartitions("group", "share", F.asc_nulls_first("serial")).mapInArrow(run, schema)
-
-
-def _rows(batches: Batches) -> Iterator[pa.StructScalar]:
-    for batch in batches:
-        yield from batch.to_struct_array()
-    release_memory()
+def _meet_groups(groups: DataFrame, rows: DataFrame, meet: Meeting, schema: str) -> DataFrame:
+    return after_heads(groups, with_serials(rows, **LARGE_ROWS), "group", F.lit(1 / _MEETINGS_PER_TASK), meet, schema)
