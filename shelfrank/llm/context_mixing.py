@@ -4,18 +4,23 @@ A *window* is an unsigned 64-bit number: the byte to predict is its lowest, and
 each of the byte's bits, one predictor per context length looks up how often a 0 and a 1 followed that context. Their
 log odds are added up with weights that a gate chooses by how much the long contexts have seen, and an adaptive map
 refines the sum by the bits of the byte that are already known.
+
+Short contexts are few, and share hash tables of a fixed size. Long ones never stop coming and would drown each other
+there, so each has entries of its own under a wide hash.
 """
 
 from typing import NamedTuple, Self
 
 import numpy as np
 
-from shelfrank.llm.batches import bounds, scramble
+from shelfrank.llm.batches import bounds, owners, places, scramble
 
-# For each predictor, the bytes of context that it sees and the number of counter pairs in its hash table.
-PREDICTORS = {1: 2**16, 2: 2**18, 3: 2**20, 5: 2**20, 7: 2**21}
-N_COUNTERS = 2 * sum(PREDICTORS.values())
+# The bytes of context that each predictor sees, and for the short ones the number of counter pairs in the hash table.
+SHORT_CONTEXTS = {1: 2**16, 2: 2**19, 3: 2**21}
+LONG_CONTEXTS = (5, 7)
+N_COUNTERS = 2 * sum(SHORT_CONTEXTS.values())
 
+_N_PREDICTORS = len(SHORT_CONTEXTS) + len(LONG_CONTEXTS)
 _SMOOTHING = np.float32(0.25)
 _CONFIDENCE_LEVELS = 8
 _MAX_LOGIT = 12
@@ -25,7 +30,43 @@ _STEP_WINDOWS = 256
 _CHUNK_WINDOWS = 4096
 
 _PLACES = np.arange(8)
-_TABLE_STARTS = bounds(np.array(list(PREDICTORS.values())))
+_TABLE_STARTS = bounds(np.array(list(SHORT_CONTEXTS.values())))
+_LEADING_ZEROS = np.array([8 - byte.bit_length() for byte in range(256)])
+
+
+class Tally(NamedTuple):
+    """Distinct ``keys`` in order, and how many ``times`` each occurred."""
+
+    keys: np.ndarray
+    times: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, times: np.ndarray) -> Self:
+        """Add up the times of equal keys."""
+        distinct, which = np.unique(keys, return_inverse=True)
+        return cls(distinct, np.bincount(which, times).astype(np.int64))
+
+
+class Predictors(NamedTuple):
+    """The ``counters`` of the short contexts, and for each long one a tally of hashed contexts with their next byte."""
+
+    counters: np.ndarray
+    tallies: dict[int, Tally]
+
+    @classmethod
+    def of(cls, counters: np.ndarray, windows: np.ndarray, times: np.ndarray) -> Self:
+        """The predictors for one shard of the windows, or for several."""
+        return cls(counters, {order: Tally.of(_long_keys(windows, order), times) for order in LONG_CONTEXTS})
+
+    def seen(self, windows: np.ndarray) -> np.ndarray:
+        """How often a 0 and how often a 1 came next, each by predictor, window and bit."""
+        counts = np.empty((2, _N_PREDICTORS, len(windows), 8), np.float32)
+        pairs, bits = _pairs(windows), _bits(windows).view(bool)
+        counts[0, : len(pairs)], counts[1, : len(pairs)] = self.counters[pairs], self.counters[pairs + 1]
+        for predictor, (order, tally) in enumerate(self.tallies.items(), len(pairs)):
+            same, other = _continuations(tally, _long_keys(windows, order))
+            counts[0, predictor], counts[1, predictor] = np.where(bits, other, same), np.where(bits, same, other)
+        return counts
 
 
 class Mixer(NamedTuple):
@@ -37,15 +78,15 @@ class Mixer(NamedTuple):
     @classmethod
     def untrained(cls) -> Self:
         """Trusts the longest context most and corrects nothing."""
-        trust = 2.0 ** np.arange(len(PREDICTORS))
+        trust = 2.0 ** np.arange(_N_PREDICTORS)
         weights = np.repeat((trust / trust.sum())[:, None], _CONFIDENCE_LEVELS**2, axis=1)
         return cls(weights.astype(np.float32), np.zeros(256 * _KNOTS, np.float32))
 
     @classmethod
     def from_vector(cls, vector: np.ndarray) -> Self:
         """The reverse of :meth:`as_vector`."""
-        weights, corrections = np.split(vector.astype(np.float32), [len(PREDICTORS) * _CONFIDENCE_LEVELS**2])
-        return cls(weights.reshape(len(PREDICTORS), -1), corrections)
+        weights, corrections = np.split(vector.astype(np.float32), [_N_PREDICTORS * _CONFIDENCE_LEVELS**2])
+        return cls(weights.reshape(_N_PREDICTORS, -1), corrections)
 
     def as_vector(self) -> np.ndarray:
         """All parameters in one array."""
@@ -60,26 +101,31 @@ class _Prediction(NamedTuple):
     fractions: np.ndarray
 
 
+def shard_of(windows: np.ndarray, n_shards: int) -> np.ndarray:
+    """The shard of each window. Windows with a long context in common have the same."""
+    return (scramble(_contexts(windows, min(LONG_CONTEXTS))) % n_shards).astype(np.int64)
+
+
 def count_bits(counters: np.ndarray, windows: np.ndarray, times: np.ndarray) -> None:
-    """Add to ``counters`` that each window occurred so many ``times``."""
+    """Add to the short contexts' ``counters`` that each window occurred so many ``times``."""
     for start in range(0, len(windows), _CHUNK_WINDOWS):
         chunk = slice(start, start + _CHUNK_WINDOWS)
         cells = _pairs(windows[chunk]) + _bits(windows[chunk])
         np.add.at(counters, cells.ravel(), np.broadcast_to(times[chunk, None], cells.shape).ravel())
 
 
-def train_mixer(counters: np.ndarray, windows: np.ndarray, times: np.ndarray) -> Mixer:
+def train_mixer(predictors: Predictors, windows: np.ndarray, times: np.ndarray) -> Mixer:
     """Learn online, in one pass over counted windows: predict a few, then correct the mixer by its errors.
 
-    Each occurrence is first taken out of the counters, so the mixer learns how far they can be trusted on new text.
+    Each occurrence is first taken out of the counts, so the mixer learns how far they can be trusted on new text.
     """
     mixer = Mixer.untrained()
     squares = [np.ones_like(part) for part in mixer]
     order = np.argsort(scramble(windows))
     for start in range(0, len(order), _STEP_WINDOWS):
         step = order[start : start + _STEP_WINDOWS]
-        pairs, bits = _pairs(windows[step]), _bits(windows[step])
-        zeros, ones = np.maximum(counters[pairs] - (1 - bits), 0), np.maximum(counters[pairs + 1] - bits, 0)
+        (zeros, ones), bits = predictors.seen(windows[step]), _bits(windows[step])
+        zeros, ones = np.maximum(zeros - (1 - bits), 0), np.maximum(ones - bits, 0)
         logits, inputs, gates, knots, fractions = _predict(mixer, windows[step], zeros, ones)
         # A window counts by its share of its context, which keeps a very common one from throwing the weights off.
         errors = (bits - 1 / (1 + np.exp(-logits))) * times[step, None] / (zeros[-1] + ones[-1] + 1)
@@ -92,13 +138,12 @@ def train_mixer(counters: np.ndarray, windows: np.ndarray, times: np.ndarray) ->
     return mixer
 
 
-def code_lengths(counters: np.ndarray, mixer: Mixer, windows: np.ndarray) -> np.ndarray:
+def code_lengths(predictors: Predictors, mixer: Mixer, windows: np.ndarray) -> np.ndarray:
     """The bits that each window's byte costs. Over the 256 bytes after any context, ``2 ** -bits`` adds up to 1."""
     lengths = np.empty(len(windows))
     for start in range(0, len(windows), _CHUNK_WINDOWS):
         chunk = slice(start, start + _CHUNK_WINDOWS)
-        pairs = _pairs(windows[chunk])
-        logits = _predict(mixer, windows[chunk], counters[pairs], counters[pairs + 1]).logits
+        logits = _predict(mixer, windows[chunk], *predictors.seen(windows[chunk])).logits
         lengths[chunk] = np.log1p(np.exp(np.where(_bits(windows[chunk]), -logits, logits))).sum(axis=1)
     return lengths / np.log(2)
 
@@ -123,14 +168,34 @@ def _known_bits(windows: np.ndarray) -> np.ndarray:
     return (windows.astype(np.uint8).astype(np.intp)[:, None] | 256) >> (8 - _PLACES)
 
 
+def _contexts(windows: np.ndarray, order: int) -> np.ndarray:
+    return windows & ((256**order - 1) << 8)
+
+
+def _long_keys(windows: np.ndarray, order: int) -> np.ndarray:
+    """A hash of the context above the byte, so that in key order the bytes after one context lie together."""
+    return (scramble(_contexts(windows, order)) << 8) | (windows & 0xFF)
+
+
+def _continuations(tally: Tally, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By key and bit, how often the context and the byte's earlier bits went on with that bit, and how often not."""
+    first = np.searchsorted(tally.keys, keys >> 8 << 8)
+    n_bytes = np.searchsorted(tally.keys, keys | 0xFF, side="right") - first
+    key = owners(n_bytes)
+    entries = first[key] + places(n_bytes)
+    n_agreeing = _LEADING_ZEROS[(tally.keys[entries] ^ keys[key]).astype(np.uint8)]
+    parting = np.bincount(9 * key + n_agreeing, tally.times[entries], 9 * len(keys)).reshape(-1, 9)
+    return np.cumsum(parting[:, :0:-1], axis=1)[:, ::-1], parting[:, :8]
+
+
 def _pairs(windows: np.ndarray) -> np.ndarray:
     """The place of the counter pair by predictor, window and bit. The four bits of a half byte share a cache line."""
     half, depth = np.divmod(_PLACES, 4)
     within_half = (_known_bits(windows) & ((1 << depth) - 1)) | (1 << depth)
     halves = np.stack([np.zeros_like(windows), (windows & 0xF0) | 1], axis=1)
-    pairs = np.empty((len(PREDICTORS), len(windows), 8), np.intp)
-    for predictor, (order, size) in enumerate(PREDICTORS.items()):
-        context = windows & ((256**order - 1) << 8)
+    pairs = np.empty((len(SHORT_CONTEXTS), len(windows), 8), np.intp)
+    for predictor, (order, size) in enumerate(SHORT_CONTEXTS.items()):
+        context = _contexts(windows, order)
         lines = (scramble(context[:, None] | halves) & (size - 16)).astype(np.intp) + _TABLE_STARTS[predictor]
         pairs[predictor] = 2 * (lines[:, half] + within_half)
     return pairs

@@ -12,13 +12,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.core.matrices import Batches
 from shelfrank.core.scratch import frees_scratch, materialize
-from shelfrank.llm import context_mixing
 from shelfrank.llm.batches import (
     as_binaries,
     bounds,
@@ -26,12 +24,11 @@ from shelfrank.llm.batches import (
     owners,
     places,
     raw_bytes,
-    spans,
     text_slices,
     tokenize,
 )
 from shelfrank.llm.columns import with_serials
-from shelfrank.llm.context_mixing import N_COUNTERS, Mixer
+from shelfrank.llm.context_shards import SHARD_BYTES, price_units
 
 BASE_SMOOTHING = 0.1
 
@@ -47,8 +44,6 @@ _TAIL_BYTES, _HEAD_BYTES = 3, 2
 _JOINT_BYTES = _TAIL_BYTES + _HEAD_BYTES
 
 _PRICES = ("n_known", "base_score", "bits")
-_STREAM_BYTES = 2**20
-_COUNTER_BLOCK = 2**15
 
 
 class _Units(NamedTuple):
@@ -64,12 +59,14 @@ class _Units(NamedTuple):
 
 @in_small_batches
 @frees_scratch
-def score_documents(docs: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def score_documents(
+    docs: DataFrame, broadcast_bytes: int = BROADCAST_BYTES, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """Score every whole ``text``, learning from all rows whose ``held_out`` is false.
 
     One row per document: ``doc_id``, ``held_out``, ``n_tokens`` (its words and the end), ``n_known`` (those seen in
     training), ``train_tokens``, ``base_score`` and ``score`` (log10 probabilities by the baseline and by the model),
-    and the model's ``bits_per_byte``.
+    and the model's ``bits_per_byte``. The model has one shard for every ``shard_bytes`` of distinct units.
 
     A null or blank text is the end mark alone. A null ``held_out`` is true, and a null id stays null. A repeated row
     is learned from and scored each time, and equal texts tie. Without training rows the baseline is 0 and every byte
@@ -79,23 +76,20 @@ def score_documents(docs: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) ->
     counted = texts.mapInArrow(_count_units, "unit binary, n_all bigint, n_train bigint").groupBy("unit")
     units = materialize(counted.agg(F.sum("n_all").alias("n_all"), F.sum("n_train").alias("n_train")))
     is_token = F.expr("NOT contains(unit, binary(' '))")
-    units = units.withColumn("n_as_token", F.when(is_token, F.col("n_train")).otherwise(0))
-    totals = units.selectExpr("sum(n_as_token)", "count_if(n_as_token > 0)", "sum(length(unit))").first()
+    is_known = is_token & (F.col("n_train") > 0)
+    totals = units.agg(F.sum(F.when(is_known, F.col("n_train"))), F.count_if(is_known), F.sum(F.length("unit"))).first()
     n_tokens, n_distinct, n_bytes = (total or 0 for total in totals)
 
-    counters = docs.sparkSession.sparkContext.broadcast(_count_contexts(units.where("n_train > 0")))
-    mixer = _train_mixer(units.where("n_train > 0"), counters, n_streams=n_bytes // _STREAM_BYTES + 1)
     base = F.log10((F.col("n_train") + BASE_SMOOTHING) / (n_tokens + BASE_SMOOTHING * (n_distinct + 1)))
     prices = materialize(
-        _with_bits(units, counters, mixer).select(
+        price_units(units, _windows, n_shards=n_bytes // shard_bytes + 1).select(
             "unit",
             "n_all",
-            F.expr("double(n_as_token > 0) AS n_known"),
+            is_known.cast("double").alias("n_known"),
             F.when(is_token, base).otherwise(0.0).alias("base_score"),
             "bits",
         )
     )
-    counters.destroy()
     return _add_up_prices(texts, prices, broadcast_bytes).select(
         "doc_id",
         "held_out",
@@ -144,12 +138,6 @@ def _windows(units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return _windows_before(data, (edges[1:] - is_joint)[unit] - places(n_paid)), unit
 
 
-def _counted_windows(units: pa.Array, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    windows, unit = _windows(units)
-    distinct, which = np.unique(windows, return_inverse=True)
-    return distinct, np.bincount(which, times[unit]).astype(np.int64)
-
-
 def _count_units(batches: Batches) -> Batches:
     for batch in text_slices(batches):
         distinct, ids, n_tokens = _split_units(batch["text"])
@@ -158,60 +146,6 @@ def _count_units(batches: Batches) -> Batches:
         yield pa.record_batch({"unit": distinct, "n_all": n_all, "n_train": n_all - n_held_out})
 
 
-def _count_contexts(units: DataFrame) -> np.ndarray:
-    """The predictors' counters. Each task fills its own, and Spark adds those up block by block."""
-    schema = "block int, counters binary"
-
-    def fill(batches: Batches) -> Batches:
-        counters = np.zeros(N_COUNTERS, np.int64)
-        for batch in filter(len, batches):
-            context_mixing.count_bits(counters, *_counted_windows(batch["unit"], batch["n_train"].to_numpy()))
-        blocks = [pa.compress(block, "zstd", asbytes=True) for block in counters.reshape(-1, _COUNTER_BLOCK)]
-        yield pa.record_batch({"block": np.arange(len(blocks), dtype=np.int32), "counters": blocks})
-
-    def add(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-        total = np.zeros(_COUNTER_BLOCK, np.int64)
-        for batch in batches:
-            for block in batch["counters"]:
-                total += np.frombuffer(pa.decompress(block.as_buffer(), total.nbytes, "zstd"), np.int64)
-        yield pa.record_batch({"block": pa.array(key), "counters": [total.astype(np.float32).tobytes()]})
-
-    counters = np.zeros((N_COUNTERS // _COUNTER_BLOCK, _COUNTER_BLOCK), np.float32)
-    in_order = units.select("unit", "n_train").sortWithinPartitions("unit")
-    for block, values in in_order.mapInArrow(fill, schema).groupBy("block").applyInArrow(add, schema).collect():
-        counters[block] = np.frombuffer(values, np.float32)
-    return counters.ravel()
-
-
-def _train_mixer(units: DataFrame, counters: Broadcast, n_streams: int) -> Mixer:
-    """Deal all units into streams of bounded size, train a mixer online on each, and average the mixers."""
-
-    def train(stream: pa.Table) -> pa.Table:
-        counted = _counted_windows(stream["unit"].combine_chunks(), stream["n_train"].to_numpy())
-        vector = context_mixing.train_mixer(counters.value, *counted).as_vector()
-        return pa.table({"cell": np.arange(len(vector)), "value": vector})
-
-    streams = units.select("unit", "n_train", F.pmod(F.xxhash64("unit"), F.lit(n_streams)).alias("stream"))
-    trained = streams.groupBy("stream").applyInArrow(train, "cell bigint, value float")
-    mean = trained.groupBy("cell").agg(F.avg("value").alias("value")).toArrow().sort_by("cell")
-    return Mixer.from_vector(mean["value"].to_numpy()) if len(mean) else Mixer.untrained()
-
-
-def _with_bits(units: DataFrame, counters: Broadcast, mixer: Mixer) -> DataFrame:
-    @F.arrow_udf("double")
-    def bits(some_units: pa.Array) -> pa.Array:
-        costs = np.zeros(len(some_units))
-        for start, end in spans(pc.binary_length(some_units).to_numpy(), _STREAM_BYTES):
-            windows, unit = _windows(some_units[start:end])
-            distinct, which = np.unique(windows, return_inverse=True)
-            lengths = context_mixing.code_lengths(counters.value, mixer, distinct)
-            costs[start:end] = np.bincount(unit, lengths[which], end - start)
-        return pa.array(costs)
-
-    # Sorted units share most of their windows with their neighbours.
-    return units.sortWithinPartitions("unit").withColumn("bits", bits("unit"))
-
-
 def _add_up_prices(texts: DataFrame, prices: DataFrame, broadcast_bytes: int) -> DataFrame:
     """Sum the prices of each text's units. Common units never reach the join, so it has no hot key."""
     common = texts.sparkSession.sparkContext.broadcast(_commonest(prices, broadcast_bytes))

@@ -2,14 +2,16 @@ import math
 import random
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.llm import context_mixing
+from shelfrank.llm import context_mixing, context_shards
 from shelfrank.llm.columns import is_held_out
 from shelfrank.llm.lm_scoring import score_documents
+from shelfrank.session import overridden
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, with_clashes, words
 
 CORPUS = [(100 + number, prose(100 + number, 50) + ".") for number in range(200)]
@@ -30,20 +32,36 @@ def windows_of(text):
     return np.array([int.from_bytes(window.rjust(8, b"\t")) for window in found], np.uint64)
 
 
-def fit_by_hand(texts):
+def unit_bytes(texts):
+    """The size of the distinct tokens and of the distinct joints between them."""
+    units = set()
+    for text in texts:
+        for before, token in pairwise([b"\n", *words(text), b"\n"]):
+            units |= {token, (b" " + before)[-2:] + b" " + (token + b" ")[:2]}
+    return sum(map(len, units))
+
+
+def fit_by_hand(texts, n_shards=1):
+    """Predictors that know all windows at once, and the mean of one mixer for each shard."""
     windows, times = np.unique(np.concatenate([windows_of(text) for text in texts]), return_counts=True)
     counters = np.zeros(context_mixing.N_COUNTERS, np.int64)
     context_mixing.count_bits(counters, windows, times)
-    counters = counters.astype(np.float32)
-    return counters, context_mixing.train_mixer(counters, windows, times)
+    predictors = context_mixing.Predictors.of(counters.astype(np.float32), windows, times)
+    shards = context_mixing.shard_of(windows, n_shards) == np.arange(n_shards)[:, None]
+    mixers = [context_mixing.train_mixer(predictors, windows[own], times[own]).as_vector() for own in shards]
+    return predictors, context_mixing.Mixer.from_vector(np.mean(mixers, axis=0, dtype=float))
 
 
-@pytest.mark.parametrize(("broadcast_bytes", "partitions"), [(0, 1), (3000, 5), (2**24, 3)])
-def test_scores_match_a_walk_through_every_text(spark, broadcast_bytes, partitions):
+@pytest.mark.parametrize(
+    ("broadcast_bytes", "shard_bytes", "partitions"), [(0, 2**20, 1), (3000, 2**14, 5), (2**24, 2**20, 3)]
+)
+def test_scores_match_a_walk_through_every_text(spark, monkeypatch, broadcast_bytes, shard_bytes, partitions):
+    monkeypatch.setattr(context_shards, "_REQUEST_BYTES_PER_TASK", shard_bytes // 8)
     rows = ODD_DOCUMENTS + CORPUS
     training = [row[1] for row in rows if not held_out(row[0])]
     counts = Counter(token for text in training for token in [*words(text), None])
-    total, model = counts.total() + 0.1 * (len(counts) + 1), fit_by_hand(training)
+    total = counts.total() + 0.1 * (len(counts) + 1)
+    model = fit_by_hand(training, unit_bytes(row[1] for row in rows) // shard_bytes + 1)
     expected = {}
     for doc_id, text, *_ in rows:
         seen = [counts[token] for token in [*words(text), None]]
@@ -53,20 +71,20 @@ def test_scores_match_a_walk_through_every_text(spark, broadcast_bytes, partitio
         expected[doc_id, len(seen)] = (*facts, base, -bits.sum() * math.log10(2), bits.mean())
 
     docs = with_clashes(documents(spark, rows, partitions)).withColumn("held_out", is_held_out(10))
-    scored = score_documents(docs, broadcast_bytes).collect()
+    scored = score_documents(docs, broadcast_bytes, shard_bytes).collect()
     assert len(scored) == len(rows)
     for row in scored:
         assert row[1:] == pytest.approx(expected[row.doc_id, row.n_tokens], rel=1e-6)
 
 
 def test_the_model_is_a_distribution_and_mixing_helps_on_new_text():
-    counters, mixer = fit_by_hand(text for _, text in CORPUS)
+    predictors, mixer = fit_by_hand(text for _, text in CORPUS)
     for context in (b"\t\t\t\t ba", b"unseen!"):
         windows = np.array([int.from_bytes(context + bytes([byte])) for byte in range(256)], np.uint64)
-        assert (2 ** -context_mixing.code_lengths(counters, mixer, windows)).sum() == pytest.approx(1, abs=1e-4)
+        assert (2 ** -context_mixing.code_lengths(predictors, mixer, windows)).sum() == pytest.approx(1, abs=1e-4)
 
     def bits_per_byte(text, weights):
-        return context_mixing.code_lengths(counters, weights, windows_of(text)).mean()
+        return context_mixing.code_lengths(predictors, weights, windows_of(text)).mean()
 
     new = prose(1, 2000)
     # Text that is scrambled on purpose.
@@ -75,6 +93,26 @@ def test_the_model_is_a_distribution_and_mixing_helps_on_new_text():
     assert bits_per_byte(new, mixer) < 2 < 5 < bits_per_byte(junk, mixer)
 
 
+def test_long_contexts_keep_exact_counts_however_many_there_are():
+    # Random bytes on purpose: most contexts are new, and a few have many different bytes after them.
+    windows = np.random.default_rng(0).integers(0, 2**64, 500_000, np.uint64)
+    windows[::2] &= np.uint64(0x01010101010101FF)
+    predictors = context_mixing.Predictors.of(np.zeros(context_mixing.N_COUNTERS), windows, np.ones(len(windows)))
+    seen = predictors.seen(windows[:10])
+    for predictor, order in enumerate(context_mixing.LONG_CONTEXTS, len(context_mixing.SHORT_CONTEXTS)):
+        recent = windows & (256 ** (order + 1) - 1)
+        for place, bit in np.ndindex(10, 8):
+            following = (recent[recent >> (8 - bit) == recent[place] >> (8 - bit)] >> (7 - bit)) & 1
+            assert seen[:, predictor, place, bit].tolist() == [(following == 0).sum(), (following == 1).sum()]
+
+
+def test_scores_do_not_depend_on_where_the_runs_are_cut(spark):
+    docs = documents(spark, [(1, "a b abc"), (2, "abd a"), (3, None)]).withColumn("held_out", F.col("doc_id") == 2)
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1}):
+        one_by_one = dict(score_documents(docs).select("doc_id", "score").collect())
+    assert one_by_one == pytest.approx(dict(score_documents(docs).select("doc_id", "score").collect()))
+
+
 def test_without_training_rows_every_byte_costs_eight_bits(spark):
     (row,) = score_documents(documents(spark, [(1, "Ab  c")]).withColumn("held_out", F.lit(None))).collect()
     assert tuple(row) == pytest.approx((1, True, 3, 0, 0, 0.0, -7 * math.log10(256), 8.0))
