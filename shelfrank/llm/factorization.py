@@ -23,6 +23,11 @@ class TermSets(NamedTuple):
     terms: np.ndarray
     counts: np.ndarray
 
+    @classmethod
+    def of_matrix(cls, present: np.ndarray) -> Self:
+        """The sets of a matrix that has a column for each term."""
+        return cls(present.nonzero()[1].astype(np.int32), np.count_nonzero(present, axis=1))
+
     def take(self, rows: np.ndarray) -> Self:
         """The given rows."""
         counts = self.counts[rows]

@@ -2,10 +2,11 @@
 
 The terms of a text are its words and their first letters, which carry over to unseen endings. Spark counts them by
 label and keeps those that tell the labels apart. The machine learns a weight for each and an interaction for each pair,
-such as an insult with the mention of a group. It is fitted on a bounded sample, and scores every whole text in one
-scan.
+such as an insult with the mention of a group. Terms that say nothing alone join it if, as a pair, they explain its
+errors. It is fitted on a bounded sample, and scores every whole text in one scan.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.core.matrices import Batches
 from shelfrank.core.scratch import materialize, scratch_scope
-from shelfrank.llm.batches import bounds, hash_each, in_small_batches, text_slices
+from shelfrank.llm.batches import as_binaries, hash_each, in_small_batches, owners, text_slices
 from shelfrank.llm.factorization import FactorizationMachine, TermSets
 from shelfrank.operators.tokens import split_words
 
@@ -25,6 +26,13 @@ _STEM_LETTERS = (4, 5, 6)
 # The likelihood-ratio statistic that a term without any bearing on the label exceeds once in a thousand times.
 _MIN_EVIDENCE = 10.83
 
+# So many of the terms that most toxic examples have are tried in pairs. By Hoeffding's bound, chance lifts any of
+# those pairs to this evidence less than once in a thousand times.
+PAIRED_TERMS = 1024
+_MIN_PAIR_EVIDENCE = 2 * np.log(1000 * PAIRED_TERMS**2)
+
+_ROWS_AT_ONCE = 2048
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -34,6 +42,25 @@ class ToxicityModel:
     machine: FactorizationMachine
 
 
+@dataclass(frozen=True)
+class _Examples:
+    """The label of each example, and a row of packed bits that says which of the candidate terms it has."""
+
+    labels: np.ndarray
+    bitmaps: np.ndarray
+
+    def blocks(self, terms: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Some examples at a time, and whether each has each of the ``terms``."""
+        for start in range(0, max(len(self.labels), 1), _ROWS_AT_ONCE):
+            rows = slice(start, start + _ROWS_AT_ONCE)
+            yield rows, np.unpackbits(self.bitmaps[rows], axis=1).take(terms, axis=1)
+
+    def sets(self, terms: np.ndarray) -> TermSets:
+        """The examples as sets of places in ``terms``."""
+        parts = [TermSets.of_matrix(present) for _, present in self.blocks(terms)]
+        return TermSets(*map(np.concatenate, zip(*parts)))
+
+
 @in_small_batches
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_terms: int = 4096, rank: int = 8, seed: int = 42
@@ -41,8 +68,9 @@ def fit_toxicity(
     """Learn from the documents that ``labels`` marks as ``toxic`` (1) or not (0). Only their texts are inputs.
 
     At most ``max_examples`` labelled ids are used, drawn by a hash of the id, and the model keeps the ``max_terms``
-    most telling terms. Rows with a null id or label teach nothing, an id with both labels is toxic, and of the texts
-    that share an id the last in byte order counts. Without examples every text scores 0.25.
+    most telling terms, besides those that tell in pairs. Rows with a null id or label teach nothing, an id with both
+    labels is toxic, and of the texts that share an id the last in byte order counts. Without examples every text
+    scores 0.25.
     """
     with scratch_scope(docs.sparkSession):
         sample = materialize(
@@ -54,19 +82,21 @@ def fit_toxicity(
             .limit(max_examples)
         )
         labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-        examples = materialize(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
-        hashes, strengths = _telling_terms(examples, max_terms)
-
-        def encode(batches: Batches) -> Batches:
-            for batch in text_slices(batches):
-                sets = _term_sets(batch["text"], hashes)[1]
-                terms = pa.ListArray.from_arrays(bounds(sets.counts).astype(np.int32), sets.terms)
-                yield batch.select(["doc_id", "toxic"]).append_column("terms", terms)
-
-        rows = examples.withColumn("doc_id", F.col("doc_id").cast("long"))
-        table = rows.mapInArrow(encode, "doc_id bigint, toxic boolean, terms array<int>").toArrow().sort_by("doc_id")
-    sets = TermSets(pc.list_flatten(table["terms"]).to_numpy(), pc.list_value_length(table["terms"]).to_numpy())
-    return ToxicityModel(hashes, FactorizationMachine.fit(sets, table["toxic"].to_numpy(), strengths, rank, seed))
+        texts = materialize(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
+        telling, their_strengths, common = _candidate_terms(texts, max_terms)
+        hashes = np.union1d(telling, common)
+        examples = _encode(texts, hashes)
+
+    strengths = np.zeros(len(hashes))
+    terms, paired = np.searchsorted(hashes, telling), np.searchsorted(hashes, common)
+    strengths[terms] = their_strengths
+    machine = FactorizationMachine.fit(examples.sets(terms), examples.labels, strengths[terms], rank, seed)
+    in_pairs = _pair_strengths(examples, paired, machine, terms)
+    if (in_pairs > strengths[paired]).any():
+        strengths[paired] = np.maximum(strengths[paired], in_pairs)
+        terms = np.flatnonzero(strengths)
+        machine = FactorizationMachine.fit(examples.sets(terms), examples.labels, strengths[terms], rank, seed)
+    return ToxicityModel(hashes[terms], machine)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -90,8 +120,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return score_toxicity(docs.select(F.struct("*").alias("row"), "text"), model).where("predicted = 0").select("row.*")
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the terms that depend most on the label, and a strength below 1 that grows with that."""
+def _candidate_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted hashes of the terms that depend most on the label, their strengths, and the terms to try in pairs."""
 
     def count(batches: Batches) -> Batches:
         for batch in text_slices(batches):
@@ -105,7 +135,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.
     counts = materialize(counted.where("toxic + clean > 1"))
     totals = counts.agg(*sums).first()
     if not (totals.toxic and totals.clean):
-        return np.empty(0, np.int64), np.empty(0)
+        return np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64)
 
     # Shares of terms, not of documents: otherwise every common word would go with the label whose texts are longer.
     n_docs, n_terms = F.col("toxic") + F.col("clean"), totals.toxic + totals.clean
@@ -113,11 +143,48 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.
         F.coalesce(F.col(side) * F.log(F.col(side) / n_docs * n_terms / totals[side]), F.lit(0.0))
         for side in ("toxic", "clean")
     )
-    rated = counts.select("term", evidence.alias("evidence"), (evidence / n_docs).alias("per_document"))
+    rated = counts.select("term", evidence.alias("evidence"), n_docs.alias("n_docs"))
     best = rated.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").limit(max_terms)
-    strength = F.tanh(F.sqrt("per_document")) * F.col("evidence") / (F.col("evidence") + 4 * _MIN_EVIDENCE)
-    table = best.select("term", strength.alias("strength")).toArrow().sort_by("term")
-    return table["term"].to_numpy(), table["strength"].to_numpy()
+    telling, *support = (column.to_numpy() for column in best.toArrow().sort_by("term").columns)
+    common = counts.orderBy(F.desc("toxic"), "term").limit(PAIRED_TERMS).toArrow()
+    return telling, _strength(*support), common["term"].to_numpy()
+
+
+def _strength(evidence: np.ndarray, n_docs: np.ndarray) -> np.ndarray:
+    """A value below 1 that grows with the evidence, in all and for each document behind it."""
+    return np.tanh(np.sqrt(evidence / n_docs)) * evidence / (evidence + 4 * _MIN_EVIDENCE)
+
+
+def _encode(texts: DataFrame, hashes: np.ndarray) -> _Examples:
+    """Fetch the examples in the order of their ids, at one bit for each of ``hashes`` however long their texts are."""
+    width = len(hashes) // 8 + 1
+
+    def encode(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            sets, present = _term_sets(batch["text"], hashes)[1], np.zeros((len(batch), 8 * width), bool)
+            present[owners(sets.counts), sets.terms] = True
+            bitmaps = as_binaries(np.packbits(present), np.arange(len(batch) + 1) * width)
+            yield batch.select(["doc_id", "toxic"]).append_column("bitmap", bitmaps)
+
+    rows = texts.withColumn("doc_id", F.col("doc_id").cast("long"))
+    table = rows.mapInArrow(encode, "doc_id bigint, toxic boolean, bitmap binary").toArrow().sort_by("doc_id")
+    bitmaps = np.frombuffer(b"".join(table["bitmap"].to_pylist()), np.uint8).reshape(-1, width)
+    return _Examples(table["toxic"].to_numpy(), bitmaps)
+
+
+def _pair_strengths(
+    examples: _Examples, paired: np.ndarray, machine: FactorizationMachine, terms: np.ndarray
+) -> np.ndarray:
+    """For each ``paired`` term, how strongly the machine of ``terms`` errs one way where it meets its best partner."""
+    n_docs, errors = np.zeros((2, len(paired), len(paired)), np.float32)
+    for (rows, known), (_, present) in zip(examples.blocks(terms), examples.blocks(paired)):
+        missed = (examples.labels[rows] - machine.probabilities(TermSets.of_matrix(known))).astype(np.float32)
+        present = present.astype(np.float32)
+        n_docs += present.T @ present
+        errors += (present.T * missed) @ present
+    n_docs = np.maximum(n_docs, 1)
+    evidence = 4 * errors**2 / n_docs
+    return _strength(evidence, n_docs).max(axis=1, where=evidence >= _MIN_PAIR_EVIDENCE, initial=0)
 
 
 def _term_sets(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, TermSets]:

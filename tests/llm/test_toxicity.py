@@ -33,6 +33,14 @@ def test_pairs_of_terms_decide_on_new_texts(spark, model):
     assert dict(scored.select("doc_id", "predicted").collect()) == {doc_id: toxic for doc_id, _, toxic in rows}
 
 
+@pytest.mark.parametrize("phrases", [PHRASES[:4], [("zorkish", 1), ("wumps", 1), ("zorkish wumps", 0), ("", 0)]])
+def test_terms_that_say_nothing_alone_are_found_in_pairs(spark, phrases):
+    rows = [(n, f"{prose(n, 30)} {phrase}", toxic) for n, (phrase, toxic) in enumerate(phrases * 200)]
+    docs, labels = documents(spark, [row[:2] for row in rows]), [(n, toxic) for n, _, toxic in rows]
+    model = toxicity.fit_toxicity(docs, small_table(spark, labels[:600], LABEL_SCHEMA))
+    assert dict(toxicity.score_toxicity(docs, model).select("doc_id", "predicted").collect()) == dict(labels)
+
+
 def test_odd_rows_stay_and_an_insult_at_the_end_of_a_long_text_is_found(spark, model):
     docs = with_clashes(documents(spark, [*ODD_DOCUMENTS, (9, prose(1, 50_000) + " ZORKISH wumps!")]))
     assert bag(toxicity.drop_toxic(docs, model)) == bag(with_clashes(documents(spark, ODD_DOCUMENTS)))
