@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.core.joins import join_lookup
+from shelfrank.core.joins import SHARE_ROWS, join_lookup
 from shelfrank.core.ordering import prefix_sums
 from shelfrank.core.scratch import materialize
 from shelfrank.llm.columns import WORD, or_empty, with_serials
@@ -54,13 +54,23 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     return drawn.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
 
 
-def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The mixed corpus: each row, with all its columns unchanged, as many times as it is drawn."""
+def mix_sources(docs: DataFrame, mix: Mix, share: int = SHARE_ROWS) -> DataFrame:
+    """The mixed corpus: each row, with all its columns unchanged, as many times as it is drawn.
+
+    Identical rows are shuffled as one. Each full ``share`` of their copies is then made by a task of its own.
+    """
     row_key = F.unhex(F.md5(F.to_json(F.struct("*")))).alias("row_key")
     drawn = _draw(docs.select("doc_id", "source", _size(), row_key), mix).where("copies > 0")
-    rows = docs.select(row_key, F.struct("*").alias("row")).dropDuplicates(["row_key"])
-    taken = rows.join(materialize(drawn.select("row_key", "copies")), "row_key")
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    totals = materialize(drawn.groupBy("row_key").agg(F.sum("copies").alias("copies")))
+    taken = docs.select(row_key, F.struct("*").alias("row")).dropDuplicates(["row_key"]).join(totals, "row_key")
+    mixed, n_shares = _repeated(taken, F.col("copies") % share), F.expr(f"copies div {share}")
+    if n_tasks := totals.agg(F.sum(n_shares)).first()[0]:
+        mixed = mixed.union(_repeated(_repeated(taken, n_shares).repartition(n_tasks), F.lit(share)))
+    return mixed.select("row.*")
+
+
+def _repeated(rows: DataFrame, times: Column) -> DataFrame:
+    return rows.where(times > 0).select("row", F.explode(F.sequence(F.lit(1), times))).select("row")
 
 
 def _size() -> Column:

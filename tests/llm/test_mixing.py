@@ -69,3 +69,11 @@ def test_named_weights_leave_out_other_sources_and_those_without_words(spark):
 def test_impossible_weights_are_refused(weights):
     with pytest.raises(ValueError):
         Mix(weights)
+
+
+def test_the_copies_of_a_much_repeated_row_are_made_by_several_tasks(spark):
+    docs = documents(spark, [(1, "same row")] * 105 + [(2, "another row")] * 25 + [(3, "alone")])
+    mixed = mix_sources(docs, Mix([1], budget=2, max_repeats=2), share=50)
+    made = mixed.selectExpr("doc_id", "spark_partition_id() AS task").toPandas()
+    assert made.doc_id.value_counts().to_dict() == {1: 210, 2: 50, 3: 2}
+    assert made.query("doc_id == 1").task.nunique() >= 4
