@@ -4,6 +4,7 @@ Pieces of one length are interchangeable, so best-fit decreasing can run on how
 then has a size that depends on the sequence length alone, and each piece finds its slot by its rank within its length.
 """
 
+import math
 import os
 from collections.abc import Mapping
 from pathlib import Path
@@ -21,7 +22,7 @@ from shelfrank.llm.batches import as_binaries, bounds, in_small_batches, owners,
 from shelfrank.llm.columns import with_serials
 from shelfrank.llm.token_ids import Encoder, splits_at_spaces
 
-# Pieces of one length are ranked in blocks of about this many, so that a common length is shared among tasks.
+# Pieces of one length are ranked in blocks of this many or more, so that a common length is shared among tasks.
 _BLOCK_PIECES = 512
 
 
@@ -90,7 +91,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     schema = ", ".join(f"{name} bigint" for name in Slots._fields)
     plan = small_table(pieces.sparkSession, plan_slots(histogram, capacity), schema)
 
-    n_blocks = ", ".join(str(histogram.get(length, 0) // _BLOCK_PIECES + 1) for length in range(capacity + 1))
+    n_blocks = ", ".join(str(_n_blocks(histogram.get(length, 0))) for length in range(capacity + 1))
     block = F.expr(f"pmod(xxhash64(serial), array({n_blocks})[length])")
     ranked = running_sums(saved, ["length"], ["serial"], block, {"rank": F.lit(1)})
     return (
@@ -144,3 +145,8 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
             F.col("pieces.offset").alias("offsets"),
         )
     )
+
+
+def _n_blocks(n_pieces: int) -> int:
+    """One task adds up the blocks of a length, so their number grows no faster than their size."""
+    return min(n_pieces // _BLOCK_PIECES, math.isqrt(n_pieces)) + 1
