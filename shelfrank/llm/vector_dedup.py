@@ -3,17 +3,21 @@
 In each pass the signs of fresh random projections are concatenated into a key. The vectors are sorted by it, and each
 is compared with a bounded window of its successors. The verified pairs of all passes are united into components.
 
-A window cannot see all partners of a vector in a large family, so the links are then counted exactly within each
-component. Vectors within half the allowed angle of its centre all link with each other, and need no comparing.
+Where vectors are dense, a *range* of keys with the same first bits holds more of them than a window. Such a range is
+compared in full, in tiles, so the chance of missing a pair depends on its angle alone and not on the other vectors.
+
+The links are then counted exactly within each component. Vectors within half the allowed angle of its centre all link
+with each other, and need no comparing.
 """
 
 import math
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfrank.core.joins import join_lookup
@@ -31,6 +35,7 @@ _ROUNDING_MARGIN = 1e-9
 
 # Only vectors that agree in these columns are compared.
 _COMPARABLE = ("label", "width")
+_RANGE = ("pass", *_COMPARABLE, "prefix")
 
 _IS_USABLE = (
     "label IS NOT NULL AND exists(embedding, x -> x <> 0) "
@@ -39,11 +44,11 @@ _IS_USABLE = (
 
 
 def passes_needed(n_vectors: int, threshold: float, window: int, miss_rate: float) -> int:
-    """How many passes leave a pair right at the threshold about a ``miss_rate`` chance of never sharing a window.
+    """How many passes leave a pair right at the threshold at most a ``miss_rate`` chance of never being compared.
 
-    It shares one if its keys agree for as many bits as cut ``n_vectors`` evenly spread vectors down to half a window.
+    It is compared if its keys agree for as many bits as cut ``n_vectors`` evenly spread vectors down to half a window.
     """
-    found = (1 - math.acos(threshold) / math.pi) ** math.log2(2 * max(n_vectors, 1) / window)
+    found = (1 - math.acos(threshold) / math.pi) ** _range_bits(n_vectors, window)
     return 1 if n_vectors <= window or found >= 1 else math.ceil(math.log(miss_rate) / math.log1p(-found))
 
 
@@ -74,7 +79,11 @@ def near_duplicate_vectors(
     )
     n_largest, width = points.groupBy(*_COMPARABLE).count().agg(F.max("count"), F.max("width")).first()
     n_passes = passes_needed(n_largest or 0, threshold, window, miss_rate)
-    linked = classes(points, _window_links(points, threshold, window, n_passes, seed))
+    keys = _keys(points, n_passes, seed)
+    linked = classes(points, _window_links(points, keys, threshold, window, n_passes))
+    crowded = _crowded_ranges(keys, linked, window, int(_range_bits(n_largest or 0, window)))
+    if not crowded.isEmpty() and not (bridges := _range_links(points, crowded, threshold, n_passes)).isEmpty():
+        linked = classes(points, bridges.union(linked.select("node", "component")))
     members = materialize(points.join(linked, "node"))
     counted = materialize(_count_links(members, threshold, width or 1).join(linked.drop("component"), "node"))
 
@@ -90,8 +99,12 @@ def near_duplicate_vectors(
     )
 
 
-def _window_links(points: DataFrame, threshold: float, window: int, n_passes: int, seed: int) -> DataFrame:
-    """A spanning forest of the pairs that the passes verify, as a ``root`` for each ``node``."""
+def _range_bits(n_vectors: int, window: int) -> float:
+    return math.log2(max(2 * n_vectors / window, 1))
+
+
+def _keys(points: DataFrame, n_passes: int, seed: int) -> DataFrame:
+    """The ``key`` of each ``node`` in each ``pass``."""
 
     def project(batch: pa.RecordBatch) -> list[pa.Array]:
         widths, keys = batch["width"].to_numpy(), np.empty((len(batch), n_passes), np.int64)
@@ -102,6 +115,14 @@ def _window_links(points: DataFrame, threshold: float, window: int, n_passes: in
                 keys[widths == width, number] = (units @ planes > 0) @ (1 << np.arange(_KEY_BITS))
         return [as_arrays(keys)]
 
+    columns = ["node", *_COMPARABLE]
+    keyed = materialize(map_batches(points.select(*columns, "embedding"), project, "keys array<bigint>", columns))
+    return keyed.select(*columns, F.posexplode("keys").alias("pass", "key"))
+
+
+def _window_links(points: DataFrame, keys: DataFrame, threshold: float, window: int, n_passes: int) -> DataFrame:
+    """A spanning forest of the pairs that the windows verify, as a ``root`` for each ``node``."""
+
     def compare(block: pa.Table) -> pa.Table:
         block = block.sort_by("rank").combine_chunks()
         units, nodes = _unit_vectors(block["embedding"]), block["node"].to_numpy()
@@ -110,19 +131,53 @@ def _window_links(points: DataFrame, threshold: float, window: int, n_passes: in
         roots = spanning_roots(nodes, one[alike], other[alike])
         return pa.table({"node": nodes, "root": roots}).filter(nodes != roots)
 
-    points = points.select("node", *_COMPARABLE, "embedding")
-    keyed = map_batches(points, project, "keys array<bigint>", ["node", *_COMPARABLE])
-    keys = keyed.select("node", *_COMPARABLE, F.posexplode("keys").alias("pass", "key"))
     # The first vectors of a block also join the block before it, so that no window is cut.
     blocks = f"array_distinct(array(rank div {_BLOCK_VECTORS}, greatest(rank - {window}, 0) div {_BLOCK_VECTORS}))"
     ranked = number_rows(keys, ["pass"], [*_COMPARABLE, "key", "node"], "rank")
     places = ranked.selectExpr("node", "pass", "rank", f"explode({blocks}) AS block")
+    points = points.select("node", *_COMPARABLE, "embedding")
+    return _forests(places, n_passes, lambda some: some.join(points, "node").groupBy("pass", "block"), compare)
+
+
+def _crowded_ranges(keys: DataFrame, linked: DataFrame, window: int, n_bits: int) -> DataFrame:
+    """The nodes of the ranges that overflow a window and hold several components, of which the largest is the core."""
+    placed = keys.join(linked.select("node", "component"), "node", "left").withColumns(
+        {"prefix": F.shiftright("key", _KEY_BITS - n_bits), "component": F.coalesce("component", "node")}
+    )
+    parts = placed.groupBy(*_RANGE, "component").agg(F.count("*").alias("n"))
+    sizes = parts.groupBy(*_RANGE).agg(F.expr("sum(n) AS n"), F.expr("max(struct(n, component)) AS largest"))
+    shapes = sizes.where(f"n > {window + 1} AND n > largest.n").selectExpr(
+        *_RANGE,
+        "largest.component AS core",
+        f"ceil(largest.n / {_BLOCK_VECTORS}) AS core_blocks",
+        f"ceil((n - largest.n) / {_BLOCK_VECTORS}) AS fringe_blocks",
+    )
+    crowded = join_lookup(placed.drop("key"), materialize(shapes), _RANGE).where("core IS NOT NULL")
+    return materialize(crowded.withColumn("is_core", F.expr("component = core")).drop("core"))
+
+
+def _range_links(points: DataFrame, crowded: DataFrame, threshold: float, n_passes: int) -> DataFrame:
+    """A spanning forest of the links between the components of each crowded range."""
+
+    def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+        one, other, similar = _compare_tile(key, tile, threshold)
+        components, (rows, columns) = tile["component"].to_numpy(), similar.nonzero()
+        roots = spanning_roots(components, one[rows], other[columns])
+        return pa.table({"node": components, "root": roots}).filter(components != roots)
+
+    points = points.select("node", "embedding")
+    return _forests(crowded, n_passes, lambda some: _tiles(some.join(points, "node"), _RANGE, "component"), compare)
+
+
+def _forests(
+    places: DataFrame, n_passes: int, group: Callable[[DataFrame], GroupedData], compare: Callable[..., pa.Table]
+) -> DataFrame:
+    """Group and compare a few passes at a time, which bounds the vectors that one shuffle holds."""
     forests = [
         materialize(
-            places.where(F.col("pass").between(first, first + _PASSES_AT_ONCE - 1))
-            .join(points, "node")
-            .groupBy("pass", "block")
-            .applyInArrow(compare, "node bigint, root bigint")
+            group(places.where(F.col("pass").between(first, first + _PASSES_AT_ONCE - 1))).applyInArrow(
+                compare, "node bigint, root bigint"
+            )
         )
         for first in range(0, n_passes, _PASSES_AT_ONCE)
     ]
@@ -155,21 +210,30 @@ def _fringe_links(members: DataFrame, threshold: float) -> DataFrame:
     """Count the links of each block outside a component's core with itself and with each other block of it."""
 
     def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        units, copies = _unit_vectors(tile["embedding"]), tile["copies"].to_numpy()
-        one, other = (tile["block"].to_numpy() == block.as_py() for block in key[1:])
-        similar = units[one] @ units[other].T >= threshold
-        if key[1] == key[2]:
-            similar = np.triu(similar, 1)
-        n_links = np.zeros(len(tile), np.int64)
+        one, other, similar = _compare_tile(key, tile, threshold)
+        copies, n_links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
         n_links[one] += similar @ copies[other]
         n_links[other] += copies[one] @ similar
         return pa.table({"node": tile["node"], "n_links": n_links})
 
+    return _tiles(members, ["component"], "node", "copies").applyInArrow(compare, "node bigint, n_links bigint")
+
+
+def _tiles(members: DataFrame, group: Sequence[str], *columns: str) -> GroupedData:
+    """Pair each block outside the core of a ``group`` with itself and with each other block of that group."""
     block = "if(is_core, fringe_blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), fringe_blocks))"
     partner = "explode(sequence(0, fringe_blocks + if(is_core, 0, core_blocks) - 1))"
-    tiles = members.selectExpr("component", "node", "copies", "embedding", f"{block} AS block", f"{partner} AS partner")
+    tiles = members.selectExpr(*group, *columns, "embedding", f"{block} AS block", f"{partner} AS partner")
     tiles = tiles.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    return tiles.groupBy("component", "low", "high").applyInArrow(compare, "node bigint, n_links bigint")
+    return tiles.groupBy(*group, "low", "high")
+
+
+def _compare_tile(key: tuple[pa.Scalar, ...], tile: pa.Table, threshold: float) -> tuple[np.ndarray, ...]:
+    """The places of a tile's two blocks, and which of their pairs link. Each pair counts once."""
+    units = _unit_vectors(tile["embedding"])
+    one, other = (np.flatnonzero(tile["block"].to_numpy() == block.as_py()) for block in key[-2:])
+    similar = units[one] @ units[other].T >= threshold
+    return one, other, np.triu(similar, 1) if key[-2] == key[-1] else similar
 
 
 def _unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -33,6 +33,23 @@ def test_planted_pairs_chains_and_large_families_match_brute_force(spark):
     assert bag(near_duplicate_vectors(rows, 0.93)) == Counter(expected)
 
 
+def test_pairs_inside_a_dense_cluster_match_brute_force(spark):
+    # A made-up cluster at a mutual cosine near 0.87, with pairs near the threshold and one tight family.
+    chooser = np.random.default_rng(7)
+    cluster = 1 + chooser.normal(0, 0.38, (6000, 128))
+    twins = 1 + 0.5 * (cluster[:1500] - 1) + chooser.normal(0, 0.33, (1500, 128))
+    vectors = np.concatenate([cluster, twins, cluster[0] + chooser.normal(0, 0.01, (600, 128))]).astype(np.float32)
+    ids, units = list(range(len(vectors))), vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    linked = np.concatenate([some @ units.T >= 0.93 for some in np.array_split(units, 16)])
+    np.fill_diagonal(linked, False)
+    components = smallest_reachable(ids, [np.flatnonzero(row).tolist() for row in linked])
+
+    rows = small_table(spark, zip(ids, vectors.tolist(), [0] * len(ids)), SCHEMA).repartition(3)
+    found = near_duplicate_vectors(rows, 0.93)
+    assert found.where("kept").count() == len(set(components))
+    assert bag(found) == Counter(zip(ids, linked.sum(axis=1).tolist(), components, np.equal(ids, components).tolist()))
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]]
     lonely = [(100 + place, vector, 1) for place, vector in enumerate(unusable * 2)]
