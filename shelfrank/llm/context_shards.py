@@ -1,10 +1,10 @@
 """A context-mixing model that is spread over the cluster, so that it grows with the corpus and no task holds all of it.
 
-1. The distinct units are sorted and cut into *runs*. Each run sends its counted windows to the *shards* that their
+1. Passages of text are gathered into *runs*. Each run sends its counted windows to the *shards* that their
    contexts hash to. So a shard knows all about its long contexts, and more text makes more shards.
 2. The short contexts share hash tables of a fixed size, which Spark adds up and broadcasts.
 3. A mixer learns online on each shard, and the mixers are averaged.
-4. Each shard prices its own windows and answers the runs, which add the prices up by unit.
+4. Each shard prices its own windows and answers the runs, which add the prices up by passage.
 """
 
 from collections.abc import Callable
@@ -18,32 +18,34 @@ from pyspark.sql import functions as F
 from shelfrank.core.matrices import Batches
 from shelfrank.core.scratch import materialize
 from shelfrank.llm import context_mixing
-from shelfrank.llm.batches import as_binaries, bounds
+from shelfrank.llm.batches import as_binaries, bounds, scramble
 from shelfrank.llm.columns import with_serials
 from shelfrank.llm.context_mixing import N_COUNTERS, Mixer, Predictors, Tally
 from shelfrank.llm.large_rows import LARGE_ROWS, after_heads, each_row
 
-# The model has a shard for this many bytes of distinct units, each of which adds at most one window.
+# The model has a shard for about this many distinct windows, each of which is one byte in its context.
 SHARD_BYTES = 2**20
 
+# To choose the number of shards, the distinct windows are counted in one of so many parts of the hash space.
+CENSUS_PARTS = 256
+
 _COUNTER_BLOCK = 2**15
 _REQUEST_BYTES_PER_TASK = 2**25
 
-# Gives the window of each byte that some units pay for, and the place of its unit.
+# Gives the window of each byte that some passages pay for, and the place of its passage.
 Windows = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
-def price_units(units: DataFrame, windows_of: Windows, n_shards: int) -> DataFrame:
-    """Add the ``bits`` of each ``unit``, by a model of its ``n_train`` out of ``n_all`` occurrences."""
-    # Sorted units share most of their windows with their neighbours. The hash cuts a range of alike beginnings.
-    in_order = units.repartitionByRange(F.substring("unit", 1, 8), F.xxhash64("unit")).sortWithinPartitions("unit")
-    runs = in_order.mapInArrow(_as_runs, "unit array<binary>, n_all array<bigint>, n_train array<bigint>")
+def price_passages(passages: DataFrame, windows_of: Windows, shard_bytes: int) -> DataFrame:
+    """The ``serial`` and ``bits`` of each ``passage``, by a model that learns from each one ``n_train`` times."""
+    runs = passages.mapInArrow(_as_runs, "passage array<binary>, serial array<bigint>, n_train array<bigint>")
     runs = with_serials(runs, "run", **LARGE_ROWS)
+    n_shards = _estimate_windows(runs, windows_of) // shard_bytes + 1
     requests = with_serials(_requests(runs, windows_of, n_shards), **LARGE_ROWS)
     shards = requests.groupBy("shard").applyInArrow(_merge_requests, "shard bigint, windows binary, times binary")
     shards = materialize(shards, **LARGE_ROWS)
 
-    counters = units.sparkSession.sparkContext.broadcast(_count_short_contexts(shards))
+    counters = passages.sparkSession.sparkContext.broadcast(_count_short_contexts(shards))
     priced = materialize(_price_shards(shards, counters, _train_mixer(shards, counters)), **LARGE_ROWS)
     counters.destroy()
 
@@ -54,17 +56,26 @@ def price_units(units: DataFrame, windows_of: Windows, n_shards: int) -> DataFra
 
 def _as_runs(batches: Batches) -> Batches:
     for batch in filter(len, batches):
-        names = ("unit", "n_all", "n_train")
+        names = ("passage", "serial", "n_train")
         yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(batch)], batch[name]) for name in names})
 
 
+def _estimate_windows(runs: DataFrame, windows_of: Windows) -> int:
+    def census(batches: Batches) -> Batches:
+        for run in each_row(batches):
+            hashes = scramble(windows_of(run["passage"].values)[0])
+            yield pa.record_batch({"hash": np.unique(hashes[hashes % CENSUS_PARTS == 0]).view(np.int64)})
+
+    return runs.select("passage").mapInArrow(census, "hash bigint").distinct().count() * CENSUS_PARTS
+
+
 def _requests(runs: DataFrame, windows_of: Windows, n_shards: int) -> DataFrame:
     """For each ``run`` and ``shard``, the distinct ``windows`` in order and their ``times`` in training."""
 
     def split(batches: Batches) -> Batches:
         for run in each_row(batches):
-            windows, unit = windows_of(run["unit"].values)
-            windows, times = Tally.of(windows, run["n_train"].values.to_numpy()[unit])
+            windows, passage = windows_of(run["passage"].values)
+            windows, times = Tally.of(windows, run["n_train"].values.to_numpy()[passage])
             homes = context_mixing.shard_of(windows, n_shards)
             order, (shards, sizes) = np.argsort(homes, kind="stable"), np.unique(homes, return_counts=True)
             yield pa.record_batch(
@@ -76,7 +87,7 @@ def _requests(runs: DataFrame, windows_of: Windows, n_shards: int) -> DataFrame:
                 }
             )
 
-    return runs.drop("n_all").mapInArrow(split, "run bigint, shard bigint, windows binary, times binary")
+    return runs.drop("serial").mapInArrow(split, "run bigint, shard bigint, windows binary, times binary")
 
 
 def _merge_requests(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
@@ -141,15 +152,14 @@ def _answer(shard: pa.StructScalar, request: pa.StructScalar) -> Batches:
 
 def _add_up_answers(runs: DataFrame, answers: DataFrame, windows_of: Windows, n_shards: int) -> DataFrame:
     def add_up(run: pa.Table, answered: pa.Table) -> pa.Table:
-        units = {name: run[name][0].values for name in ("unit", "n_all", "n_train")}
-        windows, unit = windows_of(units["unit"])
+        windows, passage = windows_of(run["passage"][0].values)
         distinct, which = np.unique(windows, return_inverse=True)
         bits, as_requested = np.empty(len(distinct)), context_mixing.shard_of(distinct, n_shards).argsort(kind="stable")
         bits[as_requested] = _items(answered.sort_by("shard")["bits"], np.float32)
-        return pa.table(units | {"bits": np.bincount(unit, bits[which], len(units["unit"])).astype(float)})
+        return pa.table({"serial": run["serial"][0].values, "bits": np.bincount(passage, bits[which])})
 
     paired = runs.groupBy("run").cogroup(answers.groupBy("run"))
-    return paired.applyInArrow(add_up, "unit binary, n_all bigint, n_train bigint, bits double")
+    return paired.applyInArrow(add_up, "serial bigint, bits double")
 
 
 def _windows(row: pa.StructScalar) -> np.ndarray:

@@ -1,13 +1,10 @@
 """Scoring documents with a context-mixing model of their bytes, beside a unigram baseline.
 
-A text is read as its lower-cased words and an end mark, each followed by a space. The first two bytes of such a token
-are predicted from the end of the one before it, and its other bytes from the token so far. So a text falls into
-*units*, the tokens and the joints between them, each of which costs the same wherever it stands. Spark counts the units
-of the whole corpus, and the model learns from and prices each distinct unit once instead of once per occurrence.
+A text is read as its lower-cased words and an end mark, each followed by a space. The baseline prices each distinct such
+token once. The model predicts every byte from the seven before it, across the boundaries of words.
 """
 
 import math
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,44 +14,25 @@ from pyspark.sql import functions as F
 
 from shelfrank.core.matrices import Batches
 from shelfrank.core.scratch import frees_scratch, materialize
-from shelfrank.llm.batches import (
-    as_binaries,
-    bounds,
-    in_small_batches,
-    owners,
-    places,
-    raw_bytes,
-    text_slices,
-    tokenize,
-)
+from shelfrank.llm.batches import Tokens, bounds, in_small_batches, owners, raw_bytes, text_slices, tokenize
 from shelfrank.llm.columns import with_serials
-from shelfrank.llm.context_shards import SHARD_BYTES, price_units
+from shelfrank.llm.context_shards import SHARD_BYTES, price_passages
+from shelfrank.llm.large_rows import LARGE_ROWS
 
 BASE_SMOOTHING = 0.1
 
-# The prices of the commonest units are broadcast up to this size. All other units are priced by a join.
+# The prices of the commonest tokens are broadcast up to this size. All other tokens are priced by a join.
 BROADCAST_BYTES = 2**24
 
-# No word holds white space, so it can spell the end mark and stand for the context before a unit.
+# No word holds white space, so it can spell the end mark and stand for the context before a text.
 _END = b"\n"
-_NO_CONTEXT = b"\t\t\t\t\t\t "
+_START = b"\t\t\t\t\t\n "
+_CONTEXT_BYTES = len(_START)
 
-# A joint is the last bytes of one token up to its space, and the first bytes of the next.
-_TAIL_BYTES, _HEAD_BYTES = 3, 2
-_JOINT_BYTES = _TAIL_BYTES + _HEAD_BYTES
+# A longer text is priced in passages, each of which begins with the last bytes of the one before as its context.
+_PASSAGE_BYTES = 2**18
 
-_PRICES = ("n_known", "base_score", "bits")
-
-
-class _Units(NamedTuple):
-    """The distinct units of some texts, each occurrence as a place among those, and each text's number of tokens.
-
-    A token has two occurrences: the joint that leads to it, and itself.
-    """
-
-    distinct: pa.Array
-    ids: np.ndarray
-    n_tokens: np.ndarray
+_PRICES = ("n_known", "base_score")
 
 
 @in_small_batches
@@ -66,31 +44,24 @@ def score_documents(
 
     One row per document: ``doc_id``, ``held_out``, ``n_tokens`` (its words and the end), ``n_known`` (those seen in
     training), ``train_tokens``, ``base_score`` and ``score`` (log10 probabilities by the baseline and by the model),
-    and the model's ``bits_per_byte``. The model has one shard for every ``shard_bytes`` of distinct units.
+    and the model's ``bits_per_byte``. The model has a shard for about every ``shard_bytes`` distinct bytes in context.
 
     A null or blank text is the end mark alone. A null ``held_out`` is true, and a null id stays null. A repeated row
     is learned from and scored each time, and equal texts tie. Without training rows the baseline is 0 and every byte
     costs eight bits. Other columns are ignored, and no rows give no rows.
     """
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(held_out, true) AS held_out", "text")
-    counted = texts.mapInArrow(_count_units, "unit binary, n_all bigint, n_train bigint").groupBy("unit")
-    units = materialize(counted.agg(F.sum("n_all").alias("n_all"), F.sum("n_train").alias("n_train")))
-    is_token = F.expr("NOT contains(unit, binary(' '))")
-    is_known = is_token & (F.col("n_train") > 0)
-    totals = units.agg(F.sum(F.when(is_known, F.col("n_train"))), F.count_if(is_known), F.sum(F.length("unit"))).first()
-    n_tokens, n_distinct, n_bytes = (total or 0 for total in totals)
+    counted = texts.mapInArrow(_count_tokens, "token binary, n_all bigint, n_train bigint").groupBy("token")
+    tokens = materialize(counted.agg(F.sum("n_all").alias("n_all"), F.sum("n_train").alias("n_train")))
+    is_known = F.col("n_train") > 0
+    n_tokens, n_distinct = (total or 0 for total in tokens.agg(F.sum("n_train"), F.count_if(is_known)).first())
 
     base = F.log10((F.col("n_train") + BASE_SMOOTHING) / (n_tokens + BASE_SMOOTHING * (n_distinct + 1)))
-    prices = materialize(
-        price_units(units, _windows, n_shards=n_bytes // shard_bytes + 1).select(
-            "unit",
-            "n_all",
-            is_known.cast("double").alias("n_known"),
-            F.when(is_token, base).otherwise(0.0).alias("base_score"),
-            "bits",
-        )
-    )
-    return _add_up_prices(texts, prices, broadcast_bytes).select(
+    prices = tokens.select("token", "n_all", is_known.cast("double").alias("n_known"), base.alias("base_score"))
+    partial = _add_common_prices(texts, prices, broadcast_bytes)
+    bits = price_passages(_passages(partial), _windows, shard_bytes).groupBy("serial").agg(F.sum("bits").alias("bits"))
+    scored = _add_rare_prices(partial, prices).join(bits, "serial")
+    return scored.select(
         "doc_id",
         "held_out",
         "n_tokens",
@@ -102,77 +73,68 @@ def score_documents(
     )
 
 
-def _split_units(texts: pa.Array) -> _Units:
+def _split_tokens(texts: pa.Array) -> Tokens:
+    """The words of each text, and its end mark."""
     vocabulary, ids, counts = tokenize(texts)
     tokens = pa.concat_arrays([vocabulary, pa.array([_END])])
-    ids = np.insert(ids, np.cumsum(counts), len(vocabulary))
-    data, edges = _in_context(tokens)
-    tails = _windows_before(data, edges[1:]) % 256**_TAIL_BYTES * 256**_HEAD_BYTES
-    heads = _windows_before(data, edges[:-1] + len(_NO_CONTEXT) + _HEAD_BYTES) % 256**_HEAD_BYTES
-    # Rolled by one, every text starts after an end mark.
-    joints = pa.array(np.roll(tails[ids], 1) | heads[ids]).dictionary_encode()
-    joint_bytes = joints.dictionary.to_numpy().astype(">u8").view(np.uint8).reshape(-1, 8)[:, -_JOINT_BYTES:]
-    spelled = as_binaries(joint_bytes.ravel(), np.arange(len(joint_bytes) + 1) * _JOINT_BYTES)
-    occurrences = np.stack([joints.indices.to_numpy() + len(tokens), ids], axis=1).ravel()
-    return _Units(pa.concat_arrays([tokens, spelled]), occurrences, counts + 1)
+    return Tokens(tokens, np.insert(ids, np.cumsum(counts), len(vocabulary)), counts + 1)
 
 
-def _in_context(units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of the units, each between an empty context and a space, and their bounds."""
-    return raw_bytes(pc.binary_join_element_wise(_NO_CONTEXT, units, b" ", b""))
+def _passages(texts: DataFrame) -> DataFrame:
+    starts = f"sequence(1L, n_bytes, {_PASSAGE_BYTES}L)"
+    passages = f"transform({starts}, start -> substring(spelled, int(start), {_CONTEXT_BYTES + _PASSAGE_BYTES}))"
+    return texts.selectExpr("serial", "bigint(NOT held_out) AS n_train", f"explode({passages}) AS passage")
 
 
-def _windows_before(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return np.lib.stride_tricks.sliding_window_view(data, 8)[ends - 8].view(">u8").ravel().astype(np.uint64)
+def _windows(passages: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The window of each byte after the context that a passage begins with, and the place of that passage."""
+    data, edges = raw_bytes(passages)
+    passage = owners(np.diff(edges) - _CONTEXT_BYTES)
+    everywhere = np.ndarray(len(data) - _CONTEXT_BYTES, ">u8", data, strides=1)
+    return everywhere[np.arange(len(passage)) + _CONTEXT_BYTES * passage].astype(np.uint64), passage
 
 
-def _windows(units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The window of each byte that a unit pays for, and the place of that unit.
-
-    A joint pays for the first bytes of the next token. The token pays for the rest, up to and with its space.
-    """
-    data, edges = _in_context(units)
-    is_joint = pc.match_substring(units, " ").to_numpy(zero_copy_only=False)
-    n_paid = np.where(is_joint, _HEAD_BYTES, np.diff(edges) - len(_NO_CONTEXT) - _HEAD_BYTES)
-    unit = owners(n_paid)
-    return _windows_before(data, (edges[1:] - is_joint)[unit] - places(n_paid)), unit
-
-
-def _count_units(batches: Batches) -> Batches:
+def _count_tokens(batches: Batches) -> Batches:
     for batch in text_slices(batches):
-        distinct, ids, n_tokens = _split_units(batch["text"])
-        is_held_out = np.repeat(batch["held_out"].to_numpy(zero_copy_only=False), 2 * n_tokens)
+        distinct, ids, n_tokens = _split_tokens(batch["text"])
+        is_held_out = np.repeat(batch["held_out"].to_numpy(zero_copy_only=False), n_tokens)
         n_all, n_held_out = (np.bincount(some, minlength=len(distinct)) for some in (ids, ids[is_held_out]))
-        yield pa.record_batch({"unit": distinct, "n_all": n_all, "n_train": n_all - n_held_out})
+        yield pa.record_batch({"token": distinct, "n_all": n_all, "n_train": n_all - n_held_out})
 
 
-def _add_up_prices(texts: DataFrame, prices: DataFrame, broadcast_bytes: int) -> DataFrame:
-    """Sum the prices of each text's units. Common units never reach the join, so it has no hot key."""
+def _add_common_prices(texts: DataFrame, prices: DataFrame, broadcast_bytes: int) -> DataFrame:
+    """Save each text as the model reads it, with the summed prices of its common tokens and a list of the others."""
     common = texts.sparkSession.sparkContext.broadcast(_commonest(prices, broadcast_bytes))
 
     def add_common(batches: Batches) -> Batches:
         for batch in text_slices(batches):
-            distinct, ids, n_tokens = _split_units(batch["text"])
-            found = pc.index_in(distinct, common.value["unit"].combine_chunks())
-            starts = bounds(2 * n_tokens)
+            distinct, ids, n_tokens = _split_tokens(batch["text"])
+            found = pc.index_in(distinct, common.value["token"].combine_chunks())
+            starts = bounds(n_tokens)
             columns = {"doc_id": batch["doc_id"], "held_out": batch["held_out"], "n_tokens": n_tokens}
-            spelled = np.add.reduceat(pc.binary_length(distinct).to_numpy()[ids], starts[:-1], dtype=np.int64)
-            # Of each joint, only the space is not part of a token as well.
-            columns["n_bytes"] = spelled - (_JOINT_BYTES - 1) * n_tokens
+            joined = pc.binary_join(pa.ListArray.from_arrays(starts, distinct.take(ids)), b" ")
+            spelled = pc.binary_join_element_wise(_START, joined, b" ", b"")
+            columns["n_bytes"] = pc.binary_length(spelled).to_numpy().astype(np.int64) - _CONTEXT_BYTES
+            columns["spelled"] = spelled
             for name in _PRICES:
-                of_unit = common.value[name].take(found).fill_null(0).to_numpy()
-                columns[name] = np.add.reduceat(of_unit[ids], starts[:-1])
+                of_token = common.value[name].take(found).fill_null(0).to_numpy()
+                columns[name] = np.add.reduceat(of_token[ids], starts[:-1])
             rare = np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False)[ids])
             columns["rare"] = pa.ListArray.from_arrays(np.searchsorted(rare, starts), distinct.take(ids[rare]))
             yield pa.record_batch(columns)
 
-    facts = "doc_id bigint, held_out boolean, n_tokens bigint, n_bytes bigint"
+    facts = "doc_id bigint, held_out boolean, n_tokens bigint, n_bytes bigint, spelled binary"
     schema = ", ".join([facts, *(f"{name} double" for name in _PRICES), "rare array<binary>"])
-    partial = with_serials(texts.mapInArrow(add_common, schema))
+    partial = with_serials(texts.mapInArrow(add_common, schema), **LARGE_ROWS)
     common.destroy()
+    return partial
+
+
+def _add_rare_prices(partial: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add the prices of each text's ``rare`` tokens. Common ones never reach this join, so it has no hot key."""
     rest = (
-        partial.select("serial", F.explode("rare").alias("unit"))
-        .join(prices, "unit")
+        partial.select("serial", F.explode("rare").alias("token"))
+        .join(prices, "token")
         .groupBy("serial")
         .agg(*[F.sum(name).alias(f"more_{name}") for name in _PRICES])
     )
@@ -181,13 +143,13 @@ def _add_up_prices(texts: DataFrame, prices: DataFrame, broadcast_bytes: int) ->
 
 
 def _commonest(prices: DataFrame, max_bytes: int) -> pa.Table:
-    """The prices of the units from the highest count down, as far as they fit in ``max_bytes``."""
+    """The prices of the tokens from the highest count down, as far as they fit in ``max_bytes``."""
     level = F.floor(F.log2("n_all") * 4).alias("level")
-    sizes = prices.groupBy(level).agg(F.sum(F.length("unit") + 8 * len(_PRICES))).collect()
+    sizes = prices.groupBy(level).agg(F.sum(F.length("token") + 8 * len(_PRICES))).collect()
     lowest = math.inf
     for candidate, n_bytes in sorted(sizes, reverse=True):
         max_bytes -= n_bytes
         if max_bytes < 0:
             break
         lowest = candidate
-    return prices.where(level >= lowest).select("unit", *_PRICES).toArrow().combine_chunks()
+    return prices.where(level >= lowest).select("token", *_PRICES).toArrow().combine_chunks()

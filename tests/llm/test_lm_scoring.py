@@ -2,13 +2,13 @@ import math
 import random
 import zlib
 from collections import Counter
-from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.llm import context_mixing, context_shards
+from shelfrank.llm.batches import scramble
 from shelfrank.llm.columns import is_held_out
 from shelfrank.llm.lm_scoring import score_documents
 from shelfrank.session import overridden
@@ -23,22 +23,14 @@ def held_out(doc_id):
 
 def windows_of(text):
     """Each byte of a text with its context, walking through the text from its start."""
-    found, before = [], b"\n"
-    for token in [*words(text), b"\n"]:
-        spelled = b" " + token + b" "
-        found += [b" " + (b" " + before)[-2:] + spelled[:end] for end in (2, 3)]
-        found += [spelled[max(0, end - 8) : end] for end in range(4, len(spelled) + 1)]
-        before = token
-    return np.array([int.from_bytes(window.rjust(8, b"\t")) for window in found], np.uint64)
+    spelled = b"\n ".rjust(7, b"\t") + b"".join(token + b" " for token in [*words(text), b"\n"])
+    return np.array([int.from_bytes(spelled[start : start + 8]) for start in range(len(spelled) - 7)], np.uint64)
 
 
-def unit_bytes(texts):
-    """The size of the distinct tokens and of the distinct joints between them."""
-    units = set()
-    for text in texts:
-        for before, token in pairwise([b"\n", *words(text), b"\n"]):
-            units |= {token, (b" " + before)[-2:] + b" " + (token + b" ")[:2]}
-    return sum(map(len, units))
+def estimated_windows(texts):
+    """The number of distinct windows, judged by one part of the hash space."""
+    hashes = scramble(np.unique(np.concatenate([windows_of(text) for text in texts])))
+    return int((hashes % context_shards.CENSUS_PARTS == 0).sum()) * context_shards.CENSUS_PARTS
 
 
 def fit_by_hand(texts, n_shards=1):
@@ -61,7 +53,7 @@ def test_scores_match_a_walk_through_every_text(spark, monkeypatch, broadcast_by
     training = [row[1] for row in rows if not held_out(row[0])]
     counts = Counter(token for text in training for token in [*words(text), None])
     total = counts.total() + 0.1 * (len(counts) + 1)
-    model = fit_by_hand(training, unit_bytes(row[1] for row in rows) // shard_bytes + 1)
+    model = fit_by_hand(training, estimated_windows(row[1] for row in rows) // shard_bytes + 1)
     expected = {}
     for doc_id, text, *_ in rows:
         seen = [counts[token] for token in [*words(text), None]]
@@ -77,6 +69,14 @@ def test_scores_match_a_walk_through_every_text(spark, monkeypatch, broadcast_by
         assert row[1:] == pytest.approx(expected[row.doc_id, row.n_tokens], rel=1e-6)
 
 
+def test_word_order_counts_beyond_the_bytes_next_to_a_space(spark):
+    # Made-up words that differ only three bytes away from the space between them.
+    rows = [*enumerate(["axx yyc", "bxx yyd"] * 50), (-1, "axx yyc"), (-2, "axx yyd")]
+    docs = documents(spark, rows).withColumn("held_out", F.col("doc_id") < 0)
+    scores = dict(score_documents(docs).select("doc_id", "score").collect())
+    assert scores[-1] > scores[-2] + 1
+
+
 def test_the_model_is_a_distribution_and_mixing_helps_on_new_text():
     predictors, mixer = fit_by_hand(text for _, text in CORPUS)
     for context in (b"\t\t\t\t ba", b"unseen!"):
