@@ -6,8 +6,8 @@ such as an insult with the mention of a group. Terms that say nothing alone join
 errors. It is fitted on a bounded sample, and scores every whole text in one scan.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from shelfrank.core.matrices import Batches
 from shelfrank.core.scratch import materialize, scratch_scope
 from shelfrank.llm.batches import as_binaries, hash_each, in_small_batches, owners, text_slices
 from shelfrank.llm.factorization import FactorizationMachine, TermSets
+from shelfrank.llm.large_rows import each_row
 from shelfrank.operators.tokens import split_words
 
 _STEM_LETTERS = (4, 5, 6)
@@ -26,12 +27,11 @@ _STEM_LETTERS = (4, 5, 6)
 # The likelihood-ratio statistic that a term without any bearing on the label exceeds once in a thousand times.
 _MIN_EVIDENCE = 10.83
 
-# So many of the terms that most toxic examples have are tried in pairs. By Hoeffding's bound, chance lifts any of
-# those pairs to this evidence less than once in a thousand times.
-PAIRED_TERMS = 1024
-_MIN_PAIR_EVIDENCE = 2 * np.log(1000 * PAIRED_TERMS**2)
+# By Hoeffding's bound, chance lifts a pair of terms to this evidence about once in a billion times.
+_MIN_PAIR_EVIDENCE = 2 * np.log(1000 * 2**20)
 
 _ROWS_AT_ONCE = 2048
+_TILE_TERMS = 1024
 
 
 @dataclass(frozen=True)
@@ -42,35 +42,15 @@ class ToxicityModel:
     machine: FactorizationMachine
 
 
-@dataclass(frozen=True)
-class _Examples:
-    """The label of each example, and a row of packed bits that says which of the candidate terms it has."""
-
-    labels: np.ndarray
-    bitmaps: np.ndarray
-
-    def blocks(self, terms: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        """Some examples at a time, and whether each has each of the ``terms``."""
-        for start in range(0, max(len(self.labels), 1), _ROWS_AT_ONCE):
-            rows = slice(start, start + _ROWS_AT_ONCE)
-            yield rows, np.unpackbits(self.bitmaps[rows], axis=1).take(terms, axis=1)
-
-    def sets(self, terms: np.ndarray) -> TermSets:
-        """The examples as sets of places in ``terms``."""
-        parts = [TermSets.of_matrix(present) for _, present in self.blocks(terms)]
-        return TermSets(*map(np.concatenate, zip(*parts)))
-
-
 @in_small_batches
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_terms: int = 4096, rank: int = 8, seed: int = 42
+    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, rank: int = 8, seed: int = 42
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks as ``toxic`` (1) or not (0). Only their texts are inputs.
 
-    At most ``max_examples`` labelled ids are used, drawn by a hash of the id, and the model keeps the ``max_terms``
-    most telling terms, besides those that tell in pairs. Rows with a null id or label teach nothing, an id with both
-    labels is toxic, and of the texts that share an id the last in byte order counts. Without examples every text
-    scores 0.25.
+    At most ``max_examples`` labelled ids are used, drawn by a hash of the id, and the model keeps every term that
+    tells alone or in a pair. Rows with a null id or label teach nothing, an id with both labels is toxic, and of the
+    texts that share an id the last in byte order counts. Without examples every text scores 0.25.
     """
     with scratch_scope(docs.sparkSession):
         sample = materialize(
@@ -83,20 +63,16 @@ def fit_toxicity(
         )
         labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
         texts = materialize(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
-        telling, their_strengths, common = _candidate_terms(texts, max_terms)
-        hashes = np.union1d(telling, common)
-        examples = _encode(texts, hashes)
-
-    strengths = np.zeros(len(hashes))
-    terms, paired = np.searchsorted(hashes, telling), np.searchsorted(hashes, common)
-    strengths[terms] = their_strengths
-    machine = FactorizationMachine.fit(examples.sets(terms), examples.labels, strengths[terms], rank, seed)
-    in_pairs = _pair_strengths(examples, paired, machine, terms)
-    if (in_pairs > strengths[paired]).any():
-        strengths[paired] = np.maximum(strengths[paired], in_pairs)
-        terms = np.flatnonzero(strengths)
-        machine = FactorizationMachine.fit(examples.sets(terms), examples.labels, strengths[terms], rank, seed)
-    return ToxicityModel(hashes[terms], machine)
+        telling, alone = _telling_terms(texts)
+        model = _fit(texts, telling, alone, rank, seed)
+        paired, in_pairs = _paired_terms(texts, model)
+        hashes = np.union1d(telling, paired)
+        strengths, places = np.zeros(len(hashes)), np.searchsorted(hashes, paired)
+        strengths[np.searchsorted(hashes, telling)] = alone
+        if (in_pairs > strengths[places]).any():
+            strengths[places] = np.maximum(strengths[places], in_pairs)
+            model = _fit(texts, hashes, strengths, rank, seed)
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -120,8 +96,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return score_toxicity(docs.select(F.struct("*").alias("row"), "text"), model).where("predicted = 0").select("row.*")
 
 
-def _candidate_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted hashes of the terms that depend most on the label, their strengths, and the terms to try in pairs."""
+def _telling_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of all terms that depend on the label, and their strengths."""
 
     def count(batches: Batches) -> Batches:
         for batch in text_slices(batches):
@@ -135,7 +111,7 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, n
     counts = materialize(counted.where("toxic + clean > 1"))
     totals = counts.agg(*sums).first()
     if not (totals.toxic and totals.clean):
-        return np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0)
 
     # Shares of terms, not of documents: otherwise every common word would go with the label whose texts are longer.
     n_docs, n_terms = F.col("toxic") + F.col("clean"), totals.toxic + totals.clean
@@ -144,10 +120,9 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, n
         for side in ("toxic", "clean")
     )
     rated = counts.select("term", evidence.alias("evidence"), n_docs.alias("n_docs"))
-    best = rated.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").limit(max_terms)
+    best = rated.where(F.col("evidence") >= _MIN_EVIDENCE)
     telling, *support = (column.to_numpy() for column in best.toArrow().sort_by("term").columns)
-    common = counts.orderBy(F.desc("toxic"), "term").limit(PAIRED_TERMS).toArrow()
-    return telling, _strength(*support), common["term"].to_numpy()
+    return telling, _strength(*support)
 
 
 def _strength(evidence: np.ndarray, n_docs: np.ndarray) -> np.ndarray:
@@ -155,36 +130,95 @@ def _strength(evidence: np.ndarray, n_docs: np.ndarray) -> np.ndarray:
     return np.tanh(np.sqrt(evidence / n_docs)) * evidence / (evidence + 4 * _MIN_EVIDENCE)
 
 
-def _encode(texts: DataFrame, hashes: np.ndarray) -> _Examples:
-    """Fetch the examples in the order of their ids, at one bit for each of ``hashes`` however long their texts are."""
+def _fit(texts: DataFrame, hashes: np.ndarray, strengths: np.ndarray, rank: int, seed: int) -> ToxicityModel:
+    return ToxicityModel(hashes, FactorizationMachine.fit(*_encode(texts, hashes), strengths, rank, seed))
+
+
+def _encode(texts: DataFrame, hashes: np.ndarray) -> tuple[TermSets, np.ndarray]:
+    """Fetch terms and labels in the order of the ids, at one bit for each of ``hashes`` however long the texts are."""
     width = len(hashes) // 8 + 1
 
     def encode(batches: Batches) -> Batches:
-        for batch in text_slices(batches):
-            sets, present = _term_sets(batch["text"], hashes)[1], np.zeros((len(batch), 8 * width), bool)
-            present[owners(sets.counts), sets.terms] = True
-            bitmaps = as_binaries(np.packbits(present), np.arange(len(batch) + 1) * width)
+        for batch in _example_slices(batches):
+            bitmaps = as_binaries(_bitmaps(batch["text"], hashes, width).ravel(), np.arange(len(batch) + 1) * width)
             yield batch.select(["doc_id", "toxic"]).append_column("bitmap", bitmaps)
 
     rows = texts.withColumn("doc_id", F.col("doc_id").cast("long"))
     table = rows.mapInArrow(encode, "doc_id bigint, toxic boolean, bitmap binary").toArrow().sort_by("doc_id")
     bitmaps = np.frombuffer(b"".join(table["bitmap"].to_pylist()), np.uint8).reshape(-1, width)
-    return _Examples(table["toxic"].to_numpy(), bitmaps)
-
-
-def _pair_strengths(
-    examples: _Examples, paired: np.ndarray, machine: FactorizationMachine, terms: np.ndarray
-) -> np.ndarray:
-    """For each ``paired`` term, how strongly the machine of ``terms`` errs one way where it meets its best partner."""
-    n_docs, errors = np.zeros((2, len(paired), len(paired)), np.float32)
-    for (rows, known), (_, present) in zip(examples.blocks(terms), examples.blocks(paired)):
-        missed = (examples.labels[rows] - machine.probabilities(TermSets.of_matrix(known))).astype(np.float32)
-        present = present.astype(np.float32)
-        n_docs += present.T @ present
-        errors += (present.T * missed) @ present
-    n_docs = np.maximum(n_docs, 1)
-    evidence = 4 * errors**2 / n_docs
-    return _strength(evidence, n_docs).max(axis=1, where=evidence >= _MIN_PAIR_EVIDENCE, initial=0)
+    blocks = np.array_split(bitmaps, len(bitmaps) // _ROWS_AT_ONCE + 1)
+    parts = [TermSets.of_matrix(np.unpackbits(block, axis=1)) for block in blocks]
+    return TermSets(*map(np.concatenate, zip(*parts))), table["toxic"].to_numpy()
+
+
+def _pair_candidates(texts: DataFrame, model: ToxicityModel) -> np.ndarray:
+    """The sorted hashes of all terms that could tell in a pair.
+
+    By the Cauchy-Schwarz inequality, a pair's evidence is at most four times the summed squares of the errors of one
+    sign in the examples of either term. So no term that is left out has a partner.
+    """
+
+    def add_up(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            hashes, sets = _term_sets(batch["text"])
+            missed = np.repeat(_errors(batch, model), sets.counts)
+            under, over = (np.bincount(sets.terms, side.clip(0) ** 2, len(hashes)) for side in (missed, -missed))
+            yield pa.record_batch({"term": hashes, "under": under.astype(float), "over": over.astype(float)})
+
+    squares = texts.mapInArrow(add_up, "term bigint, under double, over double").groupBy("term")
+    limits = squares.agg((4 * F.greatest(F.sum("under"), F.sum("over"))).alias("most"))
+    return np.sort(limits.where(F.col("most") >= _MIN_PAIR_EVIDENCE).toArrow()["term"].to_numpy())
+
+
+def _paired_terms(texts: DataFrame, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
+    """The terms beside whose best partner the model errs one way, and how strongly. Tasks try the pairs in tiles."""
+    hashes = _pair_candidates(texts, model)
+    if not len(hashes):
+        return hashes, np.empty(0)
+    n_blocks = -(-len(hashes) // _TILE_TERMS)
+
+    def deal(batches: Batches) -> Batches:
+        for batch in _example_slices(batches):
+            blocks = np.hsplit(_bitmaps(batch["text"], hashes, n_blocks * _TILE_TERMS // 8), n_blocks)
+            missed = _errors(batch, model).astype(np.float32).tobytes()
+            for low, high in combinations_with_replacement(range(n_blocks), 2):
+                bitmaps = blocks[low].tobytes() + blocks[high].tobytes()
+                yield pa.record_batch({"low": [low], "high": [high], "bitmaps": [bitmaps], "missed": [missed]})
+
+    def rate(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+        n_docs, errors = np.zeros((2, _TILE_TERMS, _TILE_TERMS))
+        for row in each_row(batches):
+            present = np.unpackbits(np.frombuffer(row["bitmaps"].as_buffer(), np.uint8))
+            one, other = present.reshape(2, -1, _TILE_TERMS).astype(np.float32)
+            n_docs += one.T @ other
+            errors += (one.T * np.frombuffer(row["missed"].as_buffer(), np.float32)) @ other
+        n_docs = np.maximum(n_docs, 1)
+        evidence = 4 * errors**2 / n_docs
+        strengths = np.where(evidence >= _MIN_PAIR_EVIDENCE, _strength(evidence, n_docs), 0)
+        for block, best in zip(key, (strengths.max(axis=1), strengths.max(axis=0))):
+            found = np.flatnonzero(best)
+            yield pa.record_batch({"term": hashes[block.as_py() * _TILE_TERMS + found], "strength": best[found]})
+
+    tiles = texts.mapInArrow(deal, "low bigint, high bigint, bitmaps binary, missed binary").groupBy("low", "high")
+    best = tiles.applyInArrow(rate, "term bigint, strength double").groupBy("term").max("strength").toArrow()
+    return best[0].to_numpy(), best[1].to_numpy()
+
+
+def _errors(examples: pa.RecordBatch, model: ToxicityModel) -> np.ndarray:
+    scores = model.machine.probabilities(_term_sets(examples["text"], model.hashes)[1])
+    return examples["toxic"].to_numpy(zero_copy_only=False) - scores
+
+
+def _example_slices(batches: Batches) -> Batches:
+    for batch in text_slices(batches):
+        yield from (batch.slice(start, _ROWS_AT_ONCE) for start in range(0, len(batch), _ROWS_AT_ONCE))
+
+
+def _bitmaps(texts: pa.Array, hashes: np.ndarray, width: int) -> np.ndarray:
+    """For each text, ``width`` bytes whose bits say which of the ``hashes`` it has."""
+    sets, present = _term_sets(texts, hashes)[1], np.zeros((len(texts), 8 * width), bool)
+    present[owners(sets.counts), sets.terms] = True
+    return np.packbits(present, axis=1)
 
 
 def _term_sets(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, TermSets]:

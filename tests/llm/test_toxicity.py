@@ -1,5 +1,6 @@
 import os
 import random
+import string
 import zlib
 
 import pytest
@@ -19,6 +20,11 @@ def examples(first_id, n_rows):
     return [(n, f"{prose(n, 30)} {phrase}, {prose(-n, 10)}", toxic) for n, (phrase, toxic) in chosen]
 
 
+def made_up_words(seed, n_words):
+    chooser = random.Random(seed)
+    return " ".join("".join(chooser.choices(string.ascii_lowercase, k=8)) for _ in range(n_words))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rows = examples(100, 1500)
@@ -41,6 +47,20 @@ def test_terms_that_say_nothing_alone_are_found_in_pairs(spark, phrases):
     assert dict(toxicity.score_toxicity(docs, model).select("doc_id", "predicted").collect()) == dict(labels)
 
 
+def test_pairs_are_found_behind_thousands_of_commoner_terms(spark):
+    filler = made_up_words(0, 600)
+    rows = [(n, f"{filler} {phrase}", toxic) for n, (phrase, toxic) in enumerate(PHRASES[:4] * 100)]
+    docs, labels = documents(spark, [row[:2] for row in rows]), [(n, toxic) for n, _, toxic in rows]
+    model = toxicity.fit_toxicity(docs, small_table(spark, labels[:320], LABEL_SCHEMA))
+    assert len(set(bag(toxicity.score_toxicity(docs, model), "doc_id", "predicted")) & set(labels)) == len(rows)
+
+
+def test_every_term_that_tells_alone_is_kept(spark):
+    docs = documents(spark, [(n, made_up_words(n % 2, 1000)) for n in range(40)])
+    model = toxicity.fit_toxicity(docs, small_table(spark, [(n, n % 2) for n in range(40)], LABEL_SCHEMA))
+    assert len(model.hashes) > 7900
+
+
 def test_odd_rows_stay_and_an_insult_at_the_end_of_a_long_text_is_found(spark, model):
     docs = with_clashes(documents(spark, [*ODD_DOCUMENTS, (9, prose(1, 50_000) + " ZORKISH wumps!")]))
     assert bag(toxicity.drop_toxic(docs, model)) == bag(with_clashes(documents(spark, ODD_DOCUMENTS)))
