@@ -9,11 +9,13 @@ Short contexts are few, and share hash tables of a fixed size. Long ones never s
 there, so each has entries of its own under a wide hash.
 """
 
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
 from typing import NamedTuple, Self
 
 import numpy as np
 
-from shelfrank.llm.batches import bounds, owners, places, scramble
+from shelfrank.llm.batches import bounds, owners, scramble
 
 # The bytes of context that each predictor sees, and for the short ones the number of counter pairs in the hash table.
 SHORT_CONTEXTS = {1: 2**16, 2: 2**19, 3: 2**21}
@@ -27,12 +29,17 @@ _MAX_LOGIT = 12
 _KNOTS = 2 * _MAX_LOGIT + 2
 _LEARNING_RATE = 0.05
 _STEP_WINDOWS = 256
-_CHUNK_WINDOWS = 4096
+_CHUNK_WINDOWS = 16 * _STEP_WINDOWS
+_BUCKET_BITS = 21
 
 _PLACES = np.arange(8)
 _TABLE_STARTS = bounds(np.array(list(SHORT_CONTEXTS.values())))
 _LEADING_ZEROS = np.array([8 - byte.bit_length() for byte in range(256)])
 
+# By byte and bit, a 1 followed by the bits before it: in the byte, and in its half of the byte.
+_KNOWN_BITS = (np.arange(256)[:, None] | 256) >> (8 - _PLACES)
+_KNOWN_IN_HALF = (_KNOWN_BITS & ((1 << _PLACES % 4) - 1)) | (1 << _PLACES % 4)
+
 
 class Tally(NamedTuple):
     """Distinct ``keys`` in order, and how many ``times`` each occurred."""
@@ -46,25 +53,40 @@ class Tally(NamedTuple):
         distinct, which = np.unique(keys, return_inverse=True)
         return cls(distinct, np.bincount(which, times).astype(np.int64))
 
+    @classmethod
+    def merged(cls, tallies: Sequence[Self]) -> Self:
+        """Add up tallies that are not all empty. A stable sort makes use of the order that each already has."""
+        keys = np.concatenate([tally.keys for tally in tallies])
+        order = np.argsort(keys, kind="stable")
+        keys, times = keys[order], np.concatenate([tally.times for tally in tallies])[order]
+        lasts = np.flatnonzero(np.append(keys[1:] != keys[:-1], True))
+        return cls(keys[lasts], np.diff(np.cumsum(times, out=times)[lasts], prepend=0))
+
 
 class Predictors(NamedTuple):
-    """The ``counters`` of the short contexts, and for each long one a tally of hashed contexts with their next byte."""
+    """The ``counters`` of the short contexts, and for each long one a tally of hashed contexts with their next byte.
+
+    ``starts`` says where in a tally the keys with the same leading bits begin, which saves searching it.
+    """
 
     counters: np.ndarray
     tallies: dict[int, Tally]
+    starts: dict[int, np.ndarray]
 
     @classmethod
     def of(cls, counters: np.ndarray, windows: np.ndarray, times: np.ndarray) -> Self:
         """The predictors for one shard of the windows, or for several."""
-        return cls(counters, {order: Tally.of(_long_keys(windows, order), times) for order in LONG_CONTEXTS})
+        tallies = {order: Tally.of(_long_keys(windows, order), times) for order in LONG_CONTEXTS}
+        sizes = (np.bincount(_buckets(tally.keys), minlength=2**_BUCKET_BITS) for tally in tallies.values())
+        return cls(counters, tallies, dict(zip(tallies, map(bounds, sizes))))
 
     def seen(self, windows: np.ndarray) -> np.ndarray:
         """How often a 0 and how often a 1 came next, each by predictor, window and bit."""
         counts = np.empty((2, _N_PREDICTORS, len(windows), 8), np.float32)
         pairs, bits = _pairs(windows), _bits(windows).view(bool)
-        counts[0, : len(pairs)], counts[1, : len(pairs)] = self.counters[pairs], self.counters[pairs + 1]
+        counts[:, : len(pairs)] = np.moveaxis(self.counters.reshape(-1, 2).take(pairs, axis=0), -1, 0)
         for predictor, (order, tally) in enumerate(self.tallies.items(), len(pairs)):
-            same, other = _continuations(tally, _long_keys(windows, order))
+            same, other = _continuations(tally, self.starts[order], _long_keys(windows, order))
             counts[0, predictor], counts[1, predictor] = np.where(bits, other, same), np.where(bits, same, other)
         return counts
 
@@ -95,8 +117,6 @@ class Mixer(NamedTuple):
 
 class _Prediction(NamedTuple):
     logits: np.ndarray
-    inputs: np.ndarray
-    gates: np.ndarray
     knots: np.ndarray
     fractions: np.ndarray
 
@@ -110,7 +130,7 @@ def count_bits(counters: np.ndarray, windows: np.ndarray, times: np.ndarray) ->
     """Add to the short contexts' ``counters`` that each window occurred so many ``times``."""
     for start in range(0, len(windows), _CHUNK_WINDOWS):
         chunk = slice(start, start + _CHUNK_WINDOWS)
-        cells = _pairs(windows[chunk]) + _bits(windows[chunk])
+        cells = 2 * _pairs(windows[chunk]) + _bits(windows[chunk])
         np.add.at(counters, cells.ravel(), np.broadcast_to(times[chunk, None], cells.shape).ravel())
 
 
@@ -121,14 +141,10 @@ def train_mixer(predictors: Predictors, windows: np.ndarray, times: np.ndarray)
     """
     mixer = Mixer.untrained()
     squares = [np.ones_like(part) for part in mixer]
-    order = np.argsort(scramble(windows))
-    for start in range(0, len(order), _STEP_WINDOWS):
-        step = order[start : start + _STEP_WINDOWS]
-        (zeros, ones), bits = predictors.seen(windows[step]), _bits(windows[step])
-        zeros, ones = np.maximum(zeros - (1 - bits), 0), np.maximum(ones - bits, 0)
-        logits, inputs, gates, knots, fractions = _predict(mixer, windows[step], zeros, ones)
+    for step, inputs, gates, own_times, context_times in _training_steps(predictors, windows, times):
+        logits, knots, fractions = _predict(mixer, step, inputs, gates)
         # A window counts by its share of its context, which keeps a very common one from throwing the weights off.
-        errors = (bits - 1 / (1 + np.exp(-logits))) * times[step, None] / (zeros[-1] + ones[-1] + 1)
+        errors = (_bits(step) - 1 / (1 + np.exp(-logits))) * own_times / context_times
         to_weights = [np.bincount(gates.ravel(), (errors * one).ravel(), mixer.weights.shape[1]) for one in inputs]
         to_knots = np.ravel([knots, knots + 1]), np.ravel([errors * (1 - fractions), errors * fractions])
         gradients = np.array(to_weights), np.bincount(*to_knots, len(mixer.corrections))
@@ -143,29 +159,49 @@ def code_lengths(predictors: Predictors, mixer: Mixer, windows: np.ndarray) -> n
     lengths = np.empty(len(windows))
     for start in range(0, len(windows), _CHUNK_WINDOWS):
         chunk = slice(start, start + _CHUNK_WINDOWS)
-        logits = _predict(mixer, windows[chunk], *predictors.seen(windows[chunk])).logits
+        logits = _predict(mixer, windows[chunk], *_evidence(*predictors.seen(windows[chunk]))).logits
         lengths[chunk] = np.log1p(np.exp(np.where(_bits(windows[chunk]), -logits, logits))).sum(axis=1)
     return lengths / np.log(2)
 
 
-def _predict(mixer: Mixer, windows: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> _Prediction:
-    inputs = np.log((ones + _SMOOTHING) / (zeros + _SMOOTHING))
+def _training_steps(predictors: Predictors, windows: np.ndarray, times: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each step, its windows, their evidence, and how often they and their longest contexts occurred.
+
+    None of that depends on the mixer, so it is worked out for many steps at once.
+    """
+    order = np.argsort(scramble(windows))
+    for first in range(0, len(order), _CHUNK_WINDOWS):
+        chunk = order[first : first + _CHUNK_WINDOWS]
+        some, own_times = windows[chunk], times[chunk, None]
+        (zeros, ones), bits = predictors.seen(some), _bits(some)
+        zeros, ones = np.maximum(zeros - (1 - bits), 0), np.maximum(ones - bits, 0)
+        (inputs, gates), context_times = _evidence(zeros, ones), zeros[-1] + ones[-1] + 1
+        for start in range(0, len(chunk), _STEP_WINDOWS):
+            step = slice(start, start + _STEP_WINDOWS)
+            yield some[step], inputs[:, step], gates[step], own_times[step], context_times[step]
+
+
+def _evidence(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log odds of each predictor, and the gate that chooses their weights."""
     confidence = np.minimum(np.log2(zeros[-2:] + ones[-2:] + 2) / 2, _CONFIDENCE_LEVELS - 1).astype(np.intp)
-    gates = confidence[0] * _CONFIDENCE_LEVELS + confidence[1]
+    return np.log((ones + _SMOOTHING) / (zeros + _SMOOTHING)), confidence[0] * _CONFIDENCE_LEVELS + confidence[1]
+
+
+def _predict(mixer: Mixer, windows: np.ndarray, inputs: np.ndarray, gates: np.ndarray) -> _Prediction:
     mixed = np.clip((mixer.weights.take(gates, axis=1) * inputs).sum(axis=0), -_MAX_LOGIT, _MAX_LOGIT)
-    fractions, below = np.modf(mixed + _MAX_LOGIT)
-    knots = _known_bits(windows) * _KNOTS + below.astype(np.intp)
-    logits = mixed + mixer.corrections[knots] * (1 - fractions) + mixer.corrections[knots + 1] * fractions
-    return _Prediction(logits, inputs, gates, knots, fractions)
+    below = np.floor(mixed + _MAX_LOGIT)
+    fractions = mixed + _MAX_LOGIT - below
+    knots = _by_byte(_KNOWN_BITS * _KNOTS, windows) + below.astype(np.intp)
+    logits = mixed + mixer.corrections.take(knots) * (1 - fractions) + mixer.corrections[1:].take(knots) * fractions
+    return _Prediction(logits, knots, fractions)
 
 
 def _bits(windows: np.ndarray) -> np.ndarray:
     return np.unpackbits(windows.astype(np.uint8)[:, None], axis=1)
 
 
-def _known_bits(windows: np.ndarray) -> np.ndarray:
-    """For each bit of the byte, a 1 followed by the bits before it."""
-    return (windows.astype(np.uint8).astype(np.intp)[:, None] | 256) >> (8 - _PLACES)
+def _by_byte(table: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    return table.take(windows.astype(np.uint8), axis=0)
 
 
 def _contexts(windows: np.ndarray, order: int) -> np.ndarray:
@@ -177,25 +213,30 @@ def _long_keys(windows: np.ndarray, order: int) -> np.ndarray:
     return (scramble(_contexts(windows, order)) << 8) | (windows & 0xFF)
 
 
-def _continuations(tally: Tally, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _buckets(keys: np.ndarray) -> np.ndarray:
+    return (keys >> (64 - _BUCKET_BITS)).astype(np.intp)
+
+
+def _continuations(tally: Tally, starts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """By key and bit, how often the context and the byte's earlier bits went on with that bit, and how often not."""
-    first = np.searchsorted(tally.keys, keys >> 8 << 8)
-    n_bytes = np.searchsorted(tally.keys, keys | 0xFF, side="right") - first
-    key = owners(n_bytes)
-    entries = first[key] + places(n_bytes)
-    n_agreeing = _LEADING_ZEROS[(tally.keys[entries] ^ keys[key]).astype(np.uint8)]
-    parting = np.bincount(9 * key + n_agreeing, tally.times[entries], 9 * len(keys)).reshape(-1, 9)
-    return np.cumsum(parting[:, :0:-1], axis=1)[:, ::-1], parting[:, :8]
+    buckets = _buckets(keys)
+    first = starts.take(buckets)
+    sizes = starts.take(buckets + 1) - first
+    key = owners(sizes).astype(np.intp)
+    entries = (first - bounds(sizes)[:-1]).take(key) + np.arange(len(key))
+    differences = tally.keys.take(entries) ^ keys.take(key)
+    # A bucket may hold other contexts as well.
+    times = tally.times.take(entries) * (differences <= 0xFF)
+    parting = np.bincount(_by_byte(_LEADING_ZEROS * len(keys), differences) + key, times, 9 * len(keys)).reshape(9, -1)
+    return np.array(list(accumulate(parting[:0:-1]))[::-1]).T, parting[:8].T
 
 
 def _pairs(windows: np.ndarray) -> np.ndarray:
     """The place of the counter pair by predictor, window and bit. The four bits of a half byte share a cache line."""
-    half, depth = np.divmod(_PLACES, 4)
-    within_half = (_known_bits(windows) & ((1 << depth) - 1)) | (1 << depth)
-    halves = np.stack([np.zeros_like(windows), (windows & 0xF0) | 1], axis=1)
+    within_half = _by_byte(_KNOWN_IN_HALF, windows)
+    halves = np.stack([np.zeros_like(windows), (windows & 0xF0) | 1])
     pairs = np.empty((len(SHORT_CONTEXTS), len(windows), 8), np.intp)
     for predictor, (order, size) in enumerate(SHORT_CONTEXTS.items()):
-        context = _contexts(windows, order)
-        lines = (scramble(context[:, None] | halves) & (size - 16)).astype(np.intp) + _TABLE_STARTS[predictor]
-        pairs[predictor] = 2 * (lines[:, half] + within_half)
+        lines = (scramble(_contexts(windows, order) | halves) & (size - 16)).astype(np.intp) + _TABLE_STARTS[predictor]
+        np.add(np.repeat(lines.T, 4).reshape(-1, 8), within_half, out=pairs[predictor])
     return pairs

@@ -1,24 +1,30 @@
 """A context-mixing model that is spread over the cluster, so that it grows with the corpus and no task holds all of it.
 
-1. Passages of text are gathered into *runs*. Each run sends its counted windows to the *shards* that their
-   contexts hash to. So a shard knows all about its long contexts, and more text makes more shards.
+1. Passages of text come in *runs*. Each run sends its counted windows to the *shards* that their contexts hash to. So a
+   shard knows all about its long contexts, and more text makes more shards.
 2. The short contexts share hash tables of a fixed size, which Spark adds up and broadcasts.
 3. A mixer learns online on each shard, and the mixers are averaged.
 4. Each shard prices its own windows and answers the runs, which add the prices up by passage.
+
+Windows and their prices take several times the room of the text. So windows travel as sorted, compressed *keys*, and
+the runs are answered in *waves*, each of which frees its shuffle files before the next begins.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.core.matrices import Batches
-from shelfrank.core.scratch import materialize
+from shelfrank.core.scratch import frees_scratch, materialize
 from shelfrank.llm import context_mixing
-from shelfrank.llm.batches import as_binaries, bounds, scramble
+from shelfrank.llm.batches import bounds, look_up, pack_numbers, release_memory, scramble, spans, unpack_numbers
 from shelfrank.llm.columns import with_serials
 from shelfrank.llm.context_mixing import N_COUNTERS, Mixer, Predictors, Tally
 from shelfrank.llm.large_rows import LARGE_ROWS, after_heads, each_row
@@ -26,77 +32,124 @@ from shelfrank.llm.large_rows import LARGE_ROWS, after_heads, each_row
 # The model has a shard for about this many distinct windows, each of which is one byte in its context.
 SHARD_BYTES = 2**20
 
+# A run has about this much text. It sends a window once however often it has it, and a task sorts them all in memory.
+RUN_BYTES = 2**23
+
 # To choose the number of shards, the distinct windows are counted in one of so many parts of the hash space.
 CENSUS_PARTS = 256
 
+# There is a wave for so many bytes of requests. Each wave shuffles the model anew, so beyond a few they grow instead.
+_WAVE_BYTES = 2**25
+_MAX_WAVES = 8
+
 _COUNTER_BLOCK = 2**15
 _REQUEST_BYTES_PER_TASK = 2**25
+_CHUNK_BYTES = 2**16
+_PACKED_ROWS = LARGE_ROWS | {"compression": "none"}
+_RUN = ["run", "part"]
 
 # Gives the window of each byte that some passages pay for, and the place of its passage.
 Windows = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
+@frees_scratch
 def price_passages(passages: DataFrame, windows_of: Windows, shard_bytes: int) -> DataFrame:
-    """The ``serial`` and ``bits`` of each ``passage``, by a model that learns from each one ``n_train`` times."""
-    runs = passages.mapInArrow(_as_runs, "passage array<binary>, serial array<bigint>, n_train array<bigint>")
-    runs = with_serials(runs, "run", **LARGE_ROWS)
-    n_shards = _estimate_windows(runs, windows_of) // shard_bytes + 1
-    requests = with_serials(_requests(runs, windows_of, n_shards), **LARGE_ROWS)
-    shards = requests.groupBy("shard").applyInArrow(_merge_requests, "shard bigint, windows binary, times binary")
-    shards = materialize(shards, **LARGE_ROWS)
+    """The ``serial`` and ``bits`` of each ``passage``, by a model that learns from each one ``n_train`` times.
+
+    The passages come from a saved table. Those with the same ``run`` and ``part`` follow each other there, and have
+    about ``RUN_BYTES`` of text together.
+    """
+    n_shards = _estimate_windows(passages, windows_of) // shard_bytes + 1
+    requests = with_serials(_requests(passages, windows_of, n_shards), **_PACKED_ROWS)
+    shards = requests.groupBy("shard").applyInArrow(_merge_requests, "shard bigint, keys binary, times binary")
+    shards = materialize(shards, **_PACKED_ROWS)
+    # A shard is small on disk for the work that it makes, so a split of the table would give a task too many.
+    shards = shards.repartitionById(n_shards, F.col("shard").cast("int"))
 
     counters = passages.sparkSession.sparkContext.broadcast(_count_short_contexts(shards))
-    priced = materialize(_price_shards(shards, counters, _train_mixer(shards, counters)), **LARGE_ROWS)
+    priced = materialize(_price_shards(shards, counters, _train_mixer(shards, counters)), **_PACKED_ROWS)
     counters.destroy()
 
-    load, schema = F.length("windows") / _REQUEST_BYTES_PER_TASK, "run bigint, shard bigint, bits binary"
-    answers = after_heads(priced, requests.drop("times"), "shard", load, _answer, schema)
-    return _add_up_answers(runs, answers, windows_of, n_shards)
+    totals = [
+        materialize(_add_up_answers(passages.where(wave), _answers(priced, requests.where(wave)), windows_of))
+        for wave in _waves(requests)
+    ]
+    return reduce(DataFrame.union, totals)
 
 
-def _as_runs(batches: Batches) -> Batches:
-    for batch in filter(len, batches):
-        names = ("passage", "serial", "n_train")
-        yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(batch)], batch[name]) for name in names})
+def _chunks(passages: pa.Array) -> Iterator[pa.Array]:
+    """A few passages at a time, which keeps their windows in the processor's cache."""
+    return (passages[start:end] for start, end in spans(pc.binary_length(passages).to_numpy(), _CHUNK_BYTES))
 
 
-def _estimate_windows(runs: DataFrame, windows_of: Windows) -> int:
+def _estimate_windows(passages: DataFrame, windows_of: Windows) -> int:
     def census(batches: Batches) -> Batches:
-        for run in each_row(batches):
-            hashes = scramble(windows_of(run["passage"].values)[0])
-            yield pa.record_batch({"hash": np.unique(hashes[hashes % CENSUS_PARTS == 0]).view(np.int64)})
+        for batch in filter(len, batches):
+            hashed = (scramble(windows_of(chunk)[0]) for chunk in _chunks(batch["passage"]))
+            counted = np.concatenate([hashes[hashes % CENSUS_PARTS == 0] for hashes in hashed])
+            yield pa.record_batch({"hash": np.unique(counted).view(np.int64)})
 
-    return runs.select("passage").mapInArrow(census, "hash bigint").distinct().count() * CENSUS_PARTS
+    return passages.select("passage").mapInArrow(census, "hash bigint").distinct().count() * CENSUS_PARTS
 
 
-def _requests(runs: DataFrame, windows_of: Windows, n_shards: int) -> DataFrame:
-    """For each ``run`` and ``shard``, the distinct ``windows`` in order and their ``times`` in training."""
+def _requests(passages: DataFrame, windows_of: Windows, n_shards: int) -> DataFrame:
+    """For each run and ``shard``, the ``keys`` of the distinct windows in order and their ``times`` in training.
+
+    A run that lies in several splits of its table makes requests for each piece.
+    """
+
+    def ask(run: pa.RecordBatch) -> pa.RecordBatch:
+        keys, times = _count_windows(run, windows_of)
+        homes = context_mixing.shard_of(_as_windows(keys), n_shards).astype(np.min_scalar_type(n_shards))
+        order, sizes = np.argsort(homes, kind="stable"), np.bincount(homes)
+        shards = np.flatnonzero(sizes)
+        columns = {name: pa.repeat(run[name][0], len(shards)) for name in _RUN} | {"shard": shards}
+        for name, numbers in (("keys", keys), ("times", times)):
+            columns[name] = [pack_numbers(numbers[order[start:end]]) for start, end in pairwise(bounds(sizes[shards]))]
+        return pa.record_batch(columns)
 
     def split(batches: Batches) -> Batches:
-        for run in each_row(batches):
-            windows, passage = windows_of(run["passage"].values)
-            windows, times = Tally.of(windows, run["n_train"].values.to_numpy()[passage])
-            homes = context_mixing.shard_of(windows, n_shards)
-            order, (shards, sizes) = np.argsort(homes, kind="stable"), np.unique(homes, return_counts=True)
-            yield pa.record_batch(
-                {
-                    "run": pa.repeat(run["run"], len(shards)),
-                    "shard": shards,
-                    "windows": as_binaries(windows[order], bounds(sizes)),
-                    "times": as_binaries(times[order], bounds(sizes)),
-                }
-            )
-
-    return runs.drop("serial").mapInArrow(split, "run bigint, shard bigint, windows binary, times binary")
+        yield from map(ask, _runs(batches))
+        release_memory()
+
+    schema = "run bigint, part bigint, shard bigint, keys binary, times binary"
+    return passages.drop("serial").mapInArrow(split, schema).withColumn("n_bytes", F.length("keys"))
+
+
+def _runs(batches: Batches) -> Batches:
+    """The same passages in one batch per run."""
+
+    def pieces() -> Batches:
+        for batch in batches:
+            is_first = np.diff([batch[name].to_numpy() for name in _RUN], prepend=-1).any(axis=0)
+            for start, end in pairwise([*np.flatnonzero(is_first).tolist(), len(batch)]):
+                yield batch.slice(start, end - start)
+
+    for _, same in groupby(pieces(), lambda piece: [piece[name][0].as_py() for name in _RUN]):
+        yield pa.concat_batches(list(same))
+
+
+def _count_windows(run: pa.RecordBatch, windows_of: Windows) -> Tally:
+    tallies = []
+    for n_train in run["n_train"].unique().to_pylist():
+        found = map(windows_of, _chunks(run["passage"].filter(pc.equal(run["n_train"], n_train))))
+        keys = np.concatenate([_as_keys(windows) for windows, _ in found])
+        keys.sort()
+        lasts = np.flatnonzero(np.append(keys[1:] != keys[:-1], True))
+        tallies.append(Tally(keys[lasts], np.diff(lasts, prepend=-1) * n_train))
+    return Tally.merged(tallies)
 
 
 def _merge_requests(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-    """Fold in one batch at a time, so that memory follows the shard's distinct windows however many runs have them."""
-    windows, times = np.empty(0, np.uint64), np.empty(0, np.int64)
-    for batch in batches:
-        more_windows, more_times = _items(batch["windows"], np.uint64), _items(batch["times"], np.int64)
-        windows, times = Tally.of(np.append(windows, more_windows), np.append(times, more_times))
-    yield pa.record_batch({"shard": pa.array(key), "windows": [windows.tobytes()], "times": [times.tobytes()]})
+    """Fold in a few requests at a time, so that memory follows the shard's windows however many runs have them."""
+    tallies, n_waiting = [], 0
+    for request in each_row(batches):
+        tallies.append(_tally(request))
+        n_waiting += len(tallies[-1].keys)
+        if n_waiting > 2 * len(tallies[0].keys):
+            tallies, n_waiting = [Tally.merged(tallies)], 0
+    keys, times = Tally.merged(tallies)
+    yield pa.record_batch({"shard": pa.array(key), "keys": [pack_numbers(keys)], "times": [pack_numbers(times)]})
 
 
 def _count_short_contexts(shards: DataFrame) -> np.ndarray:
@@ -106,7 +159,7 @@ def _count_short_contexts(shards: DataFrame) -> np.ndarray:
     def fill(batches: Batches) -> Batches:
         counters = np.zeros(N_COUNTERS, np.int64)
         for shard in each_row(batches):
-            context_mixing.count_bits(counters, *_training_windows(shard))
+            context_mixing.count_bits(counters, *_training_windows(_tally(shard)))
         blocks = [pa.compress(block, "zstd", asbytes=True) for block in counters.reshape(-1, _COUNTER_BLOCK)]
         yield pa.record_batch({"block": np.arange(len(blocks), dtype=np.int32), "counters": blocks})
 
@@ -125,7 +178,7 @@ def _count_short_contexts(shards: DataFrame) -> np.ndarray:
 
 def _train_mixer(shards: DataFrame, counters: Broadcast) -> Mixer:
     def train(batches: Batches) -> Batches:
-        for seen in map(_training_windows, each_row(batches)):
+        for seen in map(_training_windows, map(_tally, each_row(batches))):
             if len(seen.keys):
                 vector = context_mixing.train_mixer(Predictors.of(counters.value, *seen), *seen).as_vector()
                 yield pa.record_batch({"cell": np.arange(len(vector)), "value": vector})
@@ -138,38 +191,66 @@ def _train_mixer(shards: DataFrame, counters: Broadcast) -> Mixer:
 def _price_shards(shards: DataFrame, counters: Broadcast, mixer: Mixer) -> DataFrame:
     def price(batches: Batches) -> Batches:
         for shard in each_row(batches):
-            predictors, windows = Predictors.of(counters.value, *_training_windows(shard)), _windows(shard)
-            bits = context_mixing.code_lengths(predictors, mixer, windows).astype(np.float32)
-            yield pa.record_batch({"shard": [shard["shard"]], "windows": [windows.tobytes()], "bits": [bits.tobytes()]})
+            tally = _tally(shard)
+            predictors = Predictors.of(counters.value, *_training_windows(tally))
+            bits = context_mixing.code_lengths(predictors, mixer, _as_windows(tally.keys)).astype(np.float32)
+            yield pa.record_batch({"shard": [shard["shard"]], "keys": [shard["keys"]], "bits": [bits.tobytes()]})
+
+    return shards.mapInArrow(price, "shard bigint, keys binary, bits binary")
+
+
+def _waves(requests: DataFrame) -> list[Column]:
+    """Conditions that divide the runs into even ranges, so that a wave reads only its own share of a table."""
+    n_waves = min((requests.agg(F.sum("n_bytes")).first()[0] or 0) // _WAVE_BYTES + 1, _MAX_WAVES)
+    if n_waves == 1:
+        return [F.lit(True)]
+    ends = requests.agg(F.percentile_approx("run", [(wave + 1) / n_waves for wave in range(n_waves)])).first()[0]
+    return [F.col("run").between(before + 1, end) for before, end in pairwise(sorted({-1, *ends}))]
 
-    return shards.mapInArrow(price, "shard bigint, windows binary, bits binary")
 
+def _answers(priced: DataFrame, requests: DataFrame) -> DataFrame:
+    """The ``keys`` of each request with their ``bits``."""
+    unpacked = {}
 
-def _answer(shard: pa.StructScalar, request: pa.StructScalar) -> Batches:
-    bits = np.frombuffer(shard["bits"].as_buffer(), np.float32)[np.searchsorted(_windows(shard), _windows(request))]
-    yield pa.record_batch({"run": [request["run"]], "shard": [request["shard"]], "bits": [bits.tobytes()]})
+    def answer(shard: pa.StructScalar, request: pa.StructScalar) -> Batches:
+        if (number := shard["shard"].as_py()) not in unpacked:
+            unpacked.clear()
+            unpacked[number] = _keys(shard)
+        bits = np.frombuffer(shard["bits"].as_buffer(), np.float32)[np.searchsorted(unpacked[number], _keys(request))]
+        yield pa.record_batch({name: [request[name]] for name in (*_RUN, "keys")} | {"bits": [bits.tobytes()]})
 
+    load, schema = F.col("n_bytes") / _REQUEST_BYTES_PER_TASK, "run bigint, part bigint, keys binary, bits binary"
+    return after_heads(priced, requests.drop("times"), "shard", load, answer, schema)
 
-def _add_up_answers(runs: DataFrame, answers: DataFrame, windows_of: Windows, n_shards: int) -> DataFrame:
+
+def _add_up_answers(passages: DataFrame, answers: DataFrame, windows_of: Windows) -> DataFrame:
     def add_up(run: pa.Table, answered: pa.Table) -> pa.Table:
-        windows, passage = windows_of(run["passage"][0].values)
-        distinct, which = np.unique(windows, return_inverse=True)
-        bits, as_requested = np.empty(len(distinct)), context_mixing.shard_of(distinct, n_shards).argsort(kind="stable")
-        bits[as_requested] = _items(answered.sort_by("shard")["bits"], np.float32)
-        return pa.table({"serial": run["serial"][0].values, "bits": np.bincount(passage, bits[which])})
+        keys = np.concatenate([unpack_numbers(some, np.uint64) for some in answered["keys"]])
+        bits_of = look_up(_as_windows(keys), np.frombuffer(b"".join(answered["bits"].to_pylist()), np.float32))
+        found = map(windows_of, _chunks(run["passage"].combine_chunks()))
+        bits = np.concatenate([np.bincount(passage, bits_of(windows)) for windows, passage in found])
+        return pa.table({"serial": run["serial"], "bits": bits})
 
-    paired = runs.groupBy("run").cogroup(answers.groupBy("run"))
+    paired = passages.groupBy(*_RUN).cogroup(answers.groupBy(*_RUN))
     return paired.applyInArrow(add_up, "serial bigint, bits double")
 
 
-def _windows(row: pa.StructScalar) -> np.ndarray:
-    return np.frombuffer(row["windows"].as_buffer(), np.uint64)
+def _as_keys(windows: np.ndarray) -> np.ndarray:
+    """Move the two oldest bytes to the end, so that the windows of a shard sort by the context that they share."""
+    return (windows << 16) | (windows >> 48)
+
+
+def _as_windows(keys: np.ndarray) -> np.ndarray:
+    return (keys >> 16) | (keys << 48)
+
+
+def _keys(row: pa.StructScalar) -> np.ndarray:
+    return unpack_numbers(row["keys"], np.uint64)
 
 
-def _training_windows(shard: pa.StructScalar) -> Tally:
-    times = np.frombuffer(shard["times"].as_buffer(), np.int64)
-    return Tally(_windows(shard)[times > 0], times[times > 0])
+def _tally(row: pa.StructScalar) -> Tally:
+    return Tally(_keys(row), unpack_numbers(row["times"], np.int64))
 
 
-def _items(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+def _training_windows(shard: Tally) -> Tally:
+    return Tally(_as_windows(shard.keys[shard.times > 0]), shard.times[shard.times > 0])

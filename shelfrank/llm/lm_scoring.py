@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.core.matrices import Batches
-from shelfrank.core.scratch import frees_scratch, materialize
+from shelfrank.core.scratch import frees_scratch, frees_shuffles, materialize
 from shelfrank.llm.batches import Tokens, bounds, in_small_batches, owners, raw_bytes, text_slices, tokenize
 from shelfrank.llm.columns import with_serials
-from shelfrank.llm.context_shards import SHARD_BYTES, price_passages
+from shelfrank.llm.context_shards import RUN_BYTES, SHARD_BYTES, price_passages
 from shelfrank.llm.large_rows import LARGE_ROWS
 
 BASE_SMOOTHING = 0.1
@@ -33,9 +33,11 @@ _CONTEXT_BYTES = len(_START)
 _PASSAGE_BYTES = 2**18
 
 _PRICES = ("n_known", "base_score")
+_TEXT_ROWS = LARGE_ROWS | {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 @in_small_batches
+@frees_shuffles
 @frees_scratch
 def score_documents(
     docs: DataFrame, broadcast_bytes: int = BROADCAST_BYTES, shard_bytes: int = SHARD_BYTES
@@ -81,9 +83,12 @@ def _split_tokens(texts: pa.Array) -> Tokens:
 
 
 def _passages(texts: DataFrame) -> DataFrame:
+    """The passages of saved texts. A text that is longer than a run gives its run further parts."""
     starts = f"sequence(1L, n_bytes, {_PASSAGE_BYTES}L)"
     passages = f"transform({starts}, start -> substring(spelled, int(start), {_CONTEXT_BYTES + _PASSAGE_BYTES}))"
-    return texts.selectExpr("serial", "bigint(NOT held_out) AS n_train", f"explode({passages}) AS passage")
+    cut = texts.selectExpr("serial", "held_out", "run", f"posexplode({passages}) AS (place, passage)")
+    part = f"place * {_PASSAGE_BYTES}L div {RUN_BYTES} AS part"
+    return cut.selectExpr("serial", "bigint(NOT held_out) AS n_train", "run", part, "passage")
 
 
 def _windows(passages: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +96,8 @@ def _windows(passages: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, edges = raw_bytes(passages)
     passage = owners(np.diff(edges) - _CONTEXT_BYTES)
     everywhere = np.ndarray(len(data) - _CONTEXT_BYTES, ">u8", data, strides=1)
-    return everywhere[np.arange(len(passage)) + _CONTEXT_BYTES * passage].astype(np.uint64), passage
+    straddling = edges[1:-1, None] - np.arange(1, _CONTEXT_BYTES + 1)
+    return np.delete(everywhere.astype(np.uint64), straddling.ravel()), passage
 
 
 def _count_tokens(batches: Batches) -> Batches:
@@ -107,15 +113,17 @@ def _add_common_prices(texts: DataFrame, prices: DataFrame, broadcast_bytes: int
     common = texts.sparkSession.sparkContext.broadcast(_commonest(prices, broadcast_bytes))
 
     def add_common(batches: Batches) -> Batches:
+        n_before = 0
         for batch in text_slices(batches):
             distinct, ids, n_tokens = _split_tokens(batch["text"])
-            found = pc.index_in(distinct, common.value["token"].combine_chunks())
+            found = _places_among(distinct, common.value["token"])
             starts = bounds(n_tokens)
             columns = {"doc_id": batch["doc_id"], "held_out": batch["held_out"], "n_tokens": n_tokens}
             joined = pc.binary_join(pa.ListArray.from_arrays(starts, distinct.take(ids)), b" ")
             spelled = pc.binary_join_element_wise(_START, joined, b" ", b"")
             columns["n_bytes"] = pc.binary_length(spelled).to_numpy().astype(np.int64) - _CONTEXT_BYTES
-            columns["spelled"] = spelled
+            offsets = n_before + bounds(columns["n_bytes"])
+            columns["n_before"], columns["spelled"], n_before = offsets[:-1], spelled, offsets[-1]
             for name in _PRICES:
                 of_token = common.value[name].take(found).fill_null(0).to_numpy()
                 columns[name] = np.add.reduceat(of_token[ids], starts[:-1])
@@ -123,13 +131,22 @@ def _add_common_prices(texts: DataFrame, prices: DataFrame, broadcast_bytes: int
             columns["rare"] = pa.ListArray.from_arrays(np.searchsorted(rare, starts), distinct.take(ids[rare]))
             yield pa.record_batch(columns)
 
-    facts = "doc_id bigint, held_out boolean, n_tokens bigint, n_bytes bigint, spelled binary"
+    facts = "doc_id bigint, held_out boolean, n_tokens bigint, n_bytes bigint, n_before bigint, spelled binary"
     schema = ", ".join([facts, *(f"{name} double" for name in _PRICES), "rare array<binary>"])
-    partial = with_serials(texts.mapInArrow(add_common, schema), **LARGE_ROWS)
+    run = F.expr(f"shiftleft(bigint(spark_partition_id()), 24) + n_before div {RUN_BYTES}")
+    partial = with_serials(texts.mapInArrow(add_common, schema).withColumn("run", run), **_TEXT_ROWS)
     common.destroy()
     return partial
 
 
+def _places_among(few: pa.Array, many: pa.ChunkedArray) -> pa.Array:
+    """The place of each of a few distinct tokens among many, or null. Hashing the few keeps the table in the cache."""
+    matches = pc.index_in(many, few).fill_null(-1).to_numpy()
+    places = np.full(len(few), -1)
+    places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+    return pa.array(places, mask=places < 0)
+
+
 def _add_rare_prices(partial: DataFrame, prices: DataFrame) -> DataFrame:
     """Add the prices of each text's ``rare`` tokens. Common ones never reach this join, so it has no hot key."""
     rest = (

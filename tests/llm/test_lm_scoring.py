@@ -1,5 +1,6 @@
 import math
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -7,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.llm import context_mixing, context_shards
-from shelfrank.llm.batches import scramble
+from shelfrank.core.folders import TemporaryFolder
+from shelfrank.llm import context_mixing, context_shards, lm_scoring
+from shelfrank.llm.batches import look_up, scramble
 from shelfrank.llm.columns import is_held_out
 from shelfrank.llm.lm_scoring import score_documents
 from shelfrank.session import overridden
@@ -113,6 +115,42 @@ def test_scores_do_not_depend_on_where_the_runs_are_cut(spark):
     assert one_by_one == pytest.approx(dict(score_documents(docs).select("doc_id", "score").collect()))
 
 
+def test_scores_are_the_same_in_waves_and_with_texts_longer_than_a_run(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_PASSAGE_BYTES", 100)
+    monkeypatch.setattr(lm_scoring, "RUN_BYTES", 1000)
+    monkeypatch.setattr(context_shards, "_WAVE_BYTES", 1)
+    monkeypatch.setattr(context_shards, "_MAX_WAVES", 3)
+    rows = [*CORPUS[:20], (1, prose(1, 900)), (2, None), *CORPUS[20:40]]
+    n_shards = estimated_windows(text for _, text in rows) // 2**13 + 1
+    model = fit_by_hand([text for doc_id, text in rows if not held_out(doc_id)], n_shards)
+    expected = {doc_id: context_mixing.code_lengths(*model, windows_of(text)).mean() for doc_id, text in rows}
+    scored = score_documents(documents(spark, rows, 2).withColumn("held_out", is_held_out(10)), shard_bytes=2**13)
+    assert dict(scored.select("doc_id", "bits_per_byte").collect()) == pytest.approx(expected, rel=1e-6)
+
+
+def test_scoring_needs_little_scratch_space_and_leaves_no_shuffle_files(spark, monkeypatch):
+    def shuffle_files():
+        files = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles()
+        return {path for path in files.mkString("\n").splitlines() if "/shuffle_" in path}
+
+    sizes, remove, earlier = [], TemporaryFolder.remove, shuffle_files()
+    monkeypatch.setattr(TemporaryFolder, "remove", lambda folder: (sizes.append(folder.size()), remove(folder)))
+    rows = [(number, prose(number, 1000)) for number in range(100)]
+    scored = score_documents(documents(spark, rows, 2).withColumn("held_out", is_held_out(10)))
+    assert len(scored.collect()) == len(rows)
+    assert 0 < sum(sizes) < 2.5 * sum(len(text) for _, text in rows)
+    deadline = time.monotonic() + 10
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - earlier
+
+
+def test_every_key_finds_its_value_however_the_slots_clash():
+    keys = np.random.default_rng(0).integers(0, 2**64, 50_000, np.uint64)
+    keys[0], values = 0, np.arange(len(keys), dtype=np.float32)
+    assert (look_up(np.tile(keys, 2), np.tile(values, 2))(keys[::-1]) == values[::-1]).all()
+
+
 def test_without_training_rows_every_byte_costs_eight_bits(spark):
     (row,) = score_documents(documents(spark, [(1, "Ab  c")]).withColumn("held_out", F.lit(None))).collect()
     assert tuple(row) == pytest.approx((1, True, 3, 0, 0, 0.0, -7 * math.log10(256), 8.0))
