@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from shelfrank.core.matrices import as_arrays, packed
+from shelfrank.jobs import evaluation
 from shelfrank.jobs.evaluation import evaluate
 from shelfrank.operators import clustering, neighbours, separation
 from shelfrank.operators.categories import assign_categories
@@ -298,6 +299,24 @@ def test_missing_and_unusable_outputs_are_reported_and_keep_their_rows(spark, tm
     ]
 
 
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_vectors_are_judged_from_a_flat_copy_and_come_back_unchanged(spark, tmp_path, monkeypatch, kind):
+    copies, save = [], evaluation.materialize
+    monkeypatch.setattr(evaluation, "materialize", lambda rows: copies.append(dict(rows.dtypes)) or save(rows))
+    vectors = np.random.default_rng(0).normal(size=(900, 3)).tolist()
+    vectors += [*vectors[:100], [-0.0, 0.0, 0.0], None, [], [1.0], [1.0, None, 2.0], [1.0, float("inf"), 2.0]]
+    outputs = [(place, "positive", "ab"[place % 2], vector) for place, vector in enumerate(vectors)]
+    saved = spark.createDataFrame(outputs, f"src_pos long, sentiment string, category string, embedding array<{kind}>")
+    judged = evaluate(saved.selectExpr("src_pos", "'p' AS product_id", "5 AS rating"), *[saved] * 3, str(tmp_path))
+    assert [types["embedding"] for types in copies] == ["binary"]
+    before, after = (repr(sorted(rows.select("src_pos", "embedding").collect())) for rows in (saved, judged))
+    assert after == before and judged.where("pc1 IS NULL").count() == 5
+
+    grouped = saved.where("src_pos <= 1000").selectExpr("embedding", "array(src_pos % 2) AS groups")
+    scores = judged.select("calinski_harabasz", "davies_bouldin", "silhouette").first()
+    assert tuple(scores) == pytest.approx(separation.separation_scores(grouped, 3, [2])[0][2:], abs=1e-6)
+
+
 def recall_of(found: pd.DataFrame, ids: list[str], points: np.ndarray) -> float:
     """Check the form of a neighbour table, and return the share of rows that are true top-five neighbours."""
     place = {product_id: number for number, product_id in enumerate(ids)}
